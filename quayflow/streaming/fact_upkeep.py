@@ -1,0 +1,99 @@
+"""Keeping the movement fact current batch by batch, instead of rebuilding it."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quayflow.feeds import CUSTOMS, FEEDS, MOVEMENTS, SHIPMENTS, Feed, typed_schema
+from quayflow.operators.frames import labelled, stack
+from quayflow.operators.skew import KeysOf, look_up
+from quayflow.plans.star import FACT_COLUMNS, FROM_CUSTOMS, FROM_MOVEMENT, FROM_SHIPMENT
+from quayflow.session import cached
+from quayflow.sources.tables import Route, Table, write_routes
+from quayflow.streaming.runner import catch_up
+from quayflow.streaming.views import LiveView
+from quayflow.warehouse import Warehouse
+
+_INPUT_COLUMNS = {
+    MOVEMENTS: FROM_MOVEMENT,
+    SHIPMENTS: ("shipment_id", *FROM_SHIPMENT),
+    CUSTOMS: ("container_id", *FROM_CUSTOMS),
+}
+
+
+class LiveFact(LiveView):
+    """After every batch this equals a rebuild of the fact from all clean rows read so far.
+
+    A streaming outer join cannot take back a row when its partner comes late. But only rows that
+    lack a side can ever change. So complete rows are appended and never touched again, and the few
+    incomplete ones lie in a table of their own that each batch replaces. The rows read so far are
+    stored in the same write, which keeps a repeated batch from seeing itself.
+    """
+
+    name = "fact_container_movement"
+    feeds = FEEDS
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self._seen = {feed: self._table(feed.name, _INPUT_COLUMNS[feed]) for feed in FEEDS}
+        self._complete = self._table("complete", FACT_COLUMNS)
+        self._incomplete = self._table("incomplete", FACT_COLUMNS)
+
+    def _table(self, name: str, columns: Sequence[str]) -> Table:
+        return Table(self.spark, self.path, typed_schema(columns), name)
+
+    def read(self) -> DataFrame:
+        version = self._complete.version()
+        return self._complete.read(version).unionByName(self._incomplete.read(version))
+
+    def update(self, now: datetime) -> None:
+        arriving = stack(
+            labelled(rows.select(*_INPUT_COLUMNS[feed]), target=feed.name)
+            for feed, rows in zip(self.feeds, self._clean_streams())
+        )
+        catch_up(arriving, self.progress, self._apply)
+
+    def _apply(self, batch: DataFrame, token: str) -> None:
+        target = F.col("target")
+        with cached(batch):
+            partners = KeysOf(batch.where(target != MOVEMENTS.name))
+            touched = _mark_touched(self._so_far(MOVEMENTS, batch), partners).where(
+                F.col("new_movements") | F.col("touched")
+            )
+            waiting = _mark_touched(self._incomplete.read(), partners).where(~F.col("touched"))
+            tables = [*self._seen.values(), self._complete, self._incomplete]
+            routes = [
+                Route(table, target == table.name, whole=table is self._incomplete)
+                for table in tables
+            ]
+            with cached(touched):
+                rows = [batch, self._rejoin(touched, batch), labelled(waiting, target="incomplete")]
+                write_routes(stack(rows), routes, token)
+
+    def _so_far(self, feed: Feed, batch: DataFrame) -> DataFrame:
+        """A feed's rows up to and including this batch; ``new_<feed>`` marks the batch's own."""
+        new = batch.where(F.col("target") == feed.name).select(*_INPUT_COLUMNS[feed])
+        flag = f"new_{feed.name}"
+        old = self._seen[feed].read()
+        return old.withColumn(flag, F.lit(False)).unionByName(new.withColumn(flag, F.lit(True)))
+
+    def _rejoin(self, movements: DataFrame, batch: DataFrame) -> DataFrame:
+        """These movements' fact rows with their ``target``, which is null for those stored before."""
+        needed = KeysOf(movements)
+        rows = movements
+        for feed, key in ((SHIPMENTS, "shipment_id"), (CUSTOMS, "container_id")):
+            rows = look_up(rows, needed.narrow(self._so_far(feed, batch), key), [key])
+        lacks_a_side = F.isnull("new_shipments") | F.isnull("new_customs")
+        is_new = F.col("new_movements") | F.col("new_shipments") | F.col("new_customs")
+        return rows.withColumn("target", F.when(lacks_a_side, "incomplete").when(is_new, "complete"))
+
+
+def _mark_touched(rows: DataFrame, partners: KeysOf) -> DataFrame:
+    """Add ``touched``: whether the batch may hold a shipment row or a decision for the row."""
+    marked = partners.mark(partners.mark(rows, "shipment_id", "announced"), "container_id", "decided")
+    touched = F.col("announced") | F.col("decided")
+    return marked.withColumn("touched", touched).drop("announced", "decided")
