@@ -30,6 +30,7 @@ from quayflow.operators.validation import (
     one_of,
     required,
 )
+from quayflow.session import built_once
 
 
 @dataclass(frozen=True)
@@ -114,15 +115,17 @@ class Feed:
     def typed(self, raw: DataFrame) -> DataFrame:
         """Type raw rows, dropping none. Columns that are not the feed's own follow unchanged."""
         others = [name for name in raw.columns if name not in self.raw_columns]
-        rest = [field.typed() for field in self.fields if field not in self.time_fields]
+        conversions, results = self._typing_steps()
+        return raw.select(*conversions, *others).select(*results, *others)
+
+    @built_once
+    def _typing_steps(self) -> tuple[list[Column], list[Column]]:
+        conversions = [field.typed() for field in self.fields if field not in self.time_fields]
         # Filters are pushed through a projection by copying its expressions, which would parse
         # each time again for every rule that names it. They stop at a generator.
         times = F.inline(F.array(F.struct(*[field.typed() for field in self.time_fields])))
-        return (
-            raw.select(*rest, *others, times)
-            .withColumns({column.name: column.value() for column in self.derived})
-            .select(*self.columns, *others)
-        )
+        derived = [column.value().alias(column.name) for column in self.derived]
+        return [*conversions, times], [*(F.col(field.name) for field in self.fields), *derived]
 
     def checked(self, raw: DataFrame) -> DataFrame:
         """Typed rows with their ``error_reason``, which is null for the clean ones."""

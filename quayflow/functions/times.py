@@ -12,11 +12,11 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quayflow.functions.numbers import whole_quotient
+
 # YYYY-MM-DD HH:MM:SS in ASCII digits, from year 0001, with nothing around it.
 TIME_LAYOUT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
-_EPOCH = datetime(1970, 1, 1)
-
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -37,7 +37,7 @@ def mend_time_text(text: Column | str) -> Column:
 
 def wall_clock(now: datetime) -> Column:
     """``now`` as a literal that reads the same in every session time zone."""
-    return F.lit(now.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{now.replace(tzinfo=None).isoformat()}'")
 
 
 def day_of(time: Column | str) -> Column:
@@ -50,19 +50,19 @@ def month_of(time: Column | str) -> Column:
     return F.trunc(day_of(time), "month")
 
 
+def period_number(time: Column | str, minutes: int) -> Column:
+    """The period of so many minutes that holds ``time``, counted from the start of year 1."""
+    return whole_quotient(seconds_between(wall_clock(datetime.min), time), minutes * 60)
+
+
 def hour_number(time: Column | str) -> Column:
-    """The clock hour that holds ``time``, counted from the start of 1970."""
-    return F.unix_date(day_of(time)).cast("long") * 24 + F.hour(time)
+    """The clock hour that holds ``time``, counted from the start of year 1."""
+    return period_number(time, 60)
 
 
 def hour_start(number: Column | str) -> Column:
     """The time at which the clock hour with this ``hour_number`` begins."""
-    return F.timestamp_add("HOUR", _column(number), wall_clock(_EPOCH))
-
-
-def period_number(time: Column | str, minutes: int) -> Column:
-    """The period of so many minutes that holds ``time``, counted from the start of 1970."""
-    return F.floor((hour_number(time) * 60 + F.minute(time)) / minutes)
+    return F.timestamp_add("HOUR", _column(number), wall_clock(datetime.min))
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:

@@ -8,9 +8,8 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
-from quayflow.jobs.gold import rebuild_star, refresh_kpi
+from quayflow.jobs.gold import refresh_gold
 from quayflow.plans.kpis import KPIS, LOOKBACK_DAYS, Kpi, lookback_start
 from quayflow.session import side_by_side
 from quayflow.sources.landing import LandingFolder
@@ -43,13 +42,9 @@ class Cycle:
         side_by_side(
             spark, lambda feed: carry_feed(warehouse, feed, self.landing, now), warehouse.feeds
         )
-
         # The gold tables draw on several feeds each, so they wait for all of them.
         since = lookback_start(now, self.lookback_days)
-        steps = [partial(refresh_kpi, warehouse, kpi, now, since) for kpi in self.kpis]
-        if self.with_star:
-            steps.append(partial(rebuild_star, warehouse))
-        side_by_side(spark, lambda step: step(), steps)
+        refresh_gold(warehouse, now, since, self.kpis, self.with_star)
 
     def keep_running(
         self,

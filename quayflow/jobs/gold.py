@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,26 @@ from pyspark.sql import functions as F
 from quayflow.feeds import FEEDS
 from quayflow.functions.times import wall_clock
 from quayflow.operators.merge import upsert
-from quayflow.plans.kpis import Kpi
+from quayflow.plans.kpis import KPIS, Kpi
 from quayflow.plans.star import star_tables
 from quayflow.session import side_by_side
 from quayflow.warehouse import Warehouse
 
 
+def refresh_gold(
+    warehouse: Warehouse,
+    now: datetime,
+    since: date | None,
+    kpis: Sequence[Kpi] = KPIS,
+    with_star: bool = True,
+) -> None:
+    """Refresh the KPI tables from ``since`` on and rebuild the star, all side by side."""
+    steps = [partial(refresh_kpi, warehouse, kpi, now, since) for kpi in kpis]
+    if with_star:
+        steps.append(partial(rebuild_star, warehouse))
+    side_by_side(warehouse.spark, lambda step: step(), steps)
+
+
 def refresh_kpi(
     warehouse: Warehouse,
     kpi: Kpi,

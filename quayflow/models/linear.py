@@ -1,67 +1,60 @@
-"""Linear models over categorical features, trained with Spark ML.
+"""Generalised linear models over categorical features, trained with Spark ML.
 
-Features are hashed into a vector of fixed width. So no vocabulary has to be gathered, a model's
+Each feature value is a token such as ``terminal=TRM-01``. The vocabulary is bounded, so a model's
 size does not depend on the data, and null or unseen values simply contribute nothing. Examples
-with equal features are merged into one weighted example before the solver iterates over them.
+with equal tokens are merged into one weighted example before the solver iterates over them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import Literal
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayflow.operators.frames import stack
 from quayflow.session import materialize
 
 Features = Mapping[str, Column]
 
-_WIDTH = 2**14
-_SOLVER = {"weightCol": "weight", "standardization": False, "maxIter": 50, "tol": 1e-5}
+_VOCABULARY_SIZE = 2048
 
 
-def fit_regression(rows: DataFrame, features: Features, label: Column, ridge: float) -> PipelineModel:
-    """Least squares. A value seen in ``ridge`` rows keeps about half of its apparent effect."""
-    examples = rows.groupBy(*_as_text(features)).agg(
-        F.avg(label).alias("label"), F.count("*").alias("weight")
-    )
-    return _fit(examples, LinearRegression(solver="l-bfgs", **_SOLVER), ridge)
-
+def fit(
+    rows: DataFrame,
+    features: Features,
+    label: Column,
+    family: Literal["gaussian", "binomial"],
+    ridge: float,
+) -> PipelineModel:
+    """Fit least squares or, for a true-or-false ``label``, a logistic regression.
 
-def fit_probability(rows: DataFrame, features: Features, label: Column, ridge: float) -> PipelineModel:
-    """Logistic regression on a true-or-false ``label``, with effects shrunk by ``ridge``."""
-    examples = rows.groupBy(*_as_text(features), label.cast("double").alias("label")).agg(
-        F.count("*").alias("weight")
+    ``ridge`` shrinks the effects of rare values: under least squares a value that occurs in so
+    many rows keeps half of its apparent effect.
+    """
+    examples = rows.groupBy(_tokens(features)).agg(
+        F.avg(label.cast("double")).alias("label"), F.count("*").alias("weight")
     )
-    return _fit(examples, LogisticRegression(family="binomial", **_SOLVER), ridge)
-
-
-def _fit(examples: DataFrame, estimator: Estimator, ridge: float) -> PipelineModel:
-    names = [name for name in examples.columns if name not in ("label", "weight")]
-    examples = materialize(examples)
-    total = examples.agg(F.sum("weight")).first()[0] or 1
-    # Two faint examples without features keep the fit defined on no rows or on a single label.
-    faint = examples.sparkSession.range(2, numPartitions=1).select(
-        F.col("id").cast("double").alias("label"), F.lit(0.01).alias("weight")
-    )
-    hasher = FeatureHasher(inputCols=names, outputCol="features", numFeatures=_WIDTH)
-    stages = [hasher, estimator.setRegParam(ridge / total)]
-    return Pipeline(stages=stages).fit(stack([examples, faint]))
-
-
-def with_prediction(rows: DataFrame, features: Features, model: PipelineModel, name: str) -> DataFrame:
+    # One faint, undecided example keeps the fit defined on no rows or on a single label.
+    faint = rows.sparkSession.range(1, numPartitions=1).select(F.lit([""]), F.lit(0.5), F.lit(0.01))
+    examples = materialize(examples.union(faint))
+    total = examples.agg(F.sum("weight")).first()[0]
+    stages = [
+        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_VOCABULARY_SIZE),
+        GeneralizedLinearRegression(family=family, weightCol="weight", regParam=ridge / total),
+    ]
+    return Pipeline(stages=stages).fit(examples)
+
+
+def predict(rows: DataFrame, features: Features, model: PipelineModel, name: str) -> DataFrame:
     """Add the model's estimate, or its probability of "true", as the column ``name``."""
-    scored = model.transform(rows.select("*", *_as_text(features)))
-    is_chance = "probability" in scored.columns
-    value = vector_to_array(F.col("probability"))[1] if is_chance else F.col("prediction")
-    return scored.select(*rows.columns, value.alias(name))
+    scored = model.transform(rows.select("*", _tokens(features)))
+    return scored.select(*rows.columns, F.col("prediction").alias(name))
 
 
-def _as_text(features: Features) -> list[Column]:
-    return [value.cast("string").alias(f"feature_{name}") for name, value in features.items()]
+def _tokens(features: Features) -> Column:
+    tokens = [F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in features.items()]
+    return F.array_compact(F.array(*tokens)).alias("tokens")

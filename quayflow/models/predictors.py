@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayflow.feeds import CLEARED, STANDING_SHIPMENT
-from quayflow.models.linear import Features, fit_probability, fit_regression, with_prediction
+from quayflow.models.linear import Features, fit, predict
 from quayflow.operators.skew import look_up
 from quayflow.plans.customs import status, tariff_chapter
 from quayflow.plans.shipments import is_on_time, with_actual_arrival
@@ -46,13 +46,13 @@ def train_dwell(movements: DataFrame, shipments: DataFrame) -> PipelineModel:
     the prediction is a typical stay rather than the mean.
     """
     rows = _with_carrier(movements, shipments)
-    return fit_regression(rows, _dwell_features(), F.log1p("dwell_hours"), ridge=10)
+    return fit(rows, _dwell_features(), F.log1p("dwell_hours"), "gaussian", ridge=10)
 
 
 def score_dwell(model: PipelineModel, movements: DataFrame, shipments: DataFrame) -> DataFrame:
     """Add ``predicted_hours`` to movements, which need not have departed."""
     rows = _with_carrier(movements, shipments)
-    scored = with_prediction(rows, _dwell_features(), model, "log_hours")
+    scored = predict(rows, _dwell_features(), model, "log_hours")
     hours = F.greatest(F.expm1("log_hours"), F.lit(0.0))
     return scored.select(*movements.columns, hours.alias("predicted_hours"))
 
@@ -68,12 +68,12 @@ def _inspection_features() -> Features:
 
 def train_inspection(customs: DataFrame) -> PipelineModel:
     """Learn from past decisions which goods, in which direction, get held or scanned."""
-    return fit_probability(customs, _inspection_features(), is_inspected(), ridge=2)
+    return fit(customs, _inspection_features(), is_inspected(), "binomial", ridge=2)
 
 
 def score_inspection(model: PipelineModel, declarations: DataFrame) -> DataFrame:
     """Add ``risk`` to rows that have a ``tariff_code`` and ``import_export``."""
-    return with_prediction(declarations, _inspection_features(), model, "risk")
+    return predict(declarations, _inspection_features(), model, "risk")
 
 
 def with_delay(shipments: DataFrame, movements: DataFrame) -> DataFrame:
@@ -92,9 +92,9 @@ def train_delay(shipments_with_delay: DataFrame) -> PipelineModel:
     are shrunk more strongly than usual.
     """
     known = shipments_with_delay.where(F.col("delayed").isNotNull())
-    return fit_probability(known, _delay_features(), F.col("delayed"), ridge=25)
+    return fit(known, _delay_features(), F.col("delayed"), "binomial", ridge=25)
 
 
 def score_delay(model: PipelineModel, shipments: DataFrame) -> DataFrame:
     """Add ``delay_risk`` to announced shipments."""
-    return with_prediction(shipments, _delay_features(), model, "delay_risk")
+    return predict(shipments, _delay_features(), model, "delay_risk")

@@ -10,6 +10,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quayflow.session import built_once
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -18,6 +20,7 @@ class Rule:
     reason: str
     condition: Callable[[], Column]
 
+    @built_once
     def broken(self) -> Column:
         """Whether a row breaks the rule. A comparison with a null breaks nothing."""
         return F.coalesce(self.condition(), F.lit(False))
@@ -38,17 +41,19 @@ def one_of(column: str, allowed: Sequence[str], reason: str) -> Rule:
     return Rule(reason, lambda: ~F.upper(column).isin(*allowed))
 
 
-def error_reason(rules: Sequence[Rule]) -> Column:
+@built_once
+def error_reason(rules: tuple[Rule, ...]) -> Column:
     """The reason of the first rule that a row breaks; null for a clean row."""
     reasons = [F.when(rule.broken(), rule.reason) for rule in rules]
     return F.coalesce(*reasons, F.lit(None).cast("string"))
 
 
-def is_clean(rules: Sequence[Rule]) -> Column:
+@built_once
+def is_clean(rules: tuple[Rule, ...]) -> Column:
     """Whether a row breaks none of the rules."""
     return reduce(operator.and_, (~rule.broken() for rule in rules), F.lit(True))
 
 
-def broken_count(rules: Sequence[Rule]) -> Column:
+def broken_count(rules: tuple[Rule, ...]) -> Column:
     """How many of the rules a row breaks."""
     return sum((rule.broken().cast("int") for rule in rules), F.lit(0))

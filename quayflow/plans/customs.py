@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quayflow.feeds import CLEARED, CUSTOMS, HOLD, SCAN_REQUIRED
 from quayflow.functions.times import hours_between
 from quayflow.operators.asof import asof_join
+from quayflow.operators.ranges import join_within
 from quayflow.plans.yard import STAY
 
 
@@ -92,6 +93,12 @@ def inspection_rates(customs: DataFrame) -> DataFrame:
     )
 
 
+def stay_decisions(movements: DataFrame, customs: DataFrame) -> DataFrame:
+    """Each movement paired with every decision on its container from arrival to departure."""
+    times = ("arrival_time", "departure_time", "clearance_time")
+    return join_within(movements, customs, "container_id", *times)
+
+
 def departed_uncleared(movements: DataFrame, customs: DataFrame) -> DataFrame:
     """Stays that ended while the last decision made during them was a hold or a scan order."""
     decisions = customs.select(

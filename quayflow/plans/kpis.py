@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quayflow.feeds import CUSTOMS, MOVEMENTS, SHIPMENTS, Feed
 from quayflow.functions.numbers import percentage, to_whole
 from quayflow.functions.times import day_of
+from quayflow.operators.frames import stack
 from quayflow.operators.skew import KeysOf
 from quayflow.plans.customs import with_arrival
 from quayflow.plans.shipments import is_on_time, with_actual_arrival
@@ -106,6 +107,18 @@ class Kpi:
     def day(self) -> str:
         return self.keys[-1]
 
+    def drift(self, stored: DataFrame, *clean: DataFrame) -> DataFrame:
+        """The figures that a backfill would change, each as it is ``stored`` and as ``correct``."""
+        fresh, keys = self.compute(None, *clean), list(self.keys)
+        figures = [name for name in fresh.columns if name not in keys]
+        sides = {"stored": stored, "correct": fresh}
+        return (
+            stack(rows.unpivot(keys, figures, "figure", side) for side, rows in sides.items())
+            .groupBy(*keys, "figure")
+            .agg(*[F.max(side).alias(side) for side in sides])
+            .where(~F.col("stored").eqNullSafe(F.col("correct")))
+        )
+
 
 THROUGHPUT = Kpi(
     name="daily_container_throughput",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -125,6 +127,26 @@ def conflicting_shipments(shipments: DataFrame) -> DataFrame:
     )
 
 
+def spelling_variants(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Values that differ only in case or padding from a more frequent one.
+
+    Text compares exactly everywhere, so each such value is a group of its own in the reports.
+    """
+    spellings = (
+        rows.unpivot([], list(columns), "column_name", "variant")
+        .dropna()
+        .groupBy("column_name", "variant")
+        .agg(F.count("*").alias("variant_rows"))
+        .withColumn("plain", F.upper(F.trim("variant")))
+    )
+    usual = F.min(F.struct((-F.col("variant_rows")).alias("rarity"), "variant"))["variant"]
+    usuals = spellings.groupBy("column_name", "plain").agg(
+        usual.alias("usual"), F.max("variant_rows").alias("usual_rows")
+    )
+    compared = look_up(spellings, usuals, ["column_name", "plain"])
+    return compared.where(F.col("variant") != F.col("usual")).drop("plain")
+
+
 def weight_outliers(movements: DataFrame, low_divisor: int = 10, high_factor: int = 3) -> DataFrame:
     """Movements whose weight is not positive, or far from their terminal's median."""
     weighed = movements.where(F.col("weight_kg").isNotNull()).select(

@@ -81,7 +81,7 @@ def hourly_occupancy(movements: DataFrame) -> DataFrame:
 
 def _next_full_hour(time: str) -> Column:
     """The number of the first full hour at or after ``time``."""
-    return hour_number(F.timestamp_add("MICROSECOND", F.lit(-1), time)) + 1
+    return hour_number(F.timestamp_add("SECOND", F.lit(3599), time))
 
 
 def dwell_percentiles(movements: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quayflow.feeds import CUSTOMS, FEEDS, MOVEMENTS, SHIPMENTS, Feed
 from quayflow.functions.times import wall_clock
+from quayflow.operators.frames import labelled, stack
 from quayflow.queries.replay import (
     CLOSING_CLOCK,
     CYCLE_CLOCKS,
@@ -19,6 +20,7 @@ from quayflow.queries.replay import (
     restored_landing,
 )
 from quayflow.session import side_by_side
+from quayflow.sources.csv_format import NULL_TOKENS, parse_records
 from quayflow.sources.extracts import Extract
 from quayflow.streaming.hops import load_new_files
 
@@ -28,6 +30,33 @@ def list_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return restored_landing(Extract(spark, data_dir)).listing()
 
 
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the load: each non-empty file's number of records, or why it would be refused."""
+    scans = _scans(Extract(spark, data_dir))
+    return (
+        stack(labelled(scan, feed=feed.name) for feed, scan in scans.items())
+        .where(F.isnotnull("record_count"))
+        .select("feed", "source_file", F.col("record_count").cast("long"), "problem")
+    )
+
+
+def csv_null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the senders spell "no value": per column, how many fields each token turns into null."""
+    fields = stack(
+        labelled(parse_records(scan.dropna(subset="record"), feed.raw_columns, ("",)), feed=feed.name)
+        .fillna("", feed.raw_columns)
+        .unpivot("feed", feed.raw_columns, "column_name", "token")
+        for feed, scan in _scans(Extract(spark, data_dir)).items()
+    )
+    nulls = fields.where(F.col("token").isin(*NULL_TOKENS))
+    return nulls.groupBy("feed", "column_name", "token").agg(F.count("*").alias("fields"))
+
+
+def _scans(extract: Extract) -> dict[Feed, DataFrame]:
+    landing = restored_landing(extract)
+    return {feed: landing.scan(landing.files(feed), feed) for feed in FEEDS}
+
+
 def load_movement_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze movement table after loading the landed files."""
     return _load(Extract(spark, data_dir), MOVEMENTS)

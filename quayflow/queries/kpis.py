@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quayflow.feeds import CUSTOMS, MOVEMENTS, SHIPMENTS
@@ -9,7 +11,7 @@ from quayflow.jobs.gold import refresh_kpi
 from quayflow.plans import kpis
 from quayflow.plans.customs import with_arrival
 from quayflow.plans.shipments import with_actual_arrival
-from quayflow.queries.replay import CYCLE_CLOCKS, Clocks, new_warehouse, periods
+from quayflow.queries.replay import CLOSING_CLOCK, CYCLE_CLOCKS, Clocks, new_warehouse, periods
 from quayflow.sources.extracts import Extract
 
 
@@ -25,6 +27,12 @@ def customs_arrival_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_arrival(extract.clean(CUSTOMS), extract.clean(MOVEMENTS))
 
 
+def lookback_filter(spark: SparkSession, data_dir: str, now: datetime = CLOSING_CLOCK) -> DataFrame:
+    """The clean movements that a refresh at ``now`` counts: those from midnight yesterday on."""
+    movements = Extract(spark, data_dir).clean(MOVEMENTS).select(*MOVEMENTS.columns)
+    return kpis.from_day(movements, MOVEMENTS, kpis.lookback_start(now))
+
+
 def daily_container_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movements per terminal and day of arrival, over the whole history."""
     return kpis.daily_throughput(Extract(spark, data_dir).clean(MOVEMENTS))
@@ -66,6 +74,12 @@ def merge_throughput_plain_keys(
     return _refresh(Extract(spark, data_dir), kpis.THROUGHPUT, clocks, null_safe=False)
 
 
+def throughput_drift(spark: SparkSession, data_dir: str, clocks: Clocks = CYCLE_CLOCKS) -> DataFrame:
+    """Where the refreshed throughput table is wrong, because rows landed after their day closed."""
+    stored = refresh_throughput(spark, data_dir, clocks)
+    return kpis.THROUGHPUT.drift(stored, Extract(spark, data_dir).clean(MOVEMENTS))
+
+
 def _refresh(extract: Extract, kpi: kpis.Kpi, clocks: Clocks, null_safe: bool = True) -> DataFrame:
     warehouse = new_warehouse(extract.spark, kpi.feeds)
     clean = [extract.clean(feed) for feed in kpi.feeds]

@@ -12,10 +12,12 @@ from quayflow.functions.times import wall_clock
 from quayflow.queries.replay import CLOSING_CLOCK, Clocks, new_warehouse, periods
 from quayflow.session import side_by_side
 from quayflow.sources.extracts import Extract
-from quayflow.streaming import views
-from quayflow.streaming.fact_upkeep import LiveFact
+from quayflow.streaming import aggregates
+from quayflow.streaming.dedup import UniqueMovements
 from quayflow.streaming.hops import store_split, typed_with_origin
+from quayflow.streaming.joins import LiveFact, StayDecisions
 from quayflow.streaming.overdue_holds import OverdueHolds
+from quayflow.streaming.views import LiveView
 from quayflow.warehouse import Warehouse
 
 # One batch for each month of the quarter.
@@ -24,12 +26,12 @@ MONTHLY = (datetime(2024, 2, 1), datetime(2024, 3, 1), CLOSING_CLOCK)
 
 def stream_error_rate(spark: SparkSession, data_dir: str, clocks: Clocks = MONTHLY) -> DataFrame:
     """Each feed's share of rejected rows in sliding windows."""
-    return _follow(Extract(spark, data_dir), views.ErrorRate, clocks, _add_typed)
+    return _follow(Extract(spark, data_dir), aggregates.ErrorRate, clocks, _add_typed)
 
 
 def stream_terminal_flow(spark: SparkSession, data_dir: str, clocks: Clocks = MONTHLY) -> DataFrame:
     """Hourly arrivals and departures per terminal."""
-    return _follow(Extract(spark, data_dir), views.TerminalFlow, clocks)
+    return _follow(Extract(spark, data_dir), aggregates.TerminalFlow, clocks)
 
 
 def stream_fact_upkeep(spark: SparkSession, data_dir: str, clocks: Clocks = MONTHLY) -> DataFrame:
@@ -41,26 +43,26 @@ def stream_dedup_movements(
     spark: SparkSession, data_dir: str, clocks: Clocks = MONTHLY
 ) -> DataFrame:
     """Each clean movement once, however often it was sent."""
-    return _follow(Extract(spark, data_dir), views.UniqueMovements, clocks)
+    return _follow(Extract(spark, data_dir), UniqueMovements, clocks)
 
 
 def stream_customs_state(spark: SparkSession, data_dir: str, clocks: Clocks = MONTHLY) -> DataFrame:
     """Each container's current customs status, from decisions that land out of order."""
-    return _follow(Extract(spark, data_dir), views.CustomsState, clocks)
+    return _follow(Extract(spark, data_dir), aggregates.CustomsState, clocks)
 
 
 def stream_shipment_progress(
     spark: SparkSession, data_dir: str, clocks: Clocks = MONTHLY
 ) -> DataFrame:
     """Each shipment's way from announcement to first arrival, whichever feed reports first."""
-    return _follow(Extract(spark, data_dir), views.ShipmentProgress, clocks)
+    return _follow(Extract(spark, data_dir), aggregates.ShipmentProgress, clocks)
 
 
 def stream_stay_decisions(
     spark: SparkSession, data_dir: str, clocks: Clocks = MONTHLY
 ) -> DataFrame:
     """Each stay paired with the customs decisions made during it."""
-    return _follow(Extract(spark, data_dir), views.StayDecisions, clocks)
+    return _follow(Extract(spark, data_dir), StayDecisions, clocks)
 
 
 def stream_overdue_holds(spark: SparkSession, data_dir: str, clocks: Clocks = MONTHLY) -> DataFrame:
@@ -78,7 +80,7 @@ def _add_validated(warehouse: Warehouse, feed: Feed, typed: DataFrame, now: date
 
 def _follow(
     extract: Extract,
-    kind: type[views.LiveView],
+    kind: type[LiveView],
     clocks: Clocks,
     add: Callable[[Warehouse, Feed, DataFrame, datetime], None] = _add_validated,
 ) -> DataFrame:

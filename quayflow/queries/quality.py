@@ -82,6 +82,19 @@ def unmatched_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.unmatched_references(*map(Extract(spark, data_dir).checked, FEEDS))
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terminals, carriers, ports and statuses that a stray spelling splits in the reports."""
+    named = {
+        MOVEMENTS: ["terminal_id"],
+        SHIPMENTS: ["carrier", "origin_port", "destination_port"],
+        CUSTOMS: ["import_export", "clearance_status"],
+    }
+    return _per_feed(
+        lambda feed, rows: quality.spelling_variants(rows, named[feed]),
+        Extract(spark, data_dir).clean,
+    )
+
+
 def weight_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean movements with an implausible weight."""
     return quality.weight_outliers(Extract(spark, data_dir).clean(MOVEMENTS))

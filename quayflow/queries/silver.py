@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from quayflow.feeds import CUSTOMS, FEEDS, MOVEMENTS, SHIPMENTS, Feed
 from quayflow.functions.times import day_of, wall_clock
-from quayflow.jobs.audit import reconcile
+from quayflow.jobs.audit import backlog, reconcile
 from quayflow.jobs.maintenance import compact, replay_quarantine
 from quayflow.operators.frames import labelled, stack
-from quayflow.queries.replay import CLOSING_CLOCK, CYCLE_CLOCKS, new_warehouse, periods
+from quayflow.queries.replay import CLOSING_CLOCK, CYCLE_CLOCKS, Clocks, new_warehouse, periods
 from quayflow.session import scratch_folder, side_by_side
 from quayflow.sources.extracts import Extract
 from quayflow.sources.tables import Table
@@ -85,6 +85,22 @@ def pending_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return hops.pending_rows(bronze, warehouse.progress("type_movements"))
 
 
+def stream_peek(spark: SparkSession, data_dir: str, clocks: Clocks = CYCLE_CLOCKS) -> DataFrame:
+    """Every hop's backlog when the split last ran at the first clock and typing at the second."""
+    extract, warehouse = Extract(spark, data_dir), new_warehouse(spark)
+
+    def fall_behind(feed: Feed) -> None:
+        for number, period in enumerate(periods(clocks), start=1):
+            warehouse.raw(feed).append(period.new(extract.raw(feed)))
+            if number <= 2:
+                hops.type_new_rows(warehouse, feed)
+            if number == 1:
+                hops.split_new_rows(warehouse, feed, period.clock)
+
+    side_by_side(spark, fall_behind, FEEDS)
+    return backlog(warehouse)
+
+
 def resume_after_stop(
     spark: SparkSession, data_dir: str, first_stop: datetime = datetime(2024, 2, 15)
 ) -> DataFrame:

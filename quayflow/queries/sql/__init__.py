@@ -13,6 +13,8 @@ _TIME_LAYOUT = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
 # Queries whose bronze rows come from the archived files instead of the raw tables.
 _OVER_LANDED_FILES = {
+    "csv_null_tokens",
+    "csv_scan",
     "customs_files_to_clearance",
     "files_to_reports",
     "load_customs_files",

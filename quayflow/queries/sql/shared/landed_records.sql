@@ -18,22 +18,22 @@ file_records AS (
     SELECT feed, file_path,
         list_transform(
             regexp_extract_all(line || ',', '((?:[^",]|"[^"]*")*),', 1),
-            lambda field: nullif(nullif(nullif(
-                if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), ''), 'NULL'), 'null')
-        ) AS f
+            lambda field: if(field LIKE '"%', replace(field[2:-2], '""', '"'), field)
+        ) AS texts,
+        list_transform(texts, lambda text: if(text IN ('', 'NULL', 'null'), NULL, text)) AS f
     FROM file_lines WHERE line <> ''
 ),
 file_verdicts AS (
     SELECT feed, file_path, landed_at, coalesce(records, 0) AS records,
-           len(string_split(body, '"')) % 2 = 1
-               AND coalesce(narrowest = width AND widest = width, true) AS well_formed
+           len(string_split(body, '"')) % 2 = 0 AS left_open,
+           NOT left_open AND coalesce(narrowest = width AND widest = width, true) AS well_formed
     FROM feed_files
     LEFT JOIN (SELECT feed, file_path, count(*) AS records,
                       min(len(f)) AS narrowest, max(len(f)) AS widest
                FROM file_records GROUP BY ALL) USING (feed, file_path)
 ),
 loaded AS (
-    SELECT feed, f, file_path AS source_file, landed_at
+    SELECT feed, f, texts, file_path AS source_file, landed_at
     FROM file_records JOIN file_verdicts USING (feed, file_path) WHERE well_formed
 ),
 movements_text AS (

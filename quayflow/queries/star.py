@@ -39,6 +39,18 @@ def dim_terminal(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(star.dimension("dim_terminal", Extract(spark, data_dir).clean(MOVEMENTS)))
 
 
+def join_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean movements with the carrier, vessel and lane of every row of their shipment."""
+    movements, announcements, _ = _clean_feeds(spark, data_dir)
+    return star.join_shipments(movements.select(*MOVEMENTS.columns), announcements)
+
+
+def join_customs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean movements with every customs decision on their container."""
+    movements, _, decisions = _clean_feeds(spark, data_dir)
+    return star.join_customs(movements.select(*MOVEMENTS.columns), decisions)
+
+
 def fact_container_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact: each movement with every row of its shipment and every customs decision."""
     return stored(star.movement_fact(*_clean_feeds(spark, data_dir)))

@@ -7,47 +7,85 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import lru_cache, wraps
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import get_active_spark_context
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording a Python call site for each expression makes plans four times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_STREAMING_DEFAULTS = {
+    # No row is dropped as late, so state only grows and must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Landed files are small; at the usual 4 MiB each, every 32 of them would make an output file.
+    "spark.sql.files.openCostInBytes": str(128 * 2**10),
+}
+_LOCAL_STREAMING_DEFAULTS = {
+    # On a local disk the usual manager starts a dozen shell commands for each checkpoint file.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session. Without ``master`` the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("quayflow").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("quayflow")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def streaming_session(spark: SparkSession) -> SparkSession:
     """A copy of the session with defaults that suit streams; the user's own settings prevail."""
-    tasks = str(spark.sparkContext.defaultParallelism)
-    defaults = {
-        # No row is dropped as late, so state only grows and must not live on the heap.
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_PROVIDER,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # Otherwise every new file is looked up by a task of its own.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
-    }
+    return _streaming_copy(spark, frozenset(spark.conf.getAll.items()))
+
+
+@lru_cache(maxsize=4)
+def _streaming_copy(spark: SparkSession, chosen: frozenset[tuple[str, str]]) -> SparkSession:
+    defaults = _STREAMING_DEFAULTS | (_LOCAL_STREAMING_DEFAULTS if _is_local(spark) else {})
+    # Otherwise every new file is looked up by a task of its own.
+    defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(
+        spark.sparkContext.defaultParallelism
+    )
     session = spark.newSession()
     inherited = session.conf.getAll
-    for name, value in (defaults | spark.conf.getAll).items():
+    for name, value in (defaults | dict(chosen)).items():
         if inherited.get(name) != value:
             session.conf.set(name, value)
     return session
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def built_once(build: Callable[..., Result]) -> Callable[..., Result]:
+    """Remember the expressions that ``build`` returns, for as long as the Spark context lives.
+
+    Every Column operation is a series of calls into the JVM. For the expressions that each batch
+    of each feed needs again, that takes longer than a small batch itself.
+    """
+    remembered = lru_cache(maxsize=64)(lambda context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: remembered(get_active_spark_context(), *arguments))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
@@ -57,7 +95,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not _is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quayflow-"))
     return spark.sparkContext.getCheckpointDir()

@@ -26,8 +26,8 @@ BROADCAST_KEYS = Limit("spark.quayflow.broadcastKeys", 2_000_000)
 # The largest CSV file that one task reads in one piece.
 WHOLE_FILE_BYTES = Limit("spark.quayflow.wholeFileBytes", 32 * 2**20)
 
-# The most bytes of landed files that one batch of the load takes.
-LOAD_BATCH_BYTES = Limit("spark.quayflow.loadBatchBytes", 256 * 2**30)
+# The most bytes of new files that a stream takes into one batch.
+BATCH_BYTES = Limit("spark.quayflow.batchBytes", 256 * 2**30)
 
 # The most edges of a graph that is held in memory instead of being joined pass after pass.
 SMALL_GRAPH_EDGES = Limit("spark.quayflow.smallGraphEdges", 100_000)

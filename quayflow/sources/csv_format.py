@@ -7,20 +7,23 @@ quote stays open or a record has the wrong number of fields.
 Spark's CSV reader lets an open quote swallow the rest of a file unnoticed, and cannot split a file
 whose fields hold line breaks. So records are delimited and checked here, and then parsed by
 ``from_csv``.
+
+A scan gives rows of ``source_file`` and ``landed_at`` with a ``record``, a verdict, or both. Only
+well-formed files have records. One row of each file holds its verdict: the ``record_count``, which
+is 0 for a malformed file, and the ``problem``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from quayflow.operators.frames import stack
 from quayflow.operators.ordered import GREATEST, Ordering
 from quayflow.operators.skew import look_up
-from quayflow.session import materialize
+from quayflow.session import built_once, materialize
 
 # Field values that mean "no value", whether quoted or not.
 NULL_TOKENS = ("NULL", "null", "")
@@ -33,50 +36,54 @@ _RECORD = r'(?:[^"\r\n]++|\r(?!\n)|"[^"]*+"?+)++'
 _FIELD = r'(?:[^",]++|"[^"]*+")*+'
 
 
-class Scan(NamedTuple):
-    """What was found in some files.
-
-    ``records`` has ``source_file``, ``landed_at`` and ``record`` for the well-formed files only.
-    ``files`` has ``source_file``, ``record_count`` and the ``problem``, if any, of each file.
-    """
-
-    records: DataFrame
-    files: DataFrame
+def parse_records(
+    scan: DataFrame, columns: Sequence[str], null_tokens: tuple[str, ...] = NULL_TOKENS
+) -> DataFrame:
+    """Add the text ``columns``, filled by position from each ``record``."""
+    parsed, fields = _parsing_steps(tuple(columns), null_tokens)
+    return scan.select("*", parsed).select("*", *fields).drop("fields")
 
 
-def nullify(text: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
-    """``text``, or null if it is one of the tokens."""
-    return F.when(~text.isin(*tokens), text)
+@built_once
+def _parsing_steps(
+    columns: tuple[str, ...], null_tokens: tuple[str, ...]
+) -> tuple[Column, list[Column]]:
+    schema = ", ".join(f"`{name}` string" for name in columns)
+    texts = {name: F.col("fields")[name] for name in columns}
+    fields = [F.when(~text.isin(*null_tokens), text).alias(name) for name, text in texts.items()]
+    return F.from_csv("record", schema, _FIELD_OPTIONS).alias("fields"), fields
 
 
-def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
-    """Replace the column ``record`` by the schema's text columns, filled by position."""
-    others = [name for name in records.columns if name != "record"]
-    fields = F.from_csv("record", schema.simpleString(), _FIELD_OPTIONS).alias("fields")
-    return records.select(fields, *others).select(
-        *[nullify(F.col("fields")[name]).alias(name) for name in schema.fieldNames()], *others
-    )
+def scan_texts(texts: DataFrame, width: int) -> DataFrame:
+    """Scan files that are given whole, one per row, in the column ``text``. Shuffles nothing."""
+    for step in _text_scan_steps(width):
+        texts = texts.select("source_file", "landed_at", *step)
+    return texts
 
 
-def scan_texts(texts: DataFrame, width: int) -> Scan:
-    """Scan files that are given whole, one per row, in the column ``text``. Shuffles nothing."""
+@built_once
+def _text_scan_steps(width: int) -> list[list[Column]]:
     body = F.regexp_replace("text", r"\A[^\n]*+", "")
-    split = texts.select(
-        "source_file", "landed_at", F.regexp_extract_all(body, F.lit(_RECORD), 0).alias("records")
-    )
-    left_open = _quote_count(F.try_element_at("records", F.lit(-1))) % 2 == 1
-    fits = F.forall("records", lambda record: _has_width(record, width))
+    records = F.col("records")
+    left_open = _quote_count(F.try_element_at(records, F.lit(-1))) % 2 == 1
+    fits = F.forall(records, lambda record: _has_width(record, width))
     problem = F.when(left_open, OPEN_QUOTE).when(~fits, WRONG_FIELD_COUNT)
-    record = F.explode(F.when(fits, F.col("records")))
-    return Scan(
-        split.select("source_file", "landed_at", record.alias("record")),
-        split.select(
-            "source_file", F.size("records").alias("record_count"), problem.alias("problem")
-        ),
-    )
-
-
-def scan_lines(lines: DataFrame, width: int) -> Scan:
+    loadable = F.when(F.isnull("problem"), records)
+    is_first = F.zeroifnull("place") == 0
+    return [
+        [F.regexp_extract_all(body, F.lit(_RECORD), 0).alias("records")],
+        [records, problem.alias("problem")],
+        [loadable.alias("records"), F.col("problem"), F.array_size(loadable).alias("count")],
+        [F.posexplode_outer(records).alias("place", "record"), F.col("problem"), F.col("count")],
+        [
+            F.col("record"),
+            F.when(is_first, F.zeroifnull("count")).alias("record_count"),
+            F.col("problem"),
+        ],
+    ]
+
+
+def scan_lines(lines: DataFrame, width: int) -> DataFrame:
     """Scan files that are given as the ``line``s of their blocks, each block in its own order.
 
     A line continues a record if an odd number of quotes precede it in the file. That number is
@@ -111,15 +118,14 @@ def scan_lines(lines: DataFrame, width: int) -> Scan:
         F.bool_and(_has_width(F.col("record"), width)).alias("fits"),
     )
     problem = F.when(F.col("left_open"), OPEN_QUOTE).when(~F.col("fits"), WRONG_FIELD_COUNT)
-    files = materialize(
+    loaded = F.zeroifnull(F.when(problem.isNull(), F.col("record_count")))
+    verdicts = materialize(
         blocks.where(F.col("block_start") == 0)
         .join(counted, "source_file", "left")
-        .select(
-            "source_file", F.zeroifnull("record_count").alias("record_count"), problem.alias("problem")
-        )
+        .select("source_file", loaded.alias("record_count"), problem.alias("problem"))
     )
-    malformed = files.where(F.col("problem").isNotNull())
-    return Scan(look_up(records, malformed, ["source_file"], "left_anti"), files)
+    malformed = verdicts.where(F.col("problem").isNotNull())
+    return stack([look_up(records, malformed, ["source_file"], "left_anti"), verdicts])
 
 
 def _block_summaries(lines: DataFrame) -> DataFrame:

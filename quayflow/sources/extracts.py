@@ -7,9 +7,10 @@ and ``landed_at``, and ``landing_files.parquet``, an archive of whole landed fil
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, TimestampNTZType
+from pyspark.sql.types import StructType
 
 from quayflow.feeds import Feed
+from quayflow.sources.folders import escape_glob
 
 
 class Extract:
@@ -21,8 +22,8 @@ class Extract:
 
     def raw(self, feed: Feed) -> DataFrame:
         """The feed's bronze rows."""
-        schema = feed.raw_schema.add("source_file", StringType()).add("landed_at", TimestampNTZType())
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{feed.name}_raw.parquet")
+        schema = feed.raw_schema.add("source_file", "string").add("landed_at", "timestamp_ntz")
+        return self._read(f"{feed.name}_raw.parquet", schema)
 
     def checked(self, feed: Feed) -> DataFrame:
         """All of the feed's rows, typed and with their ``error_reason``."""
@@ -35,4 +36,7 @@ class Extract:
     def landed_files(self) -> DataFrame:
         """The archived files: ``file_path`` within the landing folder, ``landed_at``, ``content``."""
         schema = "file_path string, landed_at timestamp_ntz, content string"
-        return self.spark.read.schema(schema).parquet(f"{self.path}/landing_files.parquet")
+        return self._read("landing_files.parquet", schema)
+
+    def _read(self, name: str, schema: StructType | str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(escape_glob(f"{self.path}/{name}"))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from quayflow.feeds import FEEDS, Feed
-from quayflow.session import streaming_session
-from quayflow.settings import LOAD_BATCH_BYTES, WHOLE_FILE_BYTES
+from quayflow.session import built_once, streaming_session
+from quayflow.settings import BATCH_BYTES, WHOLE_FILE_BYTES
 from quayflow.sources import csv_format
 from quayflow.sources.folders import Folder, escape_glob
 
@@ -31,11 +31,9 @@ class LandingFolder:
         self.path = path
         self._folder = Folder(spark, path)
 
-    def relative_path(self, uri: Column) -> Column:
-        """The plain path within the folder of the file at an escaped ``uri``."""
-        escaped = F.regexp_replace(uri, r"\A[^/]*+(?://[^/]*+)?", "")
-        path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-        return F.substr(path, F.lit(len(self._folder.absolute_path()) + 2))
+    def relative_path(self, uri_column: str) -> Column:
+        """The plain path within the folder of the file whose escaped URI a column holds."""
+        return _path_below(self._folder.absolute_path(), uri_column)
 
     def files(self, feed: Feed) -> DataFrame:
         """A row for each non-empty file of the feed; files of other feeds are never opened.
@@ -48,7 +46,7 @@ class LandingFolder:
         """The feed's ``files`` as a stream, in which each path appears once."""
         # Without maxFileAge, a file that keeps a modification time of over a week ago is skipped.
         reader = streaming_session(self.spark).readStream.options(
-            maxBytesPerTrigger=LOAD_BATCH_BYTES.of(self.spark), maxFileAge="36500d"
+            maxBytesPerTrigger=BATCH_BYTES.of(self.spark), maxFileAge="36500d"
         )
         return self._files(reader, feed)
 
@@ -60,31 +58,28 @@ class LandingFolder:
             .select("path", "length", "content", *self._origin())
             .where(feed.takes(F.col("source_file")))
         )
-        is_small = F.col("length") <= WHOLE_FILE_BYTES.of(self.spark)
-        about = ["path", "source_file", "landed_at"]
-        small = files.where(is_small).select(*about, F.col("content").cast("string").alias("text"))
-        return small.unionByName(files.where(~is_small).select(*about), allowMissingColumns=True)
+        limit, about = WHOLE_FILE_BYTES.of(self.spark), ["path", "source_file", "landed_at"]
+        small = files.where(f"length <= {limit}").selectExpr(*about, "string(content) AS text")
+        return small.union(files.where(f"length > {limit}").selectExpr(*about, "NULL"))
 
     def _origin(self) -> list[Column]:
         return [
-            self.relative_path(F.col("_metadata.file_path")).alias("source_file"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+            self.relative_path("_metadata.file_path").alias("source_file"),
+            F.expr("CAST(_metadata.file_modification_time AS timestamp_ntz) AS landed_at"),
         ]
 
-    def read(self, files: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
-        """The raw rows of those ``files`` that are well formed, and a verdict on each file."""
-        width, is_large = len(feed.fields), F.col("text").isNull()
-        records, verdicts = csv_format.scan_texts(files.where(~is_large), width)
-        large = [escape_glob(row.path) for row in files.where(is_large).select("path").collect()]
-        if large:
-            lines = self.spark.read.text(large, lineSep="\n").select(
+    def scan(self, files: DataFrame, feed: Feed) -> DataFrame:
+        """The records and verdicts of these ``files``, as ``csv_format`` describes them."""
+        scan = csv_format.scan_texts(files.where("text IS NOT NULL"), len(feed.fields))
+        if large := files.where("text IS NULL").select("path").collect():
+            paths = [escape_glob(file.path) for file in large]
+            lines = self.spark.read.text(paths, lineSep="\n").select(
                 *self._origin(),
                 F.col("_metadata.file_block_start").alias("block_start"),
                 F.col("value").alias("line"),
             )
-            more = csv_format.scan_lines(lines, width)
-            records, verdicts = records.unionByName(more.records), verdicts.unionByName(more.files)
-        return csv_format.parse_records(records, feed.raw_schema), verdicts
+            scan = scan.unionByName(csv_format.scan_lines(lines, len(feed.fields)))
+        return scan
 
     def listing(self, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
         """Every file with its size, time and the feeds whose pattern it matches; opens none.
@@ -144,3 +139,10 @@ class LandingFolder:
 
         written = archive.select("file_path", "content").mapInArrow(write_files, "file_path string")
         written.write.format("noop").mode("append").save()
+
+
+@built_once
+def _path_below(folder: str, uri_column: str) -> Column:
+    escaped = F.regexp_replace(uri_column, r"\A[^/]*+(?://[^/]*+)?", "")
+    path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.lit(len(folder) + 2))

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from quayflow.operators.frames import no_rows, stack
 from quayflow.session import streaming_session
+from quayflow.settings import BATCH_BYTES
 from quayflow.sources.folders import Folder, escape_glob
 
 _VERSION_DIGITS = 10
@@ -101,7 +102,8 @@ class Table:
     def stream(self) -> DataFrame:
         """The appended rows as a stream. Replacing the table, as compaction does, adds none."""
         pattern = f"{escape_glob(self.path)}/[0-9]*/part={self._part(False)}"
-        return streaming_session(self.spark).readStream.schema(self.schema).parquet(pattern)
+        reader = streaming_session(self.spark).readStream.schema(self.schema)
+        return reader.option("maxBytesPerTrigger", BATCH_BYTES.of(self.spark)).parquet(pattern)
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
         """Add ``rows``, keeping duplicates. Columns are taken by name."""
@@ -126,7 +128,7 @@ class Table:
     def _write(
         self, rows: DataFrame, whole: bool, token: str | None, partition_by: Sequence[str] = ()
     ) -> str | None:
-        writer = rows.select(*_stored_columns([self])).write.partitionBy(*partition_by)
+        writer = rows.selectExpr(*_stored_columns([self])).write.partitionBy(*partition_by)
         return self._publish(lambda draft: writer.parquet(f"{draft}/part={self._part(whole)}"), token)
 
     def _publish(self, fill: Callable[[str], None], token: str | None) -> str | None:
@@ -160,10 +162,10 @@ def write_routes(rows: DataFrame, routes: Sequence[Route], token: str | None = N
         raise ValueError("tables that are written together must share a path")
     parts = [route.table._part(route.whole) for route in routes]
     targets = F.array(*[F.when(route.condition, part) for route, part in zip(routes, parts)])
-    routed = rows.select(*_stored_columns(tables), F.explode(targets).alias("part"))
+    routed = rows.withColumn("part", F.explode(targets)).selectExpr(*_stored_columns(tables), "part")
 
     def fill(draft: str) -> None:
-        routed.where(F.col("part").isNotNull()).write.partitionBy("part").parquet(draft)
+        routed.where("part IS NOT NULL").write.partitionBy("part").parquet(draft)
         for route, part in zip(routes, parts):
             if route.whole:
                 Folder(rows.sparkSession, draft).make(f"part={part}")
@@ -174,6 +176,6 @@ def write_routes(rows: DataFrame, routes: Sequence[Route], token: str | None = N
                 route.table._replaced.append(f"{write}/part={part}")
 
 
-def _stored_columns(tables: Sequence[Table]) -> list[Column]:
+def _stored_columns(tables: Sequence[Table]) -> list[str]:
     types = {field.name: field.dataType for table in tables for field in table.schema}
-    return [F.col(name).cast(data_type) for name, data_type in types.items()]
+    return [f"CAST(`{name}` AS {kind.simpleString()}) AS `{name}`" for name, kind in types.items()]

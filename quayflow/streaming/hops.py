@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from quayflow.feeds import Feed
 from quayflow.functions.times import day_of, wall_clock
-from quayflow.operators.frames import stack
+from quayflow.operators.frames import labelled, stack
 from quayflow.operators.validation import error_reason
 from quayflow.session import cached
+from quayflow.sources.csv_format import parse_records
 from quayflow.sources.landing import LandingFolder
 from quayflow.sources.tables import Route, Table, write_routes
 from quayflow.streaming.runner import catch_up, consumed_files, files_of_batch
@@ -28,33 +29,28 @@ def load_new_files(warehouse: Warehouse, feed: Feed, landing: LandingFolder, now
     A malformed file loads nothing and is entered in the history with its problem.
     """
     progress = warehouse.progress(f"load_{feed.name}")
-    is_entry = F.col("loaded_at").isNotNull()
-    routes = [Route(warehouse.raw(feed), ~is_entry), Route(warehouse.loaded_files(feed), is_entry)]
+    routes = [
+        Route(warehouse.raw(feed), F.isnotnull("record")),
+        Route(warehouse.loaded_files(feed), F.isnotnull("rows_loaded")),
+    ]
 
     def store(files: DataFrame, token: str) -> None:
+        # The stream counts empty files as taken, but gives no row for them.
+        empty = (
+            files_of_batch(warehouse.spark, progress, token)
+            .select(landing.relative_path("uri").alias("source_file"))
+            .where(feed.takes(F.col("source_file")))
+            .join(files, "source_file", "left_anti")
+        )
         with cached(files):
-            rows, verdicts = landing.read(files, feed)
-            names = (
-                files_of_batch(warehouse.spark, progress, token)
-                .select(landing.relative_path(F.col("uri")).alias("source_file"))
-                .where(feed.takes(F.col("source_file")))
-            )
-            write_routes(stack([rows, _history_entries(names, verdicts, now)]), routes, token)
+            parsed = parse_records(landing.scan(files, feed), feed.raw_columns)
+            scan = stack([parsed, labelled(empty, record_count=0)])
+            history = {"loaded_at": wall_clock(now), "rows_loaded": F.col("record_count")}
+            write_routes(scan.withColumns(history), routes, token)
 
     catch_up(landing.new_files(feed), progress, store)
 
 
-def _history_entries(names: DataFrame, verdicts: DataFrame, now: datetime) -> DataFrame:
-    """One entry per file taken. Empty files are never opened, and so have no verdict."""
-    loaded = F.when(F.col("problem").isNull(), F.col("record_count"))
-    return names.join(verdicts, "source_file", "left").select(
-        "source_file",
-        wall_clock(now).alias("loaded_at"),
-        F.zeroifnull(loaded).alias("rows_loaded"),
-        "problem",
-    )
-
-
 def type_new_rows(warehouse: Warehouse, feed: Feed) -> None:
     """Append the feed's new bronze rows to its typed table."""
     typed = typed_with_origin(feed, warehouse.raw(feed).stream())

@@ -2,30 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from quayflow.feeds import CUSTOMS, typed_schema
+from quayflow.feeds import CUSTOMS
 from quayflow.functions.times import hours_between, wall_clock
 from quayflow.operators.frames import stack
 from quayflow.operators.skew import KeysOf
 from quayflow.plans.customs import releases, stops, with_release
-from quayflow.session import cached
-from quayflow.sources.tables import Route, Table, write_routes
-from quayflow.streaming.runner import catch_up
-from quayflow.streaming.views import LiveView
+from quayflow.sources.tables import Table
+from quayflow.streaming.runner import follow
+from quayflow.streaming.views import Change, JoinView
 from quayflow.warehouse import Warehouse
 
-RELEASE_LIMIT_HOURS = 24
-
-_DECISION = ("container_id", "clearance_status", "clearance_time")
 _STOP = "container_id string, held_at timestamp_ntz, stop_status string, released_at timestamp_ntz"
 
 
-class OverdueHolds(LiveView):
+class OverdueHolds(JoinView):
     """Stops that waited, or are still waiting, more than ``limit_hours`` for their release.
 
     Each batch looks again at the containers that it names, so a release that lands late withdraws
@@ -35,36 +33,41 @@ class OverdueHolds(LiveView):
     """
 
     name = "overdue_holds"
-    feeds = (CUSTOMS,)
+    inputs = {CUSTOMS: ("container_id", "clearance_status", "clearance_time")}
+    feeds = tuple(inputs)
+    limit_hours = 24
 
-    def __init__(self, warehouse: Warehouse, limit_hours: int = RELEASE_LIMIT_HOURS):
+    def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.limit_hours = limit_hours
-        state = f"{self.path}/state"
-        self._seen = Table(self.spark, state, typed_schema(_DECISION), "decisions")
-        self._watched = Table(self.spark, state, StructType.fromDDL(_STOP), "watched")
+        self._watched = self._table("watched", StructType.fromDDL(_STOP))
         alert = StructType.fromDDL(f"{_STOP}, hours_waited bigint")
-        self._alerts = Table(self.spark, f"{self.path}/alerts", alert)
+        self._alerts = Table(self.spark, f"{self.path}_alerts", alert)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
 
     def update(self, now: datetime) -> None:
-        (customs,) = self._clean_streams()
-        catch_up(customs.select(*_DECISION), self.progress, self._watch)
+        super().update(now)
         waited = hours_between("held_at", F.coalesce("released_at", wall_clock(now)))
         timed = self._watched.read().withColumn("hours_waited", waited)
         self._alerts.replace(timed.where(F.col("hours_waited") > self.limit_hours))
+        self._alerts.discard_own_old_versions()
+
+    def start(
+        self, interval: str = "2 minutes", clock: Callable[[], datetime] = datetime.now
+    ) -> StreamingQuery:
+        """A stream of files runs no batch while nothing lands, so this follows a stream of ticks."""
+        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        return follow(
+            ticks, f"{self.progress}_ticks", lambda *_: self.update(clock()), processingTime=interval
+        )
 
-    def _watch(self, batch: DataFrame, token: str) -> None:
-        with cached(batch):
-            named = KeysOf(batch)
-            decisions = named.narrow(self._seen.read(), "container_id").unionByName(batch)
-            in_time = hours_between("held_at", "released_at") <= self.limit_hours
-            renewed = with_release(stops(decisions), releases(decisions)).where(
-                F.col("released_at").isNull() | ~in_time
-            )
-            others = named.mark(self._watched.read(), "container_id", "named").where(~F.col("named"))
-            is_stop = F.col("held_at").isNotNull()
-            routes = [Route(self._seen, ~is_stop), Route(self._watched, is_stop, whole=True)]
-            write_routes(stack([batch, renewed, others]), routes, token)
+    def _apply(self, batch: DataFrame, token: str) -> None:
+        named = KeysOf(batch)
+        earlier = named.narrow(self._old(CUSTOMS), "container_id")
+        decisions = stack([earlier, self._new(CUSTOMS, batch)])
+        late = hours_between("held_at", "released_at") > self.limit_hours
+        renewed = with_release(stops(decisions), releases(decisions))
+        others = named.mark(self._watched.read(), "container_id", "named").where("NOT named")
+        watched = stack([renewed.where(F.isnull("released_at") | late), others])
+        self._commit(batch, token, Change(self._watched, watched, whole=True))

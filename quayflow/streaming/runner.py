@@ -1,4 +1,4 @@
-"""Running a stream until it has caught up, and looking at the progress that it has saved."""
+"""Running a stream into a table, and looking at the progress that it has saved."""
 
 from __future__ import annotations
 
@@ -6,28 +6,33 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from quayflow.sources.folders import Folder, escape_glob
 
 Store = Callable[[DataFrame, str], None]
 
 
-def catch_up(stream: DataFrame, progress: str, store: Store, output_mode: str = "append") -> None:
-    """Hand everything that is new since the saved ``progress`` to ``store``, then stop.
+def follow(stream: DataFrame, progress: str, store: Store, **trigger: str | bool) -> StreamingQuery:
+    """Start handing the rows or aggregates that changed since the saved ``progress`` to ``store``.
 
     ``store`` gets each batch with a token. After a failure Spark repeats the unfinished batch with
     the same rows and the same token, so a table that is given the token stores it exactly once.
     """
-    (
-        stream.writeStream.outputMode(output_mode)
+    return (
+        stream.writeStream.outputMode("update")
         .foreachBatch(lambda batch, number: store(batch, f"batch-{number}"))
         .option("checkpointLocation", progress)
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
-        .awaitTermination()
     )
 
 
+def catch_up(stream: DataFrame, progress: str, store: Store) -> None:
+    """Follow a stream until all that is there now has been stored."""
+    follow(stream, progress, store, availableNow=True).awaitTermination()
+
+
 def files_of_batch(spark: SparkSession, progress: str, token: str) -> DataFrame:
     """The ``uri`` of every file, empty ones included, that a file stream put into one batch."""
     number = int(token.rpartition("-")[2])

@@ -1,23 +1,32 @@
-"""Live views: stored results that follow the warehouse's silver tables as streams."""
+"""Live views: stored results that follow the warehouse's silver tables as streams.
+
+Records land days late and some carry a wrong year, so no view has a watermark. Every row counts,
+and neither the order of rows nor the batch boundaries change the outcome.
+"""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from quayflow.feeds import CUSTOMS, FEEDS, MOVEMENTS, SHIPMENTS, Feed
+from quayflow.feeds import Feed, typed_schema
+from quayflow.operators.frames import labelled, stack
+from quayflow.session import cached
 from quayflow.sources.keyed import KeyedTable
-from quayflow.sources.tables import Table
-from quayflow.streaming import summaries
-from quayflow.streaming.runner import catch_up
+from quayflow.sources.tables import Route, Table, write_routes
+from quayflow.streaming.runner import catch_up, follow
 from quayflow.warehouse import Warehouse
 
 
 class LiveView(ABC):
-    """A result kept under ``live/<name>``. Each update resumes from the view's saved progress."""
+    """A result kept under ``live/<name>``, which always resumes from its saved progress."""
 
     name: str
     feeds: tuple[Feed, ...]
@@ -28,131 +37,99 @@ class LiveView(ABC):
         self.path = f"{warehouse.root}/live/{self.name}"
         self.progress = warehouse.progress(f"live_{self.name}")
 
-    @abstractmethod
     def update(self, now: datetime) -> None:
-        """Take in the rows that are new since the last update."""
+        """Take in the rows that are new, then stop. ``now`` is for views that watch the clock."""
+        catch_up(self._stream(), self.progress, self._store)
+
+    def start(self, interval: str = "2 minutes") -> StreamingQuery:
+        """Keep taking in new rows. Unlike repeated updates, this loads Spark's state only once."""
+        return follow(self._stream(), self.progress, self._store, processingTime=interval)
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The stored result."""
 
+    @abstractmethod
+    def _stream(self) -> DataFrame:
+        """The stream whose batches go to ``_store``."""
+
+    @abstractmethod
+    def _store(self, batch: DataFrame, token: str) -> None:
+        """Apply one batch to the stored result."""
+
     def _clean_streams(self) -> list[DataFrame]:
         return [self.warehouse.clean(feed).stream() for feed in self.feeds]
 
 
-class _Summary(LiveView):
-    """A streaming aggregate. Each batch stores only the keys that it changed."""
+class AggregateView(LiveView):
+    """A streaming aggregate. Spark keeps the state, and each batch stores the keys it changed."""
 
     schema: str
     keys: tuple[str, ...]
 
-    @abstractmethod
-    def _changes(self) -> DataFrame: ...
-
-    def _table(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.path, StructType.fromDDL(self.schema), self.keys)
-
-    def update(self, now: datetime) -> None:
-        catch_up(self._changes(), self.progress, self._table().upsert, "update")
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self._table = KeyedTable(self.spark, self.path, StructType.fromDDL(self.schema), self.keys)
 
     def read(self) -> DataFrame:
-        return self._table().read()
-
-
-class ErrorRate(_Summary):
-    """The share of rejected rows per feed, in six-hour windows that start every two hours."""
-
-    name = "error_rate"
-    feeds = FEEDS
-    keys = ("feed", "window_start")
-    schema = (
-        "feed string, window_start timestamp_ntz, "
-        "total_rows bigint, error_rows bigint, error_rate double"
-    )
-
-    def _changes(self) -> DataFrame:
-        return summaries.error_rate({feed: self.warehouse.typed(feed).stream() for feed in FEEDS})
-
-
-class TerminalFlow(_Summary):
-    """Hourly arrivals and departures per terminal."""
+        return self._table.read()
 
-    name = "terminal_flow"
-    feeds = (MOVEMENTS,)
-    keys = ("terminal_id", "hour_start")
-    schema = (
-        "terminal_id string, hour_start timestamp_ntz, "
-        "arrivals bigint, departures bigint, net_change bigint"
-    )
+    def _store(self, batch: DataFrame, token: str) -> None:
+        self._table.upsert(batch, token)
 
-    def _changes(self) -> DataFrame:
-        return summaries.terminal_flow(*self._clean_streams())
 
+class Change(NamedTuple):
+    """Rows to add to a table, or its ``whole`` new content."""
 
-class CustomsState(_Summary):
-    """The current customs status of every container."""
+    table: Table
+    rows: DataFrame
+    whole: bool = False
 
-    name = "customs_state"
-    feeds = (CUSTOMS,)
-    keys = ("container_id",)
-    schema = (
-        "container_id string, current_status string, status_time timestamp_ntz, "
-        "first_time timestamp_ntz, decisions bigint, ever_held boolean"
-    )
 
-    def _changes(self) -> DataFrame:
-        return summaries.customs_state(*self._clean_streams())
+class JoinView(LiveView):
+    """A view that joins each batch with all the rows read before it.
 
+    Without a watermark a streaming join would hold the whole history in its state store. Here that
+    history is Parquet with just the ``inputs`` columns. A batch enters it in the same write that
+    stores the batch's results, so a repeated batch never meets itself.
+    """
 
-class ShipmentProgress(_Summary):
-    """Where every shipment stands between announcement and arrival."""
+    inputs: Mapping[Feed, Sequence[str]]
 
-    name = "shipment_progress"
-    feeds = (SHIPMENTS, MOVEMENTS)
-    keys = ("shipment_id",)
-    schema = (
-        "shipment_id string, planned_eta timestamp_ntz, actual_eta timestamp_ntz, "
-        "last_departure timestamp_ntz, movements bigint, state string"
-    )
-
-    def _changes(self) -> DataFrame:
-        return summaries.shipment_progress(*self._clean_streams())
-
-
-class UniqueMovements(LiveView):
-    """Each clean movement once, however often and however late it is sent again."""
-
-    name = "unique_movements"
-    feeds = (MOVEMENTS,)
-
-    def _table(self) -> Table:
-        return Table(self.spark, self.path, MOVEMENTS.schema)
-
-    def update(self, now: datetime) -> None:
-        unseen = summaries.first_sightings(*self._clean_streams(), MOVEMENTS.columns)
-        catch_up(unseen, self.progress, self._table().append, "update")
-
-    def read(self) -> DataFrame:
-        return self._table().read()
-
-
-class StayDecisions(LiveView):
-    """Every stay paired with the customs decisions made during it, whichever landed first."""
-
-    name = "stay_decisions"
-    feeds = (MOVEMENTS, CUSTOMS)
-    schema = (
-        "container_id string, shipment_id string, terminal_id string, "
-        "arrival_time timestamp_ntz, departure_time timestamp_ntz, "
-        "clearance_status string, clearance_time timestamp_ntz, officer_id string"
-    )
-
-    def _table(self) -> Table:
-        return Table(self.spark, self.path, StructType.fromDDL(self.schema))
-
-    def update(self, now: datetime) -> None:
-        pairs = summaries.stay_decisions(*self._clean_streams())
-        catch_up(pairs, self.progress, self._table().append)
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self._history = {
+            feed: self._table(feed.name, typed_schema(self.inputs[feed])) for feed in self.feeds
+        }
 
-    def read(self) -> DataFrame:
-        return self._table().read()
+    @abstractmethod
+    def _apply(self, batch: DataFrame, token: str) -> None:
+        """Work out what the batch changes, and ``_commit`` that."""
+
+    def _table(self, name: str, schema: StructType) -> Table:
+        return Table(self.spark, self.path, schema, name)
+
+    def _stream(self) -> DataFrame:
+        return stack(
+            labelled(rows.select(*self.inputs[feed]), target=feed.name)
+            for feed, rows in zip(self.feeds, self._clean_streams())
+        )
+
+    def _store(self, batch: DataFrame, token: str) -> None:
+        with cached(batch):
+            self._apply(batch, token)
+
+    def _old(self, feed: Feed) -> DataFrame:
+        return self._history[feed].read()
+
+    def _new(self, feed: Feed, batch: DataFrame) -> DataFrame:
+        return batch.where(F.col("target") == feed.name).select(*self.inputs[feed])
+
+    def _commit(self, batch: DataFrame, token: str, *changes: Change) -> None:
+        targets = [(table, False) for table in self._history.values()]
+        targets += [(change.table, change.whole) for change in changes]
+        routes = [Route(table, F.col("target") == table.name, whole) for table, whole in targets]
+        results = [labelled(change.rows, target=change.table.name) for change in changes]
+        write_routes(stack([batch, *results]), routes, token)
+        for change in changes:
+            change.table.discard_own_old_versions()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayflow.feeds import FEEDS, Feed, typed_schema
+from quayflow.functions.times import wall_clock
 from quayflow.operators.frames import labelled, listed, stack
 from quayflow.plans.kpis import KPIS
 from quayflow.plans.star import STAR_COLUMNS
@@ -89,6 +90,11 @@ class Warehouse:
         histories = [labelled(self.loaded_files(feed).read(), feed=feed.name) for feed in self.feeds]
         return stack(histories).withColumn("outcome", outcome)
 
+    def rejected_files(self, now: datetime) -> DataFrame:
+        """The malformed files that the run with this clock came across."""
+        rejected = F.isnotnull("problem") & (F.col("loaded_at") == wall_clock(now))
+        return self.load_history().where(rejected).select("feed", "source_file", "problem")
+
     def register_views(self) -> None:
         """Offer the current content of every table, and ``load_history``, to ``spark.sql``."""
         for name, table in self.tables.items():

@@ -2,17 +2,32 @@
 
 from __future__ import annotations
 
+import io
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from quayflow.settings import BROADCAST_KEYS, CROWDED_KEY_ROWS, SMALL_GRAPH_EDGES, WHOLE_FILE_BYTES
 
 EXTRACT_TABLES = ("movements_raw", "shipments_raw", "customs_raw", "landing_files")
 
+# Limits so low that small inputs take the ways meant for very large ones.
+AS_IF_HUGE = {
+    CROWDED_KEY_ROWS.name: 10,
+    BROADCAST_KEYS.name: 0,
+    SMALL_GRAPH_EDGES.name: 0,
+    WHOLE_FILE_BYTES.name: 1000,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 def data_folder(scale: str) -> str:
     """The provided extract of a scale such as ``sf0.01``."""
@@ -58,3 +73,17 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A small frame that lives in the JVM, so that using it starts no Python worker."""
+    fields = StructType.fromDDL(schema)
+    named = [dict(zip(fields.fieldNames(), row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
+
+
+def plan_text(rows: DataFrame) -> str:
+    """The physical plan; once ``rows`` have been collected, as adaptive execution left it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
