@@ -88,7 +88,9 @@ class Table:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of now, or of an earlier ``version``. Later writes do not change the frame."""
         frames = [self._scan(parts) for parts in self._current_parts(version) if parts]
-        return stack(frames) if frames else no_rows(self.spark, self.schema)
+        if not frames:
+            return no_rows(self.spark, self.schema)
+        return stack(frames).select(self.schema.fieldNames())
 
     def read_appends(self) -> DataFrame:
         """Every row ever appended: what ``stream`` delivers, as a batch."""

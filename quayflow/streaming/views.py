@@ -75,7 +75,8 @@ class AggregateView(LiveView):
         return self._table.read()
 
     def _store(self, batch: DataFrame, token: str) -> None:
-        self._table.upsert(batch, token)
+        # A repeated batch must run again, or Spark's state is not saved. It stores the same rows.
+        self._table.upsert(batch)
 
 
 class Change(NamedTuple):

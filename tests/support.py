@@ -8,6 +8,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -15,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quayflow.queries.sql import over_clean_rows
 from quayflow.settings import BROADCAST_KEYS, CROWDED_KEY_ROWS, SMALL_GRAPH_EDGES, WHOLE_FILE_BYTES
+from quayflow.sources.folders import Folder
 
 EXTRACT_TABLES = ("movements_raw", "shipments_raw", "customs_raw", "landing_files")
 
@@ -50,13 +53,38 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert not surplus and not missing, f"surplus {surplus[:5]}, missing {missing[:5]}"
 
 
-def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a DuckDB statement over an extract."""
-    with duckdb.connect() as connection:
+@contextmanager
+def _extract_database(data_dir: str) -> Iterator:
+    with duckdb.connect() as database:
         for table in EXTRACT_TABLES:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-        result = connection.sql(statement)
-        return list(result.columns), result.fetchall()
+            database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        yield database
+
+
+def sql_rows(data_dir: str, select: str) -> list[tuple]:
+    """The rows of a DuckDB statement over an extract's typed and clean rows."""
+    with _extract_database(data_dir) as database:
+        return database.sql(over_clean_rows(select)).fetchall()
+
+
+def assert_matches_sql(actual: pa.Table, data_dir: str, statement: str) -> None:
+    """Compare column names, types and rows as multisets, with floats cut to eleven digits."""
+    with _extract_database(data_dir) as database:
+        database.register("actual", actual)
+        database.execute(f"CREATE TABLE expected AS {statement}")
+        found, wanted = (
+            [column[:2] for column in database.sql(f"DESCRIBE {side}").fetchall()]
+            for side in ("actual", "expected")
+        )
+        assert found == wanted
+        values = ", ".join(
+            f"printf('%.11g', \"{name}\")" if kind == "DOUBLE" else f'"{name}"'
+            for name, kind in wanted
+        )
+        for one, other in (("actual", "expected"), ("expected", "actual")):
+            difference = f"SELECT {values} FROM {one} EXCEPT ALL SELECT {values} FROM {other}"
+            only_here = database.sql(difference).limit(5).fetchall()
+            assert not only_here, f"only {one}: {only_here}"
 
 
 @contextmanager
@@ -87,3 +115,22 @@ def plan_text(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
+
+
+def write_files(folder: Path, files: dict[str, str]) -> None:
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode())
+
+
+@contextmanager
+def stopping_after_each_write() -> Iterator[None]:
+    """Fail any job right after it has stored something, before it can save its progress."""
+    publish = Folder.rename
+
+    def publish_then_stop(*arguments) -> None:
+        publish(*arguments)
+        raise RuntimeError("planned stop")
+
+    with mock.patch.object(Folder, "rename", publish_then_stop):
+        yield
