@@ -35,16 +35,18 @@ def fit(
     ``ridge`` shrinks the effects of rare values: under least squares a value that occurs in so
     many rows keeps half of its apparent effect.
     """
-    examples = rows.groupBy(_tokens(features)).agg(
-        F.avg(label.cast("double")).alias("label"), F.count("*").alias("weight")
+    examples = (
+        rows.groupBy(*[value.alias(name) for name, value in features.items()])
+        .agg(F.avg(label.cast("double")).alias("label"), F.count("*").alias("rows"))
+        .select(_tokens({name: F.col(name) for name in features}), "label", "rows")
     )
     # One faint, undecided example keeps the fit defined on no rows or on a single label.
     faint = rows.sparkSession.range(1, numPartitions=1).select(F.lit([""]), F.lit(0.5), F.lit(0.01))
     examples = materialize(examples.union(faint))
-    total = examples.agg(F.sum("weight")).first()[0]
+    total = examples.agg(F.sum("rows")).first()[0]
     stages = [
         CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_VOCABULARY_SIZE),
-        GeneralizedLinearRegression(family=family, weightCol="weight", regParam=ridge / total),
+        GeneralizedLinearRegression(family=family, weightCol="rows", regParam=ridge / total),
     ]
     return Pipeline(stages=stages).fit(examples)
 

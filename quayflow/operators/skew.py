@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayflow.settings import BROADCAST_KEYS, CROWDED_KEY_ROWS
+from quayflow.session import built_once
+from quayflow.settings import CROWDED_KEY_ROWS, KEY_FILTER_WORDS
 
 _COUNTERS = 65_536
 
@@ -52,29 +53,34 @@ def look_up(
     return rows.join(renamed, same, how).drop(*[f"_details_{key}" for key in keys])
 
 
-class KeysOf:
-    """The keys of a few recent rows, for thinning out a long history before it is shuffled.
+def mark_keys_of(recent: DataFrame, history: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """``history`` with a column that is true at least wherever its key occurs in ``recent``.
 
-    The rows are counted first, and their keys are broadcast, as 8-byte hashes, only if they are
-    few enough. Beyond that every key counts as theirs. Either way other keys may be taken for
-    theirs, so this belongs in front of a join or grouping on the key and never replaces one.
+    The recent keys are broadcast as a Bloom filter, one row for each word that has a bit set. The
+    number of words is fixed, so more keys only make it true for more rows than necessary.
     """
+    word, bits = _filter_position(tuple(keys), KEY_FILTER_WORDS.of(recent.sparkSession))
+    words = recent.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return (
+        history.join(F.broadcast(words), word == F.col("_word"), "left")
+        .withColumn(name, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits))
+        .drop("_word", "_bits")
+    )
+
+
+def narrow_to_keys_of(recent: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Thin out a long ``history`` to the keys of ``recent`` rows, without shuffling it.
+
+    Some other keys stay too, so this belongs in front of a join or grouping and never replaces one.
+    """
+    return mark_keys_of(recent, history, keys, "_wanted").where("_wanted").drop("_wanted")
+
 
-    def __init__(self, recent: DataFrame):
-        self._recent = recent
-        self._are_few = recent.count() <= BROADCAST_KEYS.of(recent.sparkSession)
-
-    def narrow(self, history: DataFrame, key: str) -> DataFrame:
-        """The rows of ``history`` whose key may be among the recent ones."""
-        if not self._are_few:
-            return history
-        hashes = F.broadcast(self._recent.select(F.xxhash64(key).alias("_recent")))
-        return history.join(hashes, F.xxhash64(key) == F.col("_recent"), "left_semi")
-
-    def mark(self, history: DataFrame, key: str, name: str) -> DataFrame:
-        """All of ``history``, with a column that tells which rows ``narrow`` would keep."""
-        if not self._are_few:
-            return history.withColumn(name, F.lit(True))
-        hashes = F.broadcast(self._recent.select(F.xxhash64(key).alias(name)).distinct())
-        marked = history.join(hashes, F.xxhash64(key) == F.col(name), "left")
-        return marked.withColumn(name, F.col(name).isNotNull())
+@built_once
+def _filter_position(keys: tuple[str, ...], words: int) -> tuple[Column, Column]:
+    """A key's word, and its three bits in that word, each from another part of its hash."""
+    code = F.xxhash64(*keys)
+    one = F.lit(1).cast("long")
+    places = [F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58)]
+    bits = [F.call_function("shiftleft", one, place) for place in places]
+    return F.pmod(code, F.lit(words)), bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2])

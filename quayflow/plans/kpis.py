@@ -13,7 +13,7 @@ from quayflow.feeds import CUSTOMS, MOVEMENTS, SHIPMENTS, Feed
 from quayflow.functions.numbers import percentage, to_whole
 from quayflow.functions.times import day_of
 from quayflow.operators.frames import stack
-from quayflow.operators.skew import KeysOf
+from quayflow.operators.skew import narrow_to_keys_of
 from quayflow.plans.customs import with_arrival
 from quayflow.plans.shipments import is_on_time, with_actual_arrival
 
@@ -71,9 +71,9 @@ def _throughput_since(since: date | None, movements: DataFrame) -> DataFrame:
 def _on_time_since(since: date | None, shipments: DataFrame, movements: DataFrame) -> DataFrame:
     """Only shipments with a recent movement can matter, but all of their movements do."""
     if since is not None:
-        recent = KeysOf(from_day(movements, MOVEMENTS, since))
-        shipments = recent.narrow(shipments, "shipment_id")
-        movements = recent.narrow(movements, "shipment_id")
+        recent = from_day(movements, MOVEMENTS, since)
+        shipments = narrow_to_keys_of(recent, shipments, ["shipment_id"])
+        movements = narrow_to_keys_of(recent, movements, ["shipment_id"])
     days = daily_on_time(with_actual_arrival(shipments, movements))
     return days.withColumn("on_time_percentage", to_whole("on_time_percentage"))
 
@@ -82,7 +82,7 @@ def _clearance_since(since: date | None, customs: DataFrame, movements: DataFram
     """Only containers with a recent decision can matter, but their arrivals of any age do."""
     if since is not None:
         customs = from_day(customs, CUSTOMS, since)
-        movements = KeysOf(customs).narrow(movements, "container_id")
+        movements = narrow_to_keys_of(customs, movements, ["container_id"])
     days = daily_clearance(with_arrival(customs, movements))
     return days.withColumn("avg_clearance_hours", to_whole("avg_clearance_hours"))
 

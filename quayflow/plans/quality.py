@@ -15,6 +15,7 @@ from quayflow.operators.quantiles import exact_percentiles
 from quayflow.operators.skew import look_up
 from quayflow.plans.kpis import LOOKBACK_DAYS
 from quayflow.plans.shipments import DETAILS
+from quayflow.session import materialize
 
 _FINGERPRINT_WORDS = 3
 
@@ -101,22 +102,26 @@ def resent_files(feed: Feed, raw: DataFrame) -> DataFrame:
         *[total.alias(name) for name, total in sums.items()],
     )
     fingerprint = ["row_count", *sums]
-    first = F.min(F.struct("landed_at", "source_file"))["source_file"].alias("original_file")
+    landing = F.struct("landed_at", "source_file")
+    firsts = files.groupBy(*fingerprint).agg(F.min(landing).alias("first"))
     return (
-        look_up(files, files.groupBy(*fingerprint).agg(first), fingerprint)
-        .where(~F.col("source_file").eqNullSafe(F.col("original_file")))
-        .select("source_file", "original_file", "row_count")
+        look_up(files, firsts, fingerprint)
+        .where(~landing.eqNullSafe(F.col("first")))
+        .select("source_file", F.col("first.source_file").alias("original_file"), "row_count")
     )
 
 
 def conflicting_shipments(shipments: DataFrame) -> DataFrame:
     """The columns on which a shipment's clean rows disagree; null counts as a value."""
-    as_text = [F.col(name).cast("string") for name in DETAILS]
+    variants = shipments.groupBy("shipment_id", *DETAILS).agg(F.count("*").alias("rows"))
+    disagree = (F.sum("rows") > F.max("rows")).alias("disagree")
+    revised = variants.groupBy("shipment_id").agg(disagree).where("disagree")
     return (
-        shipments.select("shipment_id", *as_text)
-        .unpivot("shipment_id", None, "column_name", "value")
+        look_up(variants, revised, ["shipment_id"], "inner")
+        .select("shipment_id", "rows", *[F.col(name).cast("string") for name in DETAILS])
+        .unpivot(["shipment_id", "rows"], None, "column_name", "value")
         .groupBy("shipment_id", "column_name", "value")
-        .agg(F.count("*").alias("rows"))
+        .agg(F.sum("rows").alias("rows"))
         .groupBy("shipment_id", "column_name")
         .agg(
             F.count("*").alias("variants"),
@@ -132,19 +137,16 @@ def spelling_variants(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Text compares exactly everywhere, so each such value is a group of its own in the reports.
     """
-    spellings = (
+    alike = Window.partitionBy("column_name", F.upper(F.trim("variant")))
+    commonest_first = alike.orderBy(F.desc("variant_rows"), "variant")
+    return (
         rows.unpivot([], list(columns), "column_name", "variant")
-        .dropna()
         .groupBy("column_name", "variant")
         .agg(F.count("*").alias("variant_rows"))
-        .withColumn("plain", F.upper(F.trim("variant")))
-    )
-    usual = F.min(F.struct((-F.col("variant_rows")).alias("rarity"), "variant"))["variant"]
-    usuals = spellings.groupBy("column_name", "plain").agg(
-        usual.alias("usual"), F.max("variant_rows").alias("usual_rows")
+        .withColumn("usual", F.first("variant").over(commonest_first))
+        .withColumn("usual_rows", F.first("variant_rows").over(commonest_first))
+        .where(F.col("variant") != F.col("usual"))
     )
-    compared = look_up(spellings, usuals, ["column_name", "plain"])
-    return compared.where(F.col("variant") != F.col("usual")).drop("plain")
 
 
 def weight_outliers(movements: DataFrame, low_divisor: int = 10, high_factor: int = 3) -> DataFrame:
@@ -160,7 +162,7 @@ def weight_outliers(movements: DataFrame, low_divisor: int = 10, high_factor: in
         .when(_exceeds_multiple(weight, median, high_factor), "HIGH")
     )
     return (
-        look_up(weighed, medians.drop("value_count"), ["terminal_id"])
+        look_up(weighed, materialize(medians.drop("value_count")), ["terminal_id"])
         .withColumn("flag", flag)
         .where(F.col("flag").isNotNull())
     )

@@ -63,16 +63,27 @@ def all_reports(fact: DataFrame) -> DataFrame:
 def cube(fact: DataFrame) -> DataFrame:
     """Every cross-cut and subtotal of the three reports, with exact distinct containers.
 
-    ``rolled_up`` has a bit for each column summed over: 4 terminal, 2 carrier, 1 status.
+    ``rolled_up`` has a bit for each column summed over: 4 terminal, 2 carrier, 1 status. A plain
+    cube would shuffle every container eight times to count it. Here the fact is first summed to at
+    most one row per container and cell, and those are rolled up where the container lies.
     """
     columns = list(REPORT_COLUMNS.values())
-    cells = fact.cube(*columns).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        _row_count(fact).alias("fact_rows"),
-        F.count_distinct("container_id").alias("containers"),
-        (_dwell_total(fact) / _row_count(fact)).alias("avg_dwell_hours"),
+    unless_rolled_up = {
+        name: F.when(F.getbit("rolled_up", F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(columns))
+    }
+    return (
+        _totals(fact, "container_id", *columns)
+        .repartition("container_id")
+        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(columns))))))
+        .withColumns(unless_rolled_up)
+        .groupBy("rolled_up", *columns)
+        .agg(
+            F.sum("rows").alias("fact_rows"),
+            F.count_distinct("container_id").alias("containers"),
+            (F.sum("dwell") / F.sum("rows")).alias("avg_dwell_hours"),
+        )
     )
-    return cells.select("rolled_up", *columns, "fact_rows", "containers", "avg_dwell_hours")
 
 
 def fanout_audit(folded: DataFrame) -> DataFrame:

@@ -11,11 +11,11 @@ from quayflow.functions.times import hours_between, month_of
 from quayflow.operators.merge import greatest_per_key
 from quayflow.operators.ordered import GREATEST, LEAST, SUM, Ordering, along_timelines
 from quayflow.operators.skew import look_up
+from quayflow.operators.unions import union_sizes
 
 # What an announcement says. Among rows that landed together the greatest in this order counts.
 DETAILS = tuple(name for name in SHIPMENTS.columns if name != "shipment_id")
 LANE = ("origin_port", "destination_port")
-VESSEL_CALL = ("vessel_name", "voyage_no")
 
 
 def current_shipments(shipments: DataFrame) -> DataFrame:
@@ -83,39 +83,25 @@ def lane_volume(shipments: DataFrame, movements: DataFrame) -> DataFrame:
     A weight total that needs more than 38 digits is null, like such a weight itself.
     """
     lanes = shipments.select("shipment_id", *LANE).distinct()
-    return (
-        look_up(movements, lanes, ["shipment_id"], "inner")
-        .groupBy(*LANE, month_of("arrival_time").alias("arrival_month"))
-        .agg(
-            F.count("*").alias("movements"),
-            F.count_distinct("shipment_id").alias("shipments"),
-            F.count_distinct("container_id").alias("containers"),
-            F.try_sum("weight_kg").alias("total_weight_kg"),
-        )
+    monthly = movements.withColumn("arrival_month", month_of("arrival_time"))
+    per_shipment = monthly.groupBy("shipment_id", "arrival_month").agg(
+        F.count("*").alias("movements"),
+        F.count("weight_kg").alias("weighed"),
+        F.try_sum("weight_kg").alias("weight_kg"),
     )
-
-
-def vessel_calls(shipments: DataFrame, movements: DataFrame) -> DataFrame:
-    """Each call's planned window, beside when its containers first came in."""
-    bookings = shipments.dropna(subset=VESSEL_CALL)
-    calls = bookings.groupBy(*VESSEL_CALL).agg(
-        F.min("eta").alias("planned_eta"),
-        F.max("etd").alias("planned_etd"),
-        F.count_distinct("shipment_id").alias("shipments"),
-    )
-    on_board = bookings.select("shipment_id", *VESSEL_CALL).distinct()
-    containers = (
-        look_up(movements, on_board, ["shipment_id"], "inner")
-        .groupBy(*VESSEL_CALL, "container_id")
-        .agg(F.min("arrival_time").alias("arrived"))
-    )
-    return (
-        containers.join(calls, list(VESSEL_CALL), "right")
-        .groupBy(*calls.columns)
+    overflowed = F.bool_or((F.col("weighed") > 0) & F.isnull("weight_kg"))
+    group = [*LANE, "arrival_month"]
+    totals = (
+        look_up(lanes, per_shipment, ["shipment_id"], "inner")
+        .groupBy(*group)
         .agg(
-            F.count("arrived").alias("containers"),
-            F.min("arrived").alias("first_arrival"),
-            F.max("arrived").alias("last_arrival"),
-            F.count_if(F.col("arrived") > F.col("planned_etd")).alias("after_etd"),
+            F.sum("movements").alias("movements"),
+            F.count("*").alias("shipments"),
+            F.when(~overflowed, F.try_sum("weight_kg")).alias("total_weight_kg"),
         )
     )
+    carried = monthly.select("shipment_id", "arrival_month", "container_id")
+    containers = union_sizes(lanes, carried, "shipment_id", "container_id", "containers")
+    return look_up(totals, containers, group).select(
+        *group, "movements", "shipments", "containers", "total_weight_kg"
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayflow.feeds import Feed
 from quayflow.functions.times import wall_clock
-from quayflow.queries.replay import CLOSING_CLOCK, Clocks, new_warehouse, periods
+from quayflow.queries.replay import CYCLE_CLOCKS, Clocks, new_warehouse, periods
 from quayflow.session import side_by_side
 from quayflow.sources.extracts import Extract
 from quayflow.streaming import aggregates
@@ -20,52 +20,49 @@ from quayflow.streaming.overdue_holds import OverdueHolds
 from quayflow.streaming.views import LiveView
 from quayflow.warehouse import Warehouse
 
-# One batch for each month of the quarter.
-MONTHLY = (datetime(2024, 2, 1), datetime(2024, 3, 1), CLOSING_CLOCK)
 
-
-def stream_error_rate(spark: SparkSession, data_dir: str, clocks: Clocks = MONTHLY) -> DataFrame:
+def stream_error_rate(spark: SparkSession, data_dir: str, clocks: Clocks = CYCLE_CLOCKS) -> DataFrame:
     """Each feed's share of rejected rows in sliding windows."""
     return _follow(Extract(spark, data_dir), aggregates.ErrorRate, clocks, _add_typed)
 
 
-def stream_terminal_flow(spark: SparkSession, data_dir: str, clocks: Clocks = MONTHLY) -> DataFrame:
+def stream_terminal_flow(spark: SparkSession, data_dir: str, clocks: Clocks = CYCLE_CLOCKS) -> DataFrame:
     """Hourly arrivals and departures per terminal."""
     return _follow(Extract(spark, data_dir), aggregates.TerminalFlow, clocks)
 
 
-def stream_fact_upkeep(spark: SparkSession, data_dir: str, clocks: Clocks = MONTHLY) -> DataFrame:
+def stream_fact_upkeep(spark: SparkSession, data_dir: str, clocks: Clocks = CYCLE_CLOCKS) -> DataFrame:
     """The movement fact, kept current as shipments and decisions land before or after movements."""
     return _follow(Extract(spark, data_dir), LiveFact, clocks)
 
 
 def stream_dedup_movements(
-    spark: SparkSession, data_dir: str, clocks: Clocks = MONTHLY
+    spark: SparkSession, data_dir: str, clocks: Clocks = CYCLE_CLOCKS
 ) -> DataFrame:
     """Each clean movement once, however often it was sent."""
     return _follow(Extract(spark, data_dir), UniqueMovements, clocks)
 
 
-def stream_customs_state(spark: SparkSession, data_dir: str, clocks: Clocks = MONTHLY) -> DataFrame:
+def stream_customs_state(spark: SparkSession, data_dir: str, clocks: Clocks = CYCLE_CLOCKS) -> DataFrame:
     """Each container's current customs status, from decisions that land out of order."""
     return _follow(Extract(spark, data_dir), aggregates.CustomsState, clocks)
 
 
 def stream_shipment_progress(
-    spark: SparkSession, data_dir: str, clocks: Clocks = MONTHLY
+    spark: SparkSession, data_dir: str, clocks: Clocks = CYCLE_CLOCKS
 ) -> DataFrame:
     """Each shipment's way from announcement to first arrival, whichever feed reports first."""
     return _follow(Extract(spark, data_dir), aggregates.ShipmentProgress, clocks)
 
 
 def stream_stay_decisions(
-    spark: SparkSession, data_dir: str, clocks: Clocks = MONTHLY
+    spark: SparkSession, data_dir: str, clocks: Clocks = CYCLE_CLOCKS
 ) -> DataFrame:
     """Each stay paired with the customs decisions made during it."""
     return _follow(Extract(spark, data_dir), StayDecisions, clocks)
 
 
-def stream_overdue_holds(spark: SparkSession, data_dir: str, clocks: Clocks = MONTHLY) -> DataFrame:
+def stream_overdue_holds(spark: SparkSession, data_dir: str, clocks: Clocks = CYCLE_CLOCKS) -> DataFrame:
     """Alerts on holds and scan orders that were not released within 24 hours."""
     return _follow(Extract(spark, data_dir), OverdueHolds, clocks)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayflow.feeds import MOVEMENTS, SHIPMENTS
-from quayflow.plans import network, shipments
+from quayflow.plans import network, shipments, vessels
 from quayflow.sources.extracts import Extract
 
 
@@ -24,7 +24,7 @@ def carrier_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
 def vessel_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel call's planned window beside when its containers really came in."""
     extract = Extract(spark, data_dir)
-    return shipments.vessel_calls(extract.clean(SHIPMENTS), extract.clean(MOVEMENTS))
+    return vessels.vessel_calls(extract.clean(SHIPMENTS), extract.clean(MOVEMENTS))
 
 
 def port_connections(spark: SparkSession, data_dir: str) -> DataFrame:

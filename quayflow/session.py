@@ -31,7 +31,7 @@ _STREAMING_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Landed files are small; at the usual 4 MiB each, every 32 of them would make an output file.
-    "spark.sql.files.openCostInBytes": str(128 * 2**10),
+    "spark.sql.files.openCostInBytes": str(16 * 2**10),
 }
 _LOCAL_STREAMING_DEFAULTS = {
     # On a local disk the usual manager starts a dozen shell commands for each checkpoint file.

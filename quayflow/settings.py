@@ -20,8 +20,11 @@ class Limit(NamedTuple):
 # A key with no more rows than this is never worth cutting into pieces.
 CROWDED_KEY_ROWS = Limit("spark.quayflow.crowdedKeyRows", 20_000)
 
-# The most key hashes that are broadcast to thin out a long history.
-BROADCAST_KEYS = Limit("spark.quayflow.broadcastKeys", 2_000_000)
+# The 64-bit words of a broadcast key filter. It stays selective up to about ten keys a word.
+KEY_FILTER_WORDS = Limit("spark.quayflow.keyFilterWords", 2**20)
+
+# A set, such as a shipment's containers, is listed for each of its groups up to this many groups.
+GROUPS_PER_SET = Limit("spark.quayflow.groupsPerSet", 8)
 
 # The largest CSV file that one task reads in one piece.
 WHOLE_FILE_BYTES = Limit("spark.quayflow.wholeFileBytes", 32 * 2**20)

@@ -16,6 +16,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,13 +68,13 @@ class Table:
 
     def version(self) -> int:
         """The number of the latest write to the table's folder; 0 before the first."""
-        return int(next(self._writes(), "0")[:_VERSION_DIGITS])
+        return _version_of(next(self._writes(), "0"))
 
     def _current_parts(self, version: int | None = None) -> tuple[list[str], list[str]]:
         """The latest whole content, if any, and the parts added since."""
         added = []
         for write in self._writes():
-            if version is not None and int(write[:_VERSION_DIGITS]) > version:
+            if version is not None and _version_of(write) > version:
                 continue
             if self._folder.exists(whole := f"{write}/part={self._part(True)}"):
                 return [whole], added
@@ -92,14 +93,27 @@ class Table:
             return no_rows(self.spark, self.schema)
         return stack(frames).select(self.schema.fieldNames())
 
-    def read_appends(self) -> DataFrame:
-        """Every row ever appended: what ``stream`` delivers, as a batch."""
-        parts = [f"{write}/part={self._part(False)}" for write in self._writes()]
-        return self._scan([part for part in parts if self._folder.exists(part)])
+    def read_appends(self, first_version: int = 1) -> DataFrame:
+        """The rows appended from a version on: what ``stream`` delivers, as a batch."""
+        return self._scan(self._appended_parts(first_version))
+
+    def appended_files(self) -> DataFrame:
+        """The ``file_name`` and ``version`` of every appended file. Opens none of them."""
+        files = self.spark.read.format("binaryFile").load(self._paths(self._appended_parts(1)))
+        write = F.element_at(F.split("path", "/"), -3)
+        version = F.substring(write, 1, _VERSION_DIGITS).cast("long")
+        return files.select("_metadata.file_name", version.alias("version"))
+
+    def _appended_parts(self, first_version: int) -> list[str]:
+        writes = takewhile(lambda write: _version_of(write) >= first_version, self._writes())
+        parts = [f"{write}/part={self._part(False)}" for write in writes]
+        return [part for part in parts if self._folder.exists(part)]
+
+    def _paths(self, parts: Sequence[str]) -> list[str]:
+        return [escape_glob(f"{self.path}/{part}") for part in parts]
 
     def _scan(self, parts: Sequence[str]) -> DataFrame:
-        paths = [escape_glob(f"{self.path}/{part}") for part in parts]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*self._paths(parts))
 
     def stream(self) -> DataFrame:
         """The appended rows as a stream. Replacing the table, as compaction does, adds none."""
@@ -178,6 +192,10 @@ def write_routes(rows: DataFrame, routes: Sequence[Route], token: str | None = N
                 route.table._replaced.append(f"{write}/part={part}")
 
 
+def _version_of(write: str) -> int:
+    return int(write[:_VERSION_DIGITS])
+
+
 def _stored_columns(tables: Sequence[Table]) -> list[str]:
     types = {field.name: field.dataType for table in tables for field in table.schema}
     return [f"CAST(`{name}` AS {kind.simpleString()}) AS `{name}`" for name, kind in types.items()]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from quayflow.feeds import MOVEMENTS
-from quayflow.operators.skew import KeysOf, look_up
+from quayflow.operators.skew import look_up, narrow_to_keys_of
 from quayflow.session import cached
 from quayflow.sources.tables import Table
 from quayflow.streaming.views import LiveView
@@ -40,6 +40,6 @@ class UniqueMovements(LiveView):
         with cached(batch):
             days = batch.select(F.col("event_date").cast("string")).distinct().collect()
             same_days = self._table.read().where(F.col("event_date").isin([day for (day,) in days]))
-            passed_on = KeysOf(batch).narrow(same_days, "container_id")
+            passed_on = narrow_to_keys_of(batch, same_days, ["container_id", "arrival_time"])
             unseen = look_up(batch.distinct(), passed_on, batch.columns, "left_anti")
             self._table.append(unseen, token)

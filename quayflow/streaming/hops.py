@@ -112,9 +112,12 @@ def carry_feed(warehouse: Warehouse, feed: Feed, landing: LandingFolder, now: da
 def pending_rows(table: Table, progress: str) -> DataFrame:
     """The rows of any table that its consumer with this saved ``progress`` has yet to take.
 
-    Looking consumes nothing.
+    Looking consumes nothing, and reads only from the oldest append with a pending file on.
     """
-    consumed = consumed_files(table.spark, progress)
-    names = consumed.select(F.substring_index("uri", "/", -1).alias("_file"))
-    rows = table.read_appends().withColumn("_file", F.col("_metadata.file_name"))
-    return rows.join(names, "_file", "left_anti").drop("_file")
+    consumed = consumed_files(table.spark, progress).select(
+        F.substring_index("uri", "/", -1).alias("file_name")
+    )
+    waiting = table.appended_files().join(consumed, "file_name", "left_anti")
+    oldest = waiting.agg(F.min("version")).first()[0] or table.version() + 1
+    rows = table.read_appends(oldest).select("*", "_metadata.file_name")
+    return rows.join(consumed, "file_name", "left_anti").drop("file_name")

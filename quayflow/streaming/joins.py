@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayflow.feeds import CUSTOMS, MOVEMENTS, SHIPMENTS, Feed, typed_schema
-from quayflow.operators.frames import labelled, stack
-from quayflow.operators.skew import KeysOf, look_up
+from quayflow.operators.frames import stack
+from quayflow.operators.skew import look_up, mark_keys_of, narrow_to_keys_of
 from quayflow.plans.customs import stay_decisions
 from quayflow.plans.star import FACT_COLUMNS, FROM_CUSTOMS, FROM_MOVEMENT, FROM_SHIPMENT
 from quayflow.session import cached
-from quayflow.streaming.views import Change, JoinView
+from quayflow.sources.tables import Route
+from quayflow.streaming.views import JoinView
 from quayflow.warehouse import Warehouse
 
+_PARTNER_KEYS = {SHIPMENTS: "shipment_id", CUSTOMS: "container_id"}
+
 
 class StayDecisions(JoinView):
     """Every stay paired with the customs decisions made during it. Each pair is appended once."""
@@ -34,16 +37,14 @@ class StayDecisions(JoinView):
         return self._pairs.read()
 
     def _apply(self, batch: DataFrame, token: str) -> None:
-        named = KeysOf(batch)
         new_stays, new_decisions = (self._new(feed, batch) for feed in self.feeds)
-        old_stays, old_decisions = (
-            named.narrow(self._old(feed), "container_id") for feed in self.feeds
-        )
+        old_stays = narrow_to_keys_of(new_decisions, self._old(MOVEMENTS), ["container_id"])
+        old_decisions = narrow_to_keys_of(new_stays, self._old(CUSTOMS), ["container_id"])
         pairs = [
             stay_decisions(new_stays, stack([old_decisions, new_decisions])),
             stay_decisions(old_stays, new_decisions),
         ]
-        self._commit(batch, token, Change(self._pairs, stack(pairs)))
+        self._commit(batch, token, stack(pairs), Route(self._pairs, F.lit(True)))
 
 
 class LiveFact(JoinView):
@@ -72,33 +73,30 @@ class LiveFact(JoinView):
         return self._complete.read(version).unionByName(self._incomplete.read(version))
 
     def _apply(self, batch: DataFrame, token: str) -> None:
-        partners = KeysOf(batch.where(F.col("target") != MOVEMENTS.name))
-        still_waiting = _mark_touched(self._incomplete.read(), partners).where("NOT touched")
-        movements = _mark_touched(self._so_far(MOVEMENTS, batch), partners)
-        with (
-            cached(movements.where("new_movements OR touched")) as touched,
-            cached(self._fact_rows(touched, batch)) as rows,
-        ):
+        still_waiting = self._mark_touched(self._incomplete.read(), batch).where("NOT touched")
+        touched = self._mark_touched(self._old(MOVEMENTS), batch).where("touched")
+        with cached(self._with_new(MOVEMENTS, touched, batch)) as movements:
+            rows = movements
+            for feed, key in _PARTNER_KEYS.items():
+                needed = narrow_to_keys_of(movements, self._old(feed), [key])
+                rows = look_up(rows, self._with_new(feed, needed, batch), [key])
             lacks_a_side = F.isnull("new_shipments") | F.isnull("new_customs")
-            added = rows.where(~lacks_a_side).where("new_movements OR new_shipments OR new_customs")
-            incomplete = stack([still_waiting, rows.where(lacks_a_side)])
-            changes = Change(self._complete, added), Change(self._incomplete, incomplete, whole=True)
-            self._commit(batch, token, *changes)
-
-    def _so_far(self, feed: Feed, batch: DataFrame) -> DataFrame:
-        """A feed's rows up to and including this batch; ``new_<feed>`` marks the batch's own."""
-        parts = {False: self._old(feed), True: self._new(feed, batch)}
-        return stack(labelled(rows, **{f"new_{feed.name}": new}) for new, rows in parts.items())
-
-    def _fact_rows(self, movements: DataFrame, batch: DataFrame) -> DataFrame:
-        needed, rows = KeysOf(movements), movements
-        for feed, key in ((SHIPMENTS, "shipment_id"), (CUSTOMS, "container_id")):
-            rows = look_up(rows, needed.narrow(self._so_far(feed, batch), key), [key])
-        return rows
-
-
-def _mark_touched(rows: DataFrame, partners: KeysOf) -> DataFrame:
-    """Add ``touched``: whether the batch may hold a shipment row or a decision for the row."""
-    rows = partners.mark(rows, "shipment_id", "announced")
-    rows = partners.mark(rows, "container_id", "decided")
-    return rows.withColumn("touched", F.col("announced") | F.col("decided"))
+            is_new = F.col("new_movements") | F.col("new_shipments") | F.col("new_customs")
+            self._commit(
+                batch,
+                token,
+                stack([rows, still_waiting]),
+                Route(self._complete, is_new & ~lacks_a_side),
+                Route(self._incomplete, lacks_a_side, whole=True),
+            )
+
+    def _with_new(self, feed: Feed, old: DataFrame, batch: DataFrame) -> DataFrame:
+        """``old`` rows of a feed together with the batch's own, which ``new_<feed>`` marks."""
+        parts = {False: old.select(*self.inputs[feed]), True: self._new(feed, batch)}
+        return stack(rows.withColumn(f"new_{feed.name}", F.lit(new)) for new, rows in parts.items())
+
+    def _mark_touched(self, rows: DataFrame, batch: DataFrame) -> DataFrame:
+        """Add ``touched``: whether the batch may hold a shipment row or a decision for the row."""
+        for feed, key in _PARTNER_KEYS.items():
+            rows = mark_keys_of(self._new(feed, batch), rows, [key], f"in_{feed.name}")
+        return rows.withColumn("touched", F.col("in_shipments") | F.col("in_customs"))

@@ -13,11 +13,11 @@ from pyspark.sql.types import StructType
 from quayflow.feeds import CUSTOMS
 from quayflow.functions.times import hours_between, wall_clock
 from quayflow.operators.frames import stack
-from quayflow.operators.skew import KeysOf
+from quayflow.operators.skew import mark_keys_of, narrow_to_keys_of
 from quayflow.plans.customs import releases, stops, with_release
-from quayflow.sources.tables import Table
+from quayflow.sources.tables import Route, Table
 from quayflow.streaming.runner import follow
-from quayflow.streaming.views import Change, JoinView
+from quayflow.streaming.views import JoinView
 from quayflow.warehouse import Warehouse
 
 _STOP = "container_id string, held_at timestamp_ntz, stop_status string, released_at timestamp_ntz"
@@ -63,11 +63,10 @@ class OverdueHolds(JoinView):
         )
 
     def _apply(self, batch: DataFrame, token: str) -> None:
-        named = KeysOf(batch)
-        earlier = named.narrow(self._old(CUSTOMS), "container_id")
+        earlier = narrow_to_keys_of(batch, self._old(CUSTOMS), ["container_id"])
         decisions = stack([earlier, self._new(CUSTOMS, batch)])
         late = hours_between("held_at", "released_at") > self.limit_hours
         renewed = with_release(stops(decisions), releases(decisions))
-        others = named.mark(self._watched.read(), "container_id", "named").where("NOT named")
-        watched = stack([renewed.where(F.isnull("released_at") | late), others])
-        self._commit(batch, token, Change(self._watched, watched, whole=True))
+        before = mark_keys_of(batch, self._watched.read(), ["container_id"], "renewed")
+        watched = stack([renewed.where(F.isnull("released_at") | late), before.where("NOT renewed")])
+        self._commit(batch, token, watched, Route(self._watched, F.lit(True), whole=True))

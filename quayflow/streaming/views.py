@@ -9,7 +9,6 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,14 +78,6 @@ class AggregateView(LiveView):
         self._table.upsert(batch)
 
 
-class Change(NamedTuple):
-    """Rows to add to a table, or its ``whole`` new content."""
-
-    table: Table
-    rows: DataFrame
-    whole: bool = False
-
-
 class JoinView(LiveView):
     """A view that joins each batch with all the rows read before it.
 
@@ -112,7 +103,7 @@ class JoinView(LiveView):
 
     def _stream(self) -> DataFrame:
         return stack(
-            labelled(rows.select(*self.inputs[feed]), target=feed.name)
+            labelled(rows.select(*self.inputs[feed]), feed=feed.name)
             for feed, rows in zip(self.feeds, self._clean_streams())
         )
 
@@ -124,13 +115,13 @@ class JoinView(LiveView):
         return self._history[feed].read()
 
     def _new(self, feed: Feed, batch: DataFrame) -> DataFrame:
-        return batch.where(F.col("target") == feed.name).select(*self.inputs[feed])
-
-    def _commit(self, batch: DataFrame, token: str, *changes: Change) -> None:
-        targets = [(table, False) for table in self._history.values()]
-        targets += [(change.table, change.whole) for change in changes]
-        routes = [Route(table, F.col("target") == table.name, whole) for table, whole in targets]
-        results = [labelled(change.rows, target=change.table.name) for change in changes]
-        write_routes(stack([batch, *results]), routes, token)
-        for change in changes:
-            change.table.discard_own_old_versions()
+        return batch.where(F.col("feed") == feed.name).select(*self.inputs[feed])
+
+    def _commit(self, batch: DataFrame, token: str, results: DataFrame, *routes: Route) -> None:
+        """Send ``results`` along their routes and add the batch to the history, in one write."""
+        origin = F.col("feed")
+        to_history = [Route(table, origin == table.name) for table in self._history.values()]
+        onward = [route._replace(condition=origin.isNull() & route.condition) for route in routes]
+        write_routes(stack([batch, results]), to_history + onward, token)
+        for route in routes:
+            route.table.discard_own_old_versions()

@@ -16,18 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quayflow import settings as limits
 from quayflow.queries.sql import over_clean_rows
-from quayflow.settings import BROADCAST_KEYS, CROWDED_KEY_ROWS, SMALL_GRAPH_EDGES, WHOLE_FILE_BYTES
 from quayflow.sources.folders import Folder
 
 EXTRACT_TABLES = ("movements_raw", "shipments_raw", "customs_raw", "landing_files")
 
 # Limits so low that small inputs take the ways meant for very large ones.
 AS_IF_HUGE = {
-    CROWDED_KEY_ROWS.name: 10,
-    BROADCAST_KEYS.name: 0,
-    SMALL_GRAPH_EDGES.name: 0,
-    WHOLE_FILE_BYTES.name: 1000,
+    limits.CROWDED_KEY_ROWS.name: 10,
+    limits.GROUPS_PER_SET.name: 0,
+    limits.KEY_FILTER_WORDS.name: 1,
+    limits.SMALL_GRAPH_EDGES.name: 0,
+    limits.WHOLE_FILE_BYTES.name: 1000,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 

@@ -15,9 +15,9 @@ from quayflow.operators.ordered import GREATEST, LEAST, SUM, Ordering
 from quayflow.operators.quantiles import exact_percentiles
 from quayflow.operators.ranges import join_within
 from quayflow.operators.sampling import sample_per_group
-from quayflow.operators.skew import KeysOf, crowded_keys
-from quayflow.settings import BROADCAST_KEYS, CROWDED_KEY_ROWS
-from tests.support import AS_IF_HUGE, assert_same_rows, frame, plan_text, settings
+from quayflow.operators.skew import crowded_keys, mark_keys_of, narrow_to_keys_of
+from quayflow.settings import CROWDED_KEY_ROWS, KEY_FILTER_WORDS
+from tests.support import AS_IF_HUGE, assert_same_rows, frame, settings
 
 START = datetime(2024, 3, 31)
 KEYED = "key string, value long"
@@ -44,15 +44,15 @@ def test_only_a_key_with_a_large_share_is_crowded(spark):
     assert_same_rows(crowded.select("key").distinct(), [("hot",)])
 
 
-def test_recent_keys_are_broadcast_only_while_they_are_few(spark):
-    recent = frame(spark, [("a", 1), ("a", 2)], KEYED)
-    history = frame(spark, [("a", 0), ("b", 0)], KEYED)
-    assert_same_rows(KeysOf(recent).narrow(history, "key"), [("a", 0)])
-    assert_same_rows(KeysOf(recent).mark(history, "key", "kept"), [("a", 0, True), ("b", 0, False)])
-    with settings(spark, {BROADCAST_KEYS.name: 1}):
-        everything = KeysOf(recent).narrow(history, "key")
-    assert "Broadcast" not in plan_text(everything)
-    assert_same_rows(everything, history)
+@pytest.mark.parametrize(("words", "most_kept"), [(2**20, 1000), (256, 1400), (1, 20_000)])
+def test_a_key_filter_of_any_size_keeps_every_recent_key(spark, words, most_kept):
+    recent, history = spark.range(2000).selectExpr("id % 1000 AS id"), spark.range(20_000)
+    with settings(spark, {KEY_FILTER_WORDS.name: words}):
+        kept = [key for (key,) in narrow_to_keys_of(recent, history, ["id"]).collect()]
+        marked = mark_keys_of(recent, history, ["id"], "kept")
+    assert sorted(kept)[:1000] == list(range(1000))
+    assert len(kept) <= most_kept
+    assert marked.where("NOT kept").count() == 20_000 - len(kept)
 
 
 @pytest.mark.parametrize(
