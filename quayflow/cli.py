@@ -155,7 +155,7 @@ def _parser() -> ArgumentParser:
         "--extract": dict(required=True, help="a folder with the feeds' history as Parquet"),
         "--now": dict(type=datetime.fromisoformat, default=datetime.now(), help="the run's clock"),
         "--since": dict(type=date.fromisoformat, help="the first day (default: all days)"),
-        "--no-star": dict(action="store_true", help="leave the dimensions and the fact as they are"),
+        "--no-star": dict(action="store_true", help="do not rebuild the dimensions and the fact"),
         "--every": dict(
             type=int,
             nargs="?",

@@ -15,17 +15,21 @@ from quayflow.functions.times import day_of
 from quayflow.operators.frames import stack
 from quayflow.plans.customs import with_arrival
 
-# A silence of up to this many days is taken for an outage; a longer one for a closure or a bad date.
+# A silence of up to this many days is an outage; a longer one is a closure or a wrong date.
 _LONGEST_OUTAGE_DAYS = 14
+# A terminal is out of service where the weeks around have less than this share of its best ones.
+_SERVICE_SHARE = 0.05
+# A day's rejection rate starts from so many rows at the terminal's usual rate.
+_PRIOR_ROWS = 5
 # Turns a median absolute deviation into a standard deviation.
 _MAD_TO_SIGMA = 1.4826
 
 
 class _Measure(NamedTuple):
-    """A daily figure on a roughly normal scale, the rows behind it, and its least credible spread."""
+    """A daily figure on a roughly normal scale, its weight that day, and a floor for its spread."""
 
     value: Column
-    rows: Column
+    weight: Column
     least_spread: float
 
 
@@ -72,49 +76,65 @@ def terminal_days(checked_movements: DataFrame, customs: DataFrame) -> DataFrame
     )
 
 
-def score_days(days: DataFrame, threshold: float = 4.0, min_days: int = 14) -> DataFrame:
+def score_days(days: DataFrame, threshold: float = 4.5, min_days: int = 14) -> DataFrame:
     """Add to ``terminal_days`` how far each figure lies from normal, in standard deviations.
 
     ``score`` is the length of the four deviations together, and ``main_cause`` names the largest.
-    A day ``is_unusual`` above ``threshold``, if its terminal worked on at least ``min_days`` days.
+    A day ``is_unusual`` above ``threshold``. Stray days far outside a terminal's service score 0,
+    and so do all days of a terminal that has fewer than ``min_days`` to learn from.
     """
-    reported = F.col("movements") + F.col("rejected")
-    rejection_rate = F.try_divide("rejected", reported)
-    measures = {
-        "throughput": _Measure(F.cbrt(F.col("movements") / F.col("rhythm")), F.lit(1), 0.2),
-        "dwell": _Measure(F.log1p("dwell_hours"), F.col("movements"), 0.3),
-        "customs_wait": _Measure(F.log1p("clearance_hours"), F.col("decisions"), 0.3),
-        "rejections": _Measure(F.asin(F.sqrt(rejection_rate)), reported, 0.5),
-    }
-    terminal = Window.partitionBy("terminal_id")
-    # A mean of few rows strays further by chance, so departures are scaled by the root of the rows.
-    departures = {
-        f"{name}_z": (value - F.median(value).over(terminal)) * F.sqrt(rows)
-        for name, (value, rows, _) in measures.items()
-    }
-    deviations = {
-        column: F.col(column)
-        / F.greatest(F.median(F.abs(column)).over(terminal) * _MAD_TO_SIGMA, F.lit(least_spread))
-        for column, (_, _, least_spread) in zip(departures, measures.values())
-    }
+    terminal, measures = Window.partitionBy("terminal_id"), _measures()
+    departures, deviations = {}, {}
+    for name, (value, weight, least_spread) in measures.items():
+        column, judged = f"{name}_z", F.when(F.col("is_judged"), value)
+        departures[column] = (judged - F.median(judged).over(terminal)) * weight
+        spread = F.median(F.abs(column)).over(terminal) * _MAD_TO_SIGMA
+        deviations[column] = F.col(column) / F.greatest(spread, F.lit(least_spread))
+
     sizes = {name: F.abs(F.zeroifnull(f"{name}_z")) for name in measures}
-    causes = [F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in sizes.items()]
-    score = F.sqrt(sum(size * size for size in sizes.values()))
-    has_history = F.count_if(F.col("movements") > 0).over(terminal) >= min_days
+    causes = [F.struct(sizes[name].alias("size"), F.lit(name).alias("name")) for name in sizes]
     return (
-        _with_weekly_rhythm(days)
+        _with_context(days, min_days)
         .withColumns(departures)
         .withColumns(deviations)
-        .withColumn("score", score)
-        .withColumn("main_cause", F.greatest(*causes)["name"])
-        .withColumn("is_unusual", has_history & (F.col("score") > threshold))
-        .drop("rhythm")
+        .withColumn("score", F.sqrt(sum(size * size for size in sizes.values())))
+        .withColumn("main_cause", F.when(F.col("score") > 0, F.greatest(*causes)["name"]))
+        .withColumn("is_unusual", F.col("score") > threshold)
+        .drop("nearby", "is_judged", "rhythm")
     )
 
 
-def _with_weekly_rhythm(days: DataFrame) -> DataFrame:
-    """Add how busy the terminal usually is on this weekday, so that quiet Sundays are normal."""
+def _measures() -> dict[str, _Measure]:
+    terminal = Window.partitionBy("terminal_id")
+    movements, decisions = F.col("movements"), F.col("decisions")
+    reported = movements + F.col("rejected")
+    usual_rate = F.try_divide(F.sum("rejected").over(terminal), F.sum(reported).over(terminal))
+    rate = (F.col("rejected") + usual_rate * _PRIOR_ROWS) / (reported + _PRIOR_ROWS)
+    rejections = F.when(reported > 0, F.asin(F.sqrt(rate)))
+    return {
+        "throughput": _Measure(F.log1p(movements / F.col("rhythm")), F.lit(1), 0.2),
+        "dwell": _Measure(F.log1p("dwell_hours"), _reliability(movements, 10), 0.1),
+        "customs_wait": _Measure(F.log1p("clearance_hours"), _reliability(decisions, 10), 0.1),
+        "rejections": _Measure(rejections, _reliability(reported, 100), 0.05),
+    }
+
+
+def _reliability(rows: Column, half_at: int) -> Column:
+    """A mean of few rows strays by chance. Well beyond ``half_at`` rows, more add little."""
+    return F.sqrt(rows / (rows + half_at))
+
+
+def _with_context(days: DataFrame, min_days: int) -> DataFrame:
+    """Add whether a day ``is_judged``, and its weekday's ``rhythm``, so that quiet Sundays pass."""
     terminal = Window.partitionBy("terminal_id")
     weekday = Window.partitionBy("terminal_id", F.weekday("event_date"))
-    usual = F.median("movements")
-    return days.withColumn("rhythm", (usual.over(weekday) + 1) / (usual.over(terminal) + 1))
+    by_day = terminal.orderBy(F.unix_date("event_date"))
+    around = by_day.rangeBetween(-_LONGEST_OUTAGE_DAYS, _LONGEST_OUTAGE_DAYS)
+    in_service = F.col("nearby") >= F.max("nearby").over(terminal) * _SERVICE_SHARE
+    has_history = F.count_if(F.col("movements") > 0).over(terminal) >= min_days
+    usual = F.median(F.when(F.col("is_judged"), F.col("movements")))
+    return (
+        days.withColumn("nearby", F.sum("movements").over(around))
+        .withColumn("is_judged", in_service & has_history)
+        .withColumn("rhythm", (usual.over(weekday) + 1) / (usual.over(terminal) + 1))
+    )

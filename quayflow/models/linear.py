@@ -16,7 +16,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayflow.session import materialize
+from quayflow.scratch import materialize
 
 Features = Mapping[str, Column]
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quayflow.operators.frames import stack
 from quayflow.operators.skew import look_up
-from quayflow.session import materialize
+from quayflow.scratch import materialize
 from quayflow.settings import SMALL_GRAPH_EDGES
 
 
@@ -31,7 +31,7 @@ def _pairs(edges: pa.Table) -> Iterator[tuple[str, str]]:
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
-    """Every pair of different nodes with a path from ``src`` to ``dst``, and its fewest ``hops``."""
+    """Each pair of different nodes with a path from ``src`` to ``dst``, and its fewest ``hops``."""
     edges = materialize(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
     small = _if_small(edges)
     return _paths_by_joins(edges) if small is None else _paths_by_search(edges, small)
@@ -106,7 +106,8 @@ def _rank_by_joins(
     total = 0.0
     for _ in range(passes):
         received = look_up(shares, scores, ["node"]).select("dst", F.col("share") * F.col("score"))
-        scores = materialize(base.union(received).groupBy("node").agg(F.sum("score").alias("score")))
+        summed = base.union(received).groupBy("node").agg(F.sum("score").alias("score"))
+        scores = materialize(summed)
         previous, total = total, scores.agg(F.sum("score")).first()[0]
         if total - previous <= tolerance * total:
             break

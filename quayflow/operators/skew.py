@@ -53,7 +53,9 @@ def look_up(
     return rows.join(renamed, same, how).drop(*[f"_details_{key}" for key in keys])
 
 
-def mark_keys_of(recent: DataFrame, history: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def mark_keys_of(
+    recent: DataFrame, history: DataFrame, keys: Sequence[str], name: str
+) -> DataFrame:
     """``history`` with a column that is true at least wherever its key occurs in ``recent``.
 
     The recent keys are broadcast as a Bloom filter, one row for each word that has a bit set. The

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quayflow.operators.frames import stack
 from quayflow.operators.merge import greatest_per_key
 from quayflow.operators.skew import look_up
-from quayflow.session import materialize
+from quayflow.scratch import materialize
 from quayflow.settings import GROUPS_PER_SET
 
 
@@ -36,7 +36,9 @@ def set_aside_shared(
     return shared, look_up(links, shared, links.columns, "left_anti")
 
 
-def union_sizes(links: DataFrame, members: DataFrame, key: str, member: str, name: str) -> DataFrame:
+def union_sizes(
+    links: DataFrame, members: DataFrame, key: str, member: str, name: str
+) -> DataFrame:
     """The exact number of distinct ``member`` values over each group's sets, as ``name``.
 
     Any further columns of ``members`` slice the sets, and are counted separately.
@@ -50,7 +52,8 @@ def union_sizes(links: DataFrame, members: DataFrame, key: str, member: str, nam
     if shared is None:
         return listed.groupBy(*group, *slices).agg(size)
 
-    unshared = look_up(look_up(listed.distinct(), shared, group), members.distinct(), members.columns, "left_anti")
+    beside_shared = look_up(listed.distinct(), shared, group)
+    unshared = look_up(beside_shared, members.distinct(), members.columns, "left_anti")
     parts = [
         look_up(shared, members.groupBy(key, *slices).agg(size), [key], "inner"),
         unshared.withColumn(name, F.lit(1)),

@@ -27,7 +27,7 @@ def unmatched_references(
 def _one_sided(key: str, left: tuple[str, DataFrame], right: tuple[str, DataFrame]) -> DataFrame:
     """Both directions of one link from a single aggregation, in place of four joins."""
     (left_name, _), (right_name, _) = left, right
-    both = stack(labelled(rows.select(key, "error_reason"), side=name) for name, rows in (left, right))
+    sides = [labelled(rows.select(key, "error_reason"), side=name) for name, rows in (left, right)]
     is_left, is_clean = F.col("side") == left_name, F.col("error_reason").isNull()
     only_left = F.col("right_rows") == 0
     kind = F.when(only_left, f"{left_name}_WITHOUT_{right_name}").otherwise(
@@ -35,7 +35,8 @@ def _one_sided(key: str, left: tuple[str, DataFrame], right: tuple[str, DataFram
     )
     rejected = F.when(only_left, F.col("right_rejected")).otherwise(F.col("left_rejected"))
     return (
-        both.where(F.col(key).isNotNull())
+        stack(sides)
+        .where(F.col(key).isNotNull())
         .groupBy(F.col(key).alias("ref_id"))
         .agg(
             F.count_if(is_left & is_clean).alias("left_rows"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayflow.feeds import PLACEHOLDER_CONTAINER, STANDING_SHIPMENT
 from quayflow.operators.graphs import connected_components, page_rank, shortest_paths
 from quayflow.operators.skew import look_up
-from quayflow.session import materialize
+from quayflow.scratch import materialize
 
 
 def _shipped_lanes(shipments: DataFrame) -> DataFrame:
@@ -35,7 +35,8 @@ def linked_shipments(movements: DataFrame) -> DataFrame:
     its shipments to just one of them, which connects them all without forming pairs.
     """
     uses = movements.select("container_id", "shipment_id").where(
-        (F.col("container_id") != PLACEHOLDER_CONTAINER) & (F.col("shipment_id") != STANDING_SHIPMENT)
+        (F.col("container_id") != PLACEHOLDER_CONTAINER)
+        & (F.col("shipment_id") != STANDING_SHIPMENT)
     )
     anchors = uses.groupBy("container_id").agg(F.min("shipment_id").alias("dst"))
     links = (

@@ -15,7 +15,7 @@ from quayflow.operators.quantiles import exact_percentiles
 from quayflow.operators.skew import look_up
 from quayflow.plans.kpis import LOOKBACK_DAYS
 from quayflow.plans.shipments import DETAILS
-from quayflow.session import materialize
+from quayflow.scratch import materialize
 
 _FINGERPRINT_WORDS = 3
 

@@ -87,7 +87,7 @@ def cube(fact: DataFrame) -> DataFrame:
 
 
 def fanout_audit(folded: DataFrame) -> DataFrame:
-    """Containers, movements and fact rows per terminal, from a fact folded to one row a movement."""
+    """Containers, movements and fact rows per terminal, from a fact folded to its movements."""
     return folded.groupBy("terminal_id").agg(
         F.count_distinct("container_id").alias("containers"),
         F.count("*").alias("movements"),

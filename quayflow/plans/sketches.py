@@ -68,7 +68,7 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.005)
     cut = 0.9 * share
     most = F.lit(math.ceil(1.1 / cut))
     tracked = F.lit(max(_TRACKED_VALUES, math.ceil(50 / share)))
-    tops = [F.call_function("approx_top_k", F.col(name), most, tracked).alias(name) for name in columns]
+    tops = [F.call_function("approx_top_k", name, most, tracked).alias(name) for name in columns]
     return (
         rows.agg(F.count("*").alias("total_rows"), *tops)
         .unpivot("total_rows", list(columns), "column_name", "top")

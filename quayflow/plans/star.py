@@ -106,7 +106,6 @@ def one_row_per_movement(
         "clearance_status",
         "import_export",
     )
-    decided = asof_join(
-        movements.select(*FROM_MOVEMENT), decisions, "container_id", "departure_time", "clearance_time"
-    )
+    own = movements.select(*FROM_MOVEMENT)
+    decided = asof_join(own, decisions, "container_id", "departure_time", "clearance_time")
     return join_shipments(decided, current_shipments(shipments)).select(*FACT_COLUMNS)

@@ -10,7 +10,7 @@ from quayflow.operators.frames import labelled, stack
 from quayflow.operators.ordered import SUM, Ordering
 from quayflow.operators.skew import look_up
 from quayflow.operators.unions import set_aside_shared
-from quayflow.session import materialize
+from quayflow.scratch import materialize
 
 CALL = ("vessel_name", "voyage_no")
 
@@ -61,7 +61,8 @@ def _with_standing_shipments(
     arrived earlier with that one.
     """
     queue = materialize(_latest_first(movements, standing.select("shipment_id").distinct()))
-    rows = stack([_standing_totals(calls, standing, queue), _one_by_one(containers, standing, queue)])
+    totals = _standing_totals(calls, standing, queue)
+    rows = stack([totals, _one_by_one(containers, standing, queue)])
     arrived = F.least("arrived", "queued")
     added = F.count_if(F.isnotnull("arrived") & F.isnull("queued"))
     newly_late = _count_late(arrived) - _count_late(F.col("queued"))
@@ -109,7 +110,8 @@ def _one_by_one(containers: DataFrame, standing: DataFrame, queue: DataFrame) ->
     behind one that the call has anyway.
     """
     matched = look_up(look_up(containers, standing, CALL), queue, ["shipment_id", "container_id"])
-    behind = matched.dropna(subset="place").select(*standing.columns, (F.col("place") + 1).alias("place"))
+    next_place = (F.col("place") + 1).alias("place")
+    behind = matched.dropna(subset="place").select(*standing.columns, next_place)
     places = stack([labelled(standing, place=1), behind])
     return (
         stack([matched, look_up(places, queue, ["shipment_id", "place"], "inner")])

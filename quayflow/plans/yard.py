@@ -70,9 +70,10 @@ def hourly_occupancy(movements: DataFrame) -> DataFrame:
         .where(F.col("containers") > 0)
     )
     # A mistyped year makes one level last for centuries, so levels are spread out in chunks.
+    chunk_starts = F.sequence("hour", "last_hour", F.lit(_HOURS_PER_CHUNK))
     chunk_end = F.least(F.col("hour") + _HOURS_PER_CHUNK - 1, "last_hour")
     return (
-        levels.withColumn("hour", F.explode(F.sequence("hour", "last_hour", F.lit(_HOURS_PER_CHUNK))))
+        levels.withColumn("hour", F.explode(chunk_starts))
         .repartition(movements.sparkSession.sparkContext.defaultParallelism, "terminal_id", "hour")
         .withColumn("hour", F.explode(F.sequence("hour", chunk_end)))
         .select("terminal_id", hour_start("hour").alias("at_hour"), "containers")

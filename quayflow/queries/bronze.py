@@ -31,7 +31,7 @@ def list_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of the load: each non-empty file's number of records, or why it would be refused."""
+    """A dry run of the load: each non-empty file's number of records, or why it is malformed."""
     scans = _scans(Extract(spark, data_dir))
     return (
         stack(labelled(scan, feed=feed.name) for feed, scan in scans.items())
@@ -42,11 +42,12 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the senders spell "no value": per column, how many fields each token turns into null."""
+    scans = _scans(Extract(spark, data_dir))
     fields = stack(
-        labelled(parse_records(scan.dropna(subset="record"), feed.raw_columns, ("",)), feed=feed.name)
+        parse_records(scan.dropna(subset="record"), feed.raw_columns, null_tokens=("",))
         .fillna("", feed.raw_columns)
-        .unpivot("feed", feed.raw_columns, "column_name", "token")
-        for feed, scan in _scans(Extract(spark, data_dir)).items()
+        .unpivot(F.lit(feed.name).alias("feed"), feed.raw_columns, "column_name", "token")
+        for feed, scan in scans.items()
     )
     nulls = fields.where(F.col("token").isin(*NULL_TOKENS))
     return nulls.groupBy("feed", "column_name", "token").agg(F.count("*").alias("fields"))
@@ -84,8 +85,8 @@ def load_files_once(spark: SparkSession, data_dir: str, clocks: Clocks = CYCLE_C
     archive = Extract(spark, data_dir).landed_files()
     for period in periods(clocks):
         landing.restore(period.new(archive))
-        side_by_side(spark, partial(load_new_files, warehouse, landing=landing, now=period.clock), FEEDS)
+        load = partial(load_new_files, warehouse, landing=landing, now=period.clock)
+        side_by_side(spark, load, FEEDS)
     cycle = F.array_position(F.array(*map(wall_clock, clocks)), F.col("loaded_at")).cast("int")
-    return warehouse.load_history().select(
-        "feed", F.col("source_file").alias("file_path"), cycle.alias("cycle"), "outcome", "rows_loaded"
-    )
+    history = warehouse.load_history().withColumnRenamed("source_file", "file_path")
+    return history.select("feed", "file_path", cycle.alias("cycle"), "outcome", "rows_loaded")

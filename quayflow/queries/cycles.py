@@ -65,7 +65,9 @@ def _files_to_kpi(extract: Extract, kpi: Kpi, clocks: Clocks) -> DataFrame:
     return warehouse.tables[kpi.name].read()
 
 
-def files_to_reports(spark: SparkSession, data_dir: str, now: datetime = CLOSING_CLOCK) -> DataFrame:
+def files_to_reports(
+    spark: SparkSession, data_dir: str, now: datetime = CLOSING_CLOCK
+) -> DataFrame:
     """Load all landed files in one run, build the star, and give the three business reports."""
     warehouse = new_warehouse(spark)
     Cycle(warehouse, restored_landing(Extract(spark, data_dir)), kpis=[]).run(now)

@@ -74,7 +74,9 @@ def merge_throughput_plain_keys(
     return _refresh(Extract(spark, data_dir), kpis.THROUGHPUT, clocks, null_safe=False)
 
 
-def throughput_drift(spark: SparkSession, data_dir: str, clocks: Clocks = CYCLE_CLOCKS) -> DataFrame:
+def throughput_drift(
+    spark: SparkSession, data_dir: str, clocks: Clocks = CYCLE_CLOCKS
+) -> DataFrame:
     """Where the refreshed throughput table is wrong, because rows landed after their day closed."""
     stored = refresh_throughput(spark, data_dir, clocks)
     return kpis.THROUGHPUT.drift(stored, Extract(spark, data_dir).clean(MOVEMENTS))

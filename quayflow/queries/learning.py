@@ -15,7 +15,7 @@ from quayflow.functions.times import wall_clock
 from quayflow.models import anomalies, predictors
 from quayflow.models.forecast import forecast_arrivals
 from quayflow.plans.kpis import daily_throughput
-from quayflow.session import materialize, scratch_folder
+from quayflow.scratch import materialize, scratch_folder
 from quayflow.sources.extracts import Extract
 
 TRAIN_BEFORE = datetime(2024, 3, 1)
@@ -35,9 +35,8 @@ def predict_dwell(
     model = predictors.train_dwell(finished, shipments)
     model.save(model_path or scratch_folder(spark, "dwell-model"))
     scored = predictors.score_dwell(model, movements.where(F.col("arrival_time") >= cut), shipments)
-    return scored.select(
-        "container_id", "shipment_id", "terminal_id", "arrival_time", "dwell_hours", "predicted_hours"
-    )
+    ids = ["container_id", "shipment_id", "terminal_id"]
+    return scored.select(*ids, "arrival_time", "dwell_hours", "predicted_hours")
 
 
 def predict_inspection(

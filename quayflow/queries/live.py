@@ -21,17 +21,23 @@ from quayflow.streaming.views import LiveView
 from quayflow.warehouse import Warehouse
 
 
-def stream_error_rate(spark: SparkSession, data_dir: str, clocks: Clocks = CYCLE_CLOCKS) -> DataFrame:
+def stream_error_rate(
+    spark: SparkSession, data_dir: str, clocks: Clocks = CYCLE_CLOCKS
+) -> DataFrame:
     """Each feed's share of rejected rows in sliding windows."""
     return _follow(Extract(spark, data_dir), aggregates.ErrorRate, clocks, _add_typed)
 
 
-def stream_terminal_flow(spark: SparkSession, data_dir: str, clocks: Clocks = CYCLE_CLOCKS) -> DataFrame:
+def stream_terminal_flow(
+    spark: SparkSession, data_dir: str, clocks: Clocks = CYCLE_CLOCKS
+) -> DataFrame:
     """Hourly arrivals and departures per terminal."""
     return _follow(Extract(spark, data_dir), aggregates.TerminalFlow, clocks)
 
 
-def stream_fact_upkeep(spark: SparkSession, data_dir: str, clocks: Clocks = CYCLE_CLOCKS) -> DataFrame:
+def stream_fact_upkeep(
+    spark: SparkSession, data_dir: str, clocks: Clocks = CYCLE_CLOCKS
+) -> DataFrame:
     """The movement fact, kept current as shipments and decisions land before or after movements."""
     return _follow(Extract(spark, data_dir), LiveFact, clocks)
 
@@ -43,7 +49,9 @@ def stream_dedup_movements(
     return _follow(Extract(spark, data_dir), UniqueMovements, clocks)
 
 
-def stream_customs_state(spark: SparkSession, data_dir: str, clocks: Clocks = CYCLE_CLOCKS) -> DataFrame:
+def stream_customs_state(
+    spark: SparkSession, data_dir: str, clocks: Clocks = CYCLE_CLOCKS
+) -> DataFrame:
     """Each container's current customs status, from decisions that land out of order."""
     return _follow(Extract(spark, data_dir), aggregates.CustomsState, clocks)
 
@@ -62,7 +70,9 @@ def stream_stay_decisions(
     return _follow(Extract(spark, data_dir), StayDecisions, clocks)
 
 
-def stream_overdue_holds(spark: SparkSession, data_dir: str, clocks: Clocks = CYCLE_CLOCKS) -> DataFrame:
+def stream_overdue_holds(
+    spark: SparkSession, data_dir: str, clocks: Clocks = CYCLE_CLOCKS
+) -> DataFrame:
     """Alerts on holds and scan orders that were not released within 24 hours."""
     return _follow(Extract(spark, data_dir), OverdueHolds, clocks)
 

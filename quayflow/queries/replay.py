@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quayflow.feeds import FEEDS, Feed
 from quayflow.functions.times import wall_clock
-from quayflow.session import scratch_folder
+from quayflow.scratch import scratch_folder
 from quayflow.sources.extracts import Extract
 from quayflow.sources.landing import LandingFolder
 from quayflow.sources.tables import Table

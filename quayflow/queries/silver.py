@@ -14,7 +14,8 @@ from quayflow.jobs.audit import backlog, reconcile
 from quayflow.jobs.maintenance import compact, replay_quarantine
 from quayflow.operators.frames import labelled, stack
 from quayflow.queries.replay import CLOSING_CLOCK, CYCLE_CLOCKS, Clocks, new_warehouse, periods
-from quayflow.session import scratch_folder, side_by_side
+from quayflow.scratch import scratch_folder
+from quayflow.session import side_by_side
 from quayflow.sources.extracts import Extract
 from quayflow.sources.tables import Table
 from quayflow.streaming import hops

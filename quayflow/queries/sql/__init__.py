@@ -35,7 +35,8 @@ def stated_queries() -> list[str]:
 
 def statement(query: str) -> str:
     """The complete statement for a query."""
-    return over_clean_rows((_FOLDER / f"{query}.sql").read_text("utf-8"), query in _OVER_LANDED_FILES)
+    select = (_FOLDER / f"{query}.sql").read_text("utf-8")
+    return over_clean_rows(select, from_files=query in _OVER_LANDED_FILES)
 
 
 def over_clean_rows(select: str, from_files: bool = False) -> str:

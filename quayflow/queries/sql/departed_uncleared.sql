@@ -1,7 +1,8 @@
 WITH last_decisions AS (
     SELECT s.* EXCLUDE (dwell_hours), clearance_time, decision
     FROM stays s JOIN customs c
-        ON c.container_id = s.container_id AND clearance_time BETWEEN arrival_time AND departure_time
+        ON c.container_id = s.container_id
+       AND clearance_time BETWEEN arrival_time AND departure_time
     QUALIFY clearance_time = max(clearance_time) OVER (
         PARTITION BY s.container_id, terminal_id, arrival_time, departure_time)
 )

@@ -41,7 +41,8 @@ written_clearance AS (
 ),
 stored_throughput AS (
     SELECT cycle, w.* FROM written_throughput w JOIN cycles ON last_updated_ts <= clock
-    QUALIFY last_updated_ts = max(last_updated_ts) OVER (PARTITION BY cycle, terminal_id, event_date)
+    QUALIFY last_updated_ts
+        = max(last_updated_ts) OVER (PARTITION BY cycle, terminal_id, event_date)
 ),
 stored_clearance AS (
     SELECT cycle, w.* FROM written_clearance w JOIN cycles ON last_updated_ts <= clock

@@ -1,4 +1,5 @@
-SELECT c.terminal_id, c.event_date, 'container_count' AS figure, container_count AS "stored", correct
+SELECT c.terminal_id, c.event_date, 'container_count' AS figure,
+       container_count AS "stored", correct
 FROM (SELECT terminal_id, arrival_time::DATE AS event_date, count(*) AS correct
       FROM movements GROUP BY ALL) c
 LEFT JOIN (FROM stored_throughput WHERE cycle = 3) s

@@ -11,7 +11,7 @@ from quayflow.feeds import FEEDS, MOVEMENTS, SHIPMENTS
 from quayflow.functions.times import wall_clock
 from quayflow.plans import reports, shipments, star
 from quayflow.queries.replay import CYCLE_CLOCKS, Clocks, periods, stored
-from quayflow.session import scratch_folder
+from quayflow.scratch import scratch_folder
 from quayflow.sources.extracts import Extract
 from quayflow.sources.keyed import KeyedTable
 

@@ -1,24 +1,21 @@
-"""Session settings, shared scratch space and running independent jobs side by side."""
+"""Session settings, and running independent jobs side by side."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import suppress
 from functools import lru_cache, wraps
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
 from pyspark.sql.utils import get_active_spark_context
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for each expression makes plans four times slower to build.
@@ -59,20 +56,22 @@ def streaming_session(spark: SparkSession) -> SparkSession:
 
 @lru_cache(maxsize=4)
 def _streaming_copy(spark: SparkSession, chosen: frozenset[tuple[str, str]]) -> SparkSession:
-    defaults = _STREAMING_DEFAULTS | (_LOCAL_STREAMING_DEFAULTS if _is_local(spark) else {})
+    cores = str(spark.sparkContext.defaultParallelism)
     # Otherwise every new file is looked up by a task of its own.
-    defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(
-        spark.sparkContext.defaultParallelism
-    )
+    defaults = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    defaults |= _STREAMING_DEFAULTS
+    if is_local(spark):
+        defaults |= _LOCAL_STREAMING_DEFAULTS | {"spark.sql.shuffle.partitions": cores}
     session = spark.newSession()
-    inherited = session.conf.getAll
-    for name, value in (defaults | dict(chosen)).items():
-        if inherited.get(name) != value:
+    for name, value in (defaults | dict(chosen)).items() - session.conf.getAll.items():
+        # Settings of the whole application are refused, and hold for the copy anyway.
+        with suppress(AnalysisException):
             session.conf.set(name, value)
     return session
 
 
-def _is_local(spark: SparkSession) -> bool:
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
@@ -86,47 +85,6 @@ def built_once(build: Callable[..., Result]) -> Callable[..., Result]:
     return wraps(build)(lambda *arguments: remembered(get_active_spark_context(), *arguments))
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
-
-    A local session without the setting gets a temporary folder. On a cluster that folder would
-    exist on one machine only, so there the setting is required.
-    """
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not _is_local(spark):
-        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quayflow-"))
-    return spark.sparkContext.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/quayflow-{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
-
-    This cuts the lineage in a way that survives the loss of executors, and gives the optimizer
-    the true size of the rows when it chooses between broadcasting and shuffling them.
-    """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached within the block. What a lost executor held is computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from quayflow.operators.frames import stack
 from quayflow.operators.ordered import GREATEST, Ordering
 from quayflow.operators.skew import look_up
-from quayflow.session import built_once, materialize
+from quayflow.scratch import materialize
+from quayflow.session import built_once
 
 # Field values that mean "no value", whether quoted or not.
 NULL_TOKENS = ("NULL", "null", "")
@@ -91,18 +92,20 @@ def scan_lines(lines: DataFrame, width: int) -> DataFrame:
     block. A CR at the very end of a file counts as a line end.
     """
     block = ["source_file", "block_start"]
-    # Line numbers are stored, so that every later step and every retry sees the same ones.
-    numbered = materialize(lines.withColumn("line_no", F.monotonically_increasing_id()))
-    numbered = numbered.withColumn("quotes", _quote_count(F.col("line")))
-    blocks = materialize(_block_summaries(numbered))
+    quoted = lines.withColumns(
+        {"read_order": F.monotonically_increasing_id(), "quotes": _quote_count(F.col("line"))}
+    )
+    blocks = materialize(_block_summaries(quoted))
 
-    in_block = Window.partitionBy(*block).orderBy("line_no")
+    # The ids only sort a block's lines: their order is the same on every read.
+    in_block = Window.partitionBy(*block).orderBy("read_order")
     quotes_through = F.col("quotes_before") + F.sum("quotes").over(in_block)
     body = (
-        numbered.join(blocks.where(~F.col("left_open")), block)
-        .where(~F.col("line_no").eqNullSafe(F.col("header_line")))
+        quoted.join(blocks.where(~F.col("left_open")), block)
+        .withColumn("line_no", F.row_number().over(in_block))
         .withColumn("ends_record", quotes_through % 2 == 0)
         .withColumn("starts_record", (quotes_through - F.col("quotes")) % 2 == 0)
+        .where((F.col("block_start") > 0) | (F.col("line_no") > 1))
     )
     single = F.col("starts_record") & F.col("ends_record")
     records = materialize(
@@ -129,21 +132,17 @@ def scan_lines(lines: DataFrame, width: int) -> DataFrame:
 
 
 def _block_summaries(lines: DataFrame) -> DataFrame:
-    """Per block: the file's header line if it is there, and the quote state on entry and at EOF."""
-    is_first = F.col("block_start") == 0
-    header_quotes = F.when(is_first, F.min_by("quotes", "line_no")).otherwise(0)
+    """Per block, the quotes before it and whether its file leaves one open; header aside."""
+    in_header = F.when(F.col("block_start") == 0, F.min_by("quotes", "read_order"))
     in_file = Window.partitionBy("source_file")
+    header_quotes = F.max("in_header").over(in_file)
+    through = F.sum("quotes").over(in_file.orderBy("block_start"))
     return (
         lines.groupBy("source_file", "block_start")
-        .agg(
-            F.when(is_first, F.min("line_no")).alias("header_line"),
-            (F.sum("quotes") - header_quotes).alias("quotes"),
-        )
-        .withColumn(
-            "quotes_before", F.sum("quotes").over(in_file.orderBy("block_start")) - F.col("quotes")
-        )
-        .withColumn("left_open", F.sum("quotes").over(in_file) % 2 == 1)
-        .drop("quotes")
+        .agg(F.sum("quotes").alias("quotes"), in_header.alias("in_header"))
+        .withColumn("quotes_before", through - F.col("quotes") - header_quotes)
+        .withColumn("left_open", (F.sum("quotes").over(in_file) - header_quotes) % 2 == 1)
+        .drop("quotes", "in_header")
     )
 
 

@@ -34,7 +34,7 @@ class Extract:
         return feed.clean(self.raw(feed))
 
     def landed_files(self) -> DataFrame:
-        """The archived files: ``file_path`` within the landing folder, ``landed_at``, ``content``."""
+        """The archived files, each with its path within the landing folder."""
         schema = "file_path string, landed_at timestamp_ntz, content string"
         return self._read("landing_files.parquet", schema)
 

@@ -30,7 +30,8 @@ class KeyedTable:
         self.keys = list(keys)
         self.columns = schema.fieldNames()
         self.fold_after = fold_after
-        self.changes = Table(spark, path, StructType([*schema, StructField("_version", LongType())]))
+        versioned = StructType([*schema, StructField("_version", LongType())])
+        self.changes = Table(spark, path, versioned)
 
     def upsert(self, rows: DataFrame, token: str | None = None) -> None:
         """Insert ``rows``, which hold each key once, or overwrite their keys' stored rows."""

@@ -35,7 +35,9 @@ class Table:
     """A bag of rows with a declared schema. Tables that must change together share a ``path``.
 
     A write may carry a ``token`` that names the work it stores, such as a stream's batch. A
-    second write with the same token does nothing, which makes retries after a failure safe.
+    second write with the same token does nothing, which makes retries after a failure safe. After
+    a dot the token may name its source. The same work from another source is refused: a stream that
+    lost its progress counts from 0 again, and its rows would otherwise be dropped or doubled.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, name: str = "rows"):
@@ -87,7 +89,7 @@ class Table:
         return len(self._current_parts()[1])
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of now, or of an earlier ``version``. Later writes do not change the frame."""
+        """The rows as of now, or of an earlier ``version``. Later writes do not affect them."""
         frames = [self._scan(parts) for parts in self._current_parts(version) if parts]
         if not frames:
             return no_rows(self.spark, self.schema)
@@ -145,11 +147,12 @@ class Table:
         self, rows: DataFrame, whole: bool, token: str | None, partition_by: Sequence[str] = ()
     ) -> str | None:
         writer = rows.selectExpr(*_stored_columns([self])).write.partitionBy(*partition_by)
-        return self._publish(lambda draft: writer.parquet(f"{draft}/part={self._part(whole)}"), token)
+        part = self._part(whole)
+        return self._publish(lambda draft: writer.parquet(f"{draft}/part={part}"), token)
 
     def _publish(self, fill: Callable[[str], None], token: str | None) -> str | None:
         """Let ``fill`` write a hidden folder, then rename it; the new name, or None if a repeat."""
-        if token and any(self._writes(escape_glob(token))):
+        if token and self._has_stored(token):
             return None
         version, draft = self.version(), f"_draft-{uuid.uuid4().hex}"
         fill(f"{self.path}/{draft}")
@@ -159,9 +162,16 @@ class Table:
         self._folder.rename(draft, write)
         return write
 
+    def _has_stored(self, token: str) -> bool:
+        work, _, source = token.partition(".")
+        earlier = next(self._writes(escape_glob(work) + (".*" if source else "")), None)
+        if earlier and not earlier.endswith(token):
+            raise RuntimeError(f"{self.path} has {work} from a stream whose progress is gone")
+        return earlier is not None
+
 
 class Route(NamedTuple):
-    """Rows for which ``condition`` holds are added to ``table``, or become its ``whole`` content."""
+    """Rows that meet ``condition`` are added to ``table``, or become its ``whole`` content."""
 
     table: Table
     condition: Column
@@ -178,10 +188,10 @@ def write_routes(rows: DataFrame, routes: Sequence[Route], token: str | None = N
         raise ValueError("tables that are written together must share a path")
     parts = [route.table._part(route.whole) for route in routes]
     targets = F.array(*[F.when(route.condition, part) for route, part in zip(routes, parts)])
-    routed = rows.withColumn("part", F.explode(targets)).selectExpr(*_stored_columns(tables), "part")
+    routed = rows.withColumn("part", F.explode(targets)).where("part IS NOT NULL")
 
     def fill(draft: str) -> None:
-        routed.where("part IS NOT NULL").write.partitionBy("part").parquet(draft)
+        routed.selectExpr(*_stored_columns(tables), "part").write.partitionBy("part").parquet(draft)
         for route, part in zip(routes, parts):
             if route.whole:
                 Folder(rows.sparkSession, draft).make(f"part={part}")

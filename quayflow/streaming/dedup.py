@@ -8,7 +8,7 @@ from pyspark.sql.types import DateType
 
 from quayflow.feeds import MOVEMENTS
 from quayflow.operators.skew import look_up, narrow_to_keys_of
-from quayflow.session import cached
+from quayflow.scratch import cached
 from quayflow.sources.tables import Table
 from quayflow.streaming.views import LiveView
 from quayflow.warehouse import Warehouse

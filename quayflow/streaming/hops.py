@@ -15,7 +15,7 @@ from quayflow.feeds import Feed
 from quayflow.functions.times import day_of, wall_clock
 from quayflow.operators.frames import labelled, stack
 from quayflow.operators.validation import error_reason
-from quayflow.session import cached
+from quayflow.scratch import cached, temporary_steps
 from quayflow.sources.csv_format import parse_records
 from quayflow.sources.landing import LandingFolder
 from quayflow.sources.tables import Route, Table, write_routes
@@ -42,7 +42,7 @@ def load_new_files(warehouse: Warehouse, feed: Feed, landing: LandingFolder, now
             .where(feed.takes(F.col("source_file")))
             .join(files, "source_file", "left_anti")
         )
-        with cached(files):
+        with cached(files), temporary_steps(warehouse.spark):
             parsed = parse_records(landing.scan(files, feed), feed.raw_columns)
             scan = stack([parsed, labelled(empty, record_count=0)])
             history = {"loaded_at": wall_clock(now), "rows_loaded": F.col("record_count")}

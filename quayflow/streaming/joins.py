@@ -10,7 +10,7 @@ from quayflow.operators.frames import stack
 from quayflow.operators.skew import look_up, mark_keys_of, narrow_to_keys_of
 from quayflow.plans.customs import stay_decisions
 from quayflow.plans.star import FACT_COLUMNS, FROM_CUSTOMS, FROM_MOVEMENT, FROM_SHIPMENT
-from quayflow.session import cached
+from quayflow.scratch import cached
 from quayflow.sources.tables import Route
 from quayflow.streaming.views import JoinView
 from quayflow.warehouse import Warehouse

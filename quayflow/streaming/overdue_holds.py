@@ -56,11 +56,10 @@ class OverdueHolds(JoinView):
     def start(
         self, interval: str = "2 minutes", clock: Callable[[], datetime] = datetime.now
     ) -> StreamingQuery:
-        """A stream of files runs no batch while nothing lands, so this follows a stream of ticks."""
+        """A stream of files runs no batch while nothing lands, so this follows one of ticks."""
         ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        return follow(
-            ticks, f"{self.progress}_ticks", lambda *_: self.update(clock()), processingTime=interval
-        )
+        progress = f"{self.progress}_ticks"
+        return follow(ticks, progress, lambda *_: self.update(clock()), processingTime=interval)
 
     def _apply(self, batch: DataFrame, token: str) -> None:
         earlier = narrow_to_keys_of(batch, self._old(CUSTOMS), ["container_id"])
@@ -68,5 +67,6 @@ class OverdueHolds(JoinView):
         late = hours_between("held_at", "released_at") > self.limit_hours
         renewed = with_release(stops(decisions), releases(decisions))
         before = mark_keys_of(batch, self._watched.read(), ["container_id"], "renewed")
-        watched = stack([renewed.where(F.isnull("released_at") | late), before.where("NOT renewed")])
+        not_in_time = renewed.where(F.isnull("released_at") | late)
+        watched = stack([not_in_time, before.where("NOT renewed")])
         self._commit(batch, token, watched, Route(self._watched, F.lit(True), whole=True))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,14 @@ def follow(stream: DataFrame, progress: str, store: Store, **trigger: str | bool
     ``store`` gets each batch with a token. After a failure Spark repeats the unfinished batch with
     the same rows and the same token, so a table that is given the token stores it exactly once.
     """
+
+    def store_batch(batch: DataFrame, number: int) -> None:
+        stream_id = json.loads(Folder(stream.sparkSession, progress).read_text("metadata"))["id"]
+        store(batch, f"batch-{number}.{stream_id[:8]}")
+
     return (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, number: store(batch, f"batch-{number}"))
+        .foreachBatch(store_batch)
         .option("checkpointLocation", progress)
         .trigger(**trigger)
         .start()
@@ -35,7 +41,7 @@ def catch_up(stream: DataFrame, progress: str, store: Store) -> None:
 
 def files_of_batch(spark: SparkSession, progress: str, token: str) -> DataFrame:
     """The ``uri`` of every file, empty ones included, that a file stream put into one batch."""
-    number = int(token.rpartition("-")[2])
+    number = int(token.removeprefix("batch-").partition(".")[0])
     log = Folder(spark, f"{progress}/sources/0")
     name = str(number) if log.exists(str(number)) else f"{number}.compact"
     return _read_log(spark, log, [name]).where(F.col("batch") == number).select("uri")
@@ -53,6 +59,6 @@ def consumed_files(spark: SparkSession, progress: str) -> DataFrame:
 
 
 def _read_log(spark: SparkSession, log: Folder, names: list[str]) -> DataFrame:
-    """A checkpoint lists a source's files as JSON lines, after a version line that reads as null."""
+    """A checkpoint lists a source's files as JSON lines. Its version line reads as nulls."""
     paths = [escape_glob(f"{log.path}/{name}") for name in names]
     return spark.read.json(paths, "path string, batchId long").toDF("uri", "batch")

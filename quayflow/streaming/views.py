@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from quayflow.feeds import Feed, typed_schema
 from quayflow.operators.frames import labelled, stack
-from quayflow.session import cached
+from quayflow.scratch import cached
 from quayflow.sources.keyed import KeyedTable
 from quayflow.sources.tables import Route, Table, write_routes
 from quayflow.streaming.runner import catch_up, follow

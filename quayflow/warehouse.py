@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,7 +88,9 @@ class Warehouse:
     def load_history(self) -> DataFrame:
         """What became of each file that a feed took, and why if it was rejected."""
         outcome = F.when(F.col("problem").isNull(), "LOADED").otherwise("REJECTED")
-        histories = [labelled(self.loaded_files(feed).read(), feed=feed.name) for feed in self.feeds]
+        histories = [
+            labelled(table.read(), feed=name) for name, table in self._load_histories.items()
+        ]
         return stack(histories).withColumn("outcome", outcome)
 
     def rejected_files(self, now: datetime) -> DataFrame:

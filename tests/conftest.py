@@ -7,7 +7,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from quayflow.session import SHARED_FOLDER_SETTING, build_session
+from quayflow.scratch import SHARED_FOLDER_SETTING
+from quayflow.session import build_session
 from tests.made_up import awkward_tables, write_extract
 
 

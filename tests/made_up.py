@@ -46,7 +46,7 @@ _BAD_TIMES = [
 _WEIGHTS = ["20000", "21000.5", "19000", " 1e3 ", "2100", "63003", "0", "-2.5", "1e30", "9" * 42]
 _FILE_NAMES = {
     MOVEMENTS: ["container_movement_{}.csv", "container_movement/day=1/{} (1)+%41.csv"],
-    SHIPMENTS: ["shipment_details_{}.csv", "shipment_details_[{}].csv", "old/shipment_details{}.csv"],
+    SHIPMENTS: ["shipment_details_{}.csv", "shipment_details[{}].csv", "x/shipment_details{}.csv"],
     CUSTOMS: ["in box/customs_data_{}.csv", "container_movement_customs_data{}.csv", "{}.txt"],
 }
 
@@ -81,7 +81,8 @@ def write_extract(folder: Path, files: Sequence[dict] = (), **rows: Sequence[dic
 def awkward_tables(seed: int, size: int = 600) -> dict[str, list[dict]]:
     """Rows and files full of nulls, ties, repeats, hot keys, late arrivals and extreme dates."""
     maker = _Maker(seed)
-    tables = {feed.name: maker.table(feed, size // 3 if feed is SHIPMENTS else size) for feed in FEEDS}
+    sizes = {MOVEMENTS: size, SHIPMENTS: size // 3, CUSTOMS: size}
+    tables = {feed.name: maker.table(feed, rows) for feed, rows in sizes.items()}
     return tables | {"files": [maker.file(feed, number) for feed in FEEDS for number in range(24)]}
 
 
@@ -97,7 +98,8 @@ class _Maker(random.Random):
             datetime(9999, 6, 1): 1,
         }
         (start,) = self.choices(list(starts), starts.values())
-        return start + timedelta(minutes=30 * self.randrange(300), seconds=self.choice([0, 0, 0, 1]))
+        minutes, seconds = 30 * self.randrange(300), self.choice([0, 0, 0, 1])
+        return start + timedelta(minutes=minutes, seconds=seconds)
 
     def landing_time(self) -> datetime:
         start = self.choice([datetime(2024, 1, 30), datetime(2024, 2, 13), datetime(2024, 3, 28)])
@@ -137,7 +139,7 @@ class _Maker(random.Random):
             ),
             "officer_id": self.name("O", 2),
             "tariff_code": self.choice(["010101", "019999", "8501", "1", "N/A", "８５01", None]),
-            **dict(zip(["arrival_time", "departure_time", "eta", "etd", "clearance_time"], times * 3)),
+            **{field.raw_name: time for field, time in zip(feed.time_fields, times)},
         }
         return {name: values[name] for name in feed.raw_columns}
 

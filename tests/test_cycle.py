@@ -35,14 +35,14 @@ def port(spark, tmp_path_factory):
         cli.main(["run", "--root", root, "--landing", str(landing), "--now", str(now)], spark)
         return {name: table.read() for name, table in Warehouse(spark, root).tables.items()}
 
-    cut_off = {"customs_data_cut_off.csv": "header\nC1,IMPORT,HOLD,2024-03-01 12:00:00,O1,01\nC1,IM"}
+    cut_off = {"customs_data_cut_off.csv": "header\nC1,IMPORT,HOLD,2024-03-01 12:00:00,O1,01\nC1,I"}
     first, second = run(FIRST_DROP | cut_off, NOW), run(SECOND_DROP, LATER)
     return SimpleNamespace(root=root, run=run, first=first, second=second)
 
 
 def test_movements_are_typed_and_validated(port):
-    clean = port.first["movements_clean"].select("container_id", "status", "weight_kg", "dwell_hours")
-    assert sorted(clean.collect()) == [
+    clean = port.first["movements_clean"]
+    assert sorted(clean.select("container_id", "status", "weight_kg", "dwell_hours").collect()) == [
         ("C1", "DEPARTED", 1201, 1),
         ("C2", "IN_YARD", 900, 26),
         ("C3", "DEPARTED", None, 0),
@@ -94,7 +94,8 @@ def test_kpis_after_the_first_drop(port):
     throughput = [("T1", MARCH_1, 3, NOW), ("T2", MARCH_1, 1, NOW), (None, MARCH_2, 1, NOW)]
     assert_same_rows(port.first[THROUGHPUT.name], throughput)
     assert_same_rows(port.first[ON_TIME.name], [(MARCH_1, 3, 2, 1, 67, NOW)])
-    assert_same_rows(port.first[CLEARANCE.name], [(MARCH_1, 3, 3, 0, NOW), (MARCH_2, 2, 25, 1, NOW)])
+    clearance = [(MARCH_1, 3, 3, 0, NOW), (MARCH_2, 2, 25, 1, NOW)]
+    assert_same_rows(port.first[CLEARANCE.name], clearance)
 
 
 def test_late_rows_correct_only_the_days_still_covered(port):
@@ -160,7 +161,8 @@ def test_a_running_cycle_picks_up_files_and_prunes_its_own_versions(spark, tmp_p
         write_files(tmp_path / "in", next(drops))
         return NOW
 
-    cycle = Cycle(warehouse, LandingFolder(spark, str(tmp_path / "in")), [THROUGHPUT], with_star=False)
+    landing = LandingFolder(spark, str(tmp_path / "in"))
+    cycle = Cycle(warehouse, landing, [THROUGHPUT], with_star=False)
     cycle.keep_running(interval_seconds=0, clock=clock, cycles=3)
     assert warehouse.tables[THROUGHPUT.name].read().count() == 4
     assert len(list(tmp_path.glob(f"warehouse/gold/{THROUGHPUT.name}/0*"))) == 2

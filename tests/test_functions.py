@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from quayflow.functions import numbers, times
 from tests.support import frame
 
+NUMBER_LIKE = r"[+-]?[0-9]{0,20}\.?[0459]{0,3}([eE][+-]?[0-9]{1,2})?"
+
 # Each example is a whole batch of values, since each costs a Spark job.
 few_batches = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
@@ -38,8 +40,9 @@ def half_away_from_zero(value: Fraction) -> int:
 
 
 def test_only_the_exact_layout_is_a_time(spark):
-    # The third time does not exist in the session's time zone.
-    valid = ["0001-01-01 00:00:00", "9999-12-31 23:59:59", "2024-03-31 02:30:00", "1582-10-10 12:00:00"]
+    skipped_in_the_session_zone = "2024-03-31 02:30:00"
+    valid = ["0001-01-01 00:00:00", "1582-10-10 12:00:00", "9999-12-31 23:59:59"]
+    valid.append(skipped_in_the_session_zone)
     # Deliberately corrupted times, made up for this test.
     invalid = [
         *("", "2024-03-01", "2024-03-01T10:00:00", "2024-3-1 10:00:00", "2024-03-01 10:00:00.0"),
@@ -73,13 +76,14 @@ def test_hours_count_the_boundaries_crossed(spark, pairs):
         return time.replace(minute=0, second=0, microsecond=0)
 
     expected = [(full_hour(end) - full_hour(start)) // timedelta(hours=1) for start, end in pairs]
-    assert evaluate(spark, times.hours_between, pairs, "a timestamp_ntz, b timestamp_ntz") == expected
+    found = evaluate(spark, times.hours_between, pairs, "a timestamp_ntz, b timestamp_ntz")
+    assert found == expected
 
 
 def test_hours_days_and_months_ignore_the_session_time_zone(spark):
     skipped = times.wall_clock(datetime(2024, 3, 31, 2, 30))
-    parts = times.hour_start(times.hour_number(skipped)), times.day_of(skipped), times.month_of(skipped)
-    found = spark.range(1).select(*parts).first()
+    hour = times.hour_start(times.hour_number(skipped))
+    found = spark.range(1).select(hour, times.day_of(skipped), times.month_of(skipped)).first()
     assert tuple(found) == (datetime(2024, 3, 31, 2), date(2024, 3, 31), date(2024, 3, 1))
 
 
@@ -94,7 +98,7 @@ def test_what_counts_as_a_number(spark):
 
 
 @few_batches
-@given(batches(st.from_regex(r"[+-]?[0-9]{0,20}\.?[0459]{0,3}([eE][+-]?[0-9]{1,2})?", fullmatch=True)))
+@given(batches(st.from_regex(NUMBER_LIKE, fullmatch=True)))
 def test_numbers_round_half_away_from_zero(spark, texts):
     def expected(text):
         if not re.match(r"[+-]?\.?[0-9]", text):

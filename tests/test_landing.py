@@ -11,6 +11,7 @@ import pytest
 from quayflow.feeds import Feed, number, text, time
 from quayflow.operators.validation import required
 from quayflow.queries.bronze import list_landing_files
+from quayflow.scratch import shared_folder
 from quayflow.settings import BATCH_BYTES, WHOLE_FILE_BYTES
 from quayflow.sources.csv_format import OPEN_QUOTE, WRONG_FIELD_COUNT, parse_records
 from quayflow.sources.landing import LandingFolder
@@ -31,7 +32,7 @@ REEFERS = Feed(
 FILES = {
     "h\na,b,c\n": [("a", "b", "c")],
     "h\r\na,b,c\r\n\r\n\n d ,#e,\\": [("a", "b", "c"), (" d ", "#e", "\\")],
-    '﻿"h\n"a,""b""","c\r\n\nd\n",""""\n': [('a,"b"', "c\r\n\nd\n", '"')],
+    '\ufeff"h\n"a,""b""","c\r\n\nd\n",""""\n': [('a,"b"', "c\r\n\nd\n", '"')],
     'h\nNULL,null,\n"NULL","",Null\n': [(None, None, None), (None, None, "Null")],
     "\na,b,c\n#a,\0,丸\n": [("a", "b", "c"), ("#a", "\0", "丸")],
     "a,b,c": [],
@@ -45,7 +46,7 @@ FILES = {
 
 
 def random_files(seed: int) -> dict[str, list[tuple]]:
-    """Random records and the files that hold them, for an exact round trip."""
+    """Files written from random records, and those records."""
     chance, files = random.Random(seed), {}
 
     def quoted(value: str) -> str:
@@ -105,6 +106,16 @@ def test_each_path_loads_once_however_the_batches_fall(spark, tmp_path):
     assert_same_rows(history, [*((name, 1) for name in loaded), ("reefer_empty.csv", 0)])
 
 
+def test_loading_a_large_file_leaves_nothing_in_the_shared_folder(spark, tmp_path):
+    write_files(tmp_path / "in", {"reefer.csv": 'h\n"C\n1",,1\nC2,,2\n'})
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), [REEFERS])
+    before = sorted(os.listdir(shared_folder(spark)))
+    with settings(spark, {WHOLE_FILE_BYTES.name: 0}):
+        load_new_files(warehouse, REEFERS, LandingFolder(spark, str(tmp_path / "in")), NOW)
+    assert_same_rows(warehouse.raw(REEFERS).read().select("container_id"), zip(["C\n1", "C2"]))
+    assert sorted(os.listdir(shared_folder(spark))) == before
+
+
 def test_a_new_feed_needs_only_its_declaration(spark, tmp_path):
     write_files(tmp_path / "in", {"reefer.csv": "h\nC1,2024-03-01 10:00:00,-17.5\nC2,,warm\n"})
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), [REEFERS])

@@ -1,4 +1,4 @@
-"""Models beat simple baselines on later rows, use nothing from the future, and survive odd input."""
+"""Models beat simple baselines on later rows, use nothing from the future, and bear odd input."""
 
 from __future__ import annotations
 
@@ -41,7 +41,7 @@ def test_dwell_beats_the_median_and_the_saved_model_needs_no_departure(spark, tm
 
     extract = Extract(spark, folder)
     arriving = extract.clean(MOVEMENTS).where("arrival_time >= '2024-03-01'")
-    known = arriving.select("container_id", "shipment_id", "terminal_id", "arrival_time", "weight_kg")
+    known = arriving.select(*predicted.columns[:4], "weight_kg")
     again = predictors.score_dwell(PipelineModel.load(path), known, extract.clean(SHIPMENTS))
     assert_same_rows(again.drop("weight_kg"), predicted.drop("dwell_hours"))
 
@@ -68,7 +68,8 @@ def test_delay_risk_ranks_late_shipments_first(spark):
         ),
         (
             learning.predict_inspection,
-            """SELECT container_id, clearance_time, import_export, tariff_code, decision <> 'CLEARED'
+            """SELECT container_id, clearance_time, import_export, tariff_code,
+                      decision <> 'CLEARED'
                FROM customs WHERE clearance_time >= '2024-03-01'""",
             1,
         ),
@@ -82,7 +83,7 @@ def test_delay_risk_ranks_late_shipments_first(spark):
     ],
     ids=["dwell", "inspection", "delay"],
 )
-def test_every_later_row_gets_one_usable_prediction(spark, awkward_extract, query, later_rows, highest):
+def test_each_later_row_gets_one_prediction(spark, awkward_extract, query, later_rows, highest):
     scored = query(spark, awkward_extract).collect()
     assert_same_rows([one[:-1] for one in scored], sql_rows(awkward_extract, later_rows))
     assert all(0 <= one[-1] <= highest for one in scored)
@@ -91,24 +92,28 @@ def test_every_later_row_gets_one_usable_prediction(spark, awkward_extract, quer
 @pytest.mark.parametrize(("examples", "risk"), [(0, 0.5), (20, 0)], ids=["no_rows", "one_label"])
 def test_training_on_too_little(spark, examples, risk):
     cleared = CUSTOMS.clean(raw_frame(spark, CUSTOMS, [row(CUSTOMS)] * examples))
-    unseen = frame(spark, [(None, None), ("99", "SIDEWAYS")], "tariff_code string, import_export string")
+    declarations = [(None, None), ("99", "SIDEWAYS")]
+    unseen = frame(spark, declarations, "tariff_code string, import_export string")
     scored = predictors.score_inspection(predictors.train_inspection(cleared), unseen)
     assert [one.risk for one in scored.collect()] == pytest.approx([risk, risk], abs=0.01)
 
 
 def test_forecast_beats_repeating_last_week(spark):
     folder = data_folder("sf0.01")
-    days = sql_rows(folder, "SELECT terminal_id, arrival_time::DATE, count(*) FROM movements GROUP BY ALL")
+    days = sql_rows(
+        folder, "SELECT terminal_id, arrival_time::DATE, count(*) FROM movements GROUP BY ALL"
+    )
     counts = {(terminal, day): count for terminal, day, count in days}
     terminals = {terminal for terminal, day in counts if terminal is not None and day < MONDAY}
-    wanted = [(terminal, MONDAY + timedelta(ahead)) for terminal in terminals for ahead in range(14)]
+    wanted = [(name, MONDAY + timedelta(ahead)) for name in terminals for ahead in range(14)]
     forecast = learning.forecast_throughput(spark, folder).collect()
     assert_same_rows([one[:3] for one in forecast], [(*key, counts.get(key, 0)) for key in wanted])
 
     error = naive_error = 0
     for terminal, day, actual, expected in forecast:
         error += abs(actual - expected)
-        naive_error += abs(actual - counts.get((terminal, MONDAY + timedelta(day.weekday() - 7)), 0))
+        last_week = counts.get((terminal, MONDAY + timedelta(day.weekday() - 7)), 0)
+        naive_error += abs(actual - last_week)
     assert error < naive_error
 
 
@@ -134,12 +139,14 @@ def test_planted_incidents_are_the_unusual_days(spark, tmp_path):
             dwell = timedelta(hours=chance.randint(10, 30) * (4 if incident == "dwell" else 1))
             wait = timedelta(hours=chance.randint(1, 5) * (4 if incident == "customs_wait" else 1))
             rejected = chance.random() < (0.45 if incident == "rejections" else 0.05)
-            stay = {"arrival_time": str(arrival), "departure_time": "?" if rejected else str(arrival + dwell)}
+            departure = "?" if rejected else str(arrival + dwell)
+            stay = {"arrival_time": str(arrival), "departure_time": departure}
             container = {"container_id": f"C{day}-{number}"}
             movements.append(row(MOVEMENTS, **container, **stay))
             customs.append(row(CUSTOMS, **container, clearance_time=str(arrival + wait)))
 
-    days = learning.unusual_terminal_days(spark, write_extract(tmp_path, movements=movements, customs=customs))
+    folder = write_extract(tmp_path, movements=movements, customs=customs)
+    days = learning.unusual_terminal_days(spark, folder)
     expected = [(date(2024, 1, 1) + timedelta(day), cause) for day, cause in incidents.items()]
     assert_same_rows(days.where("is_unusual").select("event_date", "main_cause"), expected)
 

@@ -34,7 +34,8 @@ def solved_ranks(edges: list[tuple], damping: float) -> dict[str, float]:
         flow[nodes.index(dst), nodes.index(src)] = weight
     flow[:, flow.sum(axis=0) == 0] = 1
     system = np.eye(len(nodes)) - damping * flow / flow.sum(axis=0)
-    return dict(zip(nodes, np.linalg.solve(system, np.full(len(nodes), (1 - damping) / len(nodes)))))
+    base = np.full(len(nodes), (1 - damping) / len(nodes))
+    return dict(zip(nodes, np.linalg.solve(system, base)))
 
 
 @both_ways
@@ -53,7 +54,7 @@ def test_shortest_paths(spark, limits):
 def test_page_rank_with_a_dead_end(spark, limits):
     edges = [("a", "b", 3), ("a", "c", 1), ("b", "a", 2), ("d", "a", 5)]
     with settings(spark, limits):
-        ranked = page_rank(frame(spark, edges, f"{EDGES}, weight long"), damping=0.1, tolerance=1e-7)
+        ranked = page_rank(frame(spark, edges, f"{EDGES}, weight long"), 0.1, tolerance=1e-7)
     assert dict(ranked.select("node", "score").collect()) == pytest.approx(solved_ranks(edges, 0.1))
     assert_same_rows(ranked.drop("score"), [("a", 7, 4), ("b", 3, 2), ("c", 1, 0), ("d", 0, 5)])
 
@@ -61,10 +62,12 @@ def test_page_rank_with_a_dead_end(spark, limits):
 @both_ways
 def test_components_of_a_chain_a_star_and_pairs(spark, limits):
     chain = [f"c{number}" for number in random.Random(1).sample(range(40), 40)]
-    edges = [*itertools.pairwise(chain), *(("hub", f"s{n}") for n in range(30)), ("x", "y"), ("z", "z")]
+    star = [("hub", f"s{number}") for number in range(30)]
+    edges = [*itertools.pairwise(chain), *star, ("x", "y"), ("z", "z")]
     with settings(spark, limits):
         found = connected_components(frame(spark, edges, EDGES)).collect()
-    members = [[row.node for row in found if row.component == name] for name in {r[1] for r in found}]
+    names = {row.component for row in found}
+    members = [[row.node for row in found if row.component == name] for name in names]
     assert sorted(map(sorted, members)) == sorted(map(sorted, groups_of(edges)))
 
 
@@ -81,7 +84,8 @@ def test_port_importance(spark):
            WHERE origin_port <> destination_port GROUP BY ALL""",
     )
     ports = port_importance(spark, data_folder("sf0.01")).collect()
-    assert {row.port: row.score for row in ports} == pytest.approx(solved_ranks(lanes, 0.85), rel=1e-10)
+    scores = {row.port: row.score for row in ports}
+    assert scores == pytest.approx(solved_ranks(lanes, 0.85), rel=1e-10)
     for port, _, inbound, outbound in ports:
         assert inbound == sum(weight for _, dst, weight in lanes if dst == port)
         assert outbound == sum(weight for src, _, weight in lanes if src == port)

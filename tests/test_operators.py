@@ -63,7 +63,8 @@ def test_folding_in_pieces_sees_all_earlier_rows(spark, fold, brute, descending)
     rows = [(*place, value) for place, value in unique.items()]
 
     def earlier(key, at):
-        values = [v for k, t, v in rows if k == key and v is not None and t != at and (t > at) == descending]
+        others = [(time, value) for other, time, value in rows if other == key and time != at]
+        values = [v for time, v in others if v is not None and (time > at) == descending]
         return brute(values) if values else None
 
     ordering = Ordering(["key"], ["at"], descending=descending).in_time_pieces()
@@ -103,7 +104,8 @@ def test_range_join_finds_every_pair_however_long_the_span(spark):
         for key, start, _ in timed_rows(5, 100)
     ] + [("hot", datetime(1, 1, 1), datetime(9999, 12, 31))]
     moments = [
-        (key, at + timedelta(days=chance.choice([0, 0, 1, 31, 32, 90]))) for key, at, _ in timed_rows(6)
+        (key, at + timedelta(days=chance.choice([0, 0, 1, 31, 32, 90])))
+        for key, at, _ in timed_rows(6)
     ]
     joined = join_within(
         frame(spark, spans, "key string, start timestamp_ntz, end timestamp_ntz"),
@@ -125,10 +127,11 @@ def test_percentiles_are_values_at_exact_positions(spark):
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     percents = {"p1": 1, "p50": 50, "p99": 99, "p100": 100}
     expected = [
-        (key, len(values), *(sorted(values)[(p * len(values) - 1) // 100] for p in percents.values()))
-        for key, values in groups.items()
+        (key, len(own), *(sorted(own)[(p * len(own) - 1) // 100] for p in percents.values()))
+        for key, own in groups.items()
     ]
-    assert_same_rows(exact_percentiles(frame(spark, rows, KEYED), ["key"], "value", percents), expected)
+    found = exact_percentiles(frame(spark, rows, KEYED), ["key"], "value", percents)
+    assert_same_rows(found, expected)
 
 
 def test_upsert_overwrites_inserts_and_keeps(spark):
@@ -154,7 +157,8 @@ def test_every_copy_of_a_row_has_its_own_chance_in_a_sample(spark):
     values = [0] * 7 + [1, 2, 3]
     rows = frame(spark, [(str(group), value) for group in range(400) for value in values], KEYED)
     sample = sample_per_group(rows, "key", 2).collect()
-    assert Counter((row.sample_no, row.group_rows) for row in sample) == {(1, 10): 400, (2, 10): 400}
+    places = Counter((row.sample_no, row.group_rows) for row in sample)
+    assert places == {(1, 10): 400, (2, 10): 400}
     drawn = Counter(row.value for row in sample)
     assert drawn == pytest.approx({0: 560, 1: 80, 2: 80, 3: 80}, abs=36)
     assert max(Counter((row.key, row.value) for row in sample if row.value).values()) == 1

@@ -51,7 +51,12 @@ def skewed_extract(tmp_path_factory):
 
 @pytest.mark.parametrize(
     ("query", "joins"),
-    [("avg_dwell_by_carrier", 2), ("fact_fanout_audit", 2), ("join_customs", 1), ("vessel_calls", 1)],
+    [
+        ("avg_dwell_by_carrier", 2),
+        ("fact_fanout_audit", 2),
+        ("join_customs", 1),
+        ("vessel_calls", 1),
+    ],
 )
 def test_joins_on_a_hot_key_are_split(spark, skewed_extract, query, joins):
     with settings(spark, SMALL_CLUSTER):
@@ -69,7 +74,9 @@ def test_throughput_reads_few_columns_parses_once_and_shuffles_once(spark):
     assert len(operators(plan, "Exchange")) == 1
 
 
-@pytest.mark.parametrize("query", ["customs_arrival_asof", "hold_release_times", "overlapping_stays"])
+@pytest.mark.parametrize(
+    "query", ["customs_arrival_asof", "hold_release_times", "overlapping_stays"]
+)
 def test_timelines_of_ordinary_keys_take_one_shuffle_and_no_join(spark, query):
     plan = plan_text(QUERIES[query](spark, data_folder("sf0.001")))
     assert len(operators(plan, "Exchange")) == 1
@@ -83,7 +90,13 @@ def test_top_stays_are_cut_before_they_are_gathered(spark):
 
 @pytest.mark.parametrize(
     "query",
-    ["fact_cube", "resent_files", "unusual_terminal_days", "weight_outliers", "yard_occupancy_hourly"],
+    [
+        "fact_cube",
+        "resent_files",
+        "unusual_terminal_days",
+        "weight_outliers",
+        "yard_occupancy_hourly",
+    ],
 )
 def test_no_python_no_cross_join_and_no_single_partition(spark, query):
     plan = plan_text(QUERIES[query](spark, data_folder("sf0.001")))

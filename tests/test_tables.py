@@ -75,7 +75,11 @@ def test_rows_go_to_every_table_whose_condition_holds(table, rows):
     small, odd, none = table("small"), table("odd", "value bigint"), table("none")
     none.append(rows(("old", 0)))
     value = F.col("value")
-    routes = [Route(small, value < 3), Route(odd, value % 2 == 1), Route(none, value > 9, whole=True)]
+    routes = [
+        Route(small, value < 3),
+        Route(odd, value % 2 == 1),
+        Route(none, value > 9, whole=True),
+    ]
     write_routes(rows(("a", 1), ("b", 2), ("c", 3), ("d", 4), ("e", None)), routes)
     assert_same_rows(small.read(), [("a", 1), ("b", 2)])
     assert_same_rows(odd.read(), [(1,), (3,)])
@@ -114,6 +118,14 @@ def test_pending_rows_are_exactly_what_the_next_run_takes(table, rows, tmp_path)
     assert pending_rows(table(), progress).isEmpty()
 
 
+def test_a_stream_that_lost_its_progress_is_refused(table, rows, tmp_path):
+    table().append(rows(("a", 1)))
+    catch_up(table().stream(), str(tmp_path / "progress"), table("copy").append)
+    with pytest.raises(Exception, match="progress is gone"):
+        catch_up(table().stream(), str(tmp_path / "new progress"), table("copy").append)
+    assert_same_rows(table("copy").read(), [("a", 1)])
+
+
 def test_keyed_table_keeps_the_latest_row_across_folds(spark, rows, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["key"], fold_after=2)
     keyed.upsert(rows(("a", 9), ("b", 9), (None, 9)), "first")

@@ -19,11 +19,12 @@ def test_calls_that_share_standing_shipments_and_containers(spark, tmp_path):
     def some_time() -> str:
         return str(datetime(2024, 3, 1, 9) + timedelta(hours=chance.randrange(12)))
 
-    sizes = {"STANDING": 9, "TINY": 2, "UNUSED": 0} | {f"S{n}": chance.randrange(9) for n in range(300)}
+    sizes = {"STANDING": 9, "TINY": 2, "UNUSED": 0}
+    sizes |= {f"S{number}": chance.randrange(9) for number in range(300)}
     movements = [
-        row(MOVEMENTS, shipment_id=name, container_id=f"C{chance.randrange(8)}", arrival_time=some_time())
+        row(MOVEMENTS, shipment_id=name, container_id=container, arrival_time=some_time())
         for name, size in sizes.items()
-        for _ in range(size)
+        for container in chance.choices("ABCDEFGH", k=size)
     ]
     names = list(sizes)
     shipments = [
