@@ -110,7 +110,7 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run Spark SQL over the warehouse's tables and its load_history."""
+    """Run Spark SQL over the warehouse's tables, load_history and run_history."""
     Warehouse(spark, args.root).register_views()
     return spark.sql(args.statement)
 

@@ -9,7 +9,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
+from quayflow.feeds import Feed
 from quayflow.jobs.gold import refresh_gold
+from quayflow.jobs.run_log import RunLog
 from quayflow.plans.kpis import KPIS, LOOKBACK_DAYS, Kpi, lookback_start
 from quayflow.session import side_by_side
 from quayflow.sources.landing import LandingFolder
@@ -26,7 +28,7 @@ class Cycle:
     """Carries the warehouse's feeds through all layers.
 
     All progress is saved with the tables, so any later run, in any process, picks up where the
-    last one ended or failed. Running again with the same clock and no new files changes nothing.
+    last one ended or failed. Running again with the same clock and no new files changes no data.
     """
 
     warehouse: Warehouse
@@ -37,14 +39,19 @@ class Cycle:
 
     def run(self, now: datetime) -> None:
         """Run once. ``now`` stamps the rows and decides which KPI days are still open."""
-        warehouse, spark = self.warehouse, self.warehouse.spark
+        warehouse = self.warehouse
         warehouse.create()
-        side_by_side(
-            spark, lambda feed: carry_feed(warehouse, feed, self.landing, now), warehouse.feeds
-        )
-        # The gold tables draw on several feeds each, so they wait for all of them.
-        since = lookback_start(now, self.lookback_days)
-        refresh_gold(warehouse, now, since, self.kpis, self.with_star)
+        with RunLog(warehouse.run_history, now) as run:
+
+            def carry(feed: Feed) -> None:
+                with run.step(feed.name):
+                    carry_feed(warehouse, feed, self.landing, now)
+
+            side_by_side(warehouse.spark, carry, warehouse.feeds)
+            # The gold tables draw on several feeds each, so they wait for all of them.
+            with run.step("gold"):
+                since = lookback_start(now, self.lookback_days)
+                refresh_gold(warehouse, now, since, self.kpis, self.with_star)
 
     def keep_running(
         self,

@@ -1,4 +1,4 @@
-"""From archived landing files all the way to KPI tables and reports."""
+"""The whole warehouse: from an extract's files or raw tables to KPI tables and reports."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quayflow.jobs.cycle import Cycle
+from quayflow.jobs.migration import import_extract
 from quayflow.operators.frames import labelled, stack
 from quayflow.plans import reports
 from quayflow.plans.kpis import CLEARANCE, ON_TIME, THROUGHPUT, Kpi
@@ -72,3 +73,12 @@ def files_to_reports(
     warehouse = new_warehouse(spark)
     Cycle(warehouse, restored_landing(Extract(spark, data_dir)), kpis=[]).run(now)
     return reports.all_reports(warehouse.tables[FACT].read())
+
+
+def table_scan(
+    spark: SparkSession, data_dir: str, table: str = CLEARANCE.name, now: datetime = CLOSING_CLOCK
+) -> DataFrame:
+    """Import the extract's raw tables into a new warehouse, and read any one of its tables."""
+    warehouse = new_warehouse(spark)
+    import_extract(warehouse, Extract(spark, data_dir), now)
+    return warehouse.tables[table].read()

@@ -26,6 +26,21 @@ from quayflow.warehouse import Warehouse
 _TWO_RUNS = (CYCLE_CLOCKS[0], CLOSING_CLOCK)
 
 
+def silver_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All movements, typed and with their origin and ``error_reason``; stores nothing."""
+    return Extract(spark, data_dir).checked(MOVEMENTS)
+
+
+def silver_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All shipments, typed and with their origin and ``error_reason``; stores nothing."""
+    return Extract(spark, data_dir).checked(SHIPMENTS)
+
+
+def silver_customs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All customs decisions, typed and with their origin and ``error_reason``; stores nothing."""
+    return Extract(spark, data_dir).checked(CUSTOMS)
+
+
 def type_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed movement table: times and weight parsed, status in upper case, dwell derived."""
     return _type(Extract(spark, data_dir), MOVEMENTS)

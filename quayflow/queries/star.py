@@ -10,7 +10,7 @@ from pyspark.sql.types import TimestampNTZType
 from quayflow.feeds import FEEDS, MOVEMENTS, SHIPMENTS
 from quayflow.functions.times import wall_clock
 from quayflow.plans import reports, shipments, star
-from quayflow.queries.replay import CYCLE_CLOCKS, Clocks, periods, stored
+from quayflow.queries.replay import CYCLE_CLOCKS, Clocks, new_warehouse, periods, stored
 from quayflow.scratch import scratch_folder
 from quayflow.sources.extracts import Extract
 from quayflow.sources.keyed import KeyedTable
@@ -24,19 +24,29 @@ def _folded_fact(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -
     return star.folded_fact(*_clean_feeds(spark, data_dir), keep)
 
 
+def _replace_gold_table(name: str, rows: DataFrame) -> DataFrame:
+    table = new_warehouse(rows.sparkSession).tables[name]
+    table.replace(rows)
+    return table.read()
+
+
+def _stored_dimension(name: str, clean: DataFrame) -> DataFrame:
+    return _replace_gold_table(name, star.dimension(name, clean))
+
+
 def dim_container(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dimension of all containers with a clean movement."""
-    return stored(star.dimension("dim_container", Extract(spark, data_dir).clean(MOVEMENTS)))
+    return _stored_dimension("dim_container", Extract(spark, data_dir).clean(MOVEMENTS))
 
 
 def dim_shipment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dimension of all variants of all clean shipments."""
-    return stored(star.dimension("dim_shipment", Extract(spark, data_dir).clean(SHIPMENTS)))
+    return _stored_dimension("dim_shipment", Extract(spark, data_dir).clean(SHIPMENTS))
 
 
 def dim_terminal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dimension of all terminals with a clean movement, the null one included."""
-    return stored(star.dimension("dim_terminal", Extract(spark, data_dir).clean(MOVEMENTS)))
+    return _stored_dimension("dim_terminal", Extract(spark, data_dir).clean(MOVEMENTS))
 
 
 def join_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +63,7 @@ def join_customs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_container_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact: each movement with every row of its shipment and every customs decision."""
-    return stored(star.movement_fact(*_clean_feeds(spark, data_dir)))
+    return _replace_gold_table(star.FACT, star.movement_fact(*_clean_feeds(spark, data_dir)))
 
 
 def fact_one_row_per_movement(spark: SparkSession, data_dir: str) -> DataFrame:

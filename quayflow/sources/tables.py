@@ -181,7 +181,7 @@ class Route(NamedTuple):
 def write_routes(rows: DataFrame, routes: Sequence[Route], token: str | None = None) -> None:
     """Send each row to every table whose condition holds, in one scan; all change or none does.
 
-    Each table takes the columns of its own schema.
+    The files hold the columns of all the tables, and each table reads only its own.
     """
     tables = [route.table for route in routes]
     if len({table.path for table in tables}) != 1:

@@ -21,7 +21,11 @@ _LANDING = "source_file string, landed_at timestamp_ntz"
 _BRONZE_ROW = "bronze_file string, bronze_row bigint"
 _EVENT_DAY = "event_date date"
 _AUDIT = "error_logged_time timestamp_ntz, error_reason string"
+
 _LOAD_HISTORY = "source_file string, loaded_at timestamp_ntz, rows_loaded bigint, problem string"
+_RUN_HISTORY = (
+    "run_clock timestamp_ntz, step string, started_at timestamp_ntz, seconds double, error string"
+)
 
 
 class Warehouse:
@@ -45,6 +49,7 @@ class Warehouse:
         gold |= {kpi.name: StructType.fromDDL(kpi.stored_schema) for kpi in KPIS}
         for name, schema in gold.items():
             self.tables[name] = Table(spark, f"{self.root}/gold/{name}", schema)
+        self.run_history = Table(spark, f"{self.root}/runs", StructType.fromDDL(_RUN_HISTORY))
 
     def _declare_feed(self, feed: Feed) -> None:
         def table(folder: str, part: str, own: StructType, *more: str) -> Table:
@@ -99,10 +104,11 @@ class Warehouse:
         return self.load_history().where(rejected).select("feed", "source_file", "problem")
 
     def register_views(self) -> None:
-        """Offer the current content of every table, and ``load_history``, to ``spark.sql``."""
+        """Offer every table as it is now to ``spark.sql``, with the load and the run history."""
         for name, table in self.tables.items():
             table.read().createOrReplaceTempView(name)
         self.load_history().createOrReplaceTempView("load_history")
+        self.run_history.read().createOrReplaceTempView("run_history")
 
     def row_counts(self) -> DataFrame:
         """The current size of every table. No column is read."""

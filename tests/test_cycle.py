@@ -114,6 +114,7 @@ def test_replaying_the_latest_cycle_changes_no_table(port):
     [
         (["sql", "SELECT sum(rows_loaded) FROM load_history"], [(31,)]),
         (["sql", "SELECT count(*) FROM movements_error"], [(5,)]),
+        (["sql", "SELECT count(DISTINCT step), count(error) FROM run_history"], [(4, 0)]),
         (["report", "containers_per_terminal"], [("T1", 5), ("T2", 3), ("T3", 1), (None, 1)]),
         (["backlog"], []),
         (["reconcile"], []),
@@ -122,7 +123,7 @@ def test_replaying_the_latest_cycle_changes_no_table(port):
             [("T2", date(2024, 2, day), "container_count", None, 1) for day in (28, 29)],
         ),
     ],
-    ids=["history", "errors", "report", "backlog", "reconcile", "drift"],
+    ids=["history", "errors", "runs", "report", "backlog", "reconcile", "drift"],
 )
 def test_inspecting_from_the_command_line(spark, port, tmp_path, command, expected):
     cli.main([*command, "--root", port.root, "--output", str(tmp_path / "result")], spark)
@@ -143,6 +144,15 @@ def test_a_stop_after_any_write_loses_and_doubles_nothing(spark, tmp_path):
     assert [sizes[f"movements_{layer}"] for layer in layers] == [14, 14, 9, 5]
 
 
+def test_a_failed_run_is_in_the_history_and_leaves_gold_alone(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), [MOVEMENTS])
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        Cycle(warehouse, LandingFolder(spark, str(tmp_path / "missing"))).run(NOW)
+    (entry,) = warehouse.run_history.read().collect()
+    assert (entry.run_clock, entry.step) == (NOW, "movements")
+    assert "PATH_NOT_FOUND" in entry.error
+
+
 def test_a_day_that_loses_its_last_shipment_disappears(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     shipments = SHIPMENTS.clean(raw_frame(spark, SHIPMENTS, [row(SHIPMENTS)]))
