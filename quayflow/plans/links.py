@@ -16,39 +16,27 @@ def unmatched_references(
     The inputs are checked rows, clean or not. ``in_quarantine`` tells a partner that validation
     rejected from one that never came.
     """
-    return stack(
-        [
-            _one_sided("shipment_id", ("MOVEMENT", movements), ("SHIPMENT", shipments)),
-            _one_sided("container_id", ("MOVEMENT", movements), ("CUSTOMS", customs)),
-        ]
-    )
+    by_shipment = _one_sided(movements, shipments, "shipment_id", "SHIPMENT")
+    return by_shipment.unionByName(_one_sided(movements, customs, "container_id", "CUSTOMS"))
 
 
-def _one_sided(key: str, left: tuple[str, DataFrame], right: tuple[str, DataFrame]) -> DataFrame:
+def _one_sided(movements: DataFrame, partners: DataFrame, key: str, partner: str) -> DataFrame:
     """Both directions of one link from a single aggregation, in place of four joins."""
-    (left_name, _), (right_name, _) = left, right
-    sides = [labelled(rows.select(key, "error_reason"), side=name) for name, rows in (left, right)]
-    is_left, is_clean = F.col("side") == left_name, F.col("error_reason").isNull()
-    only_left = F.col("right_rows") == 0
-    kind = F.when(only_left, f"{left_name}_WITHOUT_{right_name}").otherwise(
-        f"{right_name}_WITHOUT_{left_name}"
+    both = stack([labelled(movements, moved=True), labelled(partners, moved=False)])
+    is_clean = F.isnull("error_reason")
+    clean_side = F.when(is_clean, F.col("moved"))
+    kind = F.when(F.max(clean_side), f"MOVEMENT_WITHOUT_{partner}").otherwise(
+        f"{partner}_WITHOUT_MOVEMENT"
     )
-    rejected = F.when(only_left, F.col("right_rejected")).otherwise(F.col("left_rejected"))
     return (
-        stack(sides)
-        .where(F.col(key).isNotNull())
+        both.dropna(subset=key)
         .groupBy(F.col(key).alias("ref_id"))
         .agg(
-            F.count_if(is_left & is_clean).alias("left_rows"),
-            F.count_if(~is_left & is_clean).alias("right_rows"),
-            F.bool_or(is_left & ~is_clean).alias("left_rejected"),
-            F.bool_or(~is_left & ~is_clean).alias("right_rejected"),
-        )
-        .where(only_left != (F.col("left_rows") == 0))
-        .select(
             kind.alias("kind"),
-            "ref_id",
-            (F.col("left_rows") + F.col("right_rows")).alias("row_count"),
-            rejected.alias("in_quarantine"),
+            F.count_if(is_clean).alias("row_count"),
+            (F.min("moved") != F.max("moved")).alias("in_quarantine"),
+            (F.min(clean_side) == F.max(clean_side)).alias("clean_on_one_side"),
         )
+        .where("clean_on_one_side")
+        .select("kind", "ref_id", "row_count", "in_quarantine")
     )

@@ -1,4 +1,9 @@
-WITH cells AS (
+WITH names AS (
+    SELECT 'movements' AS feed, column_name FROM (DESCRIBE movements_raw)
+    UNION ALL SELECT 'shipments', column_name FROM (DESCRIBE shipments_raw)
+    UNION ALL SELECT 'customs', column_name FROM (DESCRIBE customs_raw)
+),
+cells AS (
     SELECT 'movements' AS feed, column_name, value FROM movements_text
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (source_file, landed_at))))
     UNION ALL
@@ -14,7 +19,9 @@ tops AS (
     QUALIFY row_number() OVER (PARTITION BY feed, column_name ORDER BY top_rows DESC, value) = 1
 )
 SELECT * FROM (
-    SELECT feed, column_name, count(*) AS total_rows, count(*) - count(value) AS null_rows,
+    SELECT feed, column_name, count(cells.feed) AS total_rows,
+           count(cells.feed) - count(value) AS null_rows,
            count(DISTINCT value) AS distinct_values, max(length(value))::INT AS max_length
-    FROM cells GROUP BY ALL
+    FROM names LEFT JOIN cells USING (feed, column_name)
+    WHERE column_name NOT IN ('source_file', 'landed_at') GROUP BY ALL
 ) LEFT JOIN tops USING (feed, column_name)

@@ -11,7 +11,7 @@ from quayflow.operators.skew import look_up, mark_keys_of, narrow_to_keys_of
 from quayflow.plans.customs import stay_decisions
 from quayflow.plans.star import FACT_COLUMNS, FROM_CUSTOMS, FROM_MOVEMENT, FROM_SHIPMENT
 from quayflow.scratch import cached
-from quayflow.sources.tables import Route
+from quayflow.sources.tables import Route, write_routes
 from quayflow.streaming.views import JoinView
 from quayflow.warehouse import Warehouse
 
@@ -50,9 +50,10 @@ class StayDecisions(JoinView):
 class LiveFact(JoinView):
     """After every batch this equals a rebuild of the fact from all clean rows read so far.
 
-    A streaming outer join cannot take back a row when its partner comes late. But only rows that
-    lack a side can ever change. So complete rows are appended and never touched again, and the
-    incomplete ones lie in a table of their own that each batch replaces.
+    A batch appends only the fact rows that it gives rise to. A streaming outer join could not take
+    back a row whose partner comes late. Here rows that lack a side lie in a table of their own, and
+    readers leave out those whose partner has since arrived. They are removed for good after every
+    ``fold_after`` batches.
     """
 
     name = "movement_fact"
@@ -62,41 +63,67 @@ class LiveFact(JoinView):
         CUSTOMS: ("container_id", *FROM_CUSTOMS),
     }
     feeds = tuple(inputs)
+    fold_after = 30
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
+        incomplete = typed_schema(FACT_COLUMNS)
+        for feed in _PARTNER_KEYS:
+            incomplete.add(f"lacks_{feed.name}", "boolean")
         self._complete = self._table("complete", typed_schema(FACT_COLUMNS))
-        self._incomplete = self._table("incomplete", typed_schema(FACT_COLUMNS))
+        self._incomplete = self._table("incomplete", incomplete)
+        self._arrived = self._table("arrived", typed_schema(_PARTNER_KEYS.values()))
 
     def read(self) -> DataFrame:
         version = self._complete.version()
-        return self._complete.read(version).unionByName(self._incomplete.read(version))
+        waiting = self._still_incomplete(version).select(*FACT_COLUMNS)
+        return self._complete.read(version).unionByName(waiting)
+
+    def _still_incomplete(self, version: int) -> DataFrame:
+        rows, arrived = self._incomplete.read(version), self._arrived.read(version)
+        for feed, key in _PARTNER_KEYS.items():
+            outdated = arrived.select(key, F.lit(True).alias(f"lacks_{feed.name}")).distinct()
+            rows = look_up(rows, outdated, outdated.columns, "left_anti")
+        return rows
 
     def _apply(self, batch: DataFrame, token: str) -> None:
-        still_waiting = self._mark_touched(self._incomplete.read(), batch).where("NOT touched")
-        touched = self._mark_touched(self._old(MOVEMENTS), batch).where("touched")
-        with cached(self._with_new(MOVEMENTS, touched, batch)) as movements:
+        with cached(self._with_new(MOVEMENTS, self._touched_movements(batch), batch)) as movements:
             rows = movements
             for feed, key in _PARTNER_KEYS.items():
                 needed = narrow_to_keys_of(movements, self._old(feed), [key])
                 rows = look_up(rows, self._with_new(feed, needed, batch), [key])
-            lacks_a_side = F.isnull("new_shipments") | F.isnull("new_customs")
-            is_new = F.col("new_movements") | F.col("new_shipments") | F.col("new_customs")
+                rows = rows.withColumn(f"lacks_{feed.name}", F.isnull(f"new_{feed.name}"))
+            added = rows.where("new_movements OR new_shipments OR new_customs")
+            partners = [self._new(feed, batch).select(key) for feed, key in _PARTNER_KEYS.items()]
+            lacks_a_side = F.col("lacks_shipments") | F.col("lacks_customs")
             self._commit(
                 batch,
                 token,
-                stack([rows, still_waiting]),
-                Route(self._complete, is_new & ~lacks_a_side),
-                Route(self._incomplete, lacks_a_side, whole=True),
+                stack([added, *partners]),
+                Route(self._complete, ~lacks_a_side),
+                Route(self._incomplete, lacks_a_side),
+                Route(self._arrived, lacks_a_side.isNull()),
             )
+        if self._arrived.append_count() >= self.fold_after:
+            self._fold()
+
+    def _touched_movements(self, batch: DataFrame) -> DataFrame:
+        """The earlier movements for which the batch may hold a shipment row or a decision."""
+        rows = self._old(MOVEMENTS)
+        for feed, key in _PARTNER_KEYS.items():
+            rows = mark_keys_of(self._new(feed, batch), rows, [key], f"in_{feed.name}")
+        return rows.where("in_shipments OR in_customs")
 
     def _with_new(self, feed: Feed, old: DataFrame, batch: DataFrame) -> DataFrame:
         """``old`` rows of a feed together with the batch's own, which ``new_<feed>`` marks."""
         parts = {False: old.select(*self.inputs[feed]), True: self._new(feed, batch)}
         return stack(rows.withColumn(f"new_{feed.name}", F.lit(new)) for new, rows in parts.items())
 
-    def _mark_touched(self, rows: DataFrame, batch: DataFrame) -> DataFrame:
-        """Add ``touched``: whether the batch may hold a shipment row or a decision for the row."""
-        for feed, key in _PARTNER_KEYS.items():
-            rows = mark_keys_of(self._new(feed, batch), rows, [key], f"in_{feed.name}")
-        return rows.withColumn("touched", F.col("in_shipments") | F.col("in_customs"))
+    def _fold(self) -> None:
+        """Keep only the rows that still lack a side, and forget which partners arrived."""
+        routes = [
+            Route(self._incomplete, F.lit(True), whole=True),
+            Route(self._arrived, F.lit(False), whole=True),
+        ]
+        write_routes(self._still_incomplete(self._incomplete.version()), routes)
+        self._incomplete.discard_own_old_versions()

@@ -109,8 +109,8 @@ class _Maker(random.Random):
     def time_text(self, moment: datetime) -> str | None:
         return self.choice(_BAD_TIMES) if self.random() < 0.08 else moment.isoformat(sep=" ")
 
-    def name(self, prefix: str, pool: int, hot: str | None = None) -> str | None:
-        if hot and self.random() < 1 / 3:
+    def name(self, prefix: str, pool: int, hot: str = "", share: float = 1 / 3) -> str | None:
+        if hot and self.random() < share:
             return hot
         plain = f"{prefix}{self.randrange(pool)}"
         odd = [None, None, plain.lower(), f"{plain} ", "", "Null", "～", "\U0001f6a2"]
@@ -122,7 +122,7 @@ class _Maker(random.Random):
         times = self.time_text(start), self.time_text(start + timedelta(minutes=minutes))
         values = {
             "container_id": self.name("C", 60, hot="XXXU0000000"),
-            "shipment_id": self.name("S", 150, hot="EMPTY-REPO"),
+            "shipment_id": self.name("S", 150, "EMPTY-REPO", 1 / 8 if feed is SHIPMENTS else 1 / 3),
             "terminal_id": self.name("T", 3),
             "status": self.choice(["departed", "Straße", 'a, "b"\r\n\nc', None]),
             "gate_id": self.name("G", 2),

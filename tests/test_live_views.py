@@ -51,6 +51,7 @@ def test_the_live_fact_equals_a_rebuild_after_every_batch(warehouse):
     for feed, *rows in batches:
         land(warehouse, feed, *rows)
         view = LiveFact(warehouse)
+        view.fold_after = 2
         if feed is CUSTOMS:
             stop_before_progress_is_saved(view)
         view.update(NOW)
