@@ -89,7 +89,7 @@ def scan_lines(lines: DataFrame, width: int) -> DataFrame:
 
     A line continues a record if an odd number of quotes precede it in the file. That number is
     the count within its block plus the totals of the blocks before, so no task needs more than a
-    block. A CR at the very end of a file counts as a line end.
+    block.
     """
     block = ["source_file", "block_start"]
     quoted = lines.withColumns(
@@ -100,19 +100,21 @@ def scan_lines(lines: DataFrame, width: int) -> DataFrame:
     # The ids only sort a block's lines: their order is the same on every read.
     in_block = Window.partitionBy(*block).orderBy("read_order")
     quotes_through = F.col("quotes_before") + F.sum("quotes").over(in_block)
+    ends_in_line_break = F.col("ends_record") & ~F.col("line_no").eqNullSafe(F.col("unended_line"))
+    without_cr = F.regexp_replace("line", r"\r\z", "")
     body = (
         quoted.join(blocks.where(~F.col("left_open")), block)
         .withColumn("line_no", F.row_number().over(in_block))
         .withColumn("ends_record", quotes_through % 2 == 0)
         .withColumn("starts_record", (quotes_through - F.col("quotes")) % 2 == 0)
         .where((F.col("block_start") > 0) | (F.col("line_no") > 1))
+        .withColumn("line", F.when(ends_in_line_break, without_cr).otherwise(F.col("line")))
     )
     single = F.col("starts_record") & F.col("ends_record")
     records = materialize(
         body.where(single)
         .select("source_file", "landed_at", F.col("line").alias("record"))
         .unionByName(_join_lines(body.where(~single)))
-        .withColumn("record", F.regexp_replace("record", r"\r\z", ""))
         .where(F.col("record") != "")
     )
 
@@ -132,17 +134,33 @@ def scan_lines(lines: DataFrame, width: int) -> DataFrame:
 
 
 def _block_summaries(lines: DataFrame) -> DataFrame:
-    """Per block, the quotes before it and whether its file leaves one open; header aside."""
+    """What each block needs to know about the rest of its file.
+
+    That is the quotes before it and whether one stays open, the header's aside, and the number of
+    its last line if that ends the file without a line break.
+    """
     in_header = F.when(F.col("block_start") == 0, F.min_by("quotes", "read_order"))
     in_file = Window.partitionBy("source_file")
+    so_far = in_file.orderBy("block_start")
     header_quotes = F.max("in_header").over(in_file)
-    through = F.sum("quotes").over(in_file.orderBy("block_start"))
+    # One LF is counted per line. Spark drops a byte order mark, which leaves 3 bytes uncounted.
+    lacks_last_lf = (F.col("file_size") - F.sum("bytes").over(in_file)).isin(-1, 3 - 1)
+    is_last = F.col("block_start") == F.max("block_start").over(in_file)
     return (
-        lines.groupBy("source_file", "block_start")
-        .agg(F.sum("quotes").alias("quotes"), in_header.alias("in_header"))
-        .withColumn("quotes_before", through - F.col("quotes") - header_quotes)
-        .withColumn("left_open", (F.sum("quotes").over(in_file) - header_quotes) % 2 == 1)
-        .drop("quotes", "in_header")
+        lines.groupBy("source_file", "file_size", "block_start")
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum(F.octet_length("line") + 1).alias("bytes"),
+            F.sum("quotes").alias("quotes"),
+            in_header.alias("in_header"),
+        )
+        .select(
+            "source_file",
+            "block_start",
+            (F.sum("quotes").over(so_far) - F.col("quotes") - header_quotes).alias("quotes_before"),
+            ((F.sum("quotes").over(in_file) - header_quotes) % 2 == 1).alias("left_open"),
+            F.when(is_last & lacks_last_lf, F.col("lines")).alias("unended_line"),
+        )
     )
 
 

@@ -75,6 +75,7 @@ class LandingFolder:
             paths = [escape_glob(file.path) for file in large]
             lines = self.spark.read.text(paths, lineSep="\n").select(
                 *self._origin(),
+                "_metadata.file_size",
                 F.col("_metadata.file_block_start").alias("block_start"),
                 F.col("value").alias("line"),
             )

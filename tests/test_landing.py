@@ -36,6 +36,9 @@ FILES = {
     'h\nNULL,null,\n"NULL","",Null\n': [(None, None, None), (None, None, "Null")],
     "\na,b,c\n#a,\0,丸\n": [("a", "b", "c"), ("#a", "\0", "丸")],
     "a,b,c": [],
+    "h\r\na\r,b,c\r": [("a\r", "b", "c\r")],
+    "\ufeffh\r\na,b,c\r": [("a", "b", "c\r")],
+    "\ufeffh\r\na,b,c\r\n": [("a", "b", "c")],
     f'h\na,b,"{"x," * 3000}"\n': [("a", "b", "x," * 3000)],
     "h\na,b,c\na,b\n": WRONG_FIELD_COUNT,
     "h\na,b,c,\n": WRONG_FIELD_COUNT,

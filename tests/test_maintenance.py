@@ -68,6 +68,17 @@ def test_compaction_changes_no_row_and_lets_scans_skip_days(warehouse):
     assert "PartitionFilters: [isnotnull(event_date" in plan_text(recent)
 
 
+def test_after_a_replay_a_backfill_counts_the_released_rows(spark, warehouse, capsys):
+    for command in (["replay", "movements"], ["compact", "movements"], ["backfill"]):
+        cli.main([*command, "--root", warehouse.root], spark)
+    throughput = warehouse.tables[THROUGHPUT.name].read().select("event_date", "container_count")
+    assert_same_rows(throughput, [(date(2024, 2, 1), 1), (date(2024, 3, 1), 3)])
+
+    capsys.readouterr()
+    cli.main(["live", "unique_movements", "--root", warehouse.root], spark)
+    assert capsys.readouterr().out.count("C1") == 3
+
+
 def test_compacted_days_hold_all_rows_in_one_file_each(spark, awkward_extract):
     expected = sql_rows(
         awkward_extract,
