@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from quayflow.operators.frames import stack
 from quayflow.operators.ordered import GREATEST, Ordering
 from quayflow.operators.skew import look_up
-from quayflow.scratch import materialize
+from quayflow.scratch import cached, materialize
 from quayflow.session import built_once
 
 # Field values that mean "no value", whether quoted or not.
@@ -91,32 +91,13 @@ def scan_lines(lines: DataFrame, width: int) -> DataFrame:
     the count within its block plus the totals of the blocks before, so no task needs more than a
     block.
     """
-    block = ["source_file", "block_start"]
-    quoted = lines.withColumns(
-        {"read_order": F.monotonically_increasing_id(), "quotes": _quote_count(F.col("line"))}
-    )
-    blocks = materialize(_block_summaries(quoted))
-
-    # The ids only sort a block's lines: their order is the same on every read.
-    in_block = Window.partitionBy(*block).orderBy("read_order")
-    quotes_through = F.col("quotes_before") + F.sum("quotes").over(in_block)
-    ends_in_line_break = F.col("ends_record") & ~F.col("line_no").eqNullSafe(F.col("unended_line"))
-    without_cr = F.regexp_replace("line", r"\r\z", "")
-    body = (
-        quoted.join(blocks.where(~F.col("left_open")), block)
-        .withColumn("line_no", F.row_number().over(in_block))
-        .withColumn("ends_record", quotes_through % 2 == 0)
-        .withColumn("starts_record", (quotes_through - F.col("quotes")) % 2 == 0)
-        .where((F.col("block_start") > 0) | (F.col("line_no") > 1))
-        .withColumn("line", F.when(ends_in_line_break, without_cr).otherwise(F.col("line")))
-    )
-    single = F.col("starts_record") & F.col("ends_record")
-    records = materialize(
-        body.where(single)
-        .select("source_file", "landed_at", F.col("line").alias("record"))
-        .unionByName(_join_lines(body.where(~single)))
-        .where(F.col("record") != "")
-    )
+    # Spark sizes blocks by the cores it has at the moment. Caching pins them for both passes.
+    with cached(lines):
+        quoted = lines.withColumns(
+            {"read_order": F.monotonically_increasing_id(), "quotes": _quote_count(F.col("line"))}
+        )
+        blocks = materialize(_block_summaries(quoted))
+        records = materialize(_records_of_blocks(quoted, blocks))
 
     counted = records.groupBy("source_file").agg(
         F.count("*").alias("record_count"),
@@ -164,6 +145,31 @@ def _block_summaries(lines: DataFrame) -> DataFrame:
     )
 
 
+def _records_of_blocks(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The records of all files that leave no quote open."""
+    block = ["source_file", "block_start"]
+    # The ids only sort a block's lines: their order is the same on every read.
+    in_block = Window.partitionBy(*block).orderBy("read_order")
+    quotes_through = F.col("quotes_before") + F.sum("quotes").over(in_block)
+    ends_in_line_break = F.col("ends_record") & ~F.col("line_no").eqNullSafe(F.col("unended_line"))
+    without_cr = F.regexp_replace("line", r"\r\z", "")
+    body = (
+        lines.join(blocks.where(~F.col("left_open")), block)
+        .withColumn("line_no", F.row_number().over(in_block))
+        .withColumn("ends_record", quotes_through % 2 == 0)
+        .withColumn("starts_record", (quotes_through - F.col("quotes")) % 2 == 0)
+        .where((F.col("block_start") > 0) | (F.col("line_no") > 1))
+        .withColumn("line", F.when(ends_in_line_break, without_cr).otherwise(F.col("line")))
+    )
+    single = F.col("starts_record") & F.col("ends_record")
+    return (
+        body.where(single)
+        .select("source_file", "landed_at", F.col("line").alias("record"))
+        .unionByName(_join_lines(body.where(~single)))
+        .where(F.col("record") != "")
+    )
+
+
 def _join_lines(lines: DataFrame) -> DataFrame:
     """Put the lines of multi-line records together, also across block boundaries."""
     place = F.struct("block_start", "line_no")

@@ -8,7 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from quayflow.operators.frames import no_rows, stack
 from quayflow.sources.folders import Folder, escape_glob
 
 Store = Callable[[DataFrame, str], None]
@@ -48,14 +50,25 @@ def files_of_batch(spark: SparkSession, progress: str, token: str) -> DataFrame:
 
 
 def consumed_files(spark: SparkSession, progress: str) -> DataFrame:
-    """The ``uri`` of every file in the batches that a file stream has finished."""
-    finished = max(map(int, Folder(spark, f"{progress}/commits").names("[0-9]*")), default=-1)
-    log = Folder(spark, f"{progress}/sources/0")
+    """The ``uri`` of every file, from any of its sources, in the batches a stream has finished."""
+    folder = Folder(spark, progress)
+    finished = max(map(int, folder.names("commits/[0-9]*")), default=None)
+    # After two header lines, each source has a line with its position, or a dash if it has none.
+    positions = [] if finished is None else folder.read_text(f"offsets/{finished}").splitlines()[2:]
+    files = [
+        _files_through(spark, Folder(spark, f"{progress}/sources/{number}"), json.loads(position))
+        for number, position in enumerate(positions)
+        if position != "-"
+    ]
+    return stack([no_rows(spark, StructType().add("uri", "string")), *files])
+
+
+def _files_through(spark: SparkSession, log: Folder, position: dict) -> DataFrame:
     entries = {int(name.partition(".")[0]): name for name in log.names("[0-9]*")}
     # A compact entry repeats all the entries before it.
     first = max((number for number, name in entries.items() if not name.isdigit()), default=0)
     names = [name for number, name in entries.items() if number >= first]
-    return _read_log(spark, log, names).where(F.col("batch") <= finished).select("uri")
+    return _read_log(spark, log, names).where(F.col("batch") <= position["logOffset"]).select("uri")
 
 
 def _read_log(spark: SparkSession, log: Folder, names: list[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from quayflow.operators.validation import required
 from quayflow.queries.bronze import list_landing_files
 from quayflow.scratch import shared_folder
 from quayflow.settings import BATCH_BYTES, WHOLE_FILE_BYTES
+from quayflow.sources import csv_format
 from quayflow.sources.csv_format import OPEN_QUOTE, WRONG_FIELD_COUNT, parse_records
 from quayflow.sources.landing import LandingFolder
 from quayflow.streaming.hops import carry_feed, load_new_files
@@ -88,6 +89,23 @@ def test_files_load_completely_or_not_at_all(spark, tmp_path, limits):
         assert_same_rows([row[-3:] for row in own if row.record is not None], records)
 
 
+def test_a_cluster_that_changes_size_during_a_scan_loses_no_line(spark, tmp_path, monkeypatch):
+    """Spark sizes blocks by the cores it has, so a second read may cut a file elsewhere."""
+    write_files(tmp_path, {"reefer.csv": "h\n" + 'a,"b\nb",c\n' * 200})
+    block_size, store = "spark.sql.files.maxPartitionBytes", csv_format.materialize
+
+    def store_then_resize(rows):
+        stored = store(rows)
+        spark.conf.set(block_size, 700)
+        return stored
+
+    monkeypatch.setattr(csv_format, "materialize", store_then_resize)
+    landing = LandingFolder(spark, str(tmp_path))
+    with settings(spark, {WHOLE_FILE_BYTES.name: 0, block_size: 500}):
+        records = landing.scan(landing.files(REEFERS), REEFERS).select("record").dropna()
+        assert_same_rows(records, [('a,"b\nb",c',)] * 200)
+
+
 def test_each_path_loads_once_however_the_batches_fall(spark, tmp_path):
     folder = tmp_path / "in [box] 100%"
     landing = LandingFolder(spark, str(folder))

@@ -13,7 +13,7 @@ from quayflow.functions.times import wall_clock
 from quayflow.plans.star import movement_fact
 from quayflow.streaming.aggregates import CustomsState
 from quayflow.streaming.dedup import UniqueMovements
-from quayflow.streaming.hops import store_split
+from quayflow.streaming.hops import pending_rows, store_split
 from quayflow.streaming.joins import LiveFact, StayDecisions
 from quayflow.streaming.overdue_holds import OverdueHolds
 from quayflow.warehouse import Warehouse
@@ -70,6 +70,16 @@ def test_a_pair_is_appended_once_whichever_side_is_late(warehouse):
     assert_same_rows(view.read().select("container_id"), zip(["C1", "C2", "C3"]))
 
 
+def test_pending_rows_of_a_view_with_two_feeds(warehouse):
+    view = StayDecisions(warehouse)
+    land(warehouse, CUSTOMS, {})
+    view.update(NOW)
+    land(warehouse, MOVEMENTS, {})
+    stop_before_progress_is_saved(view)
+    waiting = [pending_rows(warehouse.clean(feed), view.progress).count() for feed in view.feeds]
+    assert waiting == [1, 0]
+
+
 def test_a_repeat_is_dropped_and_a_correction_kept(warehouse):
     land(warehouse, MOVEMENTS, {"status": "out"}, {"status": "OUT"})
     stop_before_progress_is_saved(UniqueMovements(warehouse))
