@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayflow.session import built_once
+from quayflow.session import built_once, shuffle_partitions
 from quayflow.settings import CROWDED_KEY_ROWS, KEY_FILTER_WORDS
 
 _COUNTERS = 65_536
@@ -25,7 +25,7 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     are treated as crowded too, which costs a little and changes no result.
     """
     spark = rows.sparkSession
-    shares = min(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), _COUNTERS // 4)
+    shares = min(2 * shuffle_partitions(spark), _COUNTERS // 4)
     counter = F.pmod(F.xxhash64(*keys), F.lit(_COUNTERS))
     large = F.when(F.col("size") > CROWDED_KEY_ROWS.of(spark), F.struct("counter", "size"))
     total, candidates = (

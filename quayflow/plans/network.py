@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayflow.feeds import PLACEHOLDER_CONTAINER, STANDING_SHIPMENT
-from quayflow.operators.graphs import connected_components, page_rank, shortest_paths
+from quayflow.operators.components import connected_components
+from quayflow.operators.graphs import page_rank, shortest_paths
 from quayflow.operators.skew import look_up
 from quayflow.scratch import materialize
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from functools import lru_cache, wraps
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql.utils import get_active_spark_context
@@ -75,6 +76,16 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def send_with_tasks(module_name: str) -> None:
+    """Let the code of a module or package travel with its tasks, so executors need not have it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def built_once(build: Callable[..., Result]) -> Callable[..., Result]:
     """Remember the expressions that ``build`` returns, for as long as the Spark context lives.
 

@@ -34,3 +34,6 @@ BATCH_BYTES = Limit("spark.quayflow.batchBytes", 256 * 2**30)
 
 # The most edges of a graph that is held in memory instead of being joined pass after pass.
 SMALL_GRAPH_EDGES = Limit("spark.quayflow.smallGraphEdges", 100_000)
+
+# The most edges of a graph that one task holds in memory at a time.
+EDGES_PER_TASK = Limit("spark.quayflow.edgesPerTask", 500_000)

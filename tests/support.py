@@ -28,6 +28,7 @@ AS_IF_HUGE = {
     limits.GROUPS_PER_SET.name: 0,
     limits.KEY_FILTER_WORDS.name: 1,
     limits.SMALL_GRAPH_EDGES.name: 0,
+    limits.EDGES_PER_TASK.name: 4,
     limits.WHOLE_FILE_BYTES.name: 1000,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
@@ -54,6 +55,15 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert not surplus and not missing, f"surplus {surplus[:5]}, missing {missing[:5]}"
 
 
+def groups_of(links: list[tuple]) -> set[frozenset]:
+    """Merge sets of linked nodes until no two share a node."""
+    group_of = {}
+    for link in links:
+        merged = frozenset(link).union(*(group_of.get(node, ()) for node in link))
+        group_of |= dict.fromkeys(merged, merged)
+    return set(group_of.values())
+
+
 @contextmanager
 def _extract_database(data_dir: str) -> Iterator:
     with duckdb.connect() as database:

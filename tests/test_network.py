@@ -9,23 +9,23 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from quayflow.operators.graphs import connected_components, page_rank, shortest_paths
+from quayflow.operators.components import connected_components
+from quayflow.operators.graphs import page_rank, shortest_paths
 from quayflow.queries.shipping import linked_shipments, port_importance
-from tests.support import AS_IF_HUGE, assert_same_rows, data_folder, frame, settings, sql_rows
+from tests.support import (
+    AS_IF_HUGE,
+    assert_same_rows,
+    data_folder,
+    frame,
+    groups_of,
+    settings,
+    sql_rows,
+)
 
 EDGES = "src string, dst string"
 both_ways = pytest.mark.parametrize("limits", [{}, AS_IF_HUGE], ids=["in_memory", "by_joins"])
 
 
-def groups_of(links: list[tuple]) -> set[frozenset]:
-    """Merge sets of linked nodes until no two share a node."""
-    group_of = {}
-    for link in links:
-        merged = frozenset(link).union(*(group_of.get(node, ()) for node in link))
-        group_of |= dict.fromkeys(merged, merged)
-    return set(group_of.values())
-
-
 def solved_ranks(edges: list[tuple], damping: float) -> dict[str, float]:
     """PageRank as the solution of its linear equations."""
     nodes = sorted({node for edge in edges for node in edge[:2]})
