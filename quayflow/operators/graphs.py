@@ -1,44 +1,32 @@
 """Graph algorithms over a DataFrame of edges from ``src`` to ``dst``.
 
-Each works by joins, pass after pass, and stores every pass in the shared folder. As a pass costs
-the same overhead however few edges it has, a graph that is checked to be small is held in memory.
+Each works pass after pass on the executors, and cuts its lineage in the shared folder.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayflow.operators.frames import stack
 from quayflow.operators.skew import look_up
 from quayflow.scratch import materialize
-from quayflow.settings import SMALL_GRAPH_EDGES
+from quayflow.settings import EDGES_PER_TASK
 
-
-def _if_small(stored_edges: DataFrame) -> pa.Table | None:
-    limit = SMALL_GRAPH_EDGES.of(stored_edges.sparkSession)
-    return stored_edges.toArrow() if stored_edges.count() <= limit else None
-
-
-def _pairs(edges: pa.Table) -> Iterator[tuple[str, str]]:
-    return zip(edges["src"].to_pylist(), edges["dst"].to_pylist())
+_MOST_PASSES_UNSTORED = 16
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
-    """Each pair of different nodes with a path from ``src`` to ``dst``, and its fewest ``hops``."""
-    edges = materialize(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
-    small = _if_small(edges)
-    return _paths_by_joins(edges) if small is None else _paths_by_search(edges, small)
-
+    """Each pair of different nodes with a path from ``src`` to ``dst``, and its fewest ``hops``.
 
-def _paths_by_joins(edges: DataFrame) -> DataFrame:
-    """Extend only the pairs that the last pass found, until none is new."""
+    Each pass extends only the pairs that the last one found, until none is new.
+    """
+    edges = materialize(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
     levels = [edges.withColumn("hops", F.lit(1))]
     while not levels[-1].isEmpty():
         ends = levels[-1].select("src", F.col("dst").alias("via"))
@@ -49,79 +37,60 @@ def _paths_by_joins(edges: DataFrame) -> DataFrame:
     return stack(levels)
 
 
-def _paths_by_search(edges: DataFrame, small: pa.Table) -> DataFrame:
-    """Broadcast the edges, and let tasks search breadth first from their share of the nodes."""
-    context = edges.sparkSession.sparkContext
-    following = defaultdict(list)
-    for src, dst in _pairs(small):
-        following[src].append(dst)
-    shared = context.broadcast(dict(following))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"src": pa.string(), "dst": pa.string(), "hops": pa.int32()})
-        for start in (node for batch in batches for node in batch["src"].to_pylist()):
-            hops, queue = {start: 0}, [start]
-            for node in queue:
-                for reached in shared.value.get(node, ()):
-                    if reached not in hops:
-                        hops[reached] = hops[node] + 1
-                        queue.append(reached)
-            yield pa.record_batch([[start] * len(hops), queue, list(hops.values())], schema)[1:]
-
-    starts = edges.select("src").repartition(context.defaultParallelism, "src").distinct()
-    return starts.mapInArrow(search, "src string, dst string, hops int")
-
-
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13) -> DataFrame:
     """Each ``node`` with its ``score``, ``in_weight`` and ``out_weight``, from weighted edges.
 
     A node without outgoing edges passes its score evenly to all. That only rescales the scores of
     a graph in which such nodes pass on nothing, so those are computed and divided by their sum.
+
+    The edges are dealt into parts of bounded size, which spreads those of a hub. In each pass a
+    task lets scores flow along its part until they settle, taking what the other parts gave in the
+    last pass as fixed. So the fewer the parts, the fewer the passes.
     """
     edges = materialize(edges.select("src", "dst", "weight"))
     ends = F.stack(F.lit(2), "src", F.lit(None), "weight", "dst", "weight", F.lit(None))
-    nodes = (
+    nodes = materialize(
         edges.select(ends.alias("node", "in_weight", "out_weight"))
         .groupBy("node")
         .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("in_weight", "out_weight")])
     )
-    passes = math.ceil(math.log(tolerance) / math.log(damping))
-    small = _if_small(edges)
-    if small is None:
-        scores = _rank_by_joins(edges, materialize(nodes), damping, passes, tolerance)
-    else:
-        ranked = _rank_in_memory(small, damping, passes)
-        scores = edges.sparkSession.createDataFrame(ranked, "node string, score double")
+    parts = max(math.ceil(edges.count() / EDGES_PER_TASK.of(edges.sparkSession)), 1)
+    part = F.pmod(F.xxhash64("src", "dst"), F.lit(parts)).alias("edge_part")
+    share = (damping * F.col("weight") / F.col("out_weight")).alias("share")
+    leaving = look_up(edges, nodes.withColumnRenamed("node", "src"), ["src"])
+    shares = materialize(leaving.select(part, "src", "dst", share))
+
+    received, total = _settle(shares, nodes.count(), tolerance)
+    scores = received.groupBy("node").agg(((1 + F.sum("received")) / total).alias("score"))
     return scores.join(nodes, "node")
 
 
-def _rank_by_joins(
-    edges: DataFrame, nodes: DataFrame, damping: float, passes: int, tolerance: float
-) -> DataFrame:
-    """Scores only grow from pass to pass, so the change in their sum is the whole change."""
-    share = (damping * F.col("weight") / F.col("out_weight")).alias("share")
-    leaving = look_up(edges.withColumnRenamed("src", "node"), nodes, ["node"])
-    shares = materialize(leaving.select("node", "dst", share))
-    scores = base = nodes.select("node", F.lit(1.0).alias("score"))
-    total = 0.0
-    for _ in range(passes):
-        received = look_up(shares, scores, ["node"]).select("dst", F.col("share") * F.col("score"))
-        summed = base.union(received).groupBy("node").agg(F.sum("score").alias("score"))
-        scores = materialize(summed)
-        previous, total = total, scores.agg(F.sum("score")).first()[0]
+def _settle(shares: DataFrame, node_count: int, tolerance: float) -> tuple[DataFrame, float]:
+    """What each ``node`` has finally ``received`` along each ``part``, and the sum of scores.
+
+    Scores only grow from pass to pass, so the change in their sum is the whole change.
+    """
+
+    def flow(edges: pa.Table, nodes: pa.Table) -> pa.Table:
+        src, dst = (pc.index_in(edges[end], nodes["node"]).to_numpy() for end in ("src", "dst"))
+        share, received = edges["share"].to_numpy(), nodes["received"].to_numpy()
+        fixed, growth = nodes["score"].to_numpy() - received, np.inf
+        while growth > tolerance * fixed.sum() / 10:
+            before = received
+            received = np.bincount(dst, share * (fixed + received)[src], len(nodes))
+            growth = (received - before).sum()
+        return nodes.select(["part", "node"]).append_column("received", [received])
+
+    ends = shares.select(F.col("edge_part").alias("part"), F.explode(F.array("src", "dst")))
+    state = ends.toDF("part", "node").distinct().withColumn("received", F.lit(0.0))
+    score = 1 + F.sum("received").over(Window.partitionBy("node"))
+    total, passes = 0.0, 1
+    while True:
+        for _ in range(passes):
+            scored = state.withColumn("score", score).groupBy("part")
+            state = shares.groupBy("edge_part").cogroup(scored).applyInArrow(flow, state.schema)
+        state = materialize(state)
+        previous, total = total, node_count + (state.agg(F.sum("received")).first()[0] or 0)
         if total - previous <= tolerance * total:
-            break
-    return scores.withColumn("score", F.col("score") / total)
-
-
-def _rank_in_memory(edges: pa.Table, damping: float, passes: int) -> pa.Table:
-    ends = pa.concat_arrays([edges[end].combine_chunks() for end in ("src", "dst")])
-    numbered = ends.dictionary_encode()
-    size = len(numbered.dictionary)
-    src, dst = np.split(numbered.indices.to_numpy(), 2)
-    weight = edges["weight"].to_numpy()
-    share = damping * weight / np.bincount(src, weight, size)[src]
-    score = np.ones(size)
-    for _ in range(passes):
-        score = 1 + np.bincount(dst, share * score[src], size)
-    return pa.table({"node": numbered.dictionary, "score": score / score.sum()})
+            return state, total or 1
+        passes = min(2 * passes, _MOST_PASSES_UNSTORED)

@@ -26,14 +26,14 @@ KEY_FILTER_WORDS = Limit("spark.quayflow.keyFilterWords", 2**20)
 # A set, such as a shipment's containers, is listed for each of its groups up to this many groups.
 GROUPS_PER_SET = Limit("spark.quayflow.groupsPerSet", 8)
 
-# The largest CSV file that one task reads in one piece.
+# The largest CSV file that one task reads in one piece; larger ones are cut into such blocks.
 WHOLE_FILE_BYTES = Limit("spark.quayflow.wholeFileBytes", 32 * 2**20)
 
-# The most bytes of new files that a stream takes into one batch.
+# About the most bytes of new files that a load or a stream takes into one batch.
 BATCH_BYTES = Limit("spark.quayflow.batchBytes", 256 * 2**30)
 
-# The most edges of a graph that is held in memory instead of being joined pass after pass.
-SMALL_GRAPH_EDGES = Limit("spark.quayflow.smallGraphEdges", 100_000)
+# A key with more rows than this on the detail side of a join is joined in several lots.
+FAN_OUT_ROWS = Limit("spark.quayflow.fanOutRows", 500)
 
 # The most edges of a graph that one task holds in memory at a time.
 EDGES_PER_TASK = Limit("spark.quayflow.edgesPerTask", 500_000)

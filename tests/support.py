@@ -27,7 +27,7 @@ AS_IF_HUGE = {
     limits.CROWDED_KEY_ROWS.name: 10,
     limits.GROUPS_PER_SET.name: 0,
     limits.KEY_FILTER_WORDS.name: 1,
-    limits.SMALL_GRAPH_EDGES.name: 0,
+    limits.FAN_OUT_ROWS.name: 3,
     limits.EDGES_PER_TASK.name: 4,
     limits.WHOLE_FILE_BYTES.name: 1000,
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -134,14 +134,23 @@ def write_files(folder: Path, files: dict[str, str]) -> None:
         (folder / name).write_bytes(content.encode())
 
 
+def age(table_folder: str, writes: int) -> None:
+    """Make a table look as if it had taken so many more writes, none of which added a row."""
+    *_, latest = sorted(Path(table_folder).glob("0*"))
+    contents = (latest / "_contents.json").read_text()
+    numbers = range(int(latest.name) + 1, int(latest.name) + 1 + writes)
+    write_files(latest.parent, {f"{number:010d}/_contents.json": contents for number in numbers})
+
+
 @contextmanager
 def stopping_after_each_write() -> Iterator[None]:
     """Fail any job right after it has stored something, before it can save its progress."""
     publish = Folder.rename
 
-    def publish_then_stop(*arguments) -> None:
-        publish(*arguments)
-        raise RuntimeError("planned stop")
+    def publish_then_stop(folder: Folder, draft: str, name: str) -> None:
+        publish(folder, draft, name)
+        if Path(folder.path, name).is_dir():
+            raise RuntimeError("planned stop")
 
     with mock.patch.object(Folder, "rename", publish_then_stop):
         yield

@@ -1,17 +1,20 @@
-"""Graph algorithms, in memory and by joins, against brute force."""
+"""Graph algorithms against brute force."""
 
 from __future__ import annotations
 
 import itertools
 import random
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
 
+from quayflow.operators import graphs
 from quayflow.operators.components import connected_components
 from quayflow.operators.graphs import page_rank, shortest_paths
 from quayflow.queries.shipping import linked_shipments, port_importance
+from quayflow.settings import EDGES_PER_TASK
 from tests.support import (
     AS_IF_HUGE,
     assert_same_rows,
@@ -23,7 +26,7 @@ from tests.support import (
 )
 
 EDGES = "src string, dst string"
-both_ways = pytest.mark.parametrize("limits", [{}, AS_IF_HUGE], ids=["in_memory", "by_joins"])
+both_ways = pytest.mark.parametrize("limits", [{}, AS_IF_HUGE], ids=["one_part", "many_parts"])
 
 
 def solved_ranks(edges: list[tuple], damping: float) -> dict[str, float]:
@@ -38,24 +41,26 @@ def solved_ranks(edges: list[tuple], damping: float) -> dict[str, float]:
     return dict(zip(nodes, np.linalg.solve(system, base)))
 
 
-@both_ways
-def test_shortest_paths(spark, limits):
+def test_shortest_paths(spark):
     edges = [tuple(edge) for edge in "ab ab bc ca cd de ae ee xy".split()]
     hops = dict.fromkeys(edges, 1)
     for via, src, dst in itertools.product("abcdexy", repeat=3):
         if (src, via) in hops and (via, dst) in hops:
             hops[src, dst] = min(hops.get((src, dst), 99), hops[src, via] + hops[via, dst])
-    with settings(spark, limits):
-        found = shortest_paths(frame(spark, edges, EDGES))
+    found = shortest_paths(frame(spark, edges, EDGES))
     assert_same_rows(found, [(src, dst, count) for (src, dst), count in hops.items() if src != dst])
 
 
-@both_ways
-def test_page_rank_with_a_dead_end(spark, limits):
+@pytest.mark.parametrize("edges_per_task", [1, 100])
+def test_page_rank_with_a_dead_end(spark, edges_per_task):
     edges = [("a", "b", 3), ("a", "c", 1), ("b", "a", 2), ("d", "a", 5)]
-    with settings(spark, limits):
-        ranked = page_rank(frame(spark, edges, f"{EDGES}, weight long"), 0.1, tolerance=1e-7)
-    assert dict(ranked.select("node", "score").collect()) == pytest.approx(solved_ranks(edges, 0.1))
+    with (
+        settings(spark, {EDGES_PER_TASK.name: edges_per_task}),
+        mock.patch.object(graphs, "materialize", wraps=graphs.materialize) as stored,
+    ):
+        ranked = page_rank(frame(spark, edges, f"{EDGES}, weight long"), tolerance=1e-5)
+    scores = dict(ranked.select("node", "score").collect())
+    assert scores == pytest.approx(solved_ranks(edges, 0.85)) and stored.call_count <= 12
     assert_same_rows(ranked.drop("score"), [("a", 7, 4), ("b", 3, 2), ("c", 1, 0), ("d", 0, 5)])
 
 
