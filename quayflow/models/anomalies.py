@@ -6,6 +6,7 @@ themselves cannot drag along. The windows run over one row per day, never over m
 
 from __future__ import annotations
 
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 from quayflow.functions.times import day_of
 from quayflow.operators.frames import stack
 from quayflow.plans.customs import with_arrival
+from quayflow.scratch import materialize
 
-# A silence of up to this many days is an outage; a longer one is a closure or a wrong date.
-_LONGEST_OUTAGE_DAYS = 14
-# A terminal is out of service where the weeks around have less than this share of its best ones.
+# The port's service runs from the first to the last day whose surroundings, of so many days either
+# way, have this share of its best ones. Days outside it are stray dates, such as a wrong year.
+_SURROUNDING_DAYS = 14
 _SERVICE_SHARE = 0.05
 # A day's rejection rate starts from so many rows at the terminal's usual rate.
 _PRIOR_ROWS = 5
@@ -33,8 +35,13 @@ class _Measure(NamedTuple):
     least_spread: float
 
 
-def terminal_days(checked_movements: DataFrame, customs: DataFrame) -> DataFrame:
-    """Each terminal's daily throughput, dwell, customs waits and rejections; idle days included.
+def terminal_days(
+    checked_movements: DataFrame, customs: DataFrame, today: date | None = None
+) -> DataFrame:
+    """Each terminal's daily throughput, dwell, customs waits and rejections.
+
+    From its first day ``in_service`` a terminal has a row for every day up to ``today``, by default
+    the last of the port's service. So an outage shows however long it is, also while it lasts.
 
     A rejected movement without a readable arrival counts on the day it landed. A decision counts
     at the terminal of its container's latest arrival. Hours are geometric means.
@@ -56,23 +63,41 @@ def terminal_days(checked_movements: DataFrame, customs: DataFrame) -> DataFrame
         "dwell_hours": F.expm1(F.avg(F.log1p("dwell_hours"))),
         "clearance_hours": F.expm1(F.avg(F.log1p("clearance_hours"))),
     }
-    active = (
+    active = materialize(
         stack([moved, decided])
         .where(F.col("terminal_id").isNotNull())
         .groupBy("terminal_id", "event_date")
         .agg(*[figure.alias(name) for name, figure in figures.items()])
     )
-    next_day = F.lead("event_date").over(Window.partitionBy("terminal_id").orderBy("event_date"))
-    silence = F.datediff(next_day, "event_date") - 1
+    first, last = _service_span(active)
+    last = F.lit(today or last).cast("date")
+    in_service = F.col("event_date").between(F.lit(first), last).eqNullSafe(True)
+    calendar = (
+        active.where(in_service)
+        .groupBy("terminal_id")
+        .agg(F.explode(F.sequence(F.min("event_date"), last)).alias("event_date"))
+    )
     return (
-        active.withColumn("idle", F.when(silence <= _LONGEST_OUTAGE_DAYS, silence).otherwise(0))
-        .withColumn("later", F.explode(F.sequence(F.lit(0), "idle")))
-        .select(
-            "terminal_id",
-            F.date_add("event_date", "later").alias("event_date"),
-            *[F.when(F.col("later") == 0, F.col(name)).alias(name) for name in figures],
-        )
+        active.join(calendar, ["terminal_id", "event_date"], "full")
         .fillna(0, ["movements", "rejected", "decisions"])
+        .withColumn("in_service", in_service)
+    )
+
+
+def _service_span(active: DataFrame) -> tuple[date | None, date | None]:
+    """No day counts for more than a good ordinary one, so a pile on one wrong date is stray too."""
+    around = Window.orderBy(F.unix_date("event_date"))
+    around = around.rangeBetween(-_SURROUNDING_DAYS, _SURROUNDING_DAYS)
+    capped = F.least("rows", F.col("best") / (2 * _SURROUNDING_DAYS + 1))
+    return (
+        active.groupBy("event_date")
+        .agg(F.sum(F.col("movements") + F.col("rejected")).alias("rows"))
+        .withColumn("nearby", F.sum("rows").over(around))
+        .withColumn("best", F.max("nearby").over(Window.partitionBy()))
+        .withColumn("nearby", F.sum(capped).over(around))
+        .where(F.col("nearby") >= F.col("best") * _SERVICE_SHARE)
+        .agg(F.min("event_date"), F.max("event_date"))
+        .first()
     )
 
 
@@ -80,27 +105,28 @@ def score_days(days: DataFrame, threshold: float = 4.5, min_days: int = 14) -> D
     """Add to ``terminal_days`` how far each figure lies from normal, in standard deviations.
 
     ``score`` is the length of the four deviations together, and ``main_cause`` names the largest.
-    A day ``is_unusual`` above ``threshold``. Stray days far outside a terminal's service score 0,
-    and so do all days of a terminal that has fewer than ``min_days`` to learn from.
+    A day ``is_unusual`` above ``threshold``. Both are null unless the day ``is_judged``. Stray
+    days outside the port's service are not, nor those of a terminal with under ``min_days`` worked.
     """
     terminal, measures = Window.partitionBy("terminal_id"), _measures()
     departures, deviations = {}, {}
     for name, (value, weight, least_spread) in measures.items():
         column, judged = f"{name}_z", F.when(F.col("is_judged"), value)
-        departures[column] = (judged - F.median(judged).over(terminal)) * weight
-        spread = F.median(F.abs(column)).over(terminal) * _MAD_TO_SIGMA
+        departures[column] = (judged - _usual(value).over(terminal)) * weight
+        spread = _usual(F.abs(column)).over(terminal) * _MAD_TO_SIGMA
         deviations[column] = F.col(column) / F.greatest(spread, F.lit(least_spread))
 
     sizes = {name: F.abs(F.zeroifnull(f"{name}_z")) for name in measures}
     causes = [F.struct(sizes[name].alias("size"), F.lit(name).alias("name")) for name in sizes]
+    length = F.sqrt(sum(size * size for size in sizes.values()))
     return (
         _with_context(days, min_days)
         .withColumns(departures)
         .withColumns(deviations)
-        .withColumn("score", F.sqrt(sum(size * size for size in sizes.values())))
+        .withColumn("score", F.when(F.col("is_judged"), length))
         .withColumn("main_cause", F.when(F.col("score") > 0, F.greatest(*causes)["name"]))
         .withColumn("is_unusual", F.col("score") > threshold)
-        .drop("nearby", "is_judged", "rhythm")
+        .drop("in_service", "is_working", "rhythm")
     )
 
 
@@ -128,13 +154,16 @@ def _with_context(days: DataFrame, min_days: int) -> DataFrame:
     """Add whether a day ``is_judged``, and its weekday's ``rhythm``, so that quiet Sundays pass."""
     terminal = Window.partitionBy("terminal_id")
     weekday = Window.partitionBy("terminal_id", F.weekday("event_date"))
-    by_day = terminal.orderBy(F.unix_date("event_date"))
-    around = by_day.rangeBetween(-_LONGEST_OUTAGE_DAYS, _LONGEST_OUTAGE_DAYS)
-    in_service = F.col("nearby") >= F.max("nearby").over(terminal) * _SERVICE_SHARE
+    week = terminal.orderBy(F.unix_date("event_date")).rangeBetween(-3, 3)
     has_history = F.count_if(F.col("movements") > 0).over(terminal) >= min_days
-    usual = F.median(F.when(F.col("is_judged"), F.col("movements")))
+    usual = _usual(F.col("movements"))
     return (
-        days.withColumn("nearby", F.sum("movements").over(around))
-        .withColumn("is_judged", in_service & has_history)
+        days.withColumn("is_judged", F.col("in_service") & has_history)
+        .withColumn("is_working", F.col("is_judged") & (F.sum("movements").over(week) > 0))
         .withColumn("rhythm", (usual.over(weekday) + 1) / (usual.over(terminal) + 1))
     )
+
+
+def _usual(value: Column) -> Column:
+    """The median over the weeks with any work, so that not even a long outage becomes normal."""
+    return F.median(F.when(F.col("is_working"), value))

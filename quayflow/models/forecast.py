@@ -1,74 +1,73 @@
 """Forecasting daily container arrivals per terminal.
 
 One terminal's days are dominated by which vessels happened to call, so trend and weekly rhythm are
-learned from the whole port. Each terminal then only has its share of the port to learn.
+learned from the whole port. Each terminal then only has its share of the port to learn. Every
+earlier day counts, with a weight that halves at a steady rate.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
 from datetime import date
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_MIN_TREND_DAYS = 28
+from quayflow.scratch import materialize
+
+# Days that spread this little around their middle are believed to show half of their trend.
+_TREND_DOUBT_DAYS = 10
+# An idle day of this small weight is always assumed, so that work long past alone forecasts none.
+_IDLE_WEIGHT = 0.1
 
 
 def forecast_arrivals(
-    throughput: DataFrame, first_day: date, horizon_days: int = 14, history_days: int = 84
+    throughput: DataFrame, first_day: date, horizon_days: int = 14, half_life_days: float = 42
 ) -> DataFrame:
     """``forecast_count`` per terminal and day from ``first_day`` on, from earlier days only.
 
-    Every named terminal with any earlier movement gets a forecast; one that was idle throughout
-    the last ``history_days`` gets zeros.
+    Every named terminal with any earlier movement gets a forecast; one that has mostly been idle
+    gets zeros.
     """
     past = throughput.where(F.col("terminal_id").isNotNull() & (F.col("event_date") < first_day))
     past = past.withColumn("day", F.datediff("event_date", F.lit(first_day)))
-    is_recent = F.col("day") >= -history_days
-    port_totals = past.where(is_recent).groupBy("day").agg(F.sum("container_count")).collect()
-    expected = _port_curve(dict(port_totals), horizon_days)
+    port = past.groupBy("day").agg(F.sum("container_count").alias("total"))
+    port = materialize(port.withColumn("weight", F.pow(2.0, F.col("day") / half_life_days)))
+    expected = _port_curve(port)
+    port = port.withColumn("expected", expected).where(F.col("expected") > 0)
+    half_weight = ((port.agg(F.sum("weight")).first()[0] or 0) + _IDLE_WEIGHT) / 2
 
-    known = {day: total for day, total in expected.items() if day < 0 and total > 0}
-    counts = F.map_from_entries(
-        F.collect_list(F.when(is_recent, F.struct("day", "container_count")))
-    )
-    shares = F.zip_with(
-        _literal_array(known, "int"),
-        _literal_array(known.values(), "double"),
-        lambda day, total: F.coalesce(F.try_element_at("counts", day), F.lit(0)) / total,
-    )
-    ahead = _literal_array((expected[day] for day in range(horizon_days)), "double")
-    # The median share, since the median is what minimises the absolute error.
-    typical = F.zeroifnull(F.get(F.array_sort(shares), len(known) // 2))
+    # The weighted median share, which minimises the absolute error. Idle days have no row and would
+    # come last, so a terminal whose rows never reach half of the weight has the median 0.
+    share = F.col("container_count") / F.col("expected")
+    so_far = F.sum("weight").over(Window.partitionBy("terminal_id").orderBy(share.desc()))
     return (
-        past.groupBy("terminal_id")
-        .agg(counts.alias("counts"))
-        .select("terminal_id", typical.alias("share"))
-        .select("*", F.posexplode(ahead).alias("day", "port_total"))
+        past.join(port, "day", "left")
+        .withColumn("share", F.when(so_far >= half_weight, share))
+        .groupBy("terminal_id")
+        .agg(F.zeroifnull(F.max("share")).alias("share"))
+        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1))))
         .select(
             "terminal_id",
             F.date_add(F.lit(first_day), "day").alias("event_date"),
-            (F.col("share") * F.col("port_total")).alias("forecast_count"),
+            (F.col("share") * expected).alias("forecast_count"),
         )
     )
 
 
-def _port_curve(totals: Mapping[int, int], horizon_days: int) -> dict[int, float]:
-    """Expected port totals by day number, 0 being the first forecast day: trend times weekday."""
-    if not totals:
-        return dict.fromkeys(range(horizon_days), 0.0)
-    past = np.arange(min(totals), 0)
-    counts = np.array([totals.get(day, 0) for day in past], dtype=float)
-    line = np.polyfit(past, counts, 1 if len(past) >= _MIN_TREND_DAYS else 0)
-    days = np.arange(past[0], horizon_days)
-    trend = np.polyval(line, days).clip(min=0)
-    seen = np.bincount(past % 7, counts, 7)
-    foreseen = np.bincount(past % 7, trend[: len(past)], 7)
-    rhythm = np.divide(seen, foreseen, out=np.ones(7), where=foreseen > 0)
-    return dict(zip(days.tolist(), (trend * rhythm[days % 7]).tolist()))
+def _port_curve(port: DataFrame) -> Column:
+    """The port's expected total on a ``day``, 0 being the first to forecast: weekday times trend.
 
+    Days also weigh by their total, so that stray dates with a few movements bend nothing.
+    """
+    day, weight = F.col("day").cast("double"), F.col("weight") * F.col("total")
+    weekday = F.pmod("day", F.lit(7))
+    usual = F.zeroifnull(F.try_divide(F.sum(weight * F.col("total")), F.sum(weight)))
+    usual_totals = dict(port.groupBy(weekday).agg(usual).collect())
+    rhythm = F.lit([usual_totals.get(number, 0.0) for number in range(7)])[weekday]
 
-def _literal_array(values: Iterable[float], element_type: str) -> Column:
-    return F.lit(list(values)).cast(f"array<{element_type}>")
+    level = F.try_divide("total", rhythm)
+    moments = [day, level, day * day, day * level]
+    means = [F.zeroifnull(F.try_divide(F.sum(weight * one), F.sum(weight))) for one in moments]
+    middle, height, day_square, day_level = port.agg(*means).first()
+    slope = (day_level - middle * height) / (day_square - middle**2 + _TREND_DOUBT_DAYS**2)
+    return rhythm * F.greatest(1 + slope / (height or 1) * (day - middle), F.lit(0.0))

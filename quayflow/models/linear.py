@@ -1,8 +1,9 @@
-"""Generalised linear models over categorical features, trained with Spark ML.
+"""Linear and logistic models over categorical features, trained with Spark ML's L-BFGS.
 
-Each feature value is a token such as ``terminal=TRM-01``. The vocabulary is bounded, so a model's
-size does not depend on the data, and null or unseen values simply contribute nothing. Examples
-with equal tokens are merged into one weighted example before the solver iterates over them.
+Each feature value is a token such as ``terminal=TRM-01``. Tokens are hashed into a fixed number of
+slots, so every value takes part and a model's size does not depend on the data. Null and unseen
+values contribute nothing. Examples with equal tokens are merged into one weighted example before
+the solver iterates over them.
 """
 
 from __future__ import annotations
@@ -11,8 +12,10 @@ from collections.abc import Mapping
 from typing import Literal
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +23,7 @@ from quayflow.scratch import materialize
 
 Features = Mapping[str, Column]
 
-_VOCABULARY_SIZE = 2048
+_SLOTS = 2**18
 
 
 def fit(
@@ -32,29 +35,32 @@ def fit(
 ) -> PipelineModel:
     """Fit least squares or, for a true-or-false ``label``, a logistic regression.
 
-    ``ridge`` shrinks the effects of rare values: under least squares a value that occurs in so
-    many rows keeps half of its apparent effect.
+    ``ridge`` shrinks the effects of rare values: a value that occurs in about so many rows keeps
+    half of its apparent effect under least squares.
     """
+    label = label.cast("double")
+    kinds = [label.alias("kind")] if family == "binomial" else []
     examples = (
-        rows.groupBy(*[value.alias(name) for name, value in features.items()])
-        .agg(F.avg(label.cast("double")).alias("label"), F.count("*").alias("rows"))
+        rows.groupBy(*[value.alias(name) for name, value in features.items()], *kinds)
+        .agg(F.avg(label).alias("label"), F.count("*").alias("rows"))
         .select(_tokens({name: F.col(name) for name in features}), "label", "rows")
     )
-    # One faint, undecided example keeps the fit defined on no rows or on a single label.
-    faint = rows.sparkSession.range(1, numPartitions=1).select(F.lit([""]), F.lit(0.5), F.lit(0.01))
+    # A faint example of each label keeps the fit defined on no rows or on a single label.
+    faint = rows.sparkSession.range(2, numPartitions=1).select(F.lit([""]), "id", F.lit(0.005))
     examples = materialize(examples.union(faint))
     total = examples.agg(F.sum("rows")).first()[0]
-    stages = [
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_VOCABULARY_SIZE),
-        GeneralizedLinearRegression(family=family, weightCol="rows", regParam=ridge / total),
-    ]
-    return Pipeline(stages=stages).fit(examples)
+    learner = LogisticRegression() if family == "binomial" else LinearRegression(solver="l-bfgs")
+    learner.setParams(weightCol="rows", regParam=ridge / total, standardization=False, tol=1e-5)
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_SLOTS)
+    return Pipeline(stages=[hashing, learner]).fit(examples)
 
 
 def predict(rows: DataFrame, features: Features, model: PipelineModel, name: str) -> DataFrame:
     """Add the model's estimate, or its probability of "true", as the column ``name``."""
     scored = model.transform(rows.select("*", _tokens(features)))
-    return scored.select(*rows.columns, F.col("prediction").alias(name))
+    is_logistic = model.stages[-1].hasParam("probabilityCol")
+    estimate = vector_to_array("probability")[1] if is_logistic else F.col("prediction")
+    return scored.select(*rows.columns, estimate.alias(name))
 
 
 def _tokens(features: Features) -> Column:

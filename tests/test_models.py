@@ -12,7 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from quayflow.feeds import CUSTOMS, MOVEMENTS, SHIPMENTS
-from quayflow.models import predictors
+from quayflow.models import anomalies, linear, predictors
 from quayflow.models.forecast import forecast_arrivals
 from quayflow.queries import learning
 from quayflow.sources.extracts import Extract
@@ -98,6 +98,26 @@ def test_training_on_too_little(spark, examples, risk):
     assert [one.risk for one in scored.collect()] == pytest.approx([risk, risk], abs=0.01)
 
 
+def test_no_feature_value_is_lost_among_thousands(spark):
+    value = F.when(F.col("id") < 10_000, F.col("id") % 5_000).otherwise(-1).alias("value")
+    rows = spark.range(110_000).select(value, F.least("id", F.lit(10_000)).alias("noise"))
+    features = {"value": F.col("value"), "noise": F.col("noise") >= 5_000}
+    label = F.when(F.col("value") < 0, 9).otherwise(F.col("value") % 2)
+    model = linear.fit(rows, features, label, "gaussian", ridge=0.01)
+    guessed = linear.predict(rows, features, model, "guess")
+    assert guessed.where(F.abs(F.col("guess") - label) > 0.3).count() < 200
+
+
+def test_forecast_counts_days_of_any_age(spark):
+    recent = [("T1", MONDAY - timedelta(back), 100) for back in range(1, 15)]
+    old = [("T1", MONDAY - timedelta(back), 50) for back in range(100, 200)]
+    flat, rising = (
+        forecast_arrivals(frame(spark, days, THROUGHPUT), MONDAY).tail(1)[0].forecast_count
+        for days in (recent, recent + old)
+    )
+    assert flat == pytest.approx(100) and rising > 103
+
+
 def test_forecast_beats_repeating_last_week(spark):
     folder = data_folder("sf0.01")
     days = sql_rows(
@@ -151,8 +171,28 @@ def test_planted_incidents_are_the_unusual_days(spark, tmp_path):
     assert_same_rows(days.where("is_unusual").select("event_date", "main_cause"), expected)
 
 
+def test_long_and_lasting_outages_are_flagged_on_every_day(spark):
+    days = [date(2024, 1, 1) + timedelta(number) for number in range(56)]
+    worked = {"T1": days[:10] + days[40:], "T2": days[:46], "new": days[-3:]}
+    worked["T1 "] = [date(2000, 1, 1)]
+    rows = [
+        row(MOVEMENTS, terminal_id=name, arrival_time=f"{day} 01:00:00")
+        | {"departure_time": f"{day} 09:00:00"}
+        for name, own in worked.items()
+        for day in own * 30
+    ]
+    checked = MOVEMENTS.checked(raw_frame(spark, MOVEMENTS, rows))
+    tomorrow, customs = days[-1] + timedelta(1), CUSTOMS.clean(raw_frame(spark, CUSTOMS, []))
+    scored = anomalies.score_days(anomalies.terminal_days(checked, customs, tomorrow)).collect()
+    idle = {"T1": [*days[10:40], tomorrow], "T2": [*days[46:], tomorrow]}
+    flagged = [one[:2] for one in scored if one.is_unusual]
+    assert_same_rows(flagged, [(name, day) for name, own in idle.items() for day in own])
+    assert {one.terminal_id for one in scored if one.score is None} == {"new", "T1 "}
+
+
 def test_every_awkward_day_gets_a_finite_score(spark, awkward_extract):
     days = learning.unusual_terminal_days(spark, awkward_extract)
     scores, movements = days.agg(F.collect_list("score"), F.sum("movements")).first()
     assert np.isfinite(scores).all()
+    assert days.where(F.col("is_judged") == F.isnull("score")).isEmpty()
     assert [(movements,)] == sql_rows(awkward_extract, "SELECT count(terminal_id) FROM movements")
