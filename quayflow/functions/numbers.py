@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -32,6 +34,24 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def split_digits(number: Column) -> tuple[Column, Column]:
+    """A whole number's high and low 19 digits. Sums of either cannot overflow."""
+    low = number % _low_range()
+    return ((number - low) / _low_range()).cast(WHOLE_NUMBER), low.cast(WHOLE_NUMBER)
+
+
+def join_digits(high: Column, low: Column) -> Column:
+    """The number that sums of ``split_digits`` stand for; null only if it needs over 38 digits."""
+    carry, low = split_digits(low)
+    # Keeping one unit back, the product cannot overflow unless the result does.
+    unit = F.signum(high + carry).cast("int")
+    return F.try_add(F.try_multiply(high + carry - unit, _low_range()), unit * _low_range() + low)
+
+
+def _low_range() -> Column:
+    return F.lit(Decimal(10**19))
+
+
 def percentage(part: Column, total: Column) -> Column:
     """``100 * part / total`` of two counts, to two decimals, with no intermediate rounding."""
     hundredths = whole_quotient(part * 20000 + total, total * 2)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayflow.feeds import SHIPMENTS
-from quayflow.functions.numbers import percentage
+from quayflow.functions.numbers import join_digits, percentage, split_digits
 from quayflow.functions.times import hours_between, month_of
 from quayflow.operators.merge import greatest_per_key
 from quayflow.operators.ordered import GREATEST, LEAST, SUM, Ordering, along_timelines
@@ -80,16 +80,15 @@ def carrier_punctuality(shipments: DataFrame, movements: DataFrame) -> DataFrame
 def lane_volume(shipments: DataFrame, movements: DataFrame) -> DataFrame:
     """Monthly traffic per lane. A shipment announced on several lanes counts on each of them.
 
-    A weight total that needs more than 38 digits is null, like such a weight itself.
+    A weight total that needs more than 38 digits is null, like such a weight itself. One that fits
+    is exact, however large its partial sums.
     """
     lanes = shipments.select("shipment_id", *LANE).distinct()
     monthly = movements.withColumn("arrival_month", month_of("arrival_time"))
+    high, low = split_digits(F.col("weight_kg"))
     per_shipment = monthly.groupBy("shipment_id", "arrival_month").agg(
-        F.count("*").alias("movements"),
-        F.count("weight_kg").alias("weighed"),
-        F.try_sum("weight_kg").alias("weight_kg"),
+        F.count("*").alias("movements"), F.sum(high).alias("high"), F.sum(low).alias("low")
     )
-    overflowed = F.bool_or((F.col("weighed") > 0) & F.isnull("weight_kg"))
     group = [*LANE, "arrival_month"]
     totals = (
         look_up(lanes, per_shipment, ["shipment_id"], "inner")
@@ -97,7 +96,7 @@ def lane_volume(shipments: DataFrame, movements: DataFrame) -> DataFrame:
         .agg(
             F.sum("movements").alias("movements"),
             F.count("*").alias("shipments"),
-            F.when(~overflowed, F.try_sum("weight_kg")).alias("total_weight_kg"),
+            join_digits(F.sum("high"), F.sum("low")).alias("total_weight_kg"),
         )
     )
     carried = monthly.select("shipment_id", "arrival_month", "container_id")

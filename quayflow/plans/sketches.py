@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayflow.functions.times import day_of, month_of
+from quayflow.operators.frames import labelled, stack
 
 # 2^14 registers: at most 16 KiB a sketch, and a standard error of about 0.8%.
 _SKETCH_BITS = 14
@@ -16,6 +17,8 @@ _SKETCH_BITS = 14
 _RANK_ACCURACY = 10_000
 # Counts of frequent values are off by at most 3.5 in this many rows.
 _TRACKED_VALUES = 10_000
+# So many tasks merge the sketches of the partitions, and one merges theirs.
+_MERGERS = 512
 
 
 def daily_container_sketches(movements: DataFrame) -> DataFrame:
@@ -29,20 +32,17 @@ def daily_container_sketches(movements: DataFrame) -> DataFrame:
 
 def distinct_containers(sketches: DataFrame) -> DataFrame:
     """Distinct containers per terminal and month, per terminal and in all, from daily sketches."""
-    level = (
-        F.when(F.grouping("terminal_id") == 1, "all")
-        .when(F.grouping("arrival_month") == 1, "terminal")
-        .otherwise("terminal_month")
+    figures = [
+        F.zeroifnull(F.sum("movements")).alias("movements"),
+        F.hll_sketch_estimate(F.hll_union_agg("containers")).alias("approx_containers"),
+    ]
+    months = sketches.groupBy("terminal_id", month_of("event_date").alias("arrival_month")).agg(
+        F.sum("movements").alias("movements"), F.hll_union_agg("containers").alias("containers")
     )
-    return (
-        sketches.withColumn("arrival_month", month_of("event_date"))
-        .rollup("terminal_id", "arrival_month")
-        .agg(
-            level.alias("level"),
-            F.sum("movements").alias("movements"),
-            F.hll_sketch_estimate(F.hll_union_agg("containers")).alias("approx_containers"),
-        )
-        .select("level", "terminal_id", "arrival_month", "movements", "approx_containers")
+    levels = {"terminal_month": months.columns[:2], "terminal": ["terminal_id"], "all": []}
+    return stack(
+        labelled(months.groupBy(*group).agg(*figures), level=level)
+        for level, group in levels.items()
     )
 
 
@@ -63,14 +63,22 @@ def clearance_quantiles(decisions: DataFrame) -> DataFrame:
 def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.005) -> DataFrame:
     """The non-null values that fill at least ``share`` of a column, from one pass over the rows.
 
-    The cut lies a tenth below ``share``, so that the sketch's error loses none of them.
+    The cut lies a tenth below ``share``, so that the sketch's error loses none of them. The
+    partitions' sketches are merged in two levels, so that no task gets them all.
     """
     cut = 0.9 * share
     most = F.lit(math.ceil(1.1 / cut))
     tracked = F.lit(max(_TRACKED_VALUES, math.ceil(50 / share)))
-    tops = [F.call_function("approx_top_k", name, most, tracked).alias(name) for name in columns]
+
+    def sketched(step: str, size: Column) -> list[Column]:
+        return [F.call_function(f"approx_top_k_{step}", name, size).alias(name) for name in columns]
+
     return (
-        rows.agg(F.count("*").alias("total_rows"), *tops)
+        rows.withColumn("_merger", F.spark_partition_id() % _MERGERS)
+        .groupBy("_merger")
+        .agg(F.count("*").alias("total_rows"), *sketched("accumulate", tracked))
+        .agg(F.sum("total_rows").alias("total_rows"), *sketched("combine", tracked))
+        .select("total_rows", *sketched("estimate", most))
         .unpivot("total_rows", list(columns), "column_name", "top")
         .select("column_name", F.inline("top").alias("id_value", "approx_rows"), "total_rows")
         .where(F.col("id_value").isNotNull() & (F.col("approx_rows") >= cut * F.col("total_rows")))
