@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayflow.functions.times import day_of
+from quayflow.operators.skew import mark_keys_of
 
-# A span is filed under each of its days if it has no more than this, else under this many lots.
+# The lengths in days of the slots of time at each level. Thirty-two of the longest span all dates.
+_SLOT_DAYS = (1, 2**5, 2**10, 2**17)
 _SLOTS_PER_SPAN = 32
 
 
@@ -17,24 +19,30 @@ def join_within(
     """Each span with every moment of the same key from ``start`` to ``end``, inclusive.
 
     Joining on the key alone would compare all spans of a hot key with all of its moments, in one
-    task. So they meet under the day of the moment instead. Very long spans meet their moments in a
-    fixed number of lots, over which the moments are spread by hash.
+    task. So they meet in the slot of time that holds the moment. A span is filed under the shortest
+    slots of which it needs few, and so meets only the moments in and near it.
     """
     first_day, last_day = _day_number(start), _day_number(end)
-    is_long = last_day - first_day >= _SLOTS_PER_SPAN
-    all_lots = F.sequence(F.lit(0), F.lit(_SLOTS_PER_SPAN - 1))
-    slots = F.when(is_long, all_lots).otherwise(F.sequence(first_day, last_day))
-    filed_spans = spans.where(F.col(start) <= F.col(end)).select(
-        "*", is_long.cast("int").alias("_by_lot"), F.explode(slots).alias("_slot")
+    fitting = [F.when(last_day - first_day < days * _SLOTS_PER_SPAN, days) for days in _SLOT_DAYS]
+    spans = spans.where(F.col(start) <= F.col(end)).withColumn("_days", F.coalesce(*fitting))
+    filed_spans = spans.withColumn("_slot", F.explode(F.sequence(_slot(start), _slot(end))))
+
+    levels = F.when(F.col("_has_long_span"), F.lit(list(_SLOT_DAYS))).otherwise(F.lit([1]))
+    filed_moments = (
+        mark_keys_of(spans.where(F.col("_days") > 1), moments, [key], "_has_long_span")
+        .withColumn("_days", F.explode(levels))
+        .withColumn("_slot", _slot(time))
     )
-    day_and_lot = F.array(_day_number(time), F.pmod(F.hash(time), F.lit(_SLOTS_PER_SPAN)))
-    filed_moments = moments.select("*", F.posexplode(day_and_lot).alias("_by_lot", "_slot"))
     return (
-        filed_spans.join(filed_moments, [key, "_by_lot", "_slot"])
+        filed_spans.join(filed_moments, [key, "_days", "_slot"])
         .where(F.col(time).between(F.col(start), F.col(end)))
-        .drop("_by_lot", "_slot")
+        .drop("_has_long_span", "_days", "_slot")
     )
 
 
+def _slot(time: str) -> Column:
+    return F.floor(_day_number(time) / F.col("_days"))
+
+
 def _day_number(time: str) -> Column:
     return F.unix_date(day_of(time))

@@ -6,13 +6,14 @@ unreadable container numbers.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayflow.scratch import materialize
 from quayflow.session import built_once, shuffle_partitions
-from quayflow.settings import CROWDED_KEY_ROWS, KEY_FILTER_WORDS
+from quayflow.settings import CROWDED_KEY_ROWS, FAN_OUT_ROWS, KEY_FILTER_WORDS
 
 _COUNTERS = 65_536
 
@@ -53,6 +54,37 @@ def look_up(
     return rows.join(renamed, same, how).drop(*[f"_details_{key}" for key in keys])
 
 
+def join_every(
+    rows: DataFrame,
+    details: DataFrame,
+    key: str,
+    other_join: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Each row once for every row of ``details`` with its key, or once with nulls.
+
+    Adaptive execution splits only the left side of a left join, and it judges by input, where a key
+    that is merely frequent on both sides multiplies the output. So keys with many details, which
+    certainly match, go through an inner join, in lots that each meet all rows of the key.
+
+    ``other_join`` is applied to the rows as well: for those keys first, so that no shuffle follows
+    the multiplication.
+    """
+    spark, lots = rows.sparkSession, f"_{key}_lots"
+    needed = F.ceil(F.count("*") / FAN_OUT_ROWS.of(spark))
+    useful = F.least(needed, F.lit(4 * shuffle_partitions(spark))).cast("int")
+    frequent = details.groupBy(key).agg(useful.alias(lots)).where(F.col(lots) > 1)
+    if frequent.isEmpty():
+        return other_join(look_up(rows, details, [key]))
+
+    frequent = materialize(frequent)
+    ordinary = [look_up(side, frequent, [key], "left_anti") for side in (rows, details)]
+    many, theirs = (look_up(side, frequent, [key], "inner") for side in (rows, details))
+    many = other_join(many).withColumn("_lot", F.explode(F.sequence(F.lit(0), F.col(lots) - 1)))
+    theirs = theirs.withColumn("_lot", F.pmod(F.xxhash64(*details.columns), lots)).drop(lots)
+    in_lots = look_up(many.hint("merge"), theirs, [key, "_lot"], "inner").drop(lots, "_lot")
+    return other_join(look_up(*ordinary, [key])).unionByName(in_lots)
+
+
 def mark_keys_of(
     recent: DataFrame, history: DataFrame, keys: Sequence[str], name: str
 ) -> DataFrame:

@@ -1,48 +1,50 @@
 """Business reports over the movement fact.
 
-Each takes either the stored fact or a ``folded_fact`` and gives the same answer. They count fact
+Each takes either the stored fact or its ``fact_totals`` and gives the same answer. They count fact
 rows, not containers; ``fanout_audit`` shows how far the two are apart.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayflow.operators.frames import stack
+from quayflow.operators.skew import look_up
+from quayflow.operators.unions import union_sizes
+from quayflow.plans.star import fold_in, summed, weighed
+from quayflow.scratch import materialize
+
 # The three standing reports and the column by which each groups.
 REPORT_COLUMNS = {
     "containers_per_terminal": "terminal_id",
     "avg_dwell_by_carrier": "carrier",
     "clearance_status_counts": "clearance_status",
 }
+_CUBE_COLUMNS = tuple(REPORT_COLUMNS.values())
 
 
-def _weight(fact: DataFrame) -> Column:
-    return F.col("fact_rows") if "fact_rows" in fact.columns else F.lit(1)
-
-
-def _row_count(fact: DataFrame) -> Column:
-    return F.sum(_weight(fact))
-
-
-def _dwell_total(fact: DataFrame) -> Column:
-    return F.sum(F.col("dwell_hours").cast("double") * _weight(fact))
+def _mean_dwell() -> Column:
+    return (F.col("dwell_total") / F.col("fact_rows")).alias("avg_dwell_hours")
 
 
 def containers_per_terminal(fact: DataFrame) -> DataFrame:
     """How much each terminal handles."""
-    return fact.groupBy("terminal_id").agg(_row_count(fact).alias("container_count"))
+    count = F.col("fact_rows").alias("container_count")
+    return summed(fact, ["terminal_id"]).select("terminal_id", count)
 
 
 def avg_dwell_by_carrier(fact: DataFrame) -> DataFrame:
     """How long each carrier's containers stay. Unknown shipments fall under the null carrier."""
-    mean = _dwell_total(fact) / _row_count(fact)
-    return fact.groupBy("carrier").agg(mean.alias("avg_dwell_hours"))
+    return summed(fact, ["carrier"]).select("carrier", _mean_dwell())
 
 
 def clearance_status_counts(fact: DataFrame) -> DataFrame:
     """How often each customs status occurs, as written. Null stands for no decision."""
-    return fact.groupBy("clearance_status").agg(_row_count(fact).alias("total_containers"))
+    count = F.col("fact_rows").alias("total_containers")
+    return summed(fact, ["clearance_status"]).select("clearance_status", count)
 
 
 def all_reports(fact: DataFrame) -> DataFrame:
@@ -51,39 +53,49 @@ def all_reports(fact: DataFrame) -> DataFrame:
         F.struct(F.lit(report).alias("report"), F.col(column).alias("group_value"))
         for report, column in REPORT_COLUMNS.items()
     ]
-    mean = F.when(F.col("report") == "avg_dwell_by_carrier", F.sum("dwell") / F.sum("rows"))
-    return (
-        _totals(fact, *REPORT_COLUMNS.values())
-        .select(F.inline(F.array(*groups)), "rows", "dwell")
-        .groupBy("report", "group_value")
-        .agg(F.sum("rows").alias("fact_rows"), mean.alias("avg_dwell_hours"))
-    )
+    cells = summed(fact, _CUBE_COLUMNS).select("*", F.inline(F.array(*groups)))
+    mean = F.when(F.col("report") == "avg_dwell_by_carrier", _mean_dwell())
+    totals = summed(cells, ["report", "group_value"])
+    return totals.withColumn("avg_dwell_hours", mean).drop("dwell_total")
 
 
-def cube(fact: DataFrame) -> DataFrame:
+def cube(movements: DataFrame, shipments: DataFrame, customs: DataFrame) -> DataFrame:
     """Every cross-cut and subtotal of the three reports, with exact distinct containers.
 
-    ``rolled_up`` has a bit for each column summed over: 4 terminal, 2 carrier, 1 status. A plain
-    cube would shuffle every container eight times to count it. Here the fact is first summed to at
-    most one row per container and cell, and those are rolled up where the container lies.
+    ``rolled_up`` has a bit for each column summed over: 4 terminal, 2 carrier, 1 status. Carriers
+    are attached last, so a shipment that all of them have announced is not repeated for each.
     """
-    columns = list(REPORT_COLUMNS.values())
+    own = ["shipment_id", "terminal_id", "clearance_status"]
+    decided = fold_in(weighed(movements), customs, "container_id", ["clearance_status"])
+    decided = materialize(summed(decided, ["container_id", *own]))
+    announced = materialize(fold_in(summed(decided, own), shipments, "shipment_id", ["carrier"]))
+
+    cell = ["rolled_up", *_CUBE_COLUMNS]
+    totals = summed(_rolled_up(summed(announced, _CUBE_COLUMNS), range(8)), cell)
+    carried = decided.select("container_id", *own)
+    # Rolling a container up where it lies saves shuffling it once for each subtotal.
+    by_container = carried.drop("shipment_id").distinct().repartition("container_id")
+    over_all_carriers = (
+        _rolled_up(by_container, (2, 3, 6, 7))
+        .groupBy("rolled_up", "terminal_id", "clearance_status")
+        .agg(F.count_distinct("container_id").alias("containers"))
+    )
+    carriers = announced.select("shipment_id", "carrier").distinct()
+    sliced = _rolled_up(carried, (0, 1, 4, 5))
+    by_carrier = union_sizes(carriers, sliced, "shipment_id", "container_id", "containers")
+    counted = look_up(totals, stack([over_all_carriers, by_carrier]), cell)
+    return counted.select(*cell, "fact_rows", "containers", _mean_dwell())
+
+
+def _rolled_up(rows: DataFrame, levels: Iterable[int]) -> DataFrame:
+    """Each row once for every level, with nulls in the columns that the level sums over."""
     unless_rolled_up = {
         name: F.when(F.getbit("rolled_up", F.lit(bit)) == 0, F.col(name))
-        for bit, name in enumerate(reversed(columns))
+        for bit, name in enumerate(reversed(_CUBE_COLUMNS))
+        if name in rows.columns
     }
-    return (
-        _totals(fact, "container_id", *columns)
-        .repartition("container_id")
-        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(columns))))))
-        .withColumns(unless_rolled_up)
-        .groupBy("rolled_up", *columns)
-        .agg(
-            F.sum("rows").alias("fact_rows"),
-            F.count_distinct("container_id").alias("containers"),
-            (F.sum("dwell") / F.sum("rows")).alias("avg_dwell_hours"),
-        )
-    )
+    levelled = rows.withColumn("rolled_up", F.explode(F.lit(list(levels))))
+    return levelled.withColumns(unless_rolled_up)
 
 
 def fanout_audit(folded: DataFrame) -> DataFrame:
@@ -94,9 +106,3 @@ def fanout_audit(folded: DataFrame) -> DataFrame:
         F.sum("fact_rows").alias("fact_rows"),
         F.max("fact_rows").alias("max_fanout"),
     )
-
-
-def _totals(fact: DataFrame, *columns: str) -> DataFrame:
-    return fact.groupBy(*columns).agg(
-        _row_count(fact).alias("rows"), _dwell_total(fact).alias("dwell")
-    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayflow.operators.asof import asof_join
-from quayflow.operators.skew import look_up
+from quayflow.operators.skew import join_every, look_up
 from quayflow.plans.customs import status_precedence
 from quayflow.plans.shipments import current_shipments
 
@@ -26,6 +26,8 @@ FROM_SHIPMENT = ("carrier", "vessel_name", "origin_port", "destination_port")
 FROM_CUSTOMS = ("import_export", "clearance_status", "clearance_time")
 FACT_COLUMNS = (*FROM_MOVEMENT, *FROM_SHIPMENT, *FROM_CUSTOMS)
 
+_MEASURES = ("fact_rows", "dwell_total")
+
 FACT = "fact_container_movement"
 STAR_COLUMNS = {
     "dim_container": ("container_id",),
@@ -49,17 +51,20 @@ def dimension(name: str, clean: DataFrame) -> DataFrame:
 
 def join_shipments(movements: DataFrame, shipments: DataFrame) -> DataFrame:
     """Each movement once for every row of its shipment, or once with nulls."""
-    return look_up(movements, shipments.select("shipment_id", *FROM_SHIPMENT), ["shipment_id"])
+    return join_every(movements, shipments.select("shipment_id", *FROM_SHIPMENT), "shipment_id")
 
 
 def join_customs(movements: DataFrame, customs: DataFrame) -> DataFrame:
     """Each movement once for every decision on its container at any time, or once with nulls."""
-    return look_up(movements, customs.select("container_id", *FROM_CUSTOMS), ["container_id"])
+    return join_every(movements, customs.select("container_id", *FROM_CUSTOMS), "container_id")
 
 
 def movement_fact(movements: DataFrame, shipments: DataFrame, customs: DataFrame) -> DataFrame:
     """Movements with their shipment details and customs decisions. Repeated keys multiply rows."""
-    return join_customs(join_shipments(movements.select(*FROM_MOVEMENT), shipments), customs)
+    own = movements.select(*FROM_MOVEMENT)
+    announced = shipments.select("shipment_id", *FROM_SHIPMENT)
+    fact = join_every(own, announced, "shipment_id", lambda rows: join_customs(rows, customs))
+    return fact.select(*FACT_COLUMNS)
 
 
 def star_tables(
@@ -71,28 +76,47 @@ def star_tables(
     return dimensions | {FACT: movement_fact(movements, shipments, customs)}
 
 
-def folded_fact(
-    movements: DataFrame, shipments: DataFrame, customs: DataFrame, keep: Sequence[str] = ()
+def folded_fact(movements: DataFrame, shipments: DataFrame, customs: DataFrame) -> DataFrame:
+    """Each movement with the number of ``fact_rows`` that it becomes in ``movement_fact``."""
+    decided = fold_in(weighed(movements.select(*FROM_MOVEMENT)), customs, "container_id")
+    return fold_in(decided, shipments, "shipment_id")
+
+
+def fact_totals(
+    movements: DataFrame, shipments: DataFrame, customs: DataFrame, by: Sequence[str]
 ) -> DataFrame:
-    """The fact without its fan-out: each row stands for ``fact_rows`` rows of ``movement_fact``.
+    """``summed(movement_fact(...), by)`` without ever building the fan-out.
 
-    Of the shipment and customs columns only those in ``keep`` remain. Both feeds are counted
-    before they are joined, so a key that is frequent on both sides costs no more than any other.
+    Decisions are counted per container and joined first. Movements are then summed per shipment,
+    and only those sums meet the shipment's carriers, however many it was announced with.
     """
+    of_shipment = [name for name in by if name in FROM_SHIPMENT]
+    of_customs = [name for name in by if name in FROM_CUSTOMS]
+    decided = fold_in(weighed(movements), customs, "container_id", of_customs)
+    known_so_far = [name for name in by if name not in of_shipment]
+    per_shipment = summed(decided, ["shipment_id", *known_so_far])
+    return summed(fold_in(per_shipment, shipments, "shipment_id", of_shipment), by)
 
-    def counted(rows: DataFrame, key: str, offered: Sequence[str], name: str) -> DataFrame:
-        kept = [column for column in offered if column in keep]
-        return rows.groupBy(key, *kept).agg(F.count("*").alias(name))
-
-    announced = counted(shipments, "shipment_id", FROM_SHIPMENT, "announcements")
-    decided = counted(customs, "container_id", FROM_CUSTOMS, "decisions")
-    rows = look_up(movements.select(*FROM_MOVEMENT), announced, ["shipment_id"])
-    fan_out = F.coalesce("announcements", F.lit(1)) * F.coalesce("decisions", F.lit(1))
-    return (
-        look_up(rows, decided, ["container_id"])
-        .withColumn("fact_rows", fan_out)
-        .drop("announcements", "decisions")
-    )
+
+def weighed(rows: DataFrame) -> DataFrame:
+    """Rows with the ``fact_rows`` that each stands for, by default one, and ``dwell_total``."""
+    if "fact_rows" in rows.columns:
+        return rows
+    dwell = F.col("dwell_hours").cast("double")
+    return rows.withColumns({"fact_rows": F.lit(1).cast("long"), "dwell_total": dwell})
+
+
+def summed(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``fact_rows`` and ``dwell_total`` of each group, from the fact or from finer sums."""
+    return weighed(rows).groupBy(*by).agg(*[F.sum(name).alias(name) for name in _MEASURES])
+
+
+def fold_in(rows: DataFrame, partners: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Multiply ``weighed`` rows by how many partners they have with each value of ``keep``."""
+    counted = partners.groupBy(key, *keep).agg(F.count("*").alias("partners"))
+    factor = F.coalesce("partners", F.lit(1))
+    multiplied = {name: F.col(name) * factor for name in _MEASURES}
+    return look_up(rows, counted, [key]).withColumns(multiplied).drop("partners")
 
 
 def one_row_per_movement(
@@ -108,4 +132,4 @@ def one_row_per_movement(
     )
     own = movements.select(*FROM_MOVEMENT)
     decided = asof_join(own, decisions, "container_id", "departure_time", "clearance_time")
-    return join_shipments(decided, current_shipments(shipments)).select(*FACT_COLUMNS)
+    return look_up(decided, current_shipments(shipments), ["shipment_id"]).select(*FACT_COLUMNS)

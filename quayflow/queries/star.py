@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import TimestampNTZType
 
@@ -20,8 +18,8 @@ def _clean_feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [Extract(spark, data_dir).clean(feed) for feed in FEEDS]
 
 
-def _folded_fact(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
-    return star.folded_fact(*_clean_feeds(spark, data_dir), keep)
+def _fact_totals(spark: SparkSession, data_dir: str, by: str) -> DataFrame:
+    return star.fact_totals(*_clean_feeds(spark, data_dir), [by])
 
 
 def _replace_gold_table(name: str, rows: DataFrame) -> DataFrame:
@@ -91,24 +89,24 @@ def shipment_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def containers_per_terminal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows per terminal."""
-    return reports.containers_per_terminal(_folded_fact(spark, data_dir))
+    return reports.containers_per_terminal(_fact_totals(spark, data_dir, "terminal_id"))
 
 
 def avg_dwell_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean dwell hours per carrier, over the fact."""
-    return reports.avg_dwell_by_carrier(_folded_fact(spark, data_dir, ["carrier"]))
+    return reports.avg_dwell_by_carrier(_fact_totals(spark, data_dir, "carrier"))
 
 
 def clearance_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows per customs status."""
-    return reports.clearance_status_counts(_folded_fact(spark, data_dir, ["clearance_status"]))
+    return reports.clearance_status_counts(_fact_totals(spark, data_dir, "clearance_status"))
 
 
 def fact_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact summed over every combination of terminal, carrier and customs status."""
-    return reports.cube(_folded_fact(spark, data_dir, ["carrier", "clearance_status"]))
+    return reports.cube(*_clean_feeds(spark, data_dir))
 
 
 def fact_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far repeated shipment and customs keys inflate each terminal's container count."""
-    return reports.fanout_audit(_folded_fact(spark, data_dir))
+    return reports.fanout_audit(star.folded_fact(*_clean_feeds(spark, data_dir)))
