@@ -13,29 +13,32 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from quayflow import queries
-from quayflow.feeds import FEEDS
+from quayflow.feeds import FEEDS, MOVEMENTS
 from quayflow.jobs import audit, maintenance
 from quayflow.jobs.cycle import INTERVAL_SECONDS, Cycle
 from quayflow.jobs.gold import refresh_gold
 from quayflow.jobs.migration import import_extract
+from quayflow.jobs.run_log import task_history
+from quayflow.operators.frames import labelled, listed
 from quayflow.plans import reports
 from quayflow.plans.kpis import KPIS
-from quayflow.plans.star import FACT
+from quayflow.plans.star import fact_totals
 from quayflow.session import build_session
 from quayflow.sources.extracts import Extract
 from quayflow.sources.landing import LandingFolder
-from quayflow.streaming import aggregates, dedup, joins, overdue_holds
+from quayflow.streaming import aggregates, dedup, hops, joins, overdue_holds
 from quayflow.warehouse import Warehouse
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
-_KPIS = {kpi.name: kpi for kpi in KPIS}
 _VIEWS = {
     view.name: view
     for view in (
+        aggregates.CurrentStays,
         aggregates.CustomsState,
         aggregates.ErrorRate,
         aggregates.ShipmentProgress,
         aggregates.TerminalFlow,
+        dedup.LiveDimensions,
         dedup.UniqueMovements,
         joins.LiveFact,
         joins.StayDecisions,
@@ -63,7 +66,15 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Carry newly landed files through all layers, and list the files that were rejected."""
     warehouse = Warehouse(spark, args.root)
-    cycle = Cycle(warehouse, LandingFolder(spark, args.landing), with_star=not args.no_star)
+    live_star = (dedup.LiveDimensions, joins.LiveFact) if args.star == "live" else ()
+    cycle = Cycle(
+        warehouse,
+        LandingFolder(spark, args.landing),
+        with_star=args.star == "rebuild",
+        throughput_time=args.throughput_time,
+        reload_changed=args.reload_changed,
+        views=[view(warehouse) for view in live_star],
+    )
     if args.every is None:
         cycle.run(args.now)
     else:
@@ -105,8 +116,46 @@ def _live(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Show a business report over the stored fact."""
-    return getattr(reports, args.report)(Warehouse(spark, args.root).tables[FACT].read())
+    """Show a business report over the clean tables, or the cube of all three."""
+    warehouse = Warehouse(spark, args.root)
+    clean = [warehouse.clean(feed).read() for feed in FEEDS]
+    if args.report == "cube":
+        return reports.cube(*clean)
+    return getattr(reports, args.report)(fact_totals(*clean, [reports.REPORT_COLUMNS[args.report]]))
+
+
+def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Make the tables readable by name in other sessions of the same catalog, from now on."""
+    return listed(spark, "view", Warehouse(spark, args.root).publish(args.prefix))
+
+
+def _withdraw(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take the rows of some of a feed's files out of every layer."""
+    warehouse = Warehouse(spark, args.root)
+    files = labelled(listed(spark, "source_file", args.paths), feed=args.feed)
+    maintenance.withdraw_files(warehouse, files, args.now)
+    return warehouse.row_counts().orderBy("table_name")
+
+
+def _suspend(spark: SparkSession, args: Namespace) -> None:
+    """Let cycles pass over a feed until it is resumed."""
+    Warehouse(spark, args.root).suspend(_FEEDS[args.feed])
+
+
+def _resume(spark: SparkSession, args: Namespace) -> None:
+    """Let the next cycle catch up on a suspended feed."""
+    Warehouse(spark, args.root).resume(_FEEDS[args.feed])
+
+
+def _history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show what the tasks of past cycles did, the latest first."""
+    runs = task_history(Warehouse(spark, args.root).run_history, args.feed, args.task, args.start)
+    return runs.orderBy(runs.started_at.desc())
+
+
+def _pending(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the rows that wait for one of a feed's hops, without consuming them."""
+    return hops.pending_rows(Warehouse(spark, args.root), _FEEDS[args.feed], args.hop)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -133,7 +182,8 @@ def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _drift(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the figures of a KPI table that a backfill would change."""
-    warehouse, kpi = Warehouse(spark, args.root), _KPIS[args.kpi]
+    warehouse = Warehouse(spark, args.root)
+    (kpi,) = (kpi for kpi in warehouse.kpis() if kpi.name == args.kpi)
     clean = [warehouse.clean(feed).read() for feed in kpi.feeds]
     return kpi.drift(warehouse.tables[kpi.name].read(), *clean)
 
@@ -155,7 +205,23 @@ def _parser() -> ArgumentParser:
         "--extract": dict(required=True, help="a folder with the feeds' history as Parquet"),
         "--now": dict(type=datetime.fromisoformat, default=datetime.now(), help="the run's clock"),
         "--since": dict(type=date.fromisoformat, help="the first day (default: all days)"),
-        "--no-star": dict(action="store_true", help="do not rebuild the dimensions and the fact"),
+        "--star": dict(
+            choices=["rebuild", "live", "none"],
+            default="rebuild",
+            help="rebuild the dimensions and the fact, add only what is new, or leave them alone",
+        ),
+        "--throughput-time": dict(
+            choices=[field.name for field in MOVEMENTS.time_fields],
+            default=MOVEMENTS.event_time,
+            help="the time that dates a movement; changing it recounts all days",
+        ),
+        "--reload-changed": dict(action="store_true", help="load a changed file again"),
+        "--prefix": dict(default="", help="put this before the databases' names"),
+        "--feed": dict(choices=_FEEDS),
+        "--task": dict(help="load, type, split, kpi, star or upkeep"),
+        "--start": dict(type=datetime.fromisoformat, help="the earliest clock to show"),
+        "hop": dict(choices=["type", "split"]),
+        "paths": dict(nargs="+", help="paths within the landing folder"),
         "--every": dict(
             type=int,
             nargs="?",
@@ -164,20 +230,26 @@ def _parser() -> ArgumentParser:
             help="keep running on the real clock (default interval: %(const)s)",
         ),
         "feed": dict(choices=_FEEDS),
-        "kpi": dict(choices=_KPIS),
+        "kpi": dict(choices=[kpi.name for kpi in KPIS]),
         "view": dict(choices=_VIEWS),
         "report": dict(choices=[*reports.REPORT_COLUMNS, "cube"]),
         "query": dict(choices=sorted(ready_made_queries()), metavar="QUERY", help="%(choices)s"),
         "statement": dict(help="a SELECT statement"),
     }
     commands: dict[Command, list[str]] = {
-        _run: ["--root", "--landing", "--now", "--every", "--no-star"],
+        _run: "--root --landing --now --every --star --throughput-time --reload-changed".split(),
         _import: ["--root", "--extract", "--now"],
         _backfill: ["--root", "--now", "--since"],
         _replay: ["feed", "--root"],
         _compact: ["feed", "--root"],
         _live: ["view", "--root", "--now", "--every"],
         _report: ["report", "--root"],
+        _publish: ["--root", "--prefix"],
+        _withdraw: ["feed", "paths", "--root", "--now"],
+        _suspend: ["feed", "--root"],
+        _resume: ["feed", "--root"],
+        _history: ["--root", "--feed", "--task", "--start"],
+        _pending: ["feed", "hop", "--root"],
         _sql: ["statement", "--root"],
         _tables: ["--root"],
         _backlog: ["--root"],

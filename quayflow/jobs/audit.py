@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,7 +13,7 @@ from quayflow.operators.frames import labelled, listed, stack
 from quayflow.operators.validation import broken_count, error_reason, is_clean
 from quayflow.sources.tables import Route, Table, write_routes
 from quayflow.streaming.hops import pending_rows
-from quayflow.warehouse import Warehouse
+from quayflow.warehouse import Warehouse, without_bookkeeping
 
 _LAYERS = ("raw", "typed", "clean", "error")
 
@@ -34,19 +36,64 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
 def backlog(warehouse: Warehouse) -> DataFrame:
     """For each hop that is behind, how many rows wait for it and when the oldest of them landed."""
     waiting = stack(
-        labelled(
-            pending_rows(table, warehouse.progress(f"{hop}_{feed.name}")).select("landed_at"),
-            feed=feed.name,
-            hop=hop,
-        )
+        labelled(pending_rows(warehouse, feed, hop).select("landed_at"), feed=feed.name, hop=hop)
         for feed in warehouse.feeds
-        for hop, table in (("type", warehouse.raw(feed)), ("split", warehouse.typed(feed)))
+        for hop in ("type", "split")
     )
     return waiting.groupBy("feed", "hop").agg(
         F.count("*").alias("pending_rows"), F.min("landed_at").alias("oldest_landed_at")
     )
 
 
+def row_changes(warehouse: Warehouse, before: Mapping[str, DataFrame]) -> DataFrame:
+    """How many rows each table had ``before``, has now, and has lost and gained; stamps aside."""
+
+    def described(name: str, rows: DataFrame, side: str) -> DataFrame:
+        rows = without_bookkeeping(name, rows).drop("error_logged_time", "last_updated_ts")
+        values = F.array(*[F.col(column).cast("string") for column in rows.columns])
+        return labelled(rows.select(values.alias("row")), table_name=name, **{side: 1})
+
+    sides = [described(name, rows, "before") for name, rows in before.items()]
+    sides += [described(name, warehouse.tables[name].read(), "after") for name in before]
+    gained = F.col("after") - F.col("before")
+    return (
+        stack([listed(warehouse.spark, "table_name", before), *sides])
+        .groupBy("table_name", "row")
+        .agg(F.count("before").alias("before"), F.count("after").alias("after"))
+        .groupBy("table_name")
+        .agg(
+            F.sum("before").alias("rows_before"),
+            F.sum("after").alias("rows_after"),
+            F.sum(F.greatest(-gained, F.lit(0))).alias("rows_removed"),
+            F.sum(F.greatest(gained, F.lit(0))).alias("rows_added"),
+        )
+    )
+
+
+def column_profile(spark: SparkSession, published: Sequence[str]) -> DataFrame:
+    """The rows, nulls and distinct values of each column of tables that are known by name alone."""
+    cells, columns = [], []
+    for view in published:
+        database, name = view.split(".")
+        rows = without_bookkeeping(name, spark.table(view))
+        own = [f"{database.rpartition('_')[2]}.{name}.{column}" for column in rows.columns]
+        pairs = ", ".join(f"'{label}', string({value})" for label, value in zip(own, rows.columns))
+        cells.append(rows.selectExpr(f"stack({len(own)}, {pairs}) AS (label, value)", "1 AS n"))
+        columns += own
+    parts = ("layer", "table_name", "column_name")
+    return (
+        stack([*cells, listed(spark, "label", columns)])
+        .groupBy("label", "value")
+        .agg(F.count("n").alias("n"))
+        .groupBy(*[F.split("label", r"\.")[place].alias(part) for place, part in enumerate(parts)])
+        .agg(
+            F.sum("n").alias("row_count"),
+            F.zeroifnull(F.sum(F.when(F.isnull("value"), F.col("n")))).alias("null_rows"),
+            F.count("value").alias("distinct_values"),
+        )
+    )
+
+
 class RuleTargets:
     """A table per validation rule, holding every row that breaks it.
 

@@ -8,14 +8,21 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
-from quayflow.feeds import Feed
-from quayflow.jobs.gold import refresh_gold
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quayflow.feeds import MOVEMENTS, Feed
+from quayflow.functions.times import wall_clock
+from quayflow.jobs import gold, maintenance
 from quayflow.jobs.run_log import RunLog
-from quayflow.plans.kpis import KPIS, LOOKBACK_DAYS, Kpi, lookback_start
+from quayflow.plans.kpis import KPIS, LOOKBACK_DAYS, THROUGHPUT, Kpi, lookback_start, throughput_by
+from quayflow.scratch import cached
 from quayflow.session import side_by_side
 from quayflow.sources.landing import LandingFolder
-from quayflow.streaming.hops import carry_feed
+from quayflow.streaming import hops
+from quayflow.streaming.views import LiveView
 from quayflow.warehouse import Warehouse
 
 INTERVAL_SECONDS = 120
@@ -29,6 +36,10 @@ class Cycle:
 
     All progress is saved with the tables, so any later run, in any process, picks up where the
     last one ended or failed. Running again with the same clock and no new files changes no data.
+
+    ``throughput_time`` dates a movement for the throughput table; changing it recounts all days.
+    With ``reload_changed``, a file that was corrected under its old name is loaded again. The
+    star is rebuilt from all clean rows, so with a long history keep live ``views`` instead.
     """
 
     warehouse: Warehouse
@@ -36,22 +47,57 @@ class Cycle:
     kpis: Sequence[Kpi] = KPIS
     with_star: bool = True
     lookback_days: int = LOOKBACK_DAYS
+    throughput_time: str = MOVEMENTS.event_time
+    reload_changed: bool = False
+    views: Sequence[LiveView] = ()
 
     def run(self, now: datetime) -> None:
         """Run once. ``now`` stamps the rows and decides which KPI days are still open."""
-        warehouse = self.warehouse
+        warehouse, spark = self.warehouse, self.warehouse.spark
         warehouse.create()
-        with RunLog(warehouse.run_history, now) as run:
+        suspended = warehouse.suspended_feeds()
+        with RunLog(warehouse.run_history, now) as run, cached(self.landing.files()) as found:
+            side_by_side(spark, partial(self._carry, run, now, found, suspended), warehouse.feeds)
+            # The gold tables draw on several feeds each, so they wait for all of them.
+            steps = [partial(self._refresh, run, now, suspended, kpi) for kpi in self.kpis]
+            jobs = {view.name: partial(view.update, now) for view in self.views}
+            if self.with_star:
+                jobs["star"] = partial(gold.rebuild_star, warehouse)
+            steps += [run.task(None, name)(job) for name, job in jobs.items()]
+            side_by_side(spark, lambda step: step(), steps)
+            with run.task(None, "upkeep"):
+                maintenance.tidy_up(warehouse, lookback_start(now, self.lookback_days))
 
-            def carry(feed: Feed) -> None:
-                with run.step(feed.name):
-                    carry_feed(warehouse, feed, self.landing, now)
+    def _carry(
+        self, run: RunLog, now: datetime, found: DataFrame, suspended: set[str], feed: Feed
+    ) -> None:
+        warehouse = self.warehouse
+        load = partial(hops.load_new_files, warehouse, feed, self.landing, now, self.reload_changed)
+        split = partial(hops.split_new_rows, warehouse, feed, now)
+        tasks = {
+            "load": (partial(load, found), [warehouse.raw(feed)]),
+            "type": (partial(hops.type_new_rows, warehouse, feed), [warehouse.typed(feed)]),
+            "split": (split, [warehouse.clean(feed), warehouse.errors(feed)]),
+        }
+        for task, (hop, targets) in tasks.items():
+            if feed.name in suspended:
+                run.skip(feed.name, task)
+                continue
+            with run.task(feed.name, task) as written:
+                next_version = targets[0].version() + 1
+                hop()
+                written += [table.read_appends(next_version) for table in targets]
 
-            side_by_side(warehouse.spark, carry, warehouse.feeds)
-            # The gold tables draw on several feeds each, so they wait for all of them.
-            with run.step("gold"):
-                since = lookback_start(now, self.lookback_days)
-                refresh_gold(warehouse, now, since, self.kpis, self.with_star)
+    def _refresh(self, run: RunLog, now: datetime, suspended: set[str], kpi: Kpi) -> None:
+        kpi = throughput_by(self.throughput_time) if kpi is THROUGHPUT else kpi
+        feed = kpi.feeds[0].name
+        if feed in suspended:
+            run.skip(feed, "kpi")
+            return
+        with run.task(feed, "kpi") as written:
+            gold.refresh_kpi(self.warehouse, kpi, now, lookback_start(now, self.lookback_days))
+            stored = self.warehouse.tables[kpi.name].read()
+            written.append(stored.where(F.col("last_updated_ts") == wall_clock(now)))
 
     def keep_running(
         self,
@@ -61,13 +107,17 @@ class Cycle:
     ) -> None:
         """Start a run every interval, or at once after a longer one, for ever or ``cycles`` times.
 
-        Versions of the gold tables that this loop wrote and has since replaced twice are removed.
+        A run that fails is logged and entered in the run history, and the next one takes up its
+        work. Copies of tables that this loop wrote and has since replaced twice are removed.
         """
         for number in itertools.count(1):
             started = time.monotonic()
-            self.run(clock())
-            for table in self.warehouse.tables.values():
-                table.discard_own_old_versions()
+            try:
+                self.run(clock())
+                for table in self.warehouse.all_tables():
+                    table.discard_own_old_versions()
+            except Exception:
+                log.exception("cycle %d failed", number)
             took = time.monotonic() - started
             log.info("cycle %d took %.1f s", number, took)
             if number == cycles:

@@ -9,24 +9,22 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayflow.feeds import FEEDS
-from quayflow.functions.times import wall_clock
+from quayflow.feeds import FEEDS, MOVEMENTS, Feed
+from quayflow.functions.times import day_of, wall_clock
+from quayflow.operators.frames import stack
 from quayflow.operators.merge import upsert
-from quayflow.plans.kpis import KPIS, Kpi
-from quayflow.plans.star import star_tables
+from quayflow.plans.kpis import ARRIVAL_COLUMNS, Kpi, condense_arrivals
+from quayflow.plans.star import STAR_COLUMNS, star_tables
+from quayflow.scratch import temporary_steps
 from quayflow.session import side_by_side
 from quayflow.warehouse import Warehouse
 
 
 def refresh_gold(
-    warehouse: Warehouse,
-    now: datetime,
-    since: date | None,
-    kpis: Sequence[Kpi] = KPIS,
-    with_star: bool = True,
+    warehouse: Warehouse, now: datetime, since: date | None, with_star: bool = True
 ) -> None:
     """Refresh the KPI tables from ``since`` on and rebuild the star, all side by side."""
-    steps = [partial(refresh_kpi, warehouse, kpi, now, since) for kpi in kpis]
+    steps = [partial(refresh_kpi, warehouse, kpi, now, since) for kpi in warehouse.kpis()]
     if with_star:
         steps.append(partial(rebuild_star, warehouse))
     side_by_side(warehouse.spark, lambda step: step(), steps)
@@ -42,24 +40,71 @@ def refresh_kpi(
 ) -> None:
     """Recompute the days from ``since`` on and upsert them, stamped ``now``; older days stay.
 
-    ``since=None`` backfills all days. ``clean`` gives the rows of the KPI's feeds if they are not
-    to come from the warehouse's own clean tables. For ``null_safe``, see ``upsert``.
+    All days are replaced if ``since`` is ``None``, or if the stored ones are dated by another time
+    than the KPI's. ``clean`` gives the rows of the KPI's feeds if they are not to come from the
+    warehouse's own tables. For ``null_safe``, see ``upsert``.
     """
+    table = warehouse.tables[kpi.name]
+    if table.version() and table.contents().note != kpi.dated_by:
+        since = None
     if clean is None:
-        clean = [warehouse.clean(feed).read() for feed in kpi.feeds]
-    covered = F.lit(True) if since is None else F.col(kpi.day) >= since
-    fresh = kpi.compute(since, *clean).where(covered).withColumn("last_updated_ts", wall_clock(now))
+        clean = [kpi_input(warehouse, kpi, feed, since) for feed in kpi.feeds]
+    rows = kpi.compute(since, *clean).withColumn("last_updated_ts", wall_clock(now))
+    if since is not None:
+        covered = F.col(kpi.day) >= since
+        stored = table.read().where(~covered) if kpi.days_can_empty else table.read()
+        rows = upsert(stored, rows.where(covered), kpi.keys, null_safe)
+    table.replace(rows, note=kpi.dated_by)
 
-    table = warehouse.tables[kpi.name]
-    stored = table.read().where(~covered) if kpi.days_can_empty else table.read()
-    table.replace(upsert(stored, fresh, kpi.keys, null_safe))
+
+def kpi_input(warehouse: Warehouse, kpi: Kpi, feed: Feed, since: date | None) -> DataFrame:
+    """As little of a feed's clean rows as gives the KPI's days from ``since`` on."""
+    if since is not None and kpi.follows_days_of(feed):
+        return warehouse.clean(feed).read_from("event_date", since)
+    if since is not None and feed is MOVEMENTS and feed is not kpi.feeds[0]:
+        return _arrivals(warehouse, since)
+    return warehouse.clean(feed).read()
+
+
+def _arrivals(warehouse: Warehouse, since: date) -> DataFrame:
+    """The summary of old arrivals, the days after it, and the rows that came after it.
+
+    Some rows are given twice, which changes no first or latest arrival.
+    """
+    clean = warehouse.clean(MOVEMENTS)
+    version, before = _summarised(warehouse)
+    if not version or before > since:
+        return clean.read()
+    summary = warehouse.arrivals.read().withColumn("event_date", day_of("arrival_time"))
+    parts = [summary, clean.read_from("event_date", before), clean.read_appends(version + 1)]
+    return stack(rows.select(*ARRIVAL_COLUMNS, "event_date") for rows in parts)
+
+
+def _summarised(warehouse: Warehouse) -> tuple[int, date]:
+    """The version of the clean movements, and the day before which the summary stands for them."""
+    version, before = (warehouse.arrivals.contents().note or f"0 {date.min}").split()
+    if int(version) < warehouse.clean(MOVEMENTS).contents().replaced_at:
+        return 0, date.min
+    return int(version), date.fromisoformat(before)
+
+
+def summarise_arrivals(warehouse: Warehouse, before: date, after_writes: int = 24) -> None:
+    """Condense the movements of the days ``before`` the open ones, once enough were written.
+
+    The on-time and clearance refreshes then read this summary in place of those movements.
+    """
+    version = warehouse.clean(MOVEMENTS).version()
+    if version - _summarised(warehouse)[0] >= after_writes:
+        old = _arrivals(warehouse, before).where(F.col("event_date") < before)
+        warehouse.arrivals.replace(condense_arrivals(old), note=f"{version} {before}")
 
 
 def rebuild_star(warehouse: Warehouse) -> None:
     """Replace the dimensions and the fact, unless they were built from these very clean tables."""
+    spark, tables = warehouse.spark, warehouse.tables
     clean = [warehouse.clean(feed) for feed in FEEDS]
     token = "from-" + "-".join(str(table.version()) for table in clean)
-    star = star_tables(*[table.read() for table in clean])
-    side_by_side(
-        warehouse.spark, lambda name: warehouse.tables[name].replace(star[name], token), star
-    )
+    if outdated := [name for name in STAR_COLUMNS if not tables[name].has_stored(token)]:
+        with temporary_steps(spark):
+            star = star_tables(*[table.read() for table in clean])
+            side_by_side(spark, lambda name: tables[name].replace(star[name], token), outdated)

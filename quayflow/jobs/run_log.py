@@ -1,4 +1,4 @@
-"""The run history: which steps ran when, for how long, and why any of them failed."""
+"""The run history: what each task did in each cycle, for how long, and why if it failed."""
 
 from __future__ import annotations
 
@@ -8,35 +8,78 @@ from contextlib import contextmanager
 from datetime import datetime
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from quayflow.functions.times import wall_clock
+from quayflow.operators.frames import stack
 from quayflow.sources.tables import Table
 
+SUCCEEDED, FAILED, SUSPENDED = "SUCCEEDED", "FAILED", "SUSPENDED"
+
 
 class RunLog:
-    """Notes the steps of one run, also from several threads, and stores them when the run ends."""
+    """Notes the tasks of one run, also from several threads, and stores them when the run ends."""
 
     def __init__(self, history: Table, now: datetime):
         self._history = history
         self._now = now
-        self._entries: list[dict] = []
+        self._entries: list[tuple[dict, list[DataFrame]]] = []
 
     def __enter__(self) -> RunLog:
         return self
 
     def __exit__(self, *failure: object) -> None:
         if self._entries:
-            entries = pa.Table.from_pylist(self._entries)
-            self._history.append(self._history.spark.createDataFrame(entries, self._history.schema))
+            self._count_written_rows()
+            entries = pa.Table.from_pylist([entry for entry, _ in self._entries])
+            entries = entries.select(self._history.schema.fieldNames())
+            rows = self._history.spark.createDataFrame(entries, self._history.schema)
+            self._history.append(rows.coalesce(1))
 
     @contextmanager
-    def step(self, name: str) -> Iterator[None]:
-        """Note how the block went. A failure is noted and raised again."""
-        entry = {"run_clock": self._now, "step": name, "started_at": datetime.now()}
-        started, error = time.monotonic(), None
+    def task(
+        self, feed: str | None, task: str, state: str = SUCCEEDED
+    ) -> Iterator[list[DataFrame]]:
+        """Note how the block went; it adds the rows that it wrote to the list that it is given.
+
+        A failure is noted and raised again.
+        """
+        entry = {"scheduled_time": self._now, "feed": feed, "task": task, "state": state}
+        entry |= {"rows_written": 0, "error_rows": 0, "started_at": datetime.now(), "error": None}
+        started, written = time.monotonic(), []
         try:
-            yield
+            yield written
         except BaseException as failure:
-            error = f"{type(failure).__name__}: {failure}"
+            entry |= {"state": FAILED, "error": f"{type(failure).__name__}: {failure}"}
             raise
         finally:
-            self._entries.append(entry | {"seconds": time.monotonic() - started, "error": error})
+            self._entries.append((entry | {"run_seconds": time.monotonic() - started}, written))
+
+    def skip(self, feed: str, task: str) -> None:
+        """Note that a suspended task did not run."""
+        with self.task(feed, task, SUSPENDED):
+            pass
+
+    def _count_written_rows(self) -> None:
+        """One job counts for all tasks. Rows that have an ``error_reason`` were quarantined."""
+        marked = [
+            rows.selectExpr(f"{number} AS entry", f"{'error_reason' in rows.columns} AS is_error")
+            for number, (_, written) in enumerate(self._entries)
+            for rows in written
+        ]
+        counts = stack(marked).groupBy("entry", "is_error").count().collect() if marked else []
+        for number, is_error, count in counts:
+            entry, _ = self._entries[number]
+            entry["rows_written"] += count
+            entry["error_rows"] += count if is_error else 0
+
+
+def task_history(
+    history: Table, feed: str | None = None, task: str | None = None, start: datetime | None = None
+) -> DataFrame:
+    """The stored runs, or only those of one feed, of one task, or scheduled from ``start`` on."""
+    runs = history.read()
+    for column, wanted in (("feed", feed), ("task", task)):
+        runs = runs.where(F.col(column) == wanted) if wanted else runs
+    return runs.where(F.col("scheduled_time") >= wall_clock(start)) if start else runs

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from quayflow.plans.shipments import is_on_time, with_actual_arrival
 LOOKBACK_DAYS = 1
 CLEARANCE_LIMIT_HOURS = 24
 
+# All that the on-time and clearance KPIs need to know of a movement.
+ARRIVAL_COLUMNS = ("shipment_id", "container_id", "arrival_time")
+
 
 def lookback_start(now: datetime, days: int = LOOKBACK_DAYS) -> date:
     """The first day that a refresh at ``now`` covers: yesterday, by default."""
@@ -64,8 +68,24 @@ def daily_clearance(decisions: DataFrame, limit_hours: int = CLEARANCE_LIMIT_HOU
     )
 
 
-def _throughput_since(since: date | None, movements: DataFrame) -> DataFrame:
-    return daily_throughput(from_day(movements, MOVEMENTS, since))
+def condense_arrivals(movements: DataFrame) -> DataFrame:
+    """Each shipment's first arrival and each container's last, as rows with just that one id.
+
+    For the KPIs of days after all of these movements, this says as much as they do.
+    """
+    picks = {"shipment_id": F.min, "container_id": F.max}
+    return stack(
+        movements.dropna(subset=key).groupBy(key).agg(pick("arrival_time").alias("arrival_time"))
+        for key, pick in picks.items()
+    )
+
+
+def _throughput_since(time_column: str, since: date | None, movements: DataFrame) -> DataFrame:
+    if time_column == MOVEMENTS.event_time:
+        movements = from_day(movements, MOVEMENTS, since)
+    elif since is not None:
+        movements = movements.where(F.col(time_column) >= F.lit(since).cast("timestamp_ntz"))
+    return daily_throughput(movements, time_column)
 
 
 def _on_time_since(since: date | None, shipments: DataFrame, movements: DataFrame) -> DataFrame:
@@ -93,7 +113,8 @@ class Kpi:
 
     ``compute`` takes a first day, or ``None`` for all days, and the clean rows of ``feeds``. Its
     result is right from that day on. With ``days_can_empty`` a late row can move others to an
-    earlier day, so that a stored day may have to go.
+    earlier day, so that a stored day may have to go. ``dated_by`` names the time of the first feed
+    that decides a row's day, if one does.
     """
 
     name: str
@@ -102,11 +123,16 @@ class Kpi:
     feeds: tuple[Feed, ...]
     compute: Callable[..., DataFrame]
     days_can_empty: bool = False
+    dated_by: str | None = None
 
     @property
     def day(self) -> str:
         return self.keys[-1]
 
+    def follows_days_of(self, feed: Feed) -> bool:
+        """Whether the feed's rows matter only to the day of their own event time."""
+        return feed is self.feeds[0] and self.dated_by == feed.event_time
+
     def drift(self, stored: DataFrame, *clean: DataFrame) -> DataFrame:
         """The figures that a backfill would change, each as it is ``stored`` and as ``correct``."""
         fresh, keys = self.compute(None, *clean), list(self.keys)
@@ -119,16 +145,44 @@ class Kpi:
             .where(~F.col("stored").eqNullSafe(F.col("correct")))
         )
 
+    def drifted_days(
+        self, names: Mapping[str, str], stored: DataFrame, *clean: DataFrame
+    ) -> DataFrame:
+        """The rows that a backfill would change, add or remove, with the figures of both sides.
+
+        ``names`` gives each figure a short name, which follows ``stored_`` and ``true_``. The
+        figures of a side that lacks the row are null.
+        """
+        keys, sides = list(self.keys), {"stored": stored, "true": self.compute(None, *clean)}
+
+        def figures(side: str) -> DataFrame:
+            named = [F.col(figure).alias(name) for figure, name in names.items()]
+            return sides[side].select(*keys, F.struct(*named).alias(side))
+
+        by_key = stack(map(figures, sides)).groupBy(*keys)
+        both = by_key.agg(*[F.max(side).alias(side) for side in sides])
+        flat = [F.col(one)[name].alias(f"{one}_{name}") for one in sides for name in names.values()]
+        return both.where(~both["stored"].eqNullSafe(both["true"])).select(*keys, *flat)
+
+
+def throughput_by(time_column: str) -> Kpi:
+    """The throughput KPI with movements dated by ``arrival_time`` or by ``departure_time``."""
+    if time_column not in [field.name for field in MOVEMENTS.time_fields]:
+        raise ValueError(f"movements have no time named {time_column}")
+    return Kpi(
+        name="daily_container_throughput",
+        stored_schema=(
+            "terminal_id string, event_date date, container_count bigint, "
+            "last_updated_ts timestamp_ntz"
+        ),
+        keys=("terminal_id", "event_date"),
+        feeds=(MOVEMENTS,),
+        compute=partial(_throughput_since, time_column),
+        dated_by=time_column,
+    )
 
-THROUGHPUT = Kpi(
-    name="daily_container_throughput",
-    stored_schema=(
-        "terminal_id string, event_date date, container_count bigint, last_updated_ts timestamp_ntz"
-    ),
-    keys=("terminal_id", "event_date"),
-    feeds=(MOVEMENTS,),
-    compute=_throughput_since,
-)
+
+THROUGHPUT = throughput_by(MOVEMENTS.event_time)
 
 ON_TIME = Kpi(
     name="shipment_on_time_performance",
@@ -151,6 +205,7 @@ CLEARANCE = Kpi(
     keys=("clearance_date",),
     feeds=(CUSTOMS, MOVEMENTS),
     compute=_clearance_since,
+    dated_by=CUSTOMS.event_time,
 )
 
 KPIS = (THROUGHPUT, ON_TIME, CLEARANCE)

@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayflow.feeds import CUSTOMS, FEEDS, MOVEMENTS, SHIPMENTS, Feed
-from quayflow.functions.times import wall_clock
 from quayflow.operators.frames import labelled, stack
 from quayflow.queries.replay import (
     CLOSING_CLOCK,
     CYCLE_CLOCKS,
     Clocks,
+    cycle_number,
     new_landing,
     new_warehouse,
     periods,
     restored_landing,
 )
+from quayflow.scratch import cached, materialize
 from quayflow.session import side_by_side
 from quayflow.sources.csv_format import NULL_TOKENS, parse_records
 from quayflow.sources.extracts import Extract
 from quayflow.streaming.hops import load_new_files
+from quayflow.warehouse import Warehouse
 
 
 def list_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +34,7 @@ def list_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of the load: each non-empty file's number of records, or why it is malformed."""
+    """A dry run of the load: each file's number of records, or why it is malformed."""
     scans = _scans(Extract(spark, data_dir))
     return (
         stack(labelled(scan, feed=feed.name) for feed, scan in scans.items())
@@ -55,7 +58,8 @@ def csv_null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scans(extract: Extract) -> dict[Feed, DataFrame]:
     landing = restored_landing(extract)
-    return {feed: landing.scan(landing.files(feed), feed) for feed in FEEDS}
+    found = materialize(landing.files())
+    return {feed: landing.scan(found, feed) for feed in FEEDS}
 
 
 def load_movement_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,12 +85,38 @@ def _load(extract: Extract, feed: Feed) -> DataFrame:
 
 def load_files_once(spark: SparkSession, data_dir: str, clocks: Clocks = CYCLE_CLOCKS) -> DataFrame:
     """The load history after a load at each clock: which cycle took each file, and to what end."""
-    warehouse, landing = new_warehouse(spark), new_landing(spark)
     archive = Extract(spark, data_dir).landed_files()
-    for period in periods(clocks):
-        landing.restore(period.new(archive))
-        load = partial(load_new_files, warehouse, landing=landing, now=period.clock)
-        side_by_side(spark, load, FEEDS)
-    cycle = F.array_position(F.array(*map(wall_clock, clocks)), F.col("loaded_at")).cast("int")
+    warehouse = _load_uploads([period.new(archive) for period in periods(clocks)], clocks)
+    return _attempts(warehouse, clocks)
+
+
+def load_with_corrections(uploads: Sequence[DataFrame], clocks: Clocks = CYCLE_CLOCKS) -> DataFrame:
+    """Every attempt to load files that senders may overwrite, with each path's final bronze rows.
+
+    Before each clock one of the ``uploads`` (``file_path``, ``content``) lands. A file is tried
+    again whenever its content has changed, also after a rejection, and never otherwise.
+    """
+    warehouse = _load_uploads(uploads, clocks, reload_changed=True)
+    paths = [labelled(warehouse.raw(feed).read(), feed=feed.name) for feed in FEEDS]
+    stored = stack(paths).groupBy("feed", F.col("source_file").alias("file_path")).count()
+    attempts = _attempts(warehouse, clocks).join(stored, ["feed", "file_path"], "left")
+    return attempts.withColumn("bronze_rows", F.zeroifnull("count")).drop("count")
+
+
+def _load_uploads(
+    uploads: Sequence[DataFrame], clocks: Clocks, reload_changed: bool = False
+) -> Warehouse:
+    spark = uploads[0].sparkSession
+    root, landing = new_warehouse(spark).root, new_landing(spark)
+    for files, now in zip(uploads, clocks, strict=True):
+        landing.restore(files)
+        with cached(landing.files()) as found:
+            how = {"landing": landing, "now": now, "reload_changed": reload_changed, "found": found}
+            side_by_side(spark, partial(load_new_files, Warehouse(spark, root), **how), FEEDS)
+    return Warehouse(spark, root)
+
+
+def _attempts(warehouse: Warehouse, clocks: Clocks) -> DataFrame:
     history = warehouse.load_history().withColumnRenamed("source_file", "file_path")
-    return history.select("feed", "file_path", cycle.alias("cycle"), "outcome", "rows_loaded")
+    cycle = cycle_number("loaded_at", clocks)
+    return history.select("feed", "file_path", cycle, "outcome", "rows_loaded")

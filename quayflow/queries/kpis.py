@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
+from itertools import chain, repeat
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,8 +31,8 @@ def customs_arrival_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookback_filter(spark: SparkSession, data_dir: str, now: datetime = CLOSING_CLOCK) -> DataFrame:
     """The clean movements that a refresh at ``now`` counts: those from midnight yesterday on."""
-    movements = Extract(spark, data_dir).clean(MOVEMENTS).select(*MOVEMENTS.columns)
-    return kpis.from_day(movements, MOVEMENTS, kpis.lookback_start(now))
+    recent = Extract(spark, data_dir).clean(MOVEMENTS, kpis.lookback_start(now))
+    return recent.select(*MOVEMENTS.columns)
 
 
 def daily_container_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,26 +54,26 @@ def refresh_throughput(
     spark: SparkSession, data_dir: str, clocks: Clocks = CYCLE_CLOCKS
 ) -> DataFrame:
     """The stored throughput table after a backfill and later refreshes of the recent days."""
-    return _refresh(Extract(spark, data_dir), kpis.THROUGHPUT, clocks)
+    return _refresh(Extract(spark, data_dir), [kpis.THROUGHPUT], clocks)
 
 
 def refresh_on_time(spark: SparkSession, data_dir: str, clocks: Clocks = CYCLE_CLOCKS) -> DataFrame:
     """The stored on-time table after a backfill and later refreshes of the recent days."""
-    return _refresh(Extract(spark, data_dir), kpis.ON_TIME, clocks)
+    return _refresh(Extract(spark, data_dir), [kpis.ON_TIME], clocks)
 
 
 def refresh_clearance(
     spark: SparkSession, data_dir: str, clocks: Clocks = CYCLE_CLOCKS
 ) -> DataFrame:
     """The stored clearance table after a backfill and later refreshes of the recent days."""
-    return _refresh(Extract(spark, data_dir), kpis.CLEARANCE, clocks)
+    return _refresh(Extract(spark, data_dir), [kpis.CLEARANCE], clocks)
 
 
 def merge_throughput_plain_keys(
     spark: SparkSession, data_dir: str, clocks: Clocks = CYCLE_CLOCKS
 ) -> DataFrame:
     """The throughput table as SQL's ``MERGE`` keeps it: a null terminal is inserted every time."""
-    return _refresh(Extract(spark, data_dir), kpis.THROUGHPUT, clocks, null_safe=False)
+    return _refresh(Extract(spark, data_dir), [kpis.THROUGHPUT], clocks, null_safe=False)
 
 
 def throughput_drift(
@@ -82,11 +84,58 @@ def throughput_drift(
     return kpis.THROUGHPUT.drift(stored, Extract(spark, data_dir).clean(MOVEMENTS))
 
 
-def _refresh(extract: Extract, kpi: kpis.Kpi, clocks: Clocks, null_safe: bool = True) -> DataFrame:
-    warehouse = new_warehouse(extract.spark, kpi.feeds)
-    clean = [extract.clean(feed) for feed in kpi.feeds]
-    for period in periods(clocks):
+def on_time_drift(spark: SparkSession, data_dir: str, clocks: Clocks = CYCLE_CLOCKS) -> DataFrame:
+    """The frozen days of the refreshed on-time table that late rows have left too low or high."""
+    names = {
+        "total_shipments": "total",
+        "on_time_shipments": "on_time",
+        "delayed_shipments": "delayed",
+        "on_time_percentage": "percentage",
+    }
+    return _drift(Extract(spark, data_dir), kpis.ON_TIME, clocks, names, no_count="percentage")
+
+
+def clearance_drift(spark: SparkSession, data_dir: str, clocks: Clocks = CYCLE_CLOCKS) -> DataFrame:
+    """The frozen days of the refreshed clearance table that differ from a full recount."""
+    names = {
+        "total_containers": "total",
+        "avg_clearance_hours": "avg_hours",
+        "delayed_containers": "delayed",
+    }
+    return _drift(Extract(spark, data_dir), kpis.CLEARANCE, clocks, names, no_count="avg_hours")
+
+
+def switch_throughput_time(
+    spark: SparkSession,
+    data_dir: str,
+    clocks: Clocks = CYCLE_CLOCKS,
+    times: Sequence[str] = ("arrival_time", "departure_time"),
+) -> DataFrame:
+    """The throughput table when cycle after cycle dates movements by these ``times``."""
+    return _refresh(Extract(spark, data_dir), [kpis.throughput_by(time) for time in times], clocks)
+
+
+def _drift(
+    extract: Extract, kpi: kpis.Kpi, clocks: Clocks, names: dict[str, str], no_count: str
+) -> DataFrame:
+    """A side that lacks a day has counts of 0."""
+    stored = _refresh(extract, [kpi], clocks)
+    days = kpi.drifted_days(names, stored, *map(extract.clean, kpi.feeds))
+    return days.fillna(0, [name for name in days.columns[1:] if not name.endswith(no_count)])
+
+
+def _refresh(
+    extract: Extract, settings: Sequence[kpis.Kpi], clocks: Clocks, null_safe: bool = True
+) -> DataFrame:
+    """Each cycle keeps the KPI as the next of ``settings`` has it, and the last one stays."""
+    warehouse, before = new_warehouse(extract.spark, settings[0].feeds), None
+    for period, kpi in zip(periods(clocks), chain(settings, repeat(settings[-1]))):
         since = kpis.lookback_start(period.clock) if period.after else None
-        landed = [period.so_far(rows) for rows in clean]
+        bound = since if kpi is before else None
+        landed = [
+            period.so_far(extract.clean(feed, bound if kpi.follows_days_of(feed) else None))
+            for feed in kpi.feeds
+        ]
         refresh_kpi(warehouse, kpi, period.clock, since, landed, null_safe)
+        before = kpi
     return warehouse.tables[kpi.name].read()

@@ -28,6 +28,13 @@ def stream_error_rate(
     return _follow(Extract(spark, data_dir), aggregates.ErrorRate, clocks, _add_typed)
 
 
+def consolidate_stays(
+    spark: SparkSession, data_dir: str, clocks: Clocks = CYCLE_CLOCKS
+) -> DataFrame:
+    """One current row for each container stay, from its open, closed and corrected reports."""
+    return _follow(Extract(spark, data_dir), aggregates.CurrentStays, clocks, _add_typed)
+
+
 def stream_terminal_flow(
     spark: SparkSession, data_dir: str, clocks: Clocks = CYCLE_CLOCKS
 ) -> DataFrame:

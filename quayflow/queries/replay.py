@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayflow.feeds import FEEDS, Feed
@@ -50,6 +50,12 @@ def periods(clocks: Clocks) -> Iterator[Period]:
     return map(Period, clocks, [None, *cuts], [*cuts, None])
 
 
+def cycle_number(clock_column: str, clocks: Clocks) -> Column:
+    """Which of the clocks a column holds, counted from 1, as ``cycle``."""
+    number = F.array_position(F.array(*map(wall_clock, clocks)), F.col(clock_column))
+    return number.cast("int").alias("cycle")
+
+
 def new_warehouse(spark: SparkSession, feeds: Sequence[Feed] = FEEDS) -> Warehouse:
     """An empty warehouse in the shared folder."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"), feeds)

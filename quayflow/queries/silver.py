@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,6 @@ from quayflow.session import side_by_side
 from quayflow.sources.extracts import Extract
 from quayflow.sources.tables import Table
 from quayflow.streaming import hops
-from quayflow.streaming.runner import catch_up
 from quayflow.warehouse import Warehouse
 
 # A run over the history, and a second one that resumes with what landed since.
@@ -98,23 +98,33 @@ def pending_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze.append(before.new(raw))
     hops.type_new_rows(warehouse, MOVEMENTS)
     bronze.append(since.new(raw))
-    return hops.pending_rows(bronze, warehouse.progress("type_movements"))
+    return hops.pending_rows(warehouse, MOVEMENTS, "type")
+
+
+def pending_typed_movements(
+    spark: SparkSession, data_dir: str, clocks: Clocks = CYCLE_CLOCKS
+) -> DataFrame:
+    """The typed movements that wait for the split, which last ran a clock before the typing."""
+    warehouse = new_warehouse(spark, [MOVEMENTS])
+    _fall_behind(Extract(spark, data_dir), warehouse, clocks, MOVEMENTS)
+    waiting = hops.pending_rows(warehouse, MOVEMENTS, "split")
+    return waiting.select(*MOVEMENTS.columns, "source_file", "landed_at")
 
 
 def stream_peek(spark: SparkSession, data_dir: str, clocks: Clocks = CYCLE_CLOCKS) -> DataFrame:
     """Every hop's backlog when the split last ran at the first clock and typing at the second."""
-    extract, warehouse = Extract(spark, data_dir), new_warehouse(spark)
+    warehouse = new_warehouse(spark)
+    side_by_side(spark, partial(_fall_behind, Extract(spark, data_dir), warehouse, clocks), FEEDS)
+    return backlog(warehouse)
 
-    def fall_behind(feed: Feed) -> None:
-        for number, period in enumerate(periods(clocks), start=1):
-            warehouse.raw(feed).append(period.new(extract.raw(feed)))
-            if number <= 2:
-                hops.type_new_rows(warehouse, feed)
-            if number == 1:
-                hops.split_new_rows(warehouse, feed, period.clock)
 
-    side_by_side(spark, fall_behind, FEEDS)
-    return backlog(warehouse)
+def _fall_behind(extract: Extract, warehouse: Warehouse, clocks: Clocks, feed: Feed) -> None:
+    for number, period in enumerate(periods(clocks), start=1):
+        warehouse.raw(feed).append(period.new(extract.raw(feed)))
+        if number <= 2:
+            hops.type_new_rows(warehouse, feed)
+        if number == 1:
+            hops.split_new_rows(warehouse, feed, period.clock)
 
 
 def resume_after_stop(
@@ -147,9 +157,9 @@ def _split_but_lose_progress(warehouse: Warehouse, feed: Feed) -> None:
         hops.store_split(warehouse, feed, typed, wall_clock(CLOSING_CLOCK), token)
         raise RuntimeError(planned_stop)
 
-    progress = warehouse.progress(f"split_{feed.name}")
+    reader = warehouse.reader(f"split_{feed.name}")
     try:
-        catch_up(warehouse.typed(feed).stream(), progress, store_then_stop)
+        reader.catch_up(reader.stream(warehouse.typed(feed)), store_then_stop)
     except StreamingQueryException as failure:
         if planned_stop not in str(failure):
             raise
@@ -170,7 +180,7 @@ def compact_clean_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     days = {"landed_date": day_of("landed_at"), "event_date": day_of(MOVEMENTS.event_time)}
     clean = Extract(spark, data_dir).clean(MOVEMENTS).withColumns(days)
     table = Table(spark, scratch_folder(spark, "clean-movements"), clean.schema)
-    table.replace(clean.hint("rebalance", "landed_date"), partition_by=["landed_date"])
+    table.replace(clean.hint("rebalance", "landed_date"), by="landed_date")
     compact(table)
     return (
         table.read()

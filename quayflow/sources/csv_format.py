@@ -20,10 +20,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayflow.operators.frames import stack
 from quayflow.operators.ordered import GREATEST, Ordering
 from quayflow.operators.skew import look_up
-from quayflow.scratch import cached, materialize
+from quayflow.scratch import materialize
 from quayflow.session import built_once
 
 # Field values that mean "no value", whether quoted or not.
@@ -57,8 +56,9 @@ def _parsing_steps(
 
 def scan_texts(texts: DataFrame, width: int) -> DataFrame:
     """Scan files that are given whole, one per row, in the column ``text``. Shuffles nothing."""
+    about = [name for name in texts.columns if name != "text"]
     for step in _text_scan_steps(width):
-        texts = texts.select("source_file", "landed_at", *step)
+        texts = texts.select(*about, *step)
     return texts
 
 
@@ -84,20 +84,18 @@ def _text_scan_steps(width: int) -> list[list[Column]]:
     ]
 
 
-def scan_lines(lines: DataFrame, width: int) -> DataFrame:
-    """Scan files that are given as the ``line``s of their blocks, each block in its own order.
+def scan_lines(lines: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+    """The records and the verdicts of files given as the ``line``s of their blocks, each in order.
 
     A line continues a record if an odd number of quotes precede it in the file. That number is
     the count within its block plus the totals of the blocks before, so no task needs more than a
     block.
     """
-    # Spark sizes blocks by the cores it has at the moment. Caching pins them for both passes.
-    with cached(lines):
-        quoted = lines.withColumns(
-            {"read_order": F.monotonically_increasing_id(), "quotes": _quote_count(F.col("line"))}
-        )
-        blocks = materialize(_block_summaries(quoted))
-        records = materialize(_records_of_blocks(quoted, blocks))
+    quoted = lines.withColumns(
+        {"read_order": F.monotonically_increasing_id(), "quotes": _quote_count(F.col("line"))}
+    )
+    blocks = materialize(_block_summaries(quoted))
+    records = materialize(_records_of_blocks(quoted, blocks))
 
     counted = records.groupBy("source_file").agg(
         F.count("*").alias("record_count"),
@@ -111,7 +109,7 @@ def scan_lines(lines: DataFrame, width: int) -> DataFrame:
         .select("source_file", loaded.alias("record_count"), problem.alias("problem"))
     )
     malformed = verdicts.where(F.col("problem").isNotNull())
-    return stack([look_up(records, malformed, ["source_file"], "left_anti"), verdicts])
+    return look_up(records, malformed, ["source_file"], "left_anti"), verdicts
 
 
 def _block_summaries(lines: DataFrame) -> DataFrame:
@@ -124,8 +122,8 @@ def _block_summaries(lines: DataFrame) -> DataFrame:
     in_file = Window.partitionBy("source_file")
     so_far = in_file.orderBy("block_start")
     header_quotes = F.max("in_header").over(in_file)
-    # One LF is counted per line. Spark drops a byte order mark, which leaves 3 bytes uncounted.
-    lacks_last_lf = (F.col("file_size") - F.sum("bytes").over(in_file)).isin(-1, 3 - 1)
+    # One LF is counted per line.
+    lacks_last_lf = F.sum("bytes").over(in_file) > F.col("file_size")
     is_last = F.col("block_start") == F.max("block_start").over(in_file)
     return (
         lines.groupBy("source_file", "file_size", "block_start")

@@ -6,6 +6,8 @@ and ``landed_at``, and ``landing_files.parquet``, an archive of whole landed fil
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -29,9 +31,13 @@ class Extract:
         """All of the feed's rows, typed and with their ``error_reason``."""
         return feed.checked(self.raw(feed))
 
-    def clean(self, feed: Feed) -> DataFrame:
-        """The feed's typed rows that pass validation."""
-        return feed.clean(self.raw(feed))
+    def clean(self, feed: Feed, since: date | None = None) -> DataFrame:
+        """The feed's typed rows that pass validation; all, or those dated ``since`` a day.
+
+        Valid times sort as their text does, so that bound reaches the scan.
+        """
+        raw = self.raw(feed)
+        return feed.clean(raw.where(raw[feed.event_time] >= since.isoformat()) if since else raw)
 
     def landed_files(self) -> DataFrame:
         """The archived files, each with its path within the landing folder."""

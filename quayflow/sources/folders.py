@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,16 @@ def escape_glob(path: str) -> str:
     return "".join(f"\\{char}" if char in _GLOB_CHARACTERS else char for char in path)
 
 
+def glob_from(first: str) -> str:
+    """A pattern for ``first`` and all greater names that have their digits in the same places."""
+    greater = [
+        f"{first[:place]}[{int(digit) + 1}-9]{'?' * (len(first) - place - 1)}"
+        for place, digit in enumerate(first)
+        if digit in "012345678"
+    ]
+    return "{" + ",".join([first, *greater]) + "}"
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. All names are relative to it."""
 
@@ -26,9 +37,9 @@ class Folder:
     def _at(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
-    def absolute_path(self) -> str:
-        """The folder's path from the root of its file system, without scheme or escapes."""
-        return self._files.makeQualified(self._at("")).toUri().getPath().rstrip("/")
+    def full_path(self) -> str:
+        """The folder's path with its scheme, which means the same in every session."""
+        return self._files.makeQualified(self._at("")).toString().rstrip("/")
 
     def arrow_uri(self) -> str:
         """The folder as Arrow's file systems name it, for use inside Python tasks."""
@@ -45,6 +56,15 @@ class Folder:
         found = self._files.globStatus(self._path_class(f"{escape_glob(self.path)}/{pattern}"))
         return (status.getPath().getName() for status in reversed(found or []))
 
+    def last_number(self, name_of: Callable[[int], str], known: int = 0) -> int:
+        """The last of some entries numbered from 1 without gaps, found without a listing."""
+        step = 1
+        while self.exists(name_of(known + step)):
+            known, step = known + step, 2 * step
+        while step := step // 2:
+            known += step * self.exists(name_of(known + step))
+        return known
+
     def make(self, name: str = "") -> None:
         self._files.mkdirs(self._at(name))
 
@@ -63,6 +83,12 @@ class Folder:
         finally:
             stream.close()
 
+    def publish_text(self, name: str, text: str) -> None:
+        """Like ``write_text``, but the file appears complete or not at all."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        self.write_text(draft, text)
+        self.rename(draft, name)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:

@@ -1,124 +1,124 @@
 """The landing folder, into which the senders of all feeds drop their CSV files.
 
-Files must appear complete and never change. Spark passes over names that begin with ``_`` or
-``.``, so a sender can upload under such a name and rename the file when it is done.
+Files must appear complete, and must not change while they are being loaded. A sender can upload
+under a name that no feed takes, such as one that ends in ``.tmp``, and rename the file when done.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Sequence
+from functools import cached_property, partial
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from quayflow.feeds import FEEDS, Feed
-from quayflow.session import built_once, streaming_session
-from quayflow.settings import BATCH_BYTES, WHOLE_FILE_BYTES
-from quayflow.sources import csv_format
-from quayflow.sources.folders import Folder, escape_glob
+from quayflow.operators.frames import stack
+from quayflow.operators.skew import look_up
+from quayflow.scratch import materialize
+from quayflow.settings import WHOLE_FILE_BYTES
+from quayflow.sources import csv_format, files
+from quayflow.sources.folders import Folder
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+UNREADABLE = "UNREADABLE"
+
+# Opening a file costs about as much as reading so many bytes, and no task gets less work than this.
+_OPENING_BYTES = 16 * 2**10
+_LEAST_TASK_BYTES = 2**20
 
 
 class LandingFolder:
-    """A folder tree of feed files on any Hadoop-compatible store."""
+    """A folder tree of feed files, on any store that both Hadoop and Arrow can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self._folder = Folder(spark, path)
 
-    def relative_path(self, uri_column: str) -> Column:
-        """The plain path within the folder of the file whose escaped URI a column holds."""
-        return _path_below(self._folder.absolute_path(), uri_column)
+    @cached_property
+    def _store(self) -> files.Store:
+        store, root = arrow_fs.FileSystem.from_uri(self._folder.arrow_uri())
+        return files.Store(store, root.rstrip("/"))
 
-    def files(self, feed: Feed) -> DataFrame:
-        """A row for each non-empty file of the feed; files of other feeds are never opened.
+    def files(self) -> DataFrame:
+        """Every file, whatever its name or size: ``source_file``, ``file_size`` and ``landed_at``.
 
-        Small files come with their ``text``. Large ones come without, to be read block by block.
+        One task streams the names in the top folder. Others walk its subfolders, and yet others
+        look up the sizes and times. No file is opened.
         """
-        return self._files(self.spark.read, feed)
-
-    def new_files(self, feed: Feed) -> DataFrame:
-        """The feed's ``files`` as a stream, in which each path appears once."""
-        # Without maxFileAge, a file that keeps a modification time of over a week ago is skipped.
-        reader = streaming_session(self.spark).readStream.options(
-            maxBytesPerTrigger=BATCH_BYTES.of(self.spark), maxFileAge="36500d"
-        )
-        return self._files(reader, feed)
-
-    def _files(self, reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrame:
-        files = (
-            reader.format("binaryFile")
-            .schema(_FILE_SCHEMA)
-            .load(escape_glob(self.path), recursiveFileLookup=True)
-            .select("path", "length", "content", *self._origin())
-            .where(feed.takes(F.col("source_file")))
-        )
-        limit, about = WHOLE_FILE_BYTES.of(self.spark), ["path", "source_file", "landed_at"]
-        small = files.where(f"length <= {limit}").selectExpr(*about, "string(content) AS text")
-        return small.union(files.where(f"length > {limit}").selectExpr(*about, "NULL"))
-
-    def _origin(self) -> list[Column]:
-        return [
-            self.relative_path("_metadata.file_path").alias("source_file"),
-            F.expr("CAST(_metadata.file_modification_time AS timestamp_ntz) AS landed_at"),
-        ]
-
-    def scan(self, files: DataFrame, feed: Feed) -> DataFrame:
-        """The records and verdicts of these ``files``, as ``csv_format`` describes them."""
-        scan = csv_format.scan_texts(files.where("text IS NOT NULL"), len(feed.fields))
-        if large := files.where("text IS NULL").select("path").collect():
-            paths = [escape_glob(file.path) for file in large]
-            lines = self.spark.read.text(paths, lineSep="\n").select(
-                *self._origin(),
-                "_metadata.file_size",
-                F.col("_metadata.file_block_start").alias("block_start"),
-                F.col("value").alias("line"),
-            )
-            scan = scan.unionByName(csv_format.scan_lines(lines, len(feed.fields)))
-        return scan
+        top = self.spark.range(1, numPartitions=1).select(F.lit(""), F.lit(True))
+        names = _map(top, partial(self._store.open_folders, recursive=False), files.ENTRIES)
+        walk = partial(self._store.open_folders, recursive=True)
+        names = _map(names.repartition("source_file"), walk, files.ENTRIES).select("source_file")
+        found = _map(names.repartition("source_file"), self._store.describe, files.DETAILS)
+        landed_at = F.col("modified").cast("timestamp_ntz").alias("landed_at")
+        return found.select("source_file", "file_size", landed_at)
 
     def listing(self, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-        """Every file with its size, time and the feeds whose pattern it matches; opens none.
+        """Every file with its size, its time and the feeds whose pattern it matches."""
+        found = self.files().toDF("file_path", "size_bytes", "modified_at")
+        return found.withColumns({f"is_{feed.name}": feed.takes(found.file_path) for feed in feeds})
 
-        Spark's file sources hide empty and hidden files, which are just the ones that nobody
-        loads. So tasks list the folder themselves: one the top level, others each subfolder.
-        """
-        store, root = arrow_fs.FileSystem.from_uri(self._folder.arrow_uri())
+    def scan(self, found: DataFrame, feed: Feed, known: DataFrame | None = None) -> DataFrame:
+        """The records and verdicts of the feed's ``found`` files, as ``csv_format`` has them.
 
-        def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.filter(batch["size_bytes"].is_valid())
-                for folder in batch.filter(batch["size_bytes"].is_null())["path"].to_pylist():
-                    inside = arrow_fs.FileSelector(folder, recursive=folder != root)
-                    entries = [
-                        {"path": info.path, "size_bytes": info.size, "modified": info.mtime}
-                        for info in store.get_file_info(inside)
-                    ]
-                    yield pa.RecordBatch.from_pylist(entries, batch.schema)
-
-        start = self.spark.range(1, numPartitions=1).select(
-            F.lit(root).alias("path"),
-            F.lit(None).cast("long").alias("size_bytes"),
-            F.lit(None).cast("timestamp").alias("modified"),
-        )
-        path = F.substr("path", F.lit(len(root.rstrip("/")) + 2))
-        return (
-            start.mapInArrow(open_folders, start.schema)
-            .repartition("path")
-            .mapInArrow(open_folders, start.schema)
-            .where(F.col("size_bytes").isNotNull())
-            .select(
-                path.alias("file_path"),
-                "size_bytes",
-                F.col("modified").cast("timestamp_ntz").alias("modified_at"),
-                *[feed.takes(path).alias(f"is_{feed.name}") for feed in feeds],
-            )
-        )
+        A verdict also has the ``digest`` of the content. If reading fails that is null, and the
+        problem ``UNREADABLE``. Files whose ``source_file`` and ``digest`` are ``known`` give no
+        row. ``found`` is read several times, so it should be stored.
+        """
+        found = found.where(feed.takes(F.col("source_file")))
+        width, limit = len(feed.fields), WHOLE_FILE_BYTES.of(self.spark)
+        is_small = F.col("file_size") <= limit
+        work = F.zeroifnull(F.sum(F.when(is_small, F.col("file_size") + _OPENING_BYTES)))
+        small_bytes, large_files = found.agg(work, F.count_if(~is_small)).first()
+
+        def unknown(rows: DataFrame) -> DataFrame:
+            if known is None:
+                return rows
+            return look_up(rows, known, ["source_file", "digest"], "left_anti")
+
+        small = found.where(is_small).repartition(self._tasks_for(small_bytes), "source_file")
+        scans = [self._scan_whole(small, unknown, width)]
+        if large_files:
+            scans.append(self._scan_blocks(found.where(~is_small), unknown, width, limit))
+        is_unreadable = F.isnotnull("record_count") & F.isnull("digest")
+        problem = F.when(is_unreadable, UNREADABLE).otherwise(F.col("problem"))
+        return stack(scans).withColumn("problem", problem)
+
+    def _tasks_for(self, size: int) -> int:
+        per_core = size / self.spark.sparkContext.defaultParallelism
+        per_task = max(min(per_core, WHOLE_FILE_BYTES.of(self.spark)), _LEAST_TASK_BYTES)
+        return max(math.ceil(size / per_task), 1)
+
+    def _scan_whole(self, found: DataFrame, unknown: Callable, width: int) -> DataFrame:
+        named = found.select("source_file", "landed_at")
+        read = _map(named, self._store.read_whole, files.CONTENTS)
+        texts = unknown(read).withColumn("text", F.col("content").cast("string"))
+        return csv_format.scan_texts(texts.drop("content"), width)
+
+    def _scan_blocks(self, found: DataFrame, unknown: Callable, width: int, size: int) -> DataFrame:
+        tasks = self._tasks_for(found.agg(F.sum("file_size")).first()[0])
+
+        def blocks(rows: DataFrame, *about: str) -> DataFrame:
+            starts = F.sequence(F.lit(0), F.col("file_size") - 1, F.lit(size))
+            end = F.least(F.col("start") + size, "file_size")
+            cut = rows.withColumn("start", F.explode(starts)).select(*about, "start", end)
+            return cut.repartition(tasks, "source_file", "start")
+
+        digests = _map(blocks(found, "source_file"), self._store.digest_blocks, files.DIGESTS)
+        digest = F.when(F.count("digest") == F.count("*"), F.bit_xor("digest")).alias("digest")
+        digests = materialize(unknown(digests.groupBy("source_file").agg(digest)))
+        readable = found.join(digests.dropna(), "source_file")
+        about = ["source_file", "landed_at", "file_size"]
+        lines = _map(blocks(readable, *about), self._store.read_lines, files.LINES)
+        lines = lines.withColumn("line", F.explode(F.col("lines").cast("array<string>")))
+        records, verdicts = csv_format.scan_lines(lines.drop("lines"), width)
+        verdicts = digests.join(verdicts, "source_file", "left").fillna(0, "record_count")
+        return stack([records, verdicts])
 
     def restore(self, archive: DataFrame) -> None:
         """Put archived files (``file_path``, ``content``) back into the folder, in parallel.
@@ -126,24 +126,9 @@ class LandingFolder:
         A retried task writes the same bytes to the same paths. No load may run meanwhile.
         """
         self._folder.make()
-        store, root = arrow_fs.FileSystem.from_uri(self._folder.arrow_uri())
+        contents = archive.select("file_path", F.col("content").cast("binary"))
+        _map(contents, self._store.write, files.ENTRIES).write.format("noop").mode("append").save()
+
 
-        def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
-                    if ".." in path.split("/"):
-                        raise ValueError(f"{path} lies outside the landing folder")
-                    store.create_dir(f"{root}/{path}".rpartition("/")[0])
-                    with store.open_output_stream(f"{root}/{path}", compression=None) as file:
-                        file.write(content.as_buffer())
-                yield batch.select(["file_path"])
-
-        written = archive.select("file_path", "content").mapInArrow(write_files, "file_path string")
-        written.write.format("noop").mode("append").save()
-
-
-@built_once
-def _path_below(folder: str, uri_column: str) -> Column:
-    escaped = F.regexp_replace(uri_column, r"\A[^/]*+(?://[^/]*+)?", "")
-    path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(folder) + 2))
+def _map(rows: DataFrame, task: Callable, schema: pa.Schema) -> DataFrame:
+    return rows.mapInArrow(task, from_arrow_schema(schema, prefer_timestamp_ntz=True))

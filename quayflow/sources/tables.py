@@ -2,21 +2,23 @@
 
 Each write goes to a hidden folder, which is then renamed to the table's next number::
 
-    movements_validated/0000000001-batch-0/part=clean/...        rows added to "clean"
-                        0000000001-batch-0/part=error/...        and, at the same time, to "error"
-                        0000000002-write/part=clean.whole/...    new content of all of "clean"
+    movements_validated/0000000001/part=clean/...          rows added to "clean"
+                        0000000001/part=error/...          and, at the same time, to "error"
+                        0000000002/part=clean.whole/...    new content of all of "clean"
+                        0000000002/_contents.json          the parts that make up each table now
 
-A table is its latest whole content plus the rows added since. No file is ever overwritten, so a
+So a read looks at the latest write alone, however many came before. No file is ever overwritten: a
 job may read the table that it replaces, and a job that stops halfway changes nothing. This needs
 one writer per folder at a time and a file system with atomic renames.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
 from functools import cached_property
-from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,9 +28,29 @@ from pyspark.sql.types import StructType
 from quayflow.operators.frames import no_rows, stack
 from quayflow.session import streaming_session
 from quayflow.settings import BATCH_BYTES
-from quayflow.sources.folders import Folder, escape_glob
+from quayflow.sources.folders import Folder, escape_glob, glob_from
 
-_VERSION_DIGITS = 10
+# So many parts of one tier are merged into one of the next, up to the last tier.
+PARTS_PER_MERGE = 8
+_LAST_TIER = 3
+
+_CONTENTS = "_contents.json"
+
+
+class Part(NamedTuple):
+    """A folder of rows, with subfolders ``by`` one column if that is named. Appends are tier 0."""
+
+    folder: str
+    tier: int
+    by: str | None = None
+
+
+class Contents(NamedTuple):
+    """A table at one version: its parts, and the version and note of its latest replacement."""
+
+    parts: Sequence[Part] = ()
+    replaced_at: int = 0
+    note: str | None = None
 
 
 class Table:
@@ -45,129 +67,190 @@ class Table:
         self.path = path.rstrip("/")
         self.schema = schema
         self.name = name
-        self._replaced: list[str] = []
+        self.after_write: Callable[[], None] = lambda: None
+        self._known_version = 0
+        self._own_copies: list[str] = []
 
     @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    def _part(self, whole: bool) -> str:
-        return f"{self.name}.whole" if whole else self.name
-
-    def _writes(self, token: str = "*") -> Iterator[str]:
-        """The folders of finished writes, newest first."""
-        return self._folder.names("[0-9]" * _VERSION_DIGITS + f"-{token}")
-
     def create(self) -> None:
         """Create the table empty if it is missing; refuse one made with another schema."""
         note, declared = f"_{self.name}.schema", self.schema.simpleString()
         if not self._folder.exists(note):
-            draft = f"_draft-{uuid.uuid4().hex}"
-            self._folder.write_text(draft, declared)
-            self._folder.rename(draft, note)
+            self._folder.publish_text(note, declared)
         elif (stored := self._folder.read_text(note)) != declared:
             raise ValueError(f"{self.path} holds {stored}, not {declared}")
 
     def version(self) -> int:
         """The number of the latest write to the table's folder; 0 before the first."""
-        return _version_of(next(self._writes(), "0"))
-
-    def _current_parts(self, version: int | None = None) -> tuple[list[str], list[str]]:
-        """The latest whole content, if any, and the parts added since."""
-        added = []
-        for write in self._writes():
-            if version is not None and _version_of(write) > version:
-                continue
-            if self._folder.exists(whole := f"{write}/part={self._part(True)}"):
-                return [whole], added
-            if self._folder.exists(part := f"{write}/part={self._part(False)}"):
-                added.append(part)
-        return [], added
+        self._known_version = self._folder.last_number(_write_name, self._known_version)
+        return self._known_version
+
+    def contents(self, version: int | None = None) -> Contents:
+        """What the table consists of now, or did at an earlier ``version``."""
+        stored = self._stored(self.version() if version is None else version)["tables"]
+        parts, *rest = stored.get(self.name, Contents())
+        return Contents([Part(*part) for part in parts], *rest)
+
+    def _stored(self, version: int) -> dict:
+        if not version:
+            return {"token": None, "tables": {}}
+        return json.loads(self._folder.read_text(f"{_write_name(version)}/{_CONTENTS}"))
 
     def append_count(self) -> int:
-        """How many appends have piled up since the table was last replaced."""
-        return len(self._current_parts()[1])
+        """How many appends have piled up since the table was last replaced or merged."""
+        return sum(part.tier == 0 for part in self.contents().parts)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of now, or of an earlier ``version``. Later writes do not affect them."""
-        frames = [self._scan(parts) for parts in self._current_parts(version) if parts]
-        if not frames:
-            return no_rows(self.spark, self.schema)
-        return stack(frames).select(self.schema.fieldNames())
+        return self._scan(self.contents(version).parts)
+
+    def read_from(self, column: str, first: date) -> DataFrame:
+        """The rows from the ``first`` day on. Folders of earlier days are not even listed."""
+        parts = self.contents().parts
+        frames = [self._scan([part for part in parts if part.by != column])]
+        for folder in (part.folder for part in parts if part.by == column):
+            days = f"{folder}/{column}={glob_from(str(first))}"
+            if any(self._folder.names(days)):
+                reader = self.spark.read.option("basePath", f"{self.path}/{folder}")
+                frames.append(reader.schema(self.schema).parquet(self._glob(days)))
+        return stack(frames).where(F.col(column) >= first)
+
+    def as_sql(self) -> str:
+        """A statement that gives the rows as of now in any session, without this library."""
+        path, selects = escape_glob(self._folder.full_path()).replace("`", "``"), []
+        for folders in _scans(self.contents().parts):
+            files = f"parquet.`{path}/{{{','.join(folders)}}}`"
+            selects.append(f"SELECT {', '.join(_stored_columns([self]))} FROM {files}")
+        nulls = [f"CAST(NULL AS {one.dataType.simpleString()}) `{one.name}`" for one in self.schema]
+        return " UNION ALL ".join(selects) or f"SELECT {', '.join(nulls)} WHERE false"
+
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema)
+        frames = [reader.parquet(*map(self._glob, folders)) for folders in _scans(parts)]
+        return stack(frames or [no_rows(self.spark, self.schema)]).select(self.schema.fieldNames())
+
+    def _glob(self, pattern: str) -> str:
+        return f"{escape_glob(self.path)}/{pattern}"
 
     def read_appends(self, first_version: int = 1) -> DataFrame:
         """The rows appended from a version on: what ``stream`` delivers, as a batch."""
-        return self._scan(self._appended_parts(first_version))
+        writes = map(_write_name, range(first_version, self.version() + 1))
+        parts = filter(self._folder.exists, (f"{write}/part={self.name}" for write in writes))
+        return self.spark.read.schema(self.schema).parquet(*map(self._glob, parts))
 
-    def appended_files(self) -> DataFrame:
-        """The ``file_name`` and ``version`` of every appended file. Opens none of them."""
-        files = self.spark.read.format("binaryFile").load(self._paths(self._appended_parts(1)))
-        write = F.element_at(F.split("path", "/"), -3)
-        version = F.substring(write, 1, _VERSION_DIGITS).cast("long")
-        return files.select("_metadata.file_name", version.alias("version"))
-
-    def _appended_parts(self, first_version: int) -> list[str]:
-        writes = takewhile(lambda write: _version_of(write) >= first_version, self._writes())
-        parts = [f"{write}/part={self._part(False)}" for write in writes]
-        return [part for part in parts if self._folder.exists(part)]
-
-    def _paths(self, parts: Sequence[str]) -> list[str]:
-        return [escape_glob(f"{self.path}/{part}") for part in parts]
-
-    def _scan(self, parts: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*self._paths(parts))
-
-    def stream(self) -> DataFrame:
-        """The appended rows as a stream. Replacing the table, as compaction does, adds none."""
-        pattern = f"{escape_glob(self.path)}/[0-9]*/part={self._part(False)}"
+    def stream(self, first_version: int = 1) -> DataFrame:
+        """The appended rows as a stream. Replacing or merging the table's parts adds none."""
         reader = streaming_session(self.spark).readStream.schema(self.schema)
-        return reader.option("maxBytesPerTrigger", BATCH_BYTES.of(self.spark)).parquet(pattern)
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES.of(self.spark))
+        writes = glob_from(_write_name(first_version))
+        return reader.parquet(self._glob(f"{writes}/part={self.name}"))
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
         """Add ``rows``, keeping duplicates. Columns are taken by name."""
-        self._write(rows, False, token)
+        self._write(rows, _Change(self), token)
 
     def insert(self, rows: DataFrame, token: str | None = None) -> None:
         """Like ``append``, but columns are taken by position, as SQL's ``INSERT`` does."""
         self.append(rows.toDF(*self.schema.fieldNames()), token)
 
     def replace(
-        self, rows: DataFrame, token: str | None = None, partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        token: str | None = None,
+        by: str | None = None,
+        note: str | None = None,
     ) -> None:
-        """Make ``rows`` the table's whole content."""
-        if write := self._write(rows, True, token, partition_by):
-            self._replaced.append(write)
+        """Make ``rows`` the table's whole content, with a ``note`` on how they were made."""
+        self._write(rows, _Change(self, "whole", _LAST_TIER, by, note=note), token)
+
+    def merge_parts(self, by: str | None = None) -> None:
+        """Rewrite piled-up small parts as larger ones, with a folder for each value of ``by``.
+
+        This changes no row. It rewrites a row three times at most, and leaves one part for some
+        five hundred appends, so it is cheap enough to call after every append.
+        """
+        for tier in range(_LAST_TIER):
+            small = [part for part in self.contents().parts if part.tier == tier]
+            if len(small) < PARTS_PER_MERGE:
+                return
+            rows = self._scan(small).hint("rebalance", *filter(None, [by]))
+            self._write(rows, _Change(self, "merged", tier + 1, by, instead_of=small), None)
 
     def discard_own_old_versions(self, keep: int = 2) -> None:
-        """Remove all but the last ``keep`` whole contents that this object itself wrote."""
-        while len(self._replaced) > max(keep, 1):
-            self._folder.remove(self._replaced.pop(0))
-
-    def _write(
-        self, rows: DataFrame, whole: bool, token: str | None, partition_by: Sequence[str] = ()
-    ) -> str | None:
-        writer = rows.selectExpr(*_stored_columns([self])).write.partitionBy(*partition_by)
-        part = self._part(whole)
-        return self._publish(lambda draft: writer.parquet(f"{draft}/part={part}"), token)
-
-    def _publish(self, fill: Callable[[str], None], token: str | None) -> str | None:
-        """Let ``fill`` write a hidden folder, then rename it; the new name, or None if a repeat."""
-        if token and self._has_stored(token):
-            return None
+        """Remove outdated copies that this object itself wrote, all but the last ``keep - 1``."""
+        current = {part.folder for part in self.contents().parts} if self._own_copies else ()
+        outdated = [folder for folder in self._own_copies if folder not in current]
+        for folder in outdated[: max(len(outdated) - max(keep - 1, 0), 0)]:
+            self._folder.remove(folder)
+            self._own_copies.remove(folder)
+
+    def _write(self, rows: DataFrame, change: _Change, token: str | None) -> None:
+        writer = rows.selectExpr(*_stored_columns([self])).write
+        writer = writer.partitionBy(*filter(None, [change.by]))
+        self._publish(lambda draft: writer.parquet(f"{draft}/part={change.part}"), [change], token)
+
+    def _publish(
+        self, fill: Callable[[str], None], changes: Sequence[_Change], token: str | None
+    ) -> None:
+        """Let ``fill`` write the parts into a hidden folder, describe them, and rename it."""
+        if token and self.has_stored(token):
+            return
         version, draft = self.version(), f"_draft-{uuid.uuid4().hex}"
         fill(f"{self.path}/{draft}")
+
+        write, tables = _write_name(version + 1), self._stored(version)["tables"]
+        for change in changes:
+            has_files = any(self._folder.names(f"{draft}/part={change.part}/[!_.]*"))
+            tables[change.table.name] = change.applied(version, has_files)
+        contents = json.dumps({"token": token, "tables": tables})
+        self._folder.write_text(f"{draft}/{_CONTENTS}", contents)
+        if token:
+            self._folder.make(f"_tokens/{token.partition('.')[0]}/{write}")
         if self.version() != version:
             raise RuntimeError(f"another job wrote to {self.path} meanwhile; nothing was stored")
-        write = f"{version + 1:0{_VERSION_DIGITS}d}-{token or 'write'}"
         self._folder.rename(draft, write)
-        return write
 
-    def _has_stored(self, token: str) -> bool:
-        work, _, source = token.partition(".")
-        earlier = next(self._writes(escape_glob(work) + (".*" if source else "")), None)
-        if earlier and not earlier.endswith(token):
+        for change in changes:
+            if change.kind:
+                change.table._own_copies.append(f"{write}/part={change.part}")
+            change.table.after_write()
+
+    def has_stored(self, token: str) -> bool:
+        """Whether a write with this token was completed. Each attempt leaves its number behind."""
+        work, latest = token.partition(".")[0], self.version()
+        attempts = map(int, self._folder.names(f"_tokens/{escape_glob(work)}/*"))
+        tokens = {self._stored(version)["token"] or "" for version in attempts if version <= latest}
+        if token not in tokens and any(other.partition(".")[0] == work for other in tokens):
             raise RuntimeError(f"{self.path} has {work} from a stream whose progress is gone")
-        return earlier is not None
+        return token in tokens
+
+
+class _Change(NamedTuple):
+    """What a write does to one table: append, be its ``whole``, or hold ``merged`` parts."""
+
+    table: Table
+    kind: str = ""
+    tier: int = 0
+    by: str | None = None
+    instead_of: Sequence[Part] = ()
+    note: str | None = None
+
+    @property
+    def part(self) -> str:
+        return f"{self.table.name}.{self.kind}" if self.kind else self.table.name
+
+    def applied(self, version: int, has_files: bool) -> Contents:
+        """The table's contents once this write has followed ``version``."""
+        folder = f"{_write_name(version + 1)}/part={self.part}"
+        new = [Part(folder, self.tier, self.by)] if has_files else []
+        if self.kind == "whole":
+            return Contents(new, version + 1, self.note)
+        before = self.table.contents(version)
+        kept = [part for part in before.parts if part not in self.instead_of]
+        return before._replace(parts=kept + new)
 
 
 class Route(NamedTuple):
@@ -186,24 +269,24 @@ def write_routes(rows: DataFrame, routes: Sequence[Route], token: str | None = N
     tables = [route.table for route in routes]
     if len({table.path for table in tables}) != 1:
         raise ValueError("tables that are written together must share a path")
-    parts = [route.table._part(route.whole) for route in routes]
-    targets = F.array(*[F.when(route.condition, part) for route, part in zip(routes, parts)])
-    routed = rows.withColumn("part", F.explode(targets)).where("part IS NOT NULL")
+    changes = [
+        _Change(route.table, "whole", _LAST_TIER) if route.whole else _Change(route.table)
+        for route in routes
+    ]
+    targets = [F.when(route.condition, change.part) for route, change in zip(routes, changes)]
+    routed = rows.withColumn("part", F.explode(F.array(*targets))).where("part IS NOT NULL")
+    writer = routed.selectExpr(*_stored_columns(tables), "part").write.partitionBy("part")
+    tables[0]._publish(writer.parquet, changes, token)
 
-    def fill(draft: str) -> None:
-        routed.selectExpr(*_stored_columns(tables), "part").write.partitionBy("part").parquet(draft)
-        for route, part in zip(routes, parts):
-            if route.whole:
-                Folder(rows.sparkSession, draft).make(f"part={part}")
 
-    if write := tables[0]._publish(fill, token):
-        for route, part in zip(routes, parts):
-            if route.whole:
-                route.table._replaced.append(f"{write}/part={part}")
+def _scans(parts: Sequence[Part]) -> list[list[str]]:
+    """The folders that can be read together. Spark finds the subfolders of only one per scan."""
+    plain = [part.folder for part in parts if not part.by]
+    return [[part.folder] for part in parts if part.by] + ([plain] if plain else [])
 
 
-def _version_of(write: str) -> int:
-    return int(write[:_VERSION_DIGITS])
+def _write_name(version: int) -> str:
+    return f"{version:010d}"
 
 
 def _stored_columns(tables: Sequence[Table]) -> list[str]:

@@ -11,6 +11,7 @@ from quayflow.operators.frames import labelled, stack
 from quayflow.operators.validation import is_clean
 from quayflow.plans.customs import status, status_precedence
 from quayflow.plans.shipments import is_on_time
+from quayflow.streaming.runner import Reader
 from quayflow.streaming.views import AggregateView
 
 
@@ -27,9 +28,9 @@ class ErrorRate(AggregateView):
     window_length = "6 hours"
     window_slide = "2 hours"
 
-    def _stream(self) -> DataFrame:
+    def _stream(self, reader: Reader) -> DataFrame:
         verdicts = stack(
-            labelled(self.warehouse.typed(feed).stream(), feed=feed.name).select(
+            labelled(reader.stream(self.warehouse.typed(feed)), feed=feed.name).select(
                 "feed", "landed_at", (~is_clean(feed.rules)).alias("rejected")
             )
             for feed in self.feeds
@@ -53,8 +54,8 @@ class TerminalFlow(AggregateView):
         "arrivals bigint, departures bigint, net_change bigint"
     )
 
-    def _stream(self) -> DataFrame:
-        (movements,) = self._clean_streams()
+    def _stream(self, reader: Reader) -> DataFrame:
+        (movements,) = self._clean_streams(reader)
         hours = F.array(hour_number("arrival_time"), hour_number("departure_time"))
         return (
             movements.select("terminal_id", F.posexplode(hours).alias("end", "hour"))
@@ -79,8 +80,8 @@ class CustomsState(AggregateView):
         "first_time timestamp_ntz, decisions bigint, ever_held boolean"
     )
 
-    def _stream(self) -> DataFrame:
-        (customs,) = self._clean_streams()
+    def _stream(self, reader: Reader) -> DataFrame:
+        (customs,) = self._clean_streams(reader)
         latest = F.max(F.struct("clearance_time", status_precedence(), status().alias("status")))
         return customs.groupBy("container_id").agg(
             latest["status"].alias("current_status"),
@@ -102,8 +103,8 @@ class ShipmentProgress(AggregateView):
         "last_departure timestamp_ntz, movements bigint, state string"
     )
 
-    def _stream(self) -> DataFrame:
-        shipments, movements = self._clean_streams()
+    def _stream(self, reader: Reader) -> DataFrame:
+        shipments, movements = self._clean_streams(reader)
         announced = shipments.select("shipment_id", F.struct("landed_at", "eta").alias("plan"))
         moved = movements.select("shipment_id", "arrival_time", "departure_time")
         state = (
@@ -123,3 +124,38 @@ class ShipmentProgress(AggregateView):
             )
             .withColumn("state", state)
         )
+
+
+class CurrentStays(AggregateView):
+    """One row for each stay of a container, from all its open, closed and corrected reports.
+
+    The closed report that landed last counts, or without one the last open report. So an open
+    report that lands late never reopens a stay.
+    """
+
+    name = "current_stays"
+    feeds = (MOVEMENTS,)
+    keys = ("container_id", "shipment_id", "arrival_time")
+    schema = (
+        "container_id string, shipment_id string, arrival_time timestamp_ntz, terminal_id string, "
+        "departure_time timestamp_ntz, weight_kg decimal(38,0), dwell_hours bigint, "
+        "open_reports bigint, closed_reports bigint, corrected boolean"
+    )
+
+    def _stream(self, reader: Reader) -> DataFrame:
+        is_closed = F.isnotnull("departure_time")
+        details = ["departure_time", "terminal_id", "weight_kg", "dwell_hours"]
+        closed = F.when(is_closed, F.struct(*details))
+        return (
+            reader.stream(self.warehouse.typed(MOVEMENTS))
+            .dropna(subset=list(self.keys))
+            .where(~is_closed | is_clean(MOVEMENTS.rules))
+            .groupBy(*self.keys)
+            .agg(
+                F.max(F.struct(is_closed, "landed_at", *details)).alias("current"),
+                F.count_if(~is_closed).alias("open_reports"),
+                F.count_if(is_closed).alias("closed_reports"),
+                (~F.min(closed).eqNullSafe(F.max(closed))).alias("corrected"),
+            )
+            .select("*", "current.*")
+        )

@@ -1,4 +1,4 @@
-"""Passing on each movement once."""
+"""Passing on each movement, and each value of a dimension, once."""
 
 from __future__ import annotations
 
@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from quayflow.feeds import MOVEMENTS
+from quayflow.feeds import MOVEMENTS, SHIPMENTS
+from quayflow.operators.frames import labelled, stack
 from quayflow.operators.skew import look_up, narrow_to_keys_of
+from quayflow.plans.star import dimension
 from quayflow.scratch import cached
 from quayflow.sources.tables import Table
+from quayflow.streaming.runner import Reader
 from quayflow.streaming.views import LiveView
 from quayflow.warehouse import Warehouse
 
@@ -32,14 +35,41 @@ class UniqueMovements(LiveView):
     def read(self) -> DataFrame:
         return self._table.read().drop("event_date")
 
-    def _stream(self) -> DataFrame:
-        (movements,) = self._clean_streams()
+    def _stream(self, reader: Reader) -> DataFrame:
+        (movements,) = self._clean_streams(reader)
         return movements.select(*MOVEMENTS.columns, "event_date")
 
     def _store(self, batch: DataFrame, token: str) -> None:
         with cached(batch):
-            days = batch.select(F.col("event_date").cast("string")).distinct().collect()
-            same_days = self._table.read().where(F.col("event_date").isin([day for (day,) in days]))
+            # Years have four digits, so there are under four million days to broadcast.
+            days = F.broadcast(batch.select("event_date").dropna().distinct())
+            same_days = self._table.read().join(days, "event_date", "left_semi")
             passed_on = narrow_to_keys_of(batch, same_days, ["container_id", "arrival_time"])
             unseen = look_up(batch.distinct(), passed_on, batch.columns, "left_anti")
             self._table.append(unseen, token)
+        self._table.merge_parts(by="event_date")
+        self._table.discard_own_old_versions()
+
+
+class LiveDimensions(LiveView):
+    """Adds new values to the warehouse's own three dimensions, in place of rebuilding them."""
+
+    name = "dimensions"
+    feeds = (MOVEMENTS, SHIPMENTS)
+    sources = {"dim_container": MOVEMENTS, "dim_shipment": SHIPMENTS, "dim_terminal": MOVEMENTS}
+
+    def read(self) -> DataFrame:
+        tables = self.warehouse.tables
+        return stack(labelled(tables[name].read(), dimension=name) for name in self.sources)
+
+    def _stream(self, reader: Reader) -> DataFrame:
+        streams = zip(self.feeds, self._clean_streams(reader))
+        return stack(labelled(rows, feed=feed.name) for feed, rows in streams)
+
+    def _store(self, batch: DataFrame, token: str) -> None:
+        with cached(batch):
+            for name, feed in self.sources.items():
+                table = self.warehouse.tables[name]
+                values = dimension(name, batch.where(F.col("feed") == feed.name))
+                stored = narrow_to_keys_of(values, table.read(), values.columns)
+                table.append(look_up(values, stored, values.columns, "left_anti"), token)

@@ -1,11 +1,12 @@
 """The three hops that carry a feed from landed files to clean and error rows.
 
-Each hop is a stream with saved progress of its own. It takes only what is new, stores it exactly
-once, and can be stopped and restarted at any point.
+Each hop has saved progress of its own. It takes only what is new, stores it exactly once, and can
+be stopped and restarted at any point.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -13,48 +14,66 @@ from pyspark.sql import functions as F
 
 from quayflow.feeds import Feed
 from quayflow.functions.times import day_of, wall_clock
-from quayflow.operators.frames import labelled, stack
+from quayflow.operators.merge import greatest_per_key
 from quayflow.operators.validation import error_reason
 from quayflow.scratch import cached, temporary_steps
+from quayflow.settings import BATCH_BYTES
 from quayflow.sources.csv_format import parse_records
 from quayflow.sources.landing import LandingFolder
-from quayflow.sources.tables import Route, Table, write_routes
-from quayflow.streaming.runner import catch_up, consumed_files, files_of_batch
+from quayflow.sources.tables import Route, write_routes
 from quayflow.warehouse import Warehouse
 
 
-def load_new_files(warehouse: Warehouse, feed: Feed, landing: LandingFolder, now: datetime) -> None:
+def load_new_files(
+    warehouse: Warehouse,
+    feed: Feed,
+    landing: LandingFolder,
+    now: datetime,
+    reload_changed: bool = False,
+    found: DataFrame | None = None,
+) -> None:
     """Append the records of the feed's unseen files to bronze, together with the load history.
 
-    A malformed file loads nothing and is entered in the history with its problem.
+    The history is this hop's progress, so no stop can make the two disagree. A malformed file loads
+    nothing and is entered with its problem. So is an unreadable one, which later runs try again.
+
+    With ``reload_changed`` every file is read, and loaded again if its content differs from that of
+    its last attempt; earlier rows stay. ``found`` is ``landing.files()``, if already listed.
     """
-    progress = warehouse.progress(f"load_{feed.name}")
+    history = warehouse.loaded_files(feed)
     routes = [
         Route(warehouse.raw(feed), F.isnotnull("record")),
-        Route(warehouse.loaded_files(feed), F.isnotnull("rows_loaded")),
+        Route(history, F.isnotnull("rows_loaded")),
     ]
-
-    def store(files: DataFrame, token: str) -> None:
-        # The stream counts empty files as taken, but gives no row for them.
-        empty = (
-            files_of_batch(warehouse.spark, progress, token)
-            .select(landing.relative_path("uri").alias("source_file"))
-            .where(feed.takes(F.col("source_file")))
-            .join(files, "source_file", "left_anti")
-        )
-        with cached(files), temporary_steps(warehouse.spark):
-            parsed = parse_records(landing.scan(files, feed), feed.raw_columns)
-            scan = stack([parsed, labelled(empty, record_count=0)])
-            history = {"loaded_at": wall_clock(now), "rows_loaded": F.col("record_count")}
-            write_routes(scan.withColumns(history), routes, token)
-
-    catch_up(landing.new_files(feed), progress, store)
+    due = (landing.files() if found is None else found).where(feed.takes(F.col("source_file")))
+    known = None
+    if history.version():
+        # The last content that could be read, and a null digest if reading has ever failed.
+        attempts = history.read().withColumn("is_read", F.isnotnull("digest"))
+        known = greatest_per_key(attempts, ["source_file", "is_read"], ["load_number", "digest"])
+        if not reload_changed:
+            due = due.join(attempts.where("is_read"), "source_file", "left_anti")
+            known = known.where("NOT is_read")
+
+    with cached(due), temporary_steps(warehouse.spark):
+        count, size = due.agg(F.count("*"), F.zeroifnull(F.sum(F.col("file_size") + 1))).first()
+        batches = min(count, math.ceil(size / BATCH_BYTES.of(warehouse.spark)))
+        for batch in range(batches):
+            files = due.where(F.pmod(F.xxhash64("source_file"), F.lit(batches)) == batch)
+            entry = {
+                "loaded_at": wall_clock(now),
+                "load_number": F.lit(history.version() + 1),
+                "rows_loaded": F.col("record_count"),
+            }
+            scan = parse_records(landing.scan(files, feed, known), feed.raw_columns)
+            write_routes(scan.withColumns(entry), routes)
 
 
 def type_new_rows(warehouse: Warehouse, feed: Feed) -> None:
     """Append the feed's new bronze rows to its typed table."""
-    typed = typed_with_origin(feed, warehouse.raw(feed).stream())
-    catch_up(typed, warehouse.progress(f"type_{feed.name}"), warehouse.typed(feed).append)
+    reader = warehouse.reader(f"type_{feed.name}")
+    typed = typed_with_origin(feed, reader.stream(warehouse.raw(feed)))
+    reader.catch_up(typed, warehouse.typed(feed).append)
 
 
 def with_bronze_position(stored: DataFrame) -> DataFrame:
@@ -71,9 +90,9 @@ def typed_with_origin(feed: Feed, stored: DataFrame) -> DataFrame:
 
 def split_new_rows(warehouse: Warehouse, feed: Feed, now: datetime) -> None:
     """Validate the feed's new typed rows and add each to its clean or its error table."""
-    catch_up(
-        warehouse.typed(feed).stream(),
-        warehouse.progress(f"split_{feed.name}"),
+    reader = warehouse.reader(f"split_{feed.name}")
+    reader.catch_up(
+        reader.stream(warehouse.typed(feed)),
         lambda typed, token: store_split(warehouse, feed, typed, wall_clock(now), token),
     )
 
@@ -109,15 +128,7 @@ def carry_feed(warehouse: Warehouse, feed: Feed, landing: LandingFolder, now: da
     split_new_rows(warehouse, feed, now)
 
 
-def pending_rows(table: Table, progress: str) -> DataFrame:
-    """The rows of any table that its consumer with this saved ``progress`` has yet to take.
-
-    Looking consumes nothing, and reads only from the oldest append with a pending file on.
-    """
-    consumed = consumed_files(table.spark, progress).select(
-        F.substring_index("uri", "/", -1).alias("file_name")
-    )
-    waiting = table.appended_files().join(consumed, "file_name", "left_anti")
-    oldest = waiting.agg(F.min("version")).first()[0] or table.version() + 1
-    rows = table.read_appends(oldest).select("*", "_metadata.file_name")
-    return rows.join(consumed, "file_name", "left_anti").drop("file_name")
+def pending_rows(warehouse: Warehouse, feed: Feed, hop: str) -> DataFrame:
+    """The feed's bronze rows that wait for the hop ``type``, or its typed ones for ``split``."""
+    table = {"type": warehouse.raw, "split": warehouse.typed}[hop](feed)
+    return warehouse.reader(f"{hop}_{feed.name}").pending_rows(table)

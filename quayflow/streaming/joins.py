@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayflow.feeds import CUSTOMS, MOVEMENTS, SHIPMENTS, Feed, typed_schema
 from quayflow.operators.frames import stack
-from quayflow.operators.skew import look_up, mark_keys_of, narrow_to_keys_of
+from quayflow.operators.skew import join_every, look_up, mark_keys_of, narrow_to_keys_of
 from quayflow.plans.customs import stay_decisions
 from quayflow.plans.star import FACT_COLUMNS, FROM_CUSTOMS, FROM_MOVEMENT, FROM_SHIPMENT
 from quayflow.scratch import cached
@@ -91,7 +91,7 @@ class LiveFact(JoinView):
             rows = movements
             for feed, key in _PARTNER_KEYS.items():
                 needed = narrow_to_keys_of(movements, self._old(feed), [key])
-                rows = look_up(rows, self._with_new(feed, needed, batch), [key])
+                rows = join_every(rows, self._with_new(feed, needed, batch), key)
                 rows = rows.withColumn(f"lacks_{feed.name}", F.isnull(f"new_{feed.name}"))
             added = rows.where("new_movements OR new_shipments OR new_customs")
             partners = [self._new(feed, batch).select(key) for feed, key in _PARTNER_KEYS.items()]
@@ -104,7 +104,7 @@ class LiveFact(JoinView):
                 Route(self._incomplete, lacks_a_side),
                 Route(self._arrived, lacks_a_side.isNull()),
             )
-        if self._arrived.append_count() >= self.fold_after:
+        if self._arrived.version() - self._arrived.contents().replaced_at >= self.fold_after:
             self._fold()
 
     def _touched_movements(self, batch: DataFrame) -> DataFrame:

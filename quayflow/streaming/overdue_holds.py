@@ -58,7 +58,7 @@ class OverdueHolds(JoinView):
     ) -> StreamingQuery:
         """A stream of files runs no batch while nothing lands, so this follows one of ticks."""
         ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        progress = f"{self.progress}_ticks"
+        progress = f"{self.reader().progress}_ticks"
         return follow(ticks, progress, lambda *_: self.update(clock()), processingTime=interval)
 
     def _apply(self, batch: DataFrame, token: str) -> None:

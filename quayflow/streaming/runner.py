@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from quayflow.operators.frames import no_rows, stack
 from quayflow.sources.folders import Folder, escape_glob
+from quayflow.sources.tables import Table
 
 Store = Callable[[DataFrame, str], None]
 
@@ -41,15 +42,50 @@ def catch_up(stream: DataFrame, progress: str, store: Store) -> None:
     follow(stream, progress, store, availableNow=True).awaitTermination()
 
 
-def files_of_batch(spark: SparkSession, progress: str, token: str) -> DataFrame:
-    """The ``uri`` of every file, empty ones included, that a file stream put into one batch."""
-    number = int(token.removeprefix("batch-").partition(".")[0])
-    log = Folder(spark, f"{progress}/sources/0")
-    name = str(number) if log.exists(str(number)) else f"{number}.compact"
-    return _read_log(spark, log, [name]).where(F.col("batch") == number).select("uri")
+class Reader:
+    """One consumer's way through the appends of some tables.
+
+    Spark's checkpoint in ``progress`` makes it take every row once. Beside that, a bookmark notes
+    the version of each table that it had fully taken when it last caught up. A later run lists only
+    the writes after the bookmark, so starting costs the same however old the tables are.
+    """
+
+    def __init__(self, spark: SparkSession, progress: str):
+        self.progress = progress
+        self._bookmarks = Folder(spark, f"{progress}_bookmarks")
+        self._count = self._bookmarks.last_number(str)
+        last = self._bookmarks.read_text(str(self._count)) if self._count else "{}"
+        self._taken: dict[str, int] = json.loads(last)
+        self._offered: dict[str, int] = {}
+
+    def stream(self, table: Table) -> DataFrame:
+        """The table's appends, as a stream for this consumer."""
+        self._offered[_key(table)] = table.version()
+        return table.stream(self._first_version(table))
+
+    def pending_rows(self, table: Table) -> DataFrame:
+        """The table's rows that the consumer has yet to take. Looking consumes nothing."""
+        name = F.substring_index("uri", "/", -1).alias("file_name")
+        consumed = _consumed_files(table.spark, self.progress).select(name)
+        rows = table.read_appends(self._first_version(table)).select("*", "_metadata.file_name")
+        return rows.join(consumed, "file_name", "left_anti").drop("file_name")
+
+    def catch_up(self, stream: DataFrame, store: Store) -> None:
+        """Store all that is there now of a stream that was built from ``stream`` calls."""
+        if self._offered.items() - self._taken.items():
+            catch_up(stream, self.progress, store)
+            self._count, self._taken = self._count + 1, self._taken | self._offered
+            self._bookmarks.publish_text(str(self._count), json.dumps(self._taken))
+
+    def _first_version(self, table: Table) -> int:
+        return self._taken.get(_key(table), 0) + 1
+
+
+def _key(table: Table) -> str:
+    return "/".join([*table.path.split("/")[-2:], table.name])
 
 
-def consumed_files(spark: SparkSession, progress: str) -> DataFrame:
+def _consumed_files(spark: SparkSession, progress: str) -> DataFrame:
     """The ``uri`` of every file, from any of its sources, in the batches a stream has finished."""
     folder = Folder(spark, progress)
     finished = max(map(int, folder.names("commits/[0-9]*")), default=None)

@@ -17,10 +17,10 @@ from pyspark.sql.types import StructType
 
 from quayflow.feeds import Feed, typed_schema
 from quayflow.operators.frames import labelled, stack
-from quayflow.scratch import cached
+from quayflow.scratch import cached, temporary_steps
 from quayflow.sources.keyed import KeyedTable
 from quayflow.sources.tables import Route, Table, write_routes
-from quayflow.streaming.runner import catch_up, follow
+from quayflow.streaming.runner import Reader, follow
 from quayflow.warehouse import Warehouse
 
 
@@ -34,30 +34,35 @@ class LiveView(ABC):
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.path = f"{warehouse.root}/live/{self.name}"
-        self.progress = warehouse.progress(f"live_{self.name}")
+
+    def reader(self) -> Reader:
+        """The view's way through the silver tables."""
+        return self.warehouse.reader(f"live_{self.name}")
 
     def update(self, now: datetime) -> None:
         """Take in the rows that are new, then stop. ``now`` is for views that watch the clock."""
-        catch_up(self._stream(), self.progress, self._store)
+        reader = self.reader()
+        reader.catch_up(self._stream(reader), self._store)
 
     def start(self, interval: str = "2 minutes") -> StreamingQuery:
         """Keep taking in new rows. Unlike repeated updates, this loads Spark's state only once."""
-        return follow(self._stream(), self.progress, self._store, processingTime=interval)
+        reader = self.reader()
+        return follow(self._stream(reader), reader.progress, self._store, processingTime=interval)
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The stored result."""
 
     @abstractmethod
-    def _stream(self) -> DataFrame:
+    def _stream(self, reader: Reader) -> DataFrame:
         """The stream whose batches go to ``_store``."""
 
     @abstractmethod
     def _store(self, batch: DataFrame, token: str) -> None:
         """Apply one batch to the stored result."""
 
-    def _clean_streams(self) -> list[DataFrame]:
-        return [self.warehouse.clean(feed).stream() for feed in self.feeds]
+    def _clean_streams(self, reader: Reader) -> list[DataFrame]:
+        return [reader.stream(self.warehouse.clean(feed)) for feed in self.feeds]
 
 
 class AggregateView(LiveView):
@@ -101,14 +106,14 @@ class JoinView(LiveView):
     def _table(self, name: str, schema: StructType) -> Table:
         return Table(self.spark, self.path, schema, name)
 
-    def _stream(self) -> DataFrame:
+    def _stream(self, reader: Reader) -> DataFrame:
         return stack(
             labelled(rows.select(*self.inputs[feed]), feed=feed.name)
-            for feed, rows in zip(self.feeds, self._clean_streams())
+            for feed, rows in zip(self.feeds, self._clean_streams(reader))
         )
 
     def _store(self, batch: DataFrame, token: str) -> None:
-        with cached(batch):
+        with cached(batch), temporary_steps(self.spark):
             self._apply(batch, token)
 
     def _old(self, feed: Feed) -> DataFrame:
@@ -123,5 +128,6 @@ class JoinView(LiveView):
         to_history = [Route(table, origin == table.name) for table in self._history.values()]
         onward = [route._replace(condition=origin.isNull() & route.condition) for route in routes]
         write_routes(stack([batch, results]), to_history + onward, token)
-        for route in routes:
+        for route in to_history + onward:
+            route.table.merge_parts()
             route.table.discard_own_old_versions()

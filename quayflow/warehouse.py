@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,12 @@ from pyspark.sql.types import StructType
 from quayflow.feeds import FEEDS, Feed, typed_schema
 from quayflow.functions.times import wall_clock
 from quayflow.operators.frames import labelled, listed, stack
-from quayflow.plans.kpis import KPIS
+from quayflow.plans.kpis import ARRIVAL_COLUMNS, KPIS, THROUGHPUT, Kpi, throughput_by
 from quayflow.plans.star import STAR_COLUMNS
+from quayflow.sources.catalog import publish_view
+from quayflow.sources.folders import Folder
 from quayflow.sources.tables import Table
+from quayflow.streaming.runner import Reader
 
 # Columns that the layers keep beside a feed's own.
 _LANDING = "source_file string, landed_at timestamp_ntz"
@@ -22,11 +26,24 @@ _BRONZE_ROW = "bronze_file string, bronze_row bigint"
 _EVENT_DAY = "event_date date"
 _AUDIT = "error_logged_time timestamp_ntz, error_reason string"
 
-_LOAD_HISTORY = "source_file string, loaded_at timestamp_ntz, rows_loaded bigint, problem string"
+_LOAD_HISTORY = (
+    "source_file string, loaded_at timestamp_ntz, rows_loaded bigint, problem string, "
+    "load_number bigint, digest bigint"
+)
 _RUN_HISTORY = (
-    "run_clock timestamp_ntz, step string, started_at timestamp_ntz, seconds double, error string"
+    "scheduled_time timestamp_ntz, feed string, task string, state string, rows_written bigint, "
+    "error_rows bigint, started_at timestamp_ntz, run_seconds double, error string"
 )
 
+# A file of this name in the root says that the tables are published, and under which prefix.
+_PUBLISHED = "_published"
+
+
+def without_bookkeeping(name: str, rows: DataFrame) -> DataFrame:
+    """The rows of the table of this name, without the columns that say how they got there."""
+    rows = rows.drop("source_file", "landed_at", "bronze_file", "bronze_row")
+    return rows.drop("event_date") if name.endswith("_clean") else rows
+
 
 class Warehouse:
     """Names the tables and the saved progress of the jobs that fill them.
@@ -50,6 +67,10 @@ class Warehouse:
         for name, schema in gold.items():
             self.tables[name] = Table(spark, f"{self.root}/gold/{name}", schema)
         self.run_history = Table(spark, f"{self.root}/runs", StructType.fromDDL(_RUN_HISTORY))
+        self.arrivals = Table(spark, f"{self.root}/silver/arrivals", typed_schema(ARRIVAL_COLUMNS))
+        self._suspended = Table(spark, f"{self.root}/suspended", StructType().add("feed", "string"))
+        for name, table in self.tables.items():
+            table.after_write = partial(self._update_views, [name])
 
     def _declare_feed(self, feed: Feed) -> None:
         def table(folder: str, part: str, own: StructType, *more: str) -> Table:
@@ -81,9 +102,58 @@ class Warehouse:
     def loaded_files(self, feed: Feed) -> Table:
         return self._load_histories[feed.name]
 
-    def progress(self, job: str) -> str:
-        """The checkpoint folder of a streaming job."""
-        return f"{self.root}/progress/{job}"
+    def reader(self, job: str) -> Reader:
+        """A streaming job's way through the tables, from its saved progress."""
+        return Reader(self.spark, f"{self.root}/progress/{job}")
+
+    def kpis(self) -> list[Kpi]:
+        """The KPIs as this warehouse keeps them, with throughput dated as in its stored table."""
+        dated_by = self.tables[THROUGHPUT.name].contents().note or THROUGHPUT.dated_by
+        return [throughput_by(dated_by) if kpi is THROUGHPUT else kpi for kpi in KPIS]
+
+    def suspended_feeds(self) -> set[str]:
+        """The names of the feeds that cycles leave alone for now."""
+        return {row.feed for row in self._suspended.read().collect()}
+
+    def suspend(self, feed: Feed) -> None:
+        """Let all cycles, also one that is already running in a loop, pass over this feed."""
+        self._suspended.append(listed(self.spark, "feed", [feed.name]))
+
+    def resume(self, feed: Feed) -> None:
+        """Let the next cycle catch up on a suspended feed."""
+        self._suspended.replace(self._suspended.read().where(F.col("feed") != feed.name))
+
+    def publish(self, prefix: str = "") -> list[str]:
+        """Make the tables readable by name in every session that shares this one's catalog.
+
+        Returns their names, in the databases ``bronze``, ``silver`` and ``gold`` after ``prefix``.
+        From now on every job that writes a table points its view at the new rows. Publishing again
+        mends a view whose job stopped just before that.
+        """
+        if not self._root_folder.exists(_PUBLISHED):
+            self._root_folder.publish_text(_PUBLISHED, prefix)
+        elif (earlier := self._root_folder.read_text(_PUBLISHED)) != prefix:
+            raise ValueError(f"{self.root} is already published with the prefix {earlier!r}")
+        return self._update_views(self.tables)
+
+    def _update_views(self, names: Iterable[str]) -> list[str]:
+        if not self._root_folder.exists(_PUBLISHED):
+            return []
+        prefix, views = self._root_folder.read_text(_PUBLISHED), []
+        for name in names:
+            layer = self.tables[name].path.removeprefix(f"{self.root}/").partition("/")[0]
+            home = f"{self._root_folder.full_path()}/catalog/{layer}"
+            views.append(publish_view(self.tables[name], prefix + layer, name, home))
+        return views
+
+    @cached_property
+    def _root_folder(self) -> Folder:
+        return Folder(self.spark, self.root)
+
+    def all_tables(self) -> list[Table]:
+        """The tables of the three layers, and those that the jobs keep for themselves."""
+        own = [*self._load_histories.values(), self.run_history, self.arrivals]
+        return [*self.tables.values(), *own]
 
     def create(self) -> None:
         """Create the missing tables, and check that the others have their declared schemas."""
@@ -91,7 +161,7 @@ class Warehouse:
             table.create()
 
     def load_history(self) -> DataFrame:
-        """What became of each file that a feed took, and why if it was rejected."""
+        """What became of each attempt to load a file, and why if it was rejected."""
         outcome = F.when(F.col("problem").isNull(), "LOADED").otherwise("REJECTED")
         histories = [
             labelled(table.read(), feed=name) for name, table in self._load_histories.items()

@@ -9,8 +9,10 @@ import pytest
 
 from quayflow import cli
 from quayflow.feeds import CUSTOMS, FEEDS, MOVEMENTS, SHIPMENTS
+from quayflow.jobs.audit import column_profile
 from quayflow.jobs.cycle import Cycle
 from quayflow.jobs.gold import refresh_kpi
+from quayflow.jobs.run_log import task_history
 from quayflow.plans import reports
 from quayflow.plans.kpis import CLEARANCE, ON_TIME, THROUGHPUT
 from quayflow.plans.star import FACT
@@ -114,16 +116,17 @@ def test_replaying_the_latest_cycle_changes_no_table(port):
     [
         (["sql", "SELECT sum(rows_loaded) FROM load_history"], [(31,)]),
         (["sql", "SELECT count(*) FROM movements_error"], [(5,)]),
-        (["sql", "SELECT count(DISTINCT step), count(error) FROM run_history"], [(4, 0)]),
+        (["sql", "SELECT count(DISTINCT task), count(error) FROM run_history"], [(6, 0)]),
         (["report", "containers_per_terminal"], [("T1", 5), ("T2", 3), ("T3", 1), (None, 1)]),
         (["backlog"], []),
+        (["pending", "customs", "split"], []),
         (["reconcile"], []),
         (
             ["drift", THROUGHPUT.name],
             [("T2", date(2024, 2, day), "container_count", None, 1) for day in (28, 29)],
         ),
     ],
-    ids=["history", "errors", "runs", "report", "backlog", "reconcile", "drift"],
+    ids=["history", "errors", "runs", "report", "backlog", "pending", "reconcile", "drift"],
 )
 def test_inspecting_from_the_command_line(spark, port, tmp_path, command, expected):
     cli.main([*command, "--root", port.root, "--output", str(tmp_path / "result")], spark)
@@ -144,13 +147,59 @@ def test_a_stop_after_any_write_loses_and_doubles_nothing(spark, tmp_path):
     assert [sizes[f"movements_{layer}"] for layer in layers] == [14, 14, 9, 5]
 
 
-def test_a_failed_run_is_in_the_history_and_leaves_gold_alone(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path), [MOVEMENTS])
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
-        Cycle(warehouse, LandingFolder(spark, str(tmp_path / "missing"))).run(NOW)
-    (entry,) = warehouse.run_history.read().collect()
-    assert (entry.run_clock, entry.step) == (NOW, "movements")
-    assert "PATH_NOT_FOUND" in entry.error
+def test_a_failed_run_leaves_gold_alone_and_the_loop_goes_on(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), [MOVEMENTS])
+    runs = iter([({}, NOW), (FIRST_DROP, LATER)])
+
+    def clock() -> datetime:
+        drop, now = next(runs)
+        write_files(tmp_path / "in", drop)
+        return now
+
+    cycle = Cycle(warehouse, LandingFolder(spark, str(tmp_path / "in")), [THROUGHPUT], False)
+    cycle.keep_running(interval_seconds=0, clock=clock, cycles=2)
+    (entry,) = [one for one in warehouse.run_history.read().collect() if one.scheduled_time == NOW]
+    assert (entry.feed, entry.task, entry.state) == ("movements", "load", "FAILED")
+    assert "No such file" in entry.error
+    later = task_history(warehouse.run_history, "movements", start=LATER)
+    written = [("load", 11, 0), ("type", 11, 0), ("split", 11, 5), ("kpi", 3, 0)]
+    assert_same_rows(later.select("task", "rows_written", "error_rows"), written)
+
+
+def test_a_suspended_feed_catches_up_when_it_is_resumed(spark, tmp_path):
+    write_files(tmp_path / "in", FIRST_DROP)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), [MOVEMENTS, CUSTOMS])
+    cycle = Cycle(warehouse, LandingFolder(spark, str(tmp_path / "in")), [CLEARANCE], False)
+    for command, now in (("suspend", NOW), ("resume", LATER)):
+        cli.main([command, "customs", "--root", warehouse.root], spark)
+        cycle.run(now)
+    splits = task_history(warehouse.run_history, task="split").orderBy("feed", "scheduled_time")
+    expected = [("SUSPENDED", 0), ("SUCCEEDED", 9), ("SUCCEEDED", 11), ("SUCCEEDED", 0)]
+    assert splits.select("state", "rows_written").collect() == expected
+
+
+def test_another_session_sees_a_change_of_the_throughput_time_by_name(spark, tmp_path):
+    write_files(tmp_path / "in", FIRST_DROP | SECOND_DROP)
+    root, landing = str(tmp_path / "ware house"), LandingFolder(spark, str(tmp_path / "in"))
+    analyst, names = spark.newSession(), Warehouse(spark, root).publish("harbour_")
+    throughput = f"harbour_gold.{THROUGHPUT.name}"
+    per_day = f"SELECT event_date, sum(container_count) FROM {throughput} GROUP BY 1"
+    assert len(names) == 19 and analyst.sql(per_day).isEmpty()
+
+    expected = {
+        "arrival_time": {MARCH_1: 5, MARCH_2: 2},
+        "departure_time": {date(2024, 2, 28): 1, MARCH_1: 5, MARCH_2: 3},
+    }
+    for time, counts in expected.items():
+        warehouse = Warehouse(spark, root, [MOVEMENTS])
+        Cycle(warehouse, landing, [THROUGHPUT], with_star=False, throughput_time=time).run(NOW)
+        assert dict(analyst.sql(per_day).collect()) == counts
+    tables = ["harbour_silver.movements_clean", "harbour_gold.dim_terminal"]
+    profile = column_profile(analyst, tables)
+    assert_same_rows(
+        profile.where("column_name = 'terminal_id'").drop("column_name"),
+        [("silver", "movements_clean", 9, 1, 3), ("gold", "dim_terminal", 0, 0, 0)],
+    )
 
 
 def test_a_day_that_loses_its_last_shipment_disappears(spark, tmp_path):
@@ -175,4 +224,4 @@ def test_a_running_cycle_picks_up_files_and_prunes_its_own_versions(spark, tmp_p
     cycle = Cycle(warehouse, landing, [THROUGHPUT], with_star=False)
     cycle.keep_running(interval_seconds=0, clock=clock, cycles=3)
     assert warehouse.tables[THROUGHPUT.name].read().count() == 4
-    assert len(list(tmp_path.glob(f"warehouse/gold/{THROUGHPUT.name}/0*"))) == 2
+    assert len(list(tmp_path.glob(f"warehouse/gold/{THROUGHPUT.name}/0*/part=*"))) == 2

@@ -5,17 +5,21 @@ from __future__ import annotations
 import os
 import random
 from datetime import datetime
+from unittest import mock
 
+import pyarrow as pa
 import pytest
+from pyarrow.fs import LocalFileSystem
 
-from quayflow.feeds import Feed, number, text, time
+from quayflow.feeds import CUSTOMS, Feed, number, text, time
 from quayflow.operators.validation import required
 from quayflow.queries.bronze import list_landing_files
-from quayflow.scratch import shared_folder
+from quayflow.scratch import materialize, shared_folder
 from quayflow.settings import BATCH_BYTES, WHOLE_FILE_BYTES
-from quayflow.sources import csv_format
+from quayflow.sources import csv_format, files
 from quayflow.sources.csv_format import OPEN_QUOTE, WRONG_FIELD_COUNT, parse_records
-from quayflow.sources.landing import LandingFolder
+from quayflow.sources.folders import Folder
+from quayflow.sources.landing import UNREADABLE, LandingFolder
 from quayflow.streaming.hops import carry_feed, load_new_files
 from quayflow.warehouse import Warehouse
 from tests.support import assert_same_rows, frame, settings, sql_rows, write_files
@@ -51,7 +55,7 @@ FILES = {
 
 def random_files(seed: int) -> dict[str, list[tuple]]:
     """Files written from random records, and those records."""
-    chance, files = random.Random(seed), {}
+    chance, written = random.Random(seed), {}
 
     def quoted(value: str) -> str:
         needed = set(value) & set(',"\r\n') or chance.random() < 0.2
@@ -64,21 +68,23 @@ def random_files(seed: int) -> dict[str, list[tuple]]:
         ]
         lines = ["header", *(",".join(map(quoted, record)) for record in records)]
         content = "".join(line + chance.choice(["\n", "\r\n", "\n\n"]) for line in lines)
-        files[content] = [tuple(value or None for value in record) for record in records]
-    return files
+        written[content] = [tuple(value or None for value in record) for record in records]
+    return written
 
 
 @pytest.mark.parametrize(
     "limits",
-    [{}, {WHOLE_FILE_BYTES.name: 0, "spark.sql.files.maxPartitionBytes": 300}],
+    [{}, {WHOLE_FILE_BYTES.name: 300}],
     ids=["whole", "in_blocks"],
 )
 def test_files_load_completely_or_not_at_all(spark, tmp_path, limits):
     cases = {f"reefer{n}.csv": case for n, case in enumerate((FILES | random_files(7)).items())}
-    write_files(tmp_path, {name: content for name, (content, _) in cases.items()})
+    # A long first line makes every file span blocks, whose borders fall on ever other places.
+    padding = {name: "h" * (599 - n % 16) * bool(limits) for n, name in enumerate(cases)}
+    write_files(tmp_path, {name: padding[name] + content for name, (content, _) in cases.items()})
     landing = LandingFolder(spark, str(tmp_path))
     with settings(spark, limits):
-        scan = landing.scan(landing.files(REEFERS), REEFERS)
+        scan = landing.scan(materialize(landing.files()), REEFERS)
         rows = parse_records(scan, REEFERS.raw_columns).collect()
 
     for name, (content, expected) in cases.items():
@@ -90,7 +96,7 @@ def test_files_load_completely_or_not_at_all(spark, tmp_path, limits):
 
 
 def test_a_cluster_that_changes_size_during_a_scan_loses_no_line(spark, tmp_path, monkeypatch):
-    """Spark sizes blocks by the cores it has, so a second read may cut a file elsewhere."""
+    """Both passes over a large file must cut it alike, whatever Spark's own block size becomes."""
     write_files(tmp_path, {"reefer.csv": "h\n" + 'a,"b\nb",c\n' * 200})
     block_size, store = "spark.sql.files.maxPartitionBytes", csv_format.materialize
 
@@ -101,8 +107,8 @@ def test_a_cluster_that_changes_size_during_a_scan_loses_no_line(spark, tmp_path
 
     monkeypatch.setattr(csv_format, "materialize", store_then_resize)
     landing = LandingFolder(spark, str(tmp_path))
-    with settings(spark, {WHOLE_FILE_BYTES.name: 0, block_size: 500}):
-        records = landing.scan(landing.files(REEFERS), REEFERS).select("record").dropna()
+    with settings(spark, {WHOLE_FILE_BYTES.name: 600, block_size: 500}):
+        records = landing.scan(materialize(landing.files()), REEFERS).select("record").dropna()
         assert_same_rows(records, [('a,"b\nb",c',)] * 200)
 
 
@@ -113,9 +119,9 @@ def test_each_path_loads_once_however_the_batches_fall(spark, tmp_path):
     reading = "h\nC1,2024-03-01 10:00:00,-18\n"
     names = [f"reefer_{number}.csv" for number in range(10)]
     write_files(folder, dict.fromkeys([*names, "old/reefer.csv"], reading))
-    with settings(spark, {BATCH_BYTES.name: 1}):
+    with settings(spark, {BATCH_BYTES.name: 100}):
         load_new_files(warehouse, REEFERS, landing, NOW)
-    assert warehouse.raw(REEFERS).version() == 11
+    assert warehouse.raw(REEFERS).version() == 3
 
     write_files(folder, {"reefer/ü (1)+%20.csv": reading, "reefer_empty.csv": ""})
     os.utime(folder / "reefer/ü (1)+%20.csv", (10**9, 10**9))
@@ -127,11 +133,70 @@ def test_each_path_loads_once_however_the_batches_fall(spark, tmp_path):
     assert_same_rows(history, [*((name, 1) for name in loaded), ("reefer_empty.csv", 0)])
 
 
+@pytest.mark.parametrize("limits", [{}, {WHOLE_FILE_BYTES.name: 9}], ids=["whole", "in_blocks"])
+def test_files_load_whatever_their_names(spark, tmp_path, limits):
+    names = ["_eu_customs_data.csv", "_late/customs_data.csv", ".x_customs_data.csv"]
+    names += ["customs_data_2024-03-01T12:00.csv", "customs_data{*}.gz.csv"]
+    write_files(tmp_path / "in", dict.fromkeys(names, "h\nC1,,HOLD,,,\n"))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), [CUSTOMS])
+    with settings(spark, limits):
+        load_new_files(warehouse, CUSTOMS, LandingFolder(spark, str(tmp_path / "in")), NOW)
+    assert_same_rows(warehouse.raw(CUSTOMS).read().select("source_file"), zip(names))
+
+
+def test_a_stop_before_the_write_leaves_one_history_row_per_file(spark, tmp_path):
+    landing = LandingFolder(spark, str(tmp_path / "in"))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), [REEFERS])
+    write_files(tmp_path / "in", {"reefer1.csv": "h\na,,1", "reefer2.csv": "h\na"})
+    with mock.patch.object(Folder, "rename", side_effect=OSError), pytest.raises(OSError):
+        load_new_files(warehouse, REEFERS, landing, NOW)
+    for name in ("reefer3.csv", "reefer4.csv"):
+        write_files(tmp_path / "in", {name: ""})
+        load_new_files(warehouse, REEFERS, landing, NOW)
+    history = warehouse.load_history().orderBy("source_file").select("outcome", "rows_loaded")
+    assert history.collect() == [("LOADED", 1), ("REJECTED", 0), ("LOADED", 0), ("LOADED", 0)]
+
+
+def test_an_unreadable_file_blocks_no_other_and_is_tried_again(spark, tmp_path):
+    landing = LandingFolder(spark, str(tmp_path / "in"))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), [REEFERS])
+    write_files(tmp_path / "in", {"reefer1.csv": "h\na,,1"})
+    listed = [("reefer1.csv", 6, NOW), ("reefer2.csv", 6, NOW)]
+    found = frame(spark, listed, "source_file string, file_size long, landed_at timestamp_ntz")
+    for _ in range(2):
+        load_new_files(warehouse, REEFERS, landing, NOW, found=found)
+    write_files(tmp_path / "in", {"reefer2.csv": "h\nb,,2"})
+    load_new_files(warehouse, REEFERS, landing, NOW)
+    expected = [("reefer1.csv", 1, None), ("reefer2.csv", 0, UNREADABLE), ("reefer2.csv", 1, None)]
+    attempts = warehouse.load_history().select("source_file", "rows_loaded", "problem")
+    assert_same_rows(attempts, expected)
+
+
+def test_only_changed_content_is_loaded_again(spark, tmp_path):
+    landing = LandingFolder(spark, str(tmp_path / "in"))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), [REEFERS])
+    for content, block_size in [("h\na;;1", 99), ("h\na,,1", 99), ("h\na,,1", 4), ("h\na,,2", 99)]:
+        write_files(tmp_path / "in", {"reefer.csv": content})
+        os.utime(tmp_path / "in/reefer.csv", (10**9, 10**9))
+        with settings(spark, {WHOLE_FILE_BYTES.name: block_size}):
+            load_new_files(warehouse, REEFERS, landing, NOW, reload_changed=True)
+    outcomes = warehouse.load_history().orderBy("load_number").select("outcome").collect()
+    assert outcomes == [("REJECTED",), ("LOADED",), ("LOADED",)]
+    assert_same_rows(warehouse.raw(REEFERS).read().select("temperature"), zip("12"))
+
+
+def test_a_flat_folder_is_listed_in_bounded_batches(tmp_path):
+    write_files(tmp_path, {f"{number}.csv": "" for number in range(files.ROWS_PER_BATCH + 1)})
+    top = pa.record_batch([[""], [True]], files.ENTRIES)
+    batches = files.Store(LocalFileSystem(), str(tmp_path)).open_folders([top], recursive=False)
+    assert [len(batch) for batch in batches] == [files.ROWS_PER_BATCH, 1]
+
+
 def test_loading_a_large_file_leaves_nothing_in_the_shared_folder(spark, tmp_path):
     write_files(tmp_path / "in", {"reefer.csv": 'h\n"C\n1",,1\nC2,,2\n'})
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), [REEFERS])
     before = sorted(os.listdir(shared_folder(spark)))
-    with settings(spark, {WHOLE_FILE_BYTES.name: 0}):
+    with settings(spark, {WHOLE_FILE_BYTES.name: 5}):
         load_new_files(warehouse, REEFERS, LandingFolder(spark, str(tmp_path / "in")), NOW)
     assert_same_rows(warehouse.raw(REEFERS).read().select("container_id"), zip(["C\n1", "C2"]))
     assert sorted(os.listdir(shared_folder(spark))) == before
@@ -148,11 +213,11 @@ def test_a_new_feed_needs_only_its_declaration(spark, tmp_path):
 
 
 def test_listing_shows_the_files_that_nobody_loads(spark, tmp_path):
-    files = {"reefer.csv": "é", "reefer.CSV": "", "a/b c/reefer.csv": "abc", "_upload/.part": "x"}
-    write_files(tmp_path, files)
+    texts = {"reefer.csv": "é", "reefer.CSV": "", "a/b c/reefer.csv": "abc", "_upload/.part": "x"}
+    write_files(tmp_path, texts)
     (tmp_path / "nothing here").mkdir()
     listing = LandingFolder(spark, f"file:{tmp_path}").listing([REEFERS])
-    expected = [(name, len(text.encode()), name == "reefer.csv") for name, text in files.items()]
+    expected = [(name, len(text.encode()), name == "reefer.csv") for name, text in texts.items()]
     assert_same_rows(listing.dropna().drop("modified_at"), expected)
 
 

@@ -12,8 +12,8 @@ from quayflow.feeds import CUSTOMS, FEEDS, MOVEMENTS, SHIPMENTS
 from quayflow.functions.times import wall_clock
 from quayflow.plans.star import movement_fact
 from quayflow.streaming.aggregates import CustomsState
-from quayflow.streaming.dedup import UniqueMovements
-from quayflow.streaming.hops import pending_rows, store_split
+from quayflow.streaming.dedup import LiveDimensions, UniqueMovements
+from quayflow.streaming.hops import store_split
 from quayflow.streaming.joins import LiveFact, StayDecisions
 from quayflow.streaming.overdue_holds import OverdueHolds
 from quayflow.warehouse import Warehouse
@@ -76,7 +76,7 @@ def test_pending_rows_of_a_view_with_two_feeds(warehouse):
     view.update(NOW)
     land(warehouse, MOVEMENTS, {})
     stop_before_progress_is_saved(view)
-    waiting = [pending_rows(warehouse.clean(feed), view.progress).count() for feed in view.feeds]
+    waiting = [view.reader().pending_rows(warehouse.clean(feed)).count() for feed in view.feeds]
     assert waiting == [1, 0]
 
 
@@ -89,6 +89,17 @@ def test_a_repeat_is_dropped_and_a_correction_kept(warehouse):
     assert_same_rows(view.read().select("status", "weight_kg"), [("OUT", 20000), ("OUT", 1)])
 
 
+def test_dimensions_gain_only_new_values(warehouse):
+    land(warehouse, MOVEMENTS, {}, {"terminal_id": None})
+    stop_before_progress_is_saved(LiveDimensions(warehouse))
+    land(warehouse, MOVEMENTS, {"container_id": "C2", "terminal_id": None})
+    land(warehouse, SHIPMENTS, {}, {})
+    LiveDimensions(warehouse).update(NOW)
+    assert_same_rows(warehouse.tables["dim_container"].read(), zip(["C1", "C2"]))
+    assert_same_rows(warehouse.tables["dim_terminal"].read(), zip(["T1", None]))
+    assert warehouse.tables["dim_shipment"].read().count() == 1
+
+
 def test_a_running_aggregate_resumes_and_ignores_an_older_decision(warehouse):
     land(warehouse, CUSTOMS, {})
     stop_before_progress_is_saved(CustomsState(warehouse))

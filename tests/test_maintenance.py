@@ -1,4 +1,4 @@
-"""Importing an extract, replaying the quarantine and compacting, on one and the same warehouse."""
+"""Importing an extract, replaying the quarantine, compacting and withdrawing files."""
 
 from __future__ import annotations
 
@@ -8,15 +8,17 @@ import pytest
 
 from quayflow import cli
 from quayflow.feeds import CUSTOMS, MOVEMENTS, SHIPMENTS
+from quayflow.jobs.audit import row_changes
+from quayflow.jobs.gold import kpi_input, refresh_gold, summarise_arrivals
 from quayflow.jobs.maintenance import compact, replay_quarantine
-from quayflow.plans.kpis import THROUGHPUT, from_day
+from quayflow.plans.kpis import CLEARANCE, ON_TIME, THROUGHPUT, from_day
 from quayflow.queries.silver import compact_clean_movements
 from quayflow.streaming import hops
 from quayflow.streaming.runner import catch_up
 from quayflow.warehouse import Warehouse
 from tests.drops import NOW
 from tests.made_up import raw_frame, row, write_extract
-from tests.support import assert_same_rows, plan_text, sql_rows
+from tests.support import assert_same_rows, plan_text, sql_rows, stopping_after_each_write
 
 
 @pytest.fixture
@@ -34,7 +36,7 @@ def warehouse(spark, tmp_path):
 
 def test_replay_releases_mended_rows_once(warehouse):
     clean, errors = warehouse.clean(MOVEMENTS), warehouse.errors(MOVEMENTS)
-    catch_up(clean.stream(), warehouse.progress("reader"), lambda batch, token: None)
+    catch_up(clean.stream(), warehouse.reader("analyst").progress, lambda batch, token: None)
     still_failing = [("INVALID_ARRIVAL_TIME",), ("NEGATIVE_DWELL_TIME",)]
     for released in (2, 0):
         tried = replay_quarantine(warehouse, MOVEMENTS)
@@ -42,7 +44,7 @@ def test_replay_releases_mended_rows_once(warehouse):
         assert clean.read().count() == 4
         logged = errors.read().select("error_reason", "error_logged_time")
         assert_same_rows(logged, [(*reason, NOW) for reason in still_failing])
-    for_reader = hops.pending_rows(clean, warehouse.progress("reader"))
+    for_reader = warehouse.reader("analyst").pending_rows(clean)
     assert_same_rows(for_reader.select("dwell_hours"), [(23,), (23,)])
 
 
@@ -57,13 +59,13 @@ def test_replay_refuses_to_lose_rows_that_bronze_no_longer_has(spark, warehouse,
 
 def test_compaction_changes_no_row_and_lets_scans_skip_days(warehouse):
     clean, errors = warehouse.clean(MOVEMENTS), warehouse.errors(MOVEMENTS)
-    catch_up(clean.stream(), warehouse.progress("reader"), lambda batch, token: None)
+    catch_up(clean.stream(), warehouse.reader("analyst").progress, lambda batch, token: None)
     before = clean.read()
     assert "GreaterThanOrEqual(event_date" in plan_text(from_day(before, MOVEMENTS, NOW.date()))
     compact(clean)
     assert_same_rows(clean.read(), before)
     assert errors.read().count() == 4
-    assert hops.pending_rows(clean, warehouse.progress("reader")).isEmpty()
+    assert warehouse.reader("analyst").pending_rows(clean).isEmpty()
     recent = from_day(clean.read(), MOVEMENTS, NOW.date())
     assert "PartitionFilters: [isnotnull(event_date" in plan_text(recent)
 
@@ -79,6 +81,64 @@ def test_after_a_replay_a_backfill_counts_the_released_rows(spark, warehouse, ca
     assert capsys.readouterr().out.count("C1") == 3
 
 
+def test_a_withdrawal_that_stopped_is_finished_by_a_rerun(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    bad = row(MOVEMENTS, source_file="bad.csv", terminal_id="T9")
+    kept = [row(MOVEMENTS), row(MOVEMENTS, container_id=None)]
+    for batch in ([*kept, bad, bad | {"arrival_time": "soon"}], [bad, row(MOVEMENTS)]):
+        hops.type_new_rows(warehouse, MOVEMENTS)
+        hops.split_new_rows(warehouse, MOVEMENTS, NOW)
+        warehouse.raw(MOVEMENTS).append(raw_frame(spark, MOVEMENTS, batch))
+    refresh_gold(warehouse, NOW, since=None)
+    before = {name: table.read() for name, table in warehouse.tables.items()}
+
+    command = ["withdraw", "movements", "bad.csv", "--root", warehouse.root]
+    for _ in range(4):
+        with stopping_after_each_write(), pytest.raises(Exception, match="planned stop"):
+            cli.main(command, spark)
+    cli.main(command, spark)
+    hops.type_new_rows(warehouse, MOVEMENTS)
+    hops.split_new_rows(warehouse, MOVEMENTS, NOW)
+    changes = {name: tuple(counts) for name, *counts in row_changes(warehouse, before).collect()}
+    assert {name: counts for name, counts in changes.items() if any(counts)} == {
+        "movements_raw": (6, 3, 3, 0),
+        "movements_typed": (4, 3, 2, 1),
+        "movements_clean": (2, 2, 1, 1),
+        "movements_error": (2, 1, 1, 0),
+        "dim_container": (1, 1, 0, 0),
+        "dim_terminal": (2, 1, 1, 0),
+        "fact_container_movement": (2, 2, 1, 1),
+        THROUGHPUT.name: (2, 1, 2, 1),
+    }
+
+
+def test_a_refresh_reads_the_summary_in_place_of_old_movements(spark, tmp_path):
+    warehouse, since = Warehouse(spark, str(tmp_path)), date(2024, 3, 1)
+
+    def add(feed, *changes):
+        warehouse.raw(feed).append(raw_frame(spark, feed, [row(feed, **one) for one in changes]))
+        hops.type_new_rows(warehouse, feed)
+        hops.split_new_rows(warehouse, feed, NOW)
+
+    def arrival(number, day):
+        ids = {"container_id": f"C{number}", "shipment_id": f"S{number}"}
+        return ids | {"arrival_time": f"2024-{day} 08:00:00"}
+
+    add(SHIPMENTS, *[{"shipment_id": f"S{number}"} for number in (1, 2, 3)])
+    add(CUSTOMS, {"container_id": "C4"})
+    old = [arrival(1, "02-20"), arrival(4, "02-10"), arrival(4, "02-29")]
+    add(MOVEMENTS, *old, *[arrival(number, "03-01") for number in (1, 2, 3)])
+    compact(warehouse.clean(MOVEMENTS))
+    summarise_arrivals(warehouse, since, after_writes=1)
+    add(MOVEMENTS, arrival(2, "02-21"))
+
+    read = kpi_input(warehouse, ON_TIME, MOVEMENTS, since).inputFiles()
+    assert read and not any("event_date=2024-02" in name for name in read)
+    refresh_gold(warehouse, NOW, since, with_star=False)
+    assert_same_rows(warehouse.tables[ON_TIME.name].read(), [(since, 1, 1, 0, 100, NOW)])
+    assert_same_rows(warehouse.tables[CLEARANCE.name].read(), [(since, 1, 28, 1, NOW)])
+
+
 def test_compacted_days_hold_all_rows_in_one_file_each(spark, awkward_extract):
     expected = sql_rows(
         awkward_extract,

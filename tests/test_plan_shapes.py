@@ -6,10 +6,13 @@ import re
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayflow.cli import ready_made_queries
 from quayflow.feeds import CUSTOMS, MOVEMENTS, SHIPMENTS
-from tests.made_up import row, write_extract
+from quayflow.plans.star import movement_fact
+from quayflow.settings import FAN_OUT_ROWS
+from tests.made_up import raw_frame, row, write_extract
 from tests.support import data_folder, plan_text, settings
 
 QUERIES = ready_made_queries()
@@ -52,7 +55,7 @@ def skewed_extract(tmp_path_factory):
 @pytest.mark.parametrize(
     ("query", "joins"),
     [
-        ("avg_dwell_by_carrier", 2),
+        ("avg_dwell_by_carrier", 1),
         ("fact_fanout_audit", 2),
         ("join_customs", 1),
         ("vessel_calls", 1),
@@ -65,6 +68,33 @@ def test_joins_on_a_hot_key_are_split(spark, skewed_extract, query, joins):
     assert len(operators(plan_text(rows), r"Join\(skew=true\)")) >= joins
 
 
+@pytest.mark.parametrize(
+    ("feed", "hot_movements"),
+    [(CUSTOMS, 1), (SHIPMENTS, 1), (CUSTOMS, 60)],
+    ids=["customs", "shipments", "both_sides"],
+)
+def test_a_key_hot_in_a_partner_feed_fills_no_single_task(spark, feed, hot_movements):
+    def rows(feed, hot):
+        keys = [0] * hot + list(range(1, 4_001))
+        named = [{"container_id": f"C{key}", "shipment_id": f"S{key}"} for key in keys]
+        varied = [{"vessel_name": str(at), "import_export": str(at)} for at in range(len(keys))]
+        raw = [row(feed, **ids, **others) for ids, others in zip(named, varied)]
+        return feed.clean(raw_frame(spark, feed, raw))
+
+    hot_rows = {MOVEMENTS: hot_movements, SHIPMENTS: 1, CUSTOMS: 1} | {feed: 2_000}
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false", FAN_OUT_ROWS.name: 50}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1} | unmerged):
+        fact = movement_fact(*[rows(*one) for one in hot_rows.items()])
+        sizes = [count for _, count in fact.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4_000 + 2_000 * hot_movements
+    assert max(sizes) < 0.3 * 2_000 * hot_movements
+
+
+def test_the_lookback_reaches_the_scan(spark):
+    plan = plan_text(QUERIES["lookback_filter"](spark, data_folder("sf0.001")))
+    assert "GreaterThanOrEqual(arrival_time,2024-03-30)" in plan
+
+
 def test_throughput_reads_few_columns_parses_once_and_shuffles_once(spark):
     plan = plan_text(QUERIES["daily_container_throughput"](spark, data_folder("sf0.001")))
     (columns,) = re.findall(r"ReadSchema: struct<(.*)>", plan)

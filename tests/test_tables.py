@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayflow.sources.folders import Folder
 from quayflow.sources.keyed import KeyedTable
 from quayflow.sources.tables import Route, Table, write_routes
-from quayflow.streaming.hops import pending_rows
-from quayflow.streaming.runner import catch_up
-from tests.support import assert_same_rows, frame
+from quayflow.streaming.runner import Reader, catch_up
+from tests.support import age, assert_same_rows, frame, plan_text
 
 SCHEMA = "key string, value bigint"
 
@@ -52,12 +55,12 @@ def test_appends_keep_duplicates_but_a_token_counts_once(table, rows):
 def test_replacing_leaves_earlier_readers_and_versions_alone(table, rows):
     table().append(rows(("a", 1)))
     before = table().read()
-    table().replace(before.withColumn("value", F.col("value") + 1), partition_by=["key"])
+    table().replace(before.withColumn("value", F.col("value") + 1), by="key")
     table().append(rows((None, None)))
     assert_same_rows(table().read(), [("a", 2), (None, None)])
     assert_same_rows(table().read(version=2), [("a", 2)])
     assert_same_rows(before, [("a", 1)])
-    table().replace(rows(), partition_by=["key"])
+    table().replace(rows(), by="key")
     assert table().read().isEmpty()
 
 
@@ -92,30 +95,71 @@ def test_only_versions_written_by_the_same_object_are_discarded(table, rows, tmp
     for number in range(3):
         mine.replace(rows(("mine", number)))
     mine.discard_own_old_versions(keep=1)
-    assert sorted(int(path.name[:10]) for path in (tmp_path / "table").iterdir()) == [1, 4]
+    assert sorted(int(path.parent.name) for path in tmp_path.glob("table/*/part=*")) == [1, 4]
     assert_same_rows(mine.read(), [("mine", 2)])
 
 
-def test_pending_rows_are_exactly_what_the_next_run_takes(table, rows, tmp_path):
+def test_pending_rows_are_exactly_what_the_next_run_takes(spark, table, rows, tmp_path):
     progress, taken = str(tmp_path / "progress"), []
 
     def fail(batch, token):
         raise RuntimeError("planned failure")
 
-    assert pending_rows(table(), progress).isEmpty()
+    def run(store):
+        reader = Reader(spark, progress)
+        reader.catch_up(reader.stream(table()), store)
+
+    def pending():
+        return Reader(spark, progress).pending_rows(table())
+
+    assert pending().isEmpty()
     table().append(rows(("a", 1)))
-    assert_same_rows(pending_rows(table(), progress), [("a", 1)])
-    catch_up(table().stream(), progress, lambda batch, token: None)
+    assert_same_rows(pending(), [("a", 1)])
+    run(lambda batch, token: None)
 
     table().append(rows(("a", 1), ("b", 2)))
     table().replace(table().read())
     with pytest.raises(Exception, match="planned failure"):
-        catch_up(table().stream(), progress, fail)
+        run(fail)
     for _ in range(2):
-        assert_same_rows(pending_rows(table(), progress), [("a", 1), ("b", 2)])
-    catch_up(table().stream(), progress, lambda batch, token: taken.extend(batch.collect()))
+        assert_same_rows(pending(), [("a", 1), ("b", 2)])
+    run(lambda batch, token: taken.extend(batch.collect()))
     assert_same_rows(taken, [("a", 1), ("b", 2)])
-    assert pending_rows(table(), progress).isEmpty()
+    assert pending().isEmpty()
+
+
+def test_merging_keeps_the_rows_and_lets_reads_skip_days(spark, table):
+    schema = "day date, value bigint"
+    dated = table(schema=schema)
+    days = [date(2024, 2, 29), date(2024, 3, 9), date(2024, 3, 10), date(2031, 1, 1), None]
+    added = [(days[number % 5], number) for number in range(9)]
+    for one in added:
+        dated.append(frame(spark, [one], schema))
+        dated.merge_parts(by="day")
+    assert [part.tier for part in dated.contents().parts] == [1, 0]
+    for rows in (dated.read(), dated.read_appends(), spark.sql(dated.as_sql())):
+        assert_same_rows(rows, added)
+
+    recent = dated.read_from("day", date(2024, 3, 10))
+    assert_same_rows(recent.select("value"), zip([2, 3, 7, 8]))
+    assert "PartitionFilters: [isnotnull(day" in plan_text(recent)
+    assert len([name for name in recent.inputFiles() if "merged" in name]) == 2
+
+
+def test_an_old_table_takes_few_file_system_calls(spark, table, rows, tmp_path):
+    def take_new_rows():
+        reader, taken = Reader(spark, str(tmp_path / "progress")), []
+        reader.catch_up(reader.stream(table()), lambda batch, token: taken.extend(batch.collect()))
+        return taken
+
+    table().append(rows(("a", 1)))
+    age(table().path, 5_000)
+    assert take_new_rows() == [("a", 1)]
+    with mock.patch.object(Folder, "_at", autospec=True, side_effect=Folder._at) as calls:
+        table().append(rows(("b", 2)), "batch-7")
+        assert_same_rows(table().read(), [("a", 1), ("b", 2)])
+    assert table().version() == 5_002 and calls.call_count < 80
+    assert take_new_rows() == [("b", 2)]
 
 
 def test_a_stream_that_lost_its_progress_is_refused(table, rows, tmp_path):
