@@ -35,7 +35,7 @@ _BUCKET_BASE = 0xD1B54A32D192ED03
 # Windows travel as the rows of a matrix.
 _HASH, _DOC_ID, _VARIANT, _START = range(4)
 
-_CUT = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
+_INTERVALS = "doc_id long, variant long, removed array<struct<start: long, end: long>>"
 
 
 def remove_repeated_passages(
@@ -67,12 +67,15 @@ def remove_repeated_passages(
     buckets = max(math.ceil(size / bucket_bytes), shuffle_partitions(documents.sparkSession))
 
     def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_starts_by_document, _repeats_in_bucket(batches, bucket_bytes // 4))
+        for windows in _repeats_in_bucket(batches, bucket_bytes // 4):
+            yield _send_back(windows, buckets)
 
-    @F.arrow_udf(_CUT)
-    def cut_windows(texts: pa.Array, starts: pa.Array) -> pa.Array:
-        parts = [_cut(texts[rows], starts[rows], window_words) for rows in slices_of(texts)]
-        return pa.concat_arrays(parts)
+    def merge_windows(sent_back: pa.Table) -> pa.Table:
+        return _intervals(sent_back, window_words)
+
+    @F.arrow_udf("text string, n_words long, n_removed long")
+    def cut_out(texts: pa.Array, removed: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_cut(texts[rows], removed[rows]) for rows in slices_of(texts)])
 
     repeats = (
         texts.mapInArrow(
@@ -80,13 +83,14 @@ def remove_repeated_passages(
             "bucket long, is_settled boolean, windows binary",
         )
         .groupBy("bucket")
-        .applyInArrow(find_repeats, "doc_id long, variant long, starts array<int>")
-        .groupBy("doc_id", "variant")
-        .agg(F.flatten(F.collect_list("starts")).alias("starts"))
+        .applyInArrow(find_repeats, "documents long, windows binary")
+        .groupBy("documents")
+        .applyInArrow(merge_windows, _INTERVALS)
     )
     rows = look_up(wrap(documents, doc_id=doc_id, variant=variant), repeats, ["doc_id", "variant"])
-    rows = rows.select("row", cut_windows("row.text", "starts").alias("cut"))
-    rows = rows.select(F.col("row").withField("text", F.col("cut.text")).alias("row"), "cut.*")
+    rows = rows.withColumn("removed", F.coalesce("removed", F.array()))
+    rows = rows.withColumn("cut", cut_out("row.text", "removed")).select("*", "cut.*")
+    rows = rows.withColumn("row", F.col("row").withField("text", F.col("text")))
     return unwrap(rows, "n_words", "n_removed", "removed")
 
 
@@ -163,21 +167,20 @@ def _seen_earlier(windows: np.ndarray) -> np.ndarray:
 
 def _repeats_in_bucket(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[np.ndarray]:
     """The windows seen earlier. To bound memory they leave after every ``limit`` arrivals."""
-    held, arrived = [np.empty((4, 0), np.int64)], 0
+    held, settled, arrived = [np.empty((4, 0), np.int64)], [], 0
 
     def release_repeats() -> np.ndarray:
         held[:] = [np.hstack(held)]
         is_repeat = _seen_earlier(held[0])
-        repeats, held[0] = (held[0].compress(mask, axis=1) for mask in (is_repeat, ~is_repeat))
+        repeats = np.hstack([held[0].compress(is_repeat, axis=1), *settled])
+        held[0] = held[0].compress(~is_repeat, axis=1)
+        settled.clear()
         return repeats
 
     for batch in batches:
         for is_settled, parcel in zip(batch["is_settled"].to_pylist(), batch["windows"]):
             windows = _unpack(parcel.as_py())
-            if is_settled:
-                yield windows
-                continue
-            held.append(windows)
+            (settled if is_settled else held).append(windows)
             arrived += windows.shape[1]
             if arrived >= limit:
                 arrived = 0
@@ -185,21 +188,36 @@ def _repeats_in_bucket(batches: Iterator[pa.RecordBatch], limit: int) -> Iterato
     yield release_repeats()
 
 
-def _starts_by_document(windows: np.ndarray) -> pa.RecordBatch:
-    runs = run_offsets(windows[_DOC_ID], windows[_VARIANT])
-    starts = pa.ListArray.from_arrays(runs, windows[_START].astype(np.int32))
-    doc_ids, variants = windows[_DOC_ID : _VARIANT + 1, runs[:-1]]
-    return pa.record_batch({"doc_id": doc_ids, "variant": variants, "starts": starts})
-
-
-def _cut(texts: pa.Array, starts: pa.Array, window_words: int) -> pa.StructArray:
-    """Merge each text's windows that overlap or touch, and cut the intervals out."""
+def _send_back(windows: np.ndarray, groups: int) -> pa.RecordBatch:
+    """Repeated windows, without their hashes, in a parcel for each hash group of documents."""
+    windows[_HASH] = 0
+    identities = (windows[_DOC_ID] ^ windows[_VARIANT]).view(np.uint64)
+    address = ((identities * _HASH_BASE >> 32) % groups).astype(np.int64)
+    order = np.lexsort((windows[_DOC_ID], address))
+    windows, runs = windows.take(order, axis=1), run_offsets(address[order])
+    packed = pa.array([_pack(windows[:, first:end]) for first, end in pairwise(runs)], pa.binary())
+    return pa.record_batch({"documents": address[order[runs[:-1]]], "windows": packed})
+
+
+def _intervals(sent_back: pa.Table, window_words: int) -> pa.Table:
+    """For each document, its repeated windows merged wherever they overlap or touch."""
+    windows = np.hstack([_unpack(parcel.as_py())[_DOC_ID:] for parcel in sent_back["windows"]])
+    doc_ids, variants, starts = windows.take(np.lexsort(windows[::-1]), axis=1)
+    runs = run_offsets(doc_ids, variants, np.cumsum(np.diff(starts, prepend=0) > window_words))
+    bounds = [starts[runs[:-1]], starts[runs[1:] - 1] + window_words]
+    intervals = pa.StructArray.from_arrays(bounds, ["start", "end"])
+    by_document = run_offsets(doc_ids[runs[:-1]], variants[runs[:-1]])
+    firsts = runs[by_document[:-1]]
+    removed = pa.ListArray.from_arrays(by_document, intervals)
+    return pa.table({"doc_id": doc_ids[firsts], "variant": variants[firsts], "removed": removed})
+
+
+def _cut(texts: pa.Array, removed: pa.Array) -> pa.StructArray:
+    """The texts without their ``removed`` intervals of words."""
     words = split_words(texts)
-    owners = owners_of(offsets_of(starts.value_lengths().fill_null(0).to_numpy()))
-    places = np.sort(starts.flatten().to_numpy() + words.offsets[owners])
-    gaps = np.cumsum(np.diff(places, prepend=0) > window_words)
-    runs = run_offsets(owners, gaps)
-    firsts, ends, owners = places[runs[:-1]], places[runs[1:] - 1] + window_words, owners[runs[:-1]]
+    intervals = offsets_of(removed.value_lengths().to_numpy())
+    owners, bounds = owners_of(intervals), removed.flatten()
+    firsts, ends = (words.offsets[owners] + bounds.field(name) for name in ("start", "end"))
 
     # An interval takes along the white space after it, or, at the end of a text, that before it.
     is_last = ends == words.offsets[owners + 1]
@@ -209,13 +227,10 @@ def _cut(texts: pa.Array, starts: pa.Array, window_words: int) -> pa.StructArray
     stretches = np.diff(np.column_stack([before, after]).ravel(), prepend=0, append=len(words.data))
     stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
 
-    intervals = np.searchsorted(owners, np.arange(len(texts) + 1))
     kept = strings_of(words.data[stays], words.text_offsets - offsets_of(after - before)[intervals])
-    bounds = [firsts - words.offsets[owners], ends - words.offsets[owners]]
     return pc.make_struct(
         pc.if_else(texts.is_valid(), kept.cast(texts.type), texts),
         np.diff(words.offsets),
         np.diff(offsets_of(ends - firsts)[intervals]),
-        pa.ListArray.from_arrays(intervals, pa.StructArray.from_arrays(bounds, ["start", "end"])),
-        field_names=["text", "n_words", "n_removed", "removed"],
+        field_names=["text", "n_words", "n_removed"],
     )
