@@ -14,7 +14,7 @@ from quayflow.llm.page_outline import Outline
 from quayflow.operators.skew import look_up
 from quayflow.scratch import materialize
 
-_PATHS_ON_BALLOT = 8
+_CONTAINERS_ON_BALLOT = 16
 _MIN_VOTES = 2
 _HOST_IN_URL = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 
@@ -51,31 +51,37 @@ def vote_on_paths(pages: DataFrame, paths_per_host: int = 16) -> DataFrame:
 
     A page lists its likeliest containers and votes for the best. A path wins if it has two votes or
     more, and those of at least half the pages that list it; so each template of a host has its own
-    winner. Votes are summed before they are shuffled, and a large host weighs on no task.
+    winner. Each path also stands with ``#`` for its digits, in case they are the page's own number;
+    such winners come last. Votes are summed before the shuffle, so a large host burdens no task.
     """
 
-    @F.arrow_udf("array<string>")
-    def ballot(htmls: pa.Array) -> pa.Array:
-        rankings = (Outline(html.as_py() or "").ranked() for html in htmls)
-        paths = [list(dict.fromkeys(one.path for one in ranked)) for ranked in rankings]
-        return pa.array([listed[:_PATHS_ON_BALLOT] for listed in paths], pa.list_(pa.string()))
+    @F.arrow_udf("map<string, boolean>")
+    def ballots(htmls: pa.Array) -> pa.Array:
+        cast = [_ballot(Outline(html.as_py() or "")) for html in htmls]
+        return pa.array(cast, pa.map_(pa.string(), pa.bool_()))
 
-    votes, listings = F.count_if(F.col("place") == 0), F.count("*")
     most_voted = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
+    trust = F.col("votes") / (F.col("listings") + 1)
+    precedence = F.struct(F.col("path").contains("#"), -trust, "path")
     return (
         pages.select(_host().alias("host"), "html")
         .where(F.col("host") != "")
-        .select("host", F.posexplode(ballot("html")).alias("place", "path"))
+        .select("host", F.explode(ballots("html")).alias("path", "is_vote"))
         .groupBy("host", "path")
-        .agg(votes.alias("votes"), listings.alias("listings"))
+        .agg(F.count_if("is_vote").alias("votes"), F.count("*").alias("listings"))
         .where((F.col("votes") >= _MIN_VOTES) & (2 * F.col("votes") >= F.col("listings")))
         .withColumn("place", F.row_number().over(most_voted))
         .where(F.col("place") <= paths_per_host)
-        .withColumn("doubt", -F.col("votes") / (F.col("listings") + 1))
         .groupBy("host")
-        .agg(F.array_sort(F.collect_list(F.struct("doubt", "path")))["path"].alias("paths"))
+        .agg(F.array_sort(F.collect_list(precedence))["path"].alias("paths"))
     )
 
 
+def _ballot(page: Outline) -> list[tuple[str, bool]]:
+    listed = page.ranked()[:_CONTAINERS_ON_BALLOT]
+    paths = {path for container in listed for path in container.paths()}
+    return [(path, path in listed[0].paths()) for path in paths]
+
+
 def _host() -> Column:
     return F.lower(F.regexp_extract("url", _HOST_IN_URL, 1))

@@ -27,14 +27,17 @@ _ENDS = {
     "tr": ({"tr"}, {"table"}),
 }
 
-# Words in a class, id or role that mark what surrounds an article, or the article itself.
+# Words in a class, id or role that mark what surrounds an article, or the article itself. Stems
+# count within a longer word too, as in "commentlist".
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog disclaimer
-    discussion disqus foot footer gdpr header login masthead menu modal nav navbar navigation
-    newsletter notice notification pager pagination popup promo recommended related replies reply
-    search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+    """ad ads alert complementary consent contentinfo disclaimer discussion disqus foot gdpr header
+    login masthead modal nav navbar navigation notice notification pager pagination popup promo
+    recommended related replies reply search share sharing side signup social toolbar topbar
+    topnav widget""".split()
+)
+_FURNITURE_STEMS = re.compile(
+    "advert|adsby|banner|breadcrumb|comment(?!ary)|cookie|dialog(?!ue)|footer|menu|newsletter"
+    "|sidebar|sponsor|subscribe$"
 )
 _CONTENT_WORDS = frozenset("article articlebody body content entry main post story text".split())
 
@@ -56,23 +59,27 @@ class Element:
         self.tag, self.parent = tag, parent
         self.children: list[Element | str] = []
         self.classes = attributes.get("class") or ""
-        # Only the first class counts, without digits: the others tend to vary from page to page.
-        name = (self.classes.split() or [attributes.get("id") or ""])[0]
-        step = f"{tag}.{_DIGITS.sub('', name.lower())}" if name else tag
-        self.path = f"{parent.path}/{step}" if parent else step
+        # Only the first class counts: the others tend to vary from page to page. So may its digits.
+        name = (self.classes.split() or [attributes.get("id") or ""])[0].lower()
+        self.path = "/".join(filter(None, [parent and parent.path, f"{tag}.{name}".rstrip(".")]))
 
         names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
         words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE.sub("", names))}
-        marks = words & _FURNITURE_WORDS
+        marks = words & _FURNITURE_WORDS | set(filter(_FURNITURE_STEMS.search, words))
         self.is_hidden = _is_hidden(attributes)
         self.is_furniture = tag in _FURNITURE or tag == "form" or bool(marks)
         self.is_header = (marks | {tag} & _FURNITURE) == {"header"}
-        self.is_named_content = bool(words & _CONTENT_WORDS)
+        self.is_named_content = tag in ("article", "main") or bool(words & _CONTENT_WORDS)
+        self.is_in_content = self.is_named_content or bool(parent and parent.is_in_content)
         self.has_title = tag == "h1"
         self.has_landmark = tag in ("h1", "main")
         self.characters = self.linked_characters = self.links = 0
         self.weight = self.score = 0.0
 
+    def paths(self) -> tuple[str, str]:
+        """The element's path of tags and classes, and the more general one without digits."""
+        return self.path, _DIGITS.sub("#", self.path)
+
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
     return "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
@@ -87,7 +94,7 @@ class Outline(HTMLParser):
         self._open = self.elements[:]
         self._text: list[str] = []
         self._in_link = False
-        self._unread_tag, self._unread_depth = "", 0
+        self._unread: list[str] = []
         self.feed(html)
         # A page may be cut off inside a tag, which closing the parser would turn into text.
         if not _TAG_START.match(self.rawdata):
@@ -102,7 +109,7 @@ class Outline(HTMLParser):
     def main_text(self, paths: Sequence[str]) -> tuple[str | None, str]:
         """The first of ``paths`` that the page has, or else its own best, and the text there."""
         ranked = self.ranked()
-        agreed = (one for path in paths for one in ranked if one.path == path)
+        agreed = (one for path in paths for one in ranked if path in one.paths())
         if (chosen := next(agreed, ranked[0] if ranked else None)) is None:
             return None, ""
         kind = (chosen.parent, chosen.path, chosen.classes)
@@ -112,8 +119,8 @@ class Outline(HTMLParser):
         return chosen.path, "\n".join(text for one in parts if one.score for text in _blocks(one))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._unread_depth:
-            self._unread_depth += tag == self._unread_tag
+        if self._unread:
+            self._unread[_MAX_DEPTH:] = [] if tag in _VOID else [tag]
         elif tag in _BLOCKS:
             self._end_block()
             self._end_nearest({"p"}, _BLOCKS)
@@ -126,15 +133,16 @@ class Outline(HTMLParser):
         elif tag in ("br", "hr"):
             self._end_block()
         elif tag in _UNREAD or attrs and tag not in _VOID and _is_hidden(dict(attrs)):
-            self._unread_tag, self._unread_depth = tag, 1
+            self._unread.append(tag)
         elif tag == "a":
             self._in_link = "href" in dict(attrs)
             self._open[-1].links += self._in_link
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unread_depth:
-            self._unread_depth -= tag == self._unread_tag
+        if tag in self._unread:
+            del self._unread[-1 - self._unread[::-1].index(tag) :]
         elif tag in _BLOCKS:
+            self._unread.clear()
             self._end_block()
             self._end_nearest(_HEADINGS if tag in _HEADINGS else {tag}, ())
             self._in_link = False
@@ -142,7 +150,7 @@ class Outline(HTMLParser):
             self._in_link = False
 
     def handle_data(self, data: str) -> None:
-        if not self._unread_depth:
+        if not self._unread:
             self._text.append(data)
             if self._in_link:
                 self._open[-1].linked_characters += len(" ".join(data.split()))
@@ -180,7 +188,7 @@ class Outline(HTMLParser):
                 parent.linked_characters += one.linked_characters
                 parent.links += one.links
                 parent.weight += one.weight / 2 if one.tag in _CONTAINERS else one.weight
-            if not one.is_furniture or one.is_header and parent.parent:
+            if not one.is_furniture or one.is_header and one.is_in_content:
                 parent.has_title |= one.has_title
 
         eligible = {None}
@@ -193,7 +201,7 @@ class Outline(HTMLParser):
 
 def _promise(container: Element) -> float:
     """How much its tag, its name and a title in it speak for a container."""
-    by_name = 1.5 if container.tag == "main" or container.is_named_content else 1
+    by_name = 1.5 if container.is_named_content else 1
     by_title = 2.5 if container.has_title and container.parent else 1
     return (8 if container.tag == "article" else by_name) * by_title
 
@@ -213,7 +221,7 @@ def _blocks(container: Element) -> Iterator[str]:
             if not in_header:
                 yield node
             continue
-        is_own_header = node.is_header and container.parent is not None
+        is_own_header = node.is_header and node.is_in_content
         if node.is_hidden or node.is_furniture and not is_own_header:
             continue
         if in_article or not _is_menu(node):

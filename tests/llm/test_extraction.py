@@ -33,6 +33,9 @@ LAYOUTS = {
     f"<div class='ad-slot'>Buy</div><form>Sign up<input></form><script>a='<p>b</p>'</script>"
     f"<p>{LINE}<button>Like</button></p><p hidden>Unseen</p></div>"
     f"<section class='comments'><article>{COMMENT * 9}</article></section></article>",
+    "unclosed control": f"<div><button>Menu</div><div>{STORY}<ol class=commentlist>{LINE}</div>",
+    "site title": f"<div><header><h1>Site</h1></header><div>{STORY.replace('h1', 'h2')}</div>"
+    "<div>All rights reserved</div></div>",
     "in parts": f"<div class='text'><h1>Title</h1><p>{LINE}</p></div><div>Buy now</div>"
     f"<div class='text'><p>{LINE}</p></div>",
     "very deep": "<div>" * 3_000 + f"{LINE}<br>{LINE}",
@@ -61,11 +64,19 @@ def test_the_host_outvotes_a_misleading_page(spark):
     rows += [(key, "http://a.example/blog", f"<article>{STORY}</article>") for key in (5, 6)]
     rows += [(7, "https://me@A.example:8080?x", misleading), (8, "http://b.example", misleading)]
     pages = frame(spark, rows, PAGES)
-    assert vote_on_paths(pages).collect() == [("a.example", ["body/div.k-", "body/article"])]
+    assert vote_on_paths(pages).collect() == [("a.example", ["body/article", "body/div.k-#"])]
     texts = dict(extract_main_text(pages).select("page_id", "text").collect())
     assert [texts[key] for key in (0, 5, 7, 8)] == [LINE * 3, TEXT, "Short news.", LINE * 9]
 
 
+def test_digits_that_all_pages_share_tell_containers_apart(spark):
+    stories = {1: (LINE * 2, "Nice."), 2: (LINE * 3, "Good."), 3: ("Short news.", LINE * 9)}
+    layout = "<div class='c1'>{}</div><div class='c2'>{}</div>"
+    rows = [(key, "http://a.example", layout.format(*parts)) for key, parts in stories.items()]
+    found = extract_main_text(frame(spark, rows, PAGES)).select("page_id", "text")
+    assert_same_rows(found, [(key, story) for key, (story, _) in stories.items()])
+
+
 def test_odd_rows(spark):
     url, long_story = "http://a.example", f"<p>{LINE}</p>" * 9_000
     cases = [
