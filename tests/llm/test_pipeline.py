@@ -73,6 +73,14 @@ def test_every_copy_is_packed(results):
     assert ids([piece for piece in results[5] if piece.start == 0]) == ids(results[4])
 
 
+def test_documents_need_no_other_columns(spark):
+    rows = [(1, PASSAGE, "a"), (2, PASSAGE, "a")]
+    docs = frame(spark, rows, "doc_id long, text string, source string")
+    for _, stage in corpus_pipeline.STAGES[2:4]:
+        docs = materialize(stage(spark, docs, ""))
+    assert docs.collect() == [(1, PASSAGE, "a")]
+
+
 def test_no_documents(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, [], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
