@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,9 @@ from quayflow.llm.words import sliced
 
 SEQUENCE_LENGTH = 2048
 
+# The more text is encoded together, the more of its words are repeats.
+_SLICES_AT_ONCE = 20
+
 
 def pack_documents(
     documents: DataFrame,
@@ -133,25 +137,33 @@ class OpenWindows:
 def _cut_into_pieces(
     batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, end_id: int, capacity: int
 ) -> Iterator[pa.RecordBatch]:
-    """Full windows and a remainder. Ids that fit into 16 bits cross the shuffle as such."""
     encoder = Encoder(vocabulary.value)
-    for batch in sliced(batches):
-        ids, offsets = encoder.encode(batch["text"])
-        ids, doc_tokens = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
-        piece_offsets = offsets_of(-(-doc_tokens // capacity))
-        owners = owners_of(piece_offsets)
-        starts = capacity * (np.arange(len(owners)) - piece_offsets[owners])
-        lengths = np.minimum(doc_tokens[owners] - starts, capacity)
-        ids = ids.astype("<u2" if ids.max() < 2**16 else "<u4")
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(owners),
-                "start": starts,
-                "length": lengths,
-                "doc_tokens": doc_tokens[owners],
-                "ids": [piece.tobytes() for piece in np.split(ids, np.cumsum(lengths)[:-1])],
-            }
-        )
+    for batch in batches:
+        slices = sliced([batch])
+        while some := list(islice(slices, _SLICES_AT_ONCE)):
+            for rows, (ids, offsets) in zip(some, encoder.encode([rows["text"] for rows in some])):
+                ended = np.insert(ids, offsets[1:], end_id)
+                yield _pieces(rows["doc_id"], ended, np.diff(offsets) + 1, capacity)
+
+
+def _pieces(
+    doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, capacity: int
+) -> pa.RecordBatch:
+    """Full windows and a remainder. Ids that fit into 16 bits cross the shuffle as such."""
+    piece_offsets = offsets_of(-(-doc_tokens // capacity))
+    owners = owners_of(piece_offsets)
+    starts = capacity * (np.arange(len(owners)) - piece_offsets[owners])
+    lengths = np.minimum(doc_tokens[owners] - starts, capacity)
+    ids = ids.astype("<u2" if ids.max() < 2**16 else "<u4")
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(owners),
+            "start": starts,
+            "length": lengths,
+            "doc_tokens": doc_tokens[owners],
+            "ids": [piece.tobytes() for piece in np.split(ids, np.cumsum(lengths)[:-1])],
+        }
+    )
 
 
 def _widened(pieces: pa.Array, lengths: pa.Array) -> pa.Array:

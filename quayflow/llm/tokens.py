@@ -4,21 +4,29 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import chain
+import string
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from quayflow.llm.arrays import joined_ranges, offsets_of
+from quayflow.llm.arrays import joined_ranges, offsets_of, run_offsets
 from quayflow.llm.words import strings_of, utf8_of
 
-_REMEMBERED_WORDS = 700_000
-_WORDS_AT_ONCE = 8_192
+_BYTES_PER_CALL = 4_096
+
+
+def _byte_class(members: bytes) -> bytes:
+    return bytes(byte in members for byte in range(256))
+
 
 # First bytes of the UTF-8 characters that are certainly no white space.
-_VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+_VISIBLE = _byte_class(bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]))
+_ALPHANUMERIC = _byte_class((string.ascii_letters + string.digits).encode())
+_SEPARATING = _byte_class((string.punctuation + string.whitespace).encode())
 
 
 def read_vocabulary(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -29,62 +37,85 @@ def read_vocabulary(name: str = "byte_bpe_50k.json", folder: str | None = None)
 class Encoder:
     """Encodes texts without adding special tokens; their strings in a text are ordinary text.
 
-    A byte-level tokenizer always starts anew at a space that a visible character follows. For
-    such a tokenizer texts are cut there and each distinct word is encoded once, which gives the
-    same ids several times faster. Any other tokenizer gets whole texts.
+    A byte-level tokenizer always starts anew at a space that a visible character follows, and where
+    a letter or digit meets punctuation or white space. For such a tokenizer texts are cut there and
+    each distinct part is encoded once, which gives the same ids several times faster. Any other
+    tokenizer gets whole texts.
     """
 
     def __init__(self, vocabulary: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _restarts_at_spaces(json.loads(vocabulary))
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, end to end, and their offsets. A null text has none."""
-        data, text_offsets = utf8_of(texts)
-        cuts = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            cuts[spaces] = _VISIBLE[data[spaces + 1]]
-        cuts[text_offsets] = True
-        cuts = np.flatnonzero(cuts)
-
-        parts = strings_of(data, cuts).dictionary_encode()
-        encoded = self._encode_distinct(parts.dictionary.to_numpy(zero_copy_only=False))
-        counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        numbers = parts.indices.to_numpy()
-        places = joined_ranges(offsets_of(counts)[numbers], counts[numbers])
-        offsets = offsets_of(counts[numbers])[np.searchsorted(cuts, text_offsets)]
-        return np.frombuffer(b"".join(encoded), np.uint32)[places], offsets
-
-    def _encode_distinct(self, parts: np.ndarray) -> list[bytes]:
-        if not self._by_word or len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        found = list(map(self._known.get, parts))
-        missing = [number for number, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _WORDS_AT_ONCE):
-            numbers = missing[first : first + _WORDS_AT_ONCE]
-            new = parts[numbers].tolist()
-            for number, part, ids in zip(numbers, new, self._encode_each(new)):
-                found[number] = self._known[part] = ids
-        return found
-
-    def _encode_each(self, parts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(one.ids for one in encodings), np.uint32).tobytes()
-        offsets = (4 * offsets_of(np.fromiter(map(len, encodings), np.int64))).tolist()
-        return [ids[start:end] for start, end in zip(offsets, offsets[1:])]
-
-
-def _restarts_at_spaces(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
+        self._token_bytes = _bytes_by_id(json.loads(vocabulary))
+
+    def encode(self, columns: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each column the ids of its texts, end to end, and their offsets. Null has none."""
+        if self._token_bytes is None:
+            yield from map(self._encode_whole, columns)
+            return
+        parts, part_offsets = zip(*map(_cut_into_parts, columns))
+        distinct = pa.concat_arrays([own.dictionary for own in parts]).dictionary_encode()
+        ids, id_offsets = self._encode_parts(distinct.dictionary)
+        places = distinct.indices.to_numpy()
+        for own, offsets in zip(parts, part_offsets):
+            numbers, places = places[own.indices.to_numpy()], places[len(own.dictionary) :]
+            starts = id_offsets[numbers]
+            counts = id_offsets[numbers + 1] - starts
+            yield ids[joined_ranges(starts, counts)], offsets_of(counts)[offsets]
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [self._ids(text or "") for text in texts.to_pylist()]
+        return np.concatenate(encoded), offsets_of(np.array([len(ids) for ids in encoded]))
+
+    def _encode_parts(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Many parts go into one call. Their ids are told apart by the bytes that each covers."""
+        _, byte_offsets = utf8_of(parts)
+        calls = pairwise(run_offsets(byte_offsets[1:] // _BYTES_PER_CALL))
+        encoded = [self._ids(parts[first:end].to_numpy(False).tolist()) for first, end in calls]
+        ids = np.concatenate([np.empty(0, np.uint32), *encoded])
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), byte_offsets)
+
+    def _ids(self, text: str | list[str]) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast(
+            [text], is_pretokenized=isinstance(text, list), add_special_tokens=False
+        )
+        return np.array(encoding.ids, np.uint32)
+
+
+def _cut_into_parts(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The parts of all texts, end to end, and each text's offset among them."""
+    data, text_offsets = utf8_of(texts)
+    is_visible, is_alphanumeric, is_separating = (
+        np.frombuffer(data.tobytes().translate(table), bool)
+        for table in (_VISIBLE, _ALPHANUMERIC, _SEPARATING)
+    )
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[:-2] = (data[:-1] == ord(" ")) & is_visible[1:]
+    cuts[1:-1] |= is_alphanumeric[:-1] & is_separating[1:]
+    cuts[text_offsets] = True
+    cuts = np.flatnonzero(cuts)
+    return strings_of(data, cuts).dictionary_encode(), np.searchsorted(cuts, text_offsets)
+
+
+def _bytes_by_id(definition: dict) -> np.ndarray | None:
+    """The bytes that each token stands for; ``None`` unless it is a plain byte-level BPE."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    is_plain = (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
         and all(token["special"] for token in definition.get("added_tokens", []))
+        and model.get("type") == "BPE"
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and sum(len(token) == 1 for token in model["vocab"]) == 256
     )
+    if not is_plain:
+        return None
+    lengths = np.zeros(max(model["vocab"].values()) + 1, np.int64)
+    lengths[list(model["vocab"].values())] = list(map(len, model["vocab"]))
+    return lengths

@@ -20,7 +20,8 @@ from quayflow.llm.tokens import Encoder, read_vocabulary
 from tests.llm.corpus import ODD_TEXTS, documents, prose, provided, with_clashing_columns
 from tests.support import assert_same_rows, data_folder
 
-AWKWARD = [*" \n\t\x85  　aé1.\U0001f6a2", "  ", "'s", " the", "<|endoftext|>"]
+AWKWARD = [*" \n\t\x85  　aé1.\U0001f6a2", "  ", "'s", "'", "ll", " the"]
+AWKWARD += ["<|endoftext|>"]
 
 
 def plain_encoder(name: str = "byte_bpe_50k.json"):
@@ -58,7 +59,7 @@ def test_encoding_word_by_word_changes_no_id(name):
     @settings(deadline=None, max_examples=300)
     @given(st.lists(st.none() | st.lists(st.sampled_from(AWKWARD)).map("".join), min_size=1))
     def check(texts):
-        ids, offsets = encoder.encode(pa.array(texts, pa.string()))
+        _, (ids, offsets) = encoder.encode([pa.array(["the a."]), pa.array(texts, pa.string())])
         assert [list(part) for part in np.split(ids, offsets[1:-1])] == list(map(encode, texts))
 
     check()
