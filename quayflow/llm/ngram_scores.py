@@ -13,8 +13,6 @@ A block sends an n-gram once however often it has it, so frequent words make no
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayflow.llm import parcels
-from quayflow.llm.arrays import offsets_of, owners_of, run_offsets
+from quayflow.llm.arrays import owners_of, run_offsets
 from quayflow.llm.words import split_words
 from quayflow.session import shuffle_partitions
 
@@ -32,7 +30,8 @@ from quayflow.session import shuffle_partitions
 # size, about one n-gram in twenty million shares its count with another, in a corpus of any size.
 _KEY_BITS = 44
 
-_REQUESTS = "bucket int, block int, grams binary"
+_REQUESTS = "bucket int, block int, low_keys binary, high_keys binary, counts binary"
+_SUMS = "bucket int, block int, counts binary"
 _SCORES = "doc_id long, n_words long, log_score double, n_matched array<long>"
 
 
@@ -61,7 +60,7 @@ def score_documents(
     ``n_matched`` (how many words matched an n-gram of 0, 1, ... ``order`` words at best) and
     ``perplexity``. A null or empty text has ``log_score`` 0 and a null ``perplexity``. Rows with a
     null or repeated ``doc_id`` are documents like any other; copies count for each other. A task
-    holds about ``block_bytes`` of text, or one longer document.
+    holds about ``block_bytes`` of text, 20 MB in a corpus of 100 TB, or one longer document.
     """
     scored, blocks = _in_blocks(documents.select("doc_id", "text"), block_bytes)
     counted, corpus_blocks = scored, 0
@@ -80,7 +79,7 @@ def score_documents(
     if corpus is not None:
         asked = scored.groupBy("block").applyInArrow(explode, _REQUESTS)
         grams = grams.union(asked.select("*", F.lit(False), F.lit(True)))
-    sums = grams.groupBy("bucket").applyInArrow(_count_and_join, _REQUESTS)
+    sums = grams.groupBy("bucket").applyInArrow(_count_and_join, _SUMS)
     scores = scored.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(add_up, _SCORES)
     return scores.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
 
@@ -88,7 +87,8 @@ def score_documents(
 def _in_blocks(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     """Blocks are decided by content, so a task that is run again gets the same documents."""
     size = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 64)).first()[0] or 0
-    blocks = max(math.ceil(size / block_bytes), 1)
+    # Every block may send the same n-gram, so there must be no more blocks than a bucket holds.
+    blocks = max(math.ceil(size / max(block_bytes, 2 * math.sqrt(size))), 1)
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block")
     numbered = texts.select(block, F.col("doc_id").cast("long"), "text")
     return numbered.repartition(shuffle_partitions(texts.sparkSession), "block"), blocks
@@ -127,40 +127,40 @@ def _key_range(model: _Model) -> int:
 
 
 def _explode(block: pa.Table, model: _Model) -> pa.Table:
-    """For each bucket, the block's distinct n-grams as the gaps between their keys, with counts."""
+    """For each bucket, the keys of the block's distinct n-grams in order, and their counts."""
     grams = _grams_of(block, model)
     keys, counts = np.unique(grams.keys, return_counts=True)
     counts[-1] = grams.offsets[-1]
     buckets, keys = np.divmod(keys, _bucket_width(model))
     runs = run_offsets(buckets)
-    packed = [
-        parcels.pack([np.diff(keys[first:last], prepend=0), counts[first:last]])
-        for first, last in pairwise(runs)
-    ]
-    blocks = pa.repeat(block["block"][0], len(packed))
-    return pa.table({"bucket": buckets[runs[:-1]].astype("i4"), "block": blocks, "grams": packed})
+    return pa.table(
+        {
+            "bucket": buckets[runs[:-1]].astype(np.int32),
+            "block": pa.repeat(block["block"][0], len(runs) - 1),
+            "low_keys": parcels.pack_plain(keys.astype(np.uint32), runs),
+            "high_keys": parcels.pack_small(parcels.as_steps(keys >> 32, runs), runs),
+            "counts": parcels.pack_small(counts, runs),
+        }
+    )
 
 
 def _count_and_join(bucket: pa.Table) -> pa.Table:
     """For each scored block, the count in the whole corpus of each n-gram, in the block's order."""
-    sent = [parcels.unpack(parcel, 2) for parcel in bucket["grams"].to_pylist()]
-    offsets = offsets_of(np.array([len(gaps) for gaps, _ in sent]))
-    keys = np.concatenate([np.cumsum(gaps) for gaps, _ in sent])
-    counts = np.concatenate([counts for _, counts in sent])
-    counts *= bucket["is_counted"].to_numpy()[owners_of(offsets)]
+    low_keys, offsets = parcels.unpack_plain(bucket["low_keys"], "u4")
+    keys = parcels.from_steps(*parcels.unpack_small(bucket["high_keys"])) << 32 | low_keys
+    counts, _ = parcels.unpack_small(bucket["counts"])
+    counts *= np.repeat(bucket["is_counted"].to_numpy(), np.diff(offsets))
 
     rows = pa.array(keys).dictionary_encode().indices.to_numpy()
     count_table = np.bincount(rows, counts).astype(np.int64)
-    asking = np.flatnonzero(bucket["is_scored"].to_numpy())
-    joined = [parcels.pack([count_table[rows[offsets[one] : offsets[one + 1]]]]) for one in asking]
-    answers = bucket.select(["bucket", "block"]).take(asking)
-    return answers.append_column("grams", pa.array(joined, pa.binary()))
+    joined = parcels.pack_small(count_table[rows], offsets)
+    answers = bucket.select(["bucket", "block"]).append_column("counts", joined)
+    return answers.filter(bucket["is_scored"])
 
 
 def _add_up(block: pa.Table, sums: pa.Table, model: _Model) -> pa.Table:
     grams = _grams_of(block, model)
-    in_key_order = sums.sort_by("bucket")["grams"].to_pylist()
-    totals = np.concatenate([parcels.unpack(parcel, 1)[0] for parcel in in_key_order])
+    totals, _ = parcels.unpack_small(sums.sort_by("bucket")["counts"])
     owners, n_words = owners_of(grams.offsets), np.diff(grams.offsets)
     counts = _counts_by_word(grams, totals, owners, model)
     all_words = totals[-1] - n_words * model.leaves_own_counts_out

@@ -1,29 +1,78 @@
 """Sending many small integer records through a shuffle as one row.
 
 A row for every word of a corpus would make a shuffle several times larger than the corpus. So a
-task puts the records that it has for one hash bucket into a single binary value, column by column.
+task sends one row to each hash bucket, and each of its columns is a parcel: the values of all the
+records for that bucket. All parcels of a column are made in one go. So where there are more buckets
+than a task has records, and a parcel holds just one, it costs about what a plain row would.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
-import zstandard
+import pyarrow as pa
+
+
+def pack_plain(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """A parcel of the values between each two offsets, as they lie in memory. For hashes."""
+    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype("i4")), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def unpack_plain(parcels: pa.Array | pa.ChunkedArray, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all parcels, which are of the NumPy type ``kind``, and their offsets."""
+    parcels = pa.chunked_array(parcels).cast(pa.large_binary()).combine_chunks()
+    _, offsets, data = parcels.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[parcels.offset :][: len(parcels) + 1]
+    values = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]].view(kind)
+    return values, (offsets - offsets[0]) // values.itemsize
+
+
+def pack_small(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Like ``pack_plain``, for longs that are mostly small and not negative.
+
+    A value is written as octal digits of four bits each, whose top bit says that more follow.
+    """
+    holders, rest = np.flatnonzero(values >> 3), values.view(np.uint64)
+    digit_counts, higher_digits = np.ones(len(values), np.int32), []
+    while len(holders):
+        digits = rest[holders] >> (3 * len(higher_digits) + 3)
+        digit_counts[holders] += 1
+        higher_digits.append((holders, digits.astype(np.uint8) & 7 | 8))
+        holders = holders[digits > 7]
+
+    # A parcel with an odd number of digits gets a leading zero, so that it fills whole bytes.
+    is_odd = np.diff(np.cumulative_sum(digit_counts, include_initial=True)[offsets]) % 2 == 1
+    digit_counts[offsets[:-1][is_odd]] += 1
+    bounds = np.cumulative_sum(digit_counts, include_initial=True)
+    written, lasts = np.full(bounds[-1], 8, np.uint8), bounds[1:] - 1
+    written[lasts] = values.astype(np.uint8) & 7
+    for place, (holders, digits) in enumerate(higher_digits, start=1):
+        written[lasts[holders] - place] = digits
+    return pack_plain(written[::2] << 4 | written[1::2], bounds[offsets] // 2)
+
+
+def unpack_small(parcels: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets that ``pack_small`` was given."""
+    data, offsets = unpack_plain(parcels, "u1")
+    written = np.column_stack([data >> 4, data & 15]).ravel()
+    lasts = np.flatnonzero(written < 8)
+    values, digit_counts = written[lasts].astype(np.int64), np.diff(lasts, prepend=-1)
+    holders, place = np.flatnonzero(digit_counts > 1), 1
+    while len(holders):
+        values[holders] |= (written[lasts[holders] - place] & 7).astype(np.int64) << 3 * place
+        place += 1
+        holders = holders[digit_counts[holders] > place]
+    return values, np.searchsorted(lasts, 2 * offsets)
 
 
-def pack(columns: Sequence[np.ndarray]) -> bytes:
-    """Compress 64-bit integer columns of equal length. Small numbers take little room."""
-    compressor = zstandard.ZstdCompressor(level=1).compressobj(8 * sum(map(len, columns)))
-    blocks = []
-    for column in columns:
-        for plane in column.astype("<i8").view(np.uint8).reshape(-1, 8).T:
-            blocks.append(compressor.compress(plane.tobytes()))
-            blocks.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-    return b"".join([*blocks, compressor.flush()])
+def as_steps(values: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """Each value less the one before it in its run, which makes sorted values small."""
+    steps = np.diff(values, prepend=0)
+    steps[runs[:-1]] = values[runs[:-1]]
+    return steps
 
 
-def unpack(parcel: bytes, column_count: int) -> np.ndarray:
-    """The columns of a parcel, as the rows of a matrix of signed integers."""
-    planes = np.frombuffer(zstandard.decompress(parcel), np.uint8).reshape(column_count, 8, -1)
-    return planes.transpose(0, 2, 1).copy().view("<i8")[:, :, 0]
+def from_steps(steps: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """Undo ``as_steps``."""
+    sums = np.cumulative_sum(steps, include_initial=True)
+    return sums[1:] - np.repeat(sums[runs[:-1]], np.diff(runs))

@@ -35,6 +35,7 @@ _BUCKET_BASE = 0xD1B54A32D192ED03
 # Windows travel as the rows of a matrix.
 _HASH, _DOC_ID, _VARIANT, _START = range(4)
 
+_PLACES = "doc_ids binary, variants binary, starts binary"
 _INTERVALS = "doc_id long, variant long, removed array<struct<start: long, end: long>>"
 
 
@@ -68,7 +69,7 @@ def remove_repeated_passages(
 
     def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for windows in _repeats_in_bucket(batches, bucket_bytes // 4):
-            yield _send_back(windows, buckets)
+            yield _send_back(windows[_DOC_ID:], buckets)
 
     def merge_windows(sent_back: pa.Table) -> pa.Table:
         return _intervals(sent_back, window_words)
@@ -80,10 +81,10 @@ def remove_repeated_passages(
     repeats = (
         texts.mapInArrow(
             partial(_send_windows, window_words=window_words, buckets=buckets),
-            "bucket long, is_settled boolean, windows binary",
+            f"bucket long, is_settled boolean, hashes binary, {_PLACES}",
         )
         .groupBy("bucket")
-        .applyInArrow(find_repeats, "documents long, windows binary")
+        .applyInArrow(find_repeats, f"documents long, {_PLACES}")
         .groupBy("documents")
         .applyInArrow(merge_windows, _INTERVALS)
     )
@@ -111,6 +112,7 @@ def _send_windows(
 ) -> Iterator[pa.RecordBatch]:
     """Repeats within a slice are settled at once, so a common passage makes no hot bucket."""
     for batch in sliced(batches):
+        batch = batch.sort_by("doc_id")
         words = split_words(batch["text"])
         counts = np.maximum(np.diff(words.offsets) - window_words + 1, 0)
         if not counts.any():
@@ -132,28 +134,29 @@ def _send_windows(
         order = np.argsort(address.astype(np.min_scalar_type(2 * buckets)), kind="stable")
         windows, runs = windows.take(order, axis=1), run_offsets(address[order])
         address = address[order[runs[:-1]]].astype(np.int64)
-        yield pa.record_batch(
-            {
-                "bucket": address // 2,
-                "is_settled": address % 2 == 1,
-                "windows": [_pack(windows[:, first:last]) for first, last in pairwise(runs)],
-            }
-        )
+        hashes = parcels.pack_plain(np.where(is_settled[order], 0, windows[_HASH]), runs)
+        label = {"bucket": address // 2, "is_settled": address % 2 == 1, "hashes": hashes}
+        yield pa.record_batch(label | _pack_places(windows[_DOC_ID:], runs))
 
 
-def _pack(windows: np.ndarray) -> bytes:
-    """Ids and starts mostly rise in small steps, and a start counts from 0 in each new document."""
-    steps = np.diff(windows, prepend=0)
-    starts = np.where(steps[_DOC_ID] != 0, windows[_START], steps[_START])
-    return parcels.pack([windows[_HASH], steps[_DOC_ID], steps[_VARIANT], starts])
+def _pack_places(places: np.ndarray, runs: np.ndarray) -> dict[str, pa.Array]:
+    """Parcels of where windows lie. Ids rise in small steps, and so do starts within a document."""
+    doc_ids, variants, starts = places
+    by_document = run_offsets(owners_of(runs), doc_ids)
+    return {
+        "doc_ids": parcels.pack_small(parcels.as_steps(doc_ids, runs), runs),
+        "variants": parcels.pack_small(parcels.as_steps(variants, runs), runs),
+        "starts": parcels.pack_small(parcels.as_steps(starts, by_document), runs),
+    }
 
 
-def _unpack(parcel: bytes) -> np.ndarray:
-    windows = parcels.unpack(parcel, 4)
-    windows[_DOC_ID:] = np.cumsum(windows[_DOC_ID:], axis=1)
-    runs = run_offsets(windows[_DOC_ID])
-    windows[_START] -= np.repeat(np.append(0, windows[_START])[runs[:-1]], np.diff(runs))
-    return windows
+def _unpack_places(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    doc_ids, variants = (
+        parcels.from_steps(*parcels.unpack_small(rows[name])) for name in ("doc_ids", "variants")
+    )
+    steps, runs = parcels.unpack_small(rows["starts"])
+    starts = parcels.from_steps(steps, run_offsets(owners_of(runs), doc_ids))
+    return np.stack([doc_ids, variants, starts])
 
 
 def _seen_earlier(windows: np.ndarray) -> np.ndarray:
@@ -178,31 +181,34 @@ def _repeats_in_bucket(batches: Iterator[pa.RecordBatch], limit: int) -> Iterato
         return repeats
 
     for batch in batches:
-        for is_settled, parcel in zip(batch["is_settled"].to_pylist(), batch["windows"]):
-            windows = _unpack(parcel.as_py())
-            (settled if is_settled else held).append(windows)
-            arrived += windows.shape[1]
+        ends = np.cumsum(pc.binary_length(batch["hashes"]).to_numpy())
+        for first, end in pairwise(run_offsets(ends // limit)):
+            hashes, runs = parcels.unpack_plain(batch["hashes"][first:end], "i8")
+            windows = np.vstack([hashes, _unpack_places(batch[first:end])])
+            is_settled = np.repeat(batch["is_settled"][first:end].to_numpy(False), np.diff(runs))
+            settled.append(windows.compress(is_settled, axis=1))
+            held.append(windows.compress(~is_settled, axis=1))
+            arrived += len(hashes)
             if arrived >= limit:
                 arrived = 0
                 yield release_repeats()
     yield release_repeats()
 
 
-def _send_back(windows: np.ndarray, groups: int) -> pa.RecordBatch:
-    """Repeated windows, without their hashes, in a parcel for each hash group of documents."""
-    windows[_HASH] = 0
-    identities = (windows[_DOC_ID] ^ windows[_VARIANT]).view(np.uint64)
-    address = ((identities * _HASH_BASE >> 32) % groups).astype(np.int64)
-    order = np.lexsort((windows[_DOC_ID], address))
-    windows, runs = windows.take(order, axis=1), run_offsets(address[order])
-    packed = pa.array([_pack(windows[:, first:end]) for first, end in pairwise(runs)], pa.binary())
-    return pa.record_batch({"documents": address[order[runs[:-1]]], "windows": packed})
+def _send_back(places: np.ndarray, groups: int) -> pa.RecordBatch:
+    """Where repeated windows lie, in one row for each hash group of documents."""
+    doc_ids, variants, _ = places
+    address = (((doc_ids ^ variants).view(np.uint64) * _HASH_BASE >> 32) % groups).astype(np.int64)
+    order = np.lexsort((doc_ids, address))
+    runs = run_offsets(address[order])
+    packed = _pack_places(places.take(order, axis=1), runs)
+    return pa.record_batch({"documents": address[order[runs[:-1]]]} | packed)
 
 
 def _intervals(sent_back: pa.Table, window_words: int) -> pa.Table:
     """For each document, its repeated windows merged wherever they overlap or touch."""
-    windows = np.hstack([_unpack(parcel.as_py())[_DOC_ID:] for parcel in sent_back["windows"]])
-    doc_ids, variants, starts = windows.take(np.lexsort(windows[::-1]), axis=1)
+    places = _unpack_places(sent_back)
+    doc_ids, variants, starts = places.take(np.lexsort(places[::-1]), axis=1)
     runs = run_offsets(doc_ids, variants, np.cumsum(np.diff(starts, prepend=0) > window_words))
     bounds = [starts[runs[:-1]], starts[runs[1:] - 1] + window_words]
     intervals = pa.StructArray.from_arrays(bounds, ["start", "end"])

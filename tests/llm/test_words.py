@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quayflow.llm import parcels, words
+from quayflow.llm.arrays import offsets_of
 from tests.llm.corpus import words_of
 
 
@@ -28,7 +29,13 @@ def test_slices_are_bounded_and_cover_every_text():
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.integers(0, 9))))
-def test_parcels_round_trip(records):
-    columns = np.array(records, np.int64).reshape(-1, 2).T
-    assert np.array_equal(parcels.unpack(parcels.pack(columns), 2), columns)
+@given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(0, 99), min_size=1)))
+def test_parcels_round_trip(lists):
+    values = np.array([value for one in lists for value in one], np.int64)
+    runs = offsets_of(np.array([len(one) for one in lists], np.int64))
+    small = parcels.pack_small(parcels.as_steps(values, runs), runs)
+    assert np.array_equal(parcels.from_steps(*parcels.unpack_small(small)), values)
+    for number, one in enumerate(lists):
+        assert list(parcels.from_steps(*parcels.unpack_small(small.slice(number, 1)))) == one
+        plain = parcels.pack_plain(values, runs).slice(number, 1)
+        assert list(parcels.unpack_plain(plain, "i8")[0]) == one
