@@ -62,15 +62,21 @@ class Store(NamedTuple):
         prefix = folder and f"{folder}/"
         if isinstance(self.files, arrow_fs.LocalFileSystem):
             with os.scandir(f"{self.root}/{folder}") as entries:
-                yield from ((prefix + entry.name, entry.is_dir()) for entry in entries)
+                for entry in entries:
+                    name = os.fsencode(entry.name).decode(errors="replace")
+                    yield prefix + name, name == entry.name and entry.is_dir()
         else:
             infos = self.files.get_file_info(arrow_fs.FileSelector(f"{self.root}/{folder}"))
             yield from ((prefix + info.base_name, not info.is_file) for info in infos)
 
     def describe(self, batches: Batches) -> Batches:
-        """The ``DETAILS`` of the named files, as far as they still exist."""
+        """The ``DETAILS`` of the named files, as far as they still exist.
+
+        A name that was not UTF-8 no longer finds its file. It stays, to be reported as unreadable.
+        """
         infos = ((name, self.files.get_file_info(self._path(name))) for (name,) in _rows(batches))
-        details = ((name, info.size, info.mtime) for name, info in infos if info.is_file)
+        kept = ((name, info) for name, info in infos if info.is_file or "\ufffd" in name)
+        details = ((name, info.size or 0, info.mtime) for name, info in kept)
         return _batched(details, DETAILS)
 
     def read_whole(self, batches: Batches) -> Batches:

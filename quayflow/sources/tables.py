@@ -69,7 +69,8 @@ class Table:
         self.name = name
         self.after_write: Callable[[], None] = lambda: None
         self._known_version = 0
-        self._own_copies: list[str] = []
+        self._own_copies: set[str] = set()
+        self._outdated: list[set[str]] = []
 
     @cached_property
     def _folder(self) -> Folder:
@@ -180,12 +181,16 @@ class Table:
             self._write(rows, _Change(self, "merged", tier + 1, by, instead_of=small), None)
 
     def discard_own_old_versions(self, keep: int = 2) -> None:
-        """Remove outdated copies that this object itself wrote, all but the last ``keep - 1``."""
-        current = {part.folder for part in self.contents().parts} if self._own_copies else ()
-        outdated = [folder for folder in self._own_copies if folder not in current]
-        for folder in outdated[: max(len(outdated) - max(keep - 1, 0), 0)]:
-            self._folder.remove(folder)
-            self._own_copies.remove(folder)
+        """Remove this object's own copies of rows once ``keep`` rewrites have outdated them."""
+        while len(self._outdated) >= max(keep, 1):
+            for folder in self._outdated.pop(0):
+                self._folder.remove(folder)
+
+    def _note_rewrite(self, folder: str, contents: Contents) -> None:
+        current = {part.folder for part in contents.parts}
+        if outdated := self._own_copies - current:
+            self._outdated.append(outdated)
+        self._own_copies = self._own_copies & current | {folder}
 
     def _write(self, rows: DataFrame, change: _Change, token: str | None) -> None:
         writer = rows.selectExpr(*_stored_columns([self])).write
@@ -215,7 +220,7 @@ class Table:
 
         for change in changes:
             if change.kind:
-                change.table._own_copies.append(f"{write}/part={change.part}")
+                change.table._note_rewrite(f"{write}/part={change.part}", tables[change.table.name])
             change.table.after_write()
 
     def has_stored(self, token: str) -> bool:

@@ -137,11 +137,13 @@ def test_each_path_loads_once_however_the_batches_fall(spark, tmp_path):
 def test_files_load_whatever_their_names(spark, tmp_path, limits):
     names = ["_eu_customs_data.csv", "_late/customs_data.csv", ".x_customs_data.csv"]
     names += ["customs_data_2024-03-01T12:00.csv", "customs_data{*}.gz.csv"]
-    write_files(tmp_path / "in", dict.fromkeys(names, "h\nC1,,HOLD,,,\n"))
+    not_utf8 = os.fsdecode(b"\xff_customs_data.csv")
+    write_files(tmp_path / "in", dict.fromkeys([*names, not_utf8], "h\nC1,,HOLD,,,\n"))
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), [CUSTOMS])
     with settings(spark, limits):
         load_new_files(warehouse, CUSTOMS, LandingFolder(spark, str(tmp_path / "in")), NOW)
     assert_same_rows(warehouse.raw(CUSTOMS).read().select("source_file"), zip(names))
+    assert_same_rows(warehouse.rejected_files(NOW).select("problem"), [(UNREADABLE,)])
 
 
 def test_a_stop_before_the_write_leaves_one_history_row_per_file(spark, tmp_path):
