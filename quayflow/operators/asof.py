@@ -17,12 +17,16 @@ def asof_join(
     row_time: str,
     event_time: str,
     forward: bool = False,
+    all_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each row the columns of its key's latest event at or before ``row_time``.
 
     With ``forward`` it is the earliest event at or after that time. Among simultaneous events
     the greatest wins (forward: the least), comparing their other columns from left to right.
     Every row comes out exactly once, with nulls if no event qualifies or its key or time is null.
+
+    Crowded keys are found by a first pass over both sides, or over ``all_keys`` if given: rows that
+    are cheaper to read and have each key at least as often.
     """
     carried = [event_time, *(name for name in events.columns if name not in (key, event_time))]
     asking = rows.withColumn("_at", F.col(row_time))
@@ -32,7 +36,9 @@ def asof_join(
     timeline = Ordering([key], ["_at"], descending=forward)
     nearest = LEAST if forward else GREATEST
 
-    crowded = crowded_keys(asking.select(key).union(marks.select(key)), [key])
+    if all_keys is None:
+        all_keys = asking.select(key).union(marks.select(key))
+    crowded = crowded_keys(all_keys, [key])
     if crowded is None:
         matched = _match_in_one_sort(asking, marks, timeline, nearest)
     else:

@@ -27,14 +27,17 @@ def tariff_chapter() -> Column:
     return F.nullif(F.regexp_extract("tariff_code", r"\A\d\d", 0), F.lit(""))
 
 
-def with_arrival(customs: DataFrame, movements: DataFrame, *more: str) -> DataFrame:
+def with_arrival(
+    customs: DataFrame, movements: DataFrame, *more: str, all_keys: DataFrame | None = None
+) -> DataFrame:
     """Add the container's latest arrival up to each decision, and the hours since then.
 
-    ``more`` names further columns to take from that movement.
+    ``more`` names further columns to take from that movement. For ``all_keys``, see ``asof_join``.
     """
     decisions = customs.select(*CUSTOMS.columns)
     arrivals = movements.select("container_id", "arrival_time", *more)
-    matched = asof_join(decisions, arrivals, "container_id", "clearance_time", "arrival_time")
+    times = "clearance_time", "arrival_time"
+    matched = asof_join(decisions, arrivals, "container_id", *times, all_keys=all_keys)
     return matched.withColumn("clearance_hours", hours_between("arrival_time", "clearance_time"))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayflow.feeds import CUSTOMS, MOVEMENTS, SHIPMENTS
 from quayflow.jobs.gold import refresh_kpi
+from quayflow.operators.frames import stack
 from quayflow.plans import kpis
 from quayflow.plans.customs import with_arrival
 from quayflow.plans.shipments import with_actual_arrival
@@ -26,7 +27,8 @@ def shipment_actual_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 def customs_arrival_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customs decision with its container's most recent arrival and the hours since."""
     extract = Extract(spark, data_dir)
-    return with_arrival(extract.clean(CUSTOMS), extract.clean(MOVEMENTS))
+    unparsed = stack(extract.raw(feed).select("container_id") for feed in (CUSTOMS, MOVEMENTS))
+    return with_arrival(extract.clean(CUSTOMS), extract.clean(MOVEMENTS), all_keys=unparsed)
 
 
 def lookback_filter(spark: SparkSession, data_dir: str, now: datetime = CLOSING_CLOCK) -> DataFrame:
