@@ -72,10 +72,10 @@ def _extract_database(data_dir: str) -> Iterator:
         yield database
 
 
-def sql_rows(data_dir: str, select: str) -> list[tuple]:
+def sql_rows(data_dir: str, select: str, from_files: bool = False) -> list[tuple]:
     """The rows of a DuckDB statement over an extract's typed and clean rows."""
     with _extract_database(data_dir) as database:
-        return database.sql(over_clean_rows(select)).fetchall()
+        return database.sql(over_clean_rows(select, from_files)).fetchall()
 
 
 def assert_matches_sql(actual: pa.Table, data_dir: str, statement: str) -> None:
