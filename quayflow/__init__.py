@@ -1,3 +1,3 @@
 """Quayflow: a Spark warehouse and analytics library for container-port feeds."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
