@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from quayflow.llm import parcels
 from quayflow.llm.arrays import owners_of, run_offsets
+from quayflow.llm.rows import deal_evenly
 from quayflow.llm.words import split_words
-from quayflow.session import shuffle_partitions
 
 # An n-gram is known by its bucket and so many further bits of its hash. As buckets are of bounded
 # size, about one n-gram in twenty million shares its count with another, in a corpus of any size.
@@ -79,7 +79,8 @@ def score_documents(
     if corpus is not None:
         asked = scored.groupBy("block").applyInArrow(explode, _REQUESTS)
         grams = grams.union(asked.select("*", F.lit(False), F.lit(True)))
-    sums = grams.groupBy("bucket").applyInArrow(_count_and_join, _SUMS)
+    by_bucket = deal_evenly(grams, "bucket", model.buckets).groupBy("bucket")
+    sums = deal_evenly(by_bucket.applyInArrow(_count_and_join, _SUMS), "block", blocks)
     scores = scored.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(add_up, _SCORES)
     return scores.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
 
@@ -91,7 +92,7 @@ def _in_blocks(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     blocks = max(math.ceil(size / max(block_bytes, 2 * math.sqrt(size))), 1)
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block")
     numbered = texts.select(block, F.col("doc_id").cast("long"), "text")
-    return numbered.repartition(shuffle_partitions(texts.sparkSession), "block"), blocks
+    return deal_evenly(numbered, "block", blocks), blocks
 
 
 class _Grams(NamedTuple):

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayflow.llm.arrays import offsets_of, owners_of
+from quayflow.llm.rows import deal_evenly
 from quayflow.llm.tokens import Encoder
 from quayflow.llm.words import sliced
 
@@ -67,11 +68,10 @@ def pack_documents(
             )
 
     piece = "doc_id long, start long, length long, doc_tokens long, ids binary"
+    pieces = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, piece)
+    pool = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(pools)).cast("int")
     return (
-        documents.select(F.col("doc_id").cast("long"), "text")
-        .mapInArrow(cut, piece)
-        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(pools)))
-        .repartition(pools, "pool")
+        deal_evenly(pieces.withColumn("pool", pool), "pool", pools)
         .sortWithinPartitions("pool", F.desc("length"), "doc_id", "start", "doc_tokens", "ids")
         .groupBy("pool")
         .applyInArrow(place, f"{piece}, sequence_id long, offset long")

@@ -1,4 +1,4 @@
-"""Adding an operator's results to the caller's rows, whatever other columns those have."""
+"""Dealing rows out to tasks, and adding results to rows whatever other columns those have."""
 
 from __future__ import annotations
 
@@ -6,6 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayflow.operators.skew import look_up
+from quayflow.session import shuffle_partitions
+
+
+def deal_evenly(rows: DataFrame, column: str, groups: int) -> DataFrame:
+    """Shuffle by a ``column`` that numbers ``groups`` of about equal size from 0.
+
+    Hashing so few keys would give some tasks several times the work of others.
+    """
+    tasks = min(groups, 8 * shuffle_partitions(rows.sparkSession))
+    return rows.repartitionById(tasks, column)
 
 
 def attach(rows: DataFrame, details: DataFrame, **keys: Column) -> DataFrame:

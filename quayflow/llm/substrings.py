@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quayflow.llm import parcels
 from quayflow.llm.arrays import joined_ranges, offsets_of, owners_of, run_offsets
-from quayflow.llm.rows import unwrap, wrap
+from quayflow.llm.rows import deal_evenly, unwrap, wrap
 from quayflow.llm.words import sliced, slices_of, split_words, strings_of
 from quayflow.operators.skew import look_up
 from quayflow.session import shuffle_partitions
@@ -78,16 +78,13 @@ def remove_repeated_passages(
     def cut_out(texts: pa.Array, removed: pa.Array) -> pa.Array:
         return pa.concat_arrays([_cut(texts[rows], removed[rows]) for rows in slices_of(texts)])
 
-    repeats = (
-        texts.mapInArrow(
-            partial(_send_windows, window_words=window_words, buckets=buckets),
-            f"bucket long, is_settled boolean, hashes binary, {_PLACES}",
-        )
-        .groupBy("bucket")
-        .applyInArrow(find_repeats, f"documents long, {_PLACES}")
-        .groupBy("documents")
-        .applyInArrow(merge_windows, _INTERVALS)
+    sent = texts.mapInArrow(
+        partial(_send_windows, window_words=window_words, buckets=buckets),
+        f"bucket int, is_settled boolean, hashes binary, {_PLACES}",
     )
+    by_bucket = deal_evenly(sent, "bucket", buckets).groupBy("bucket")
+    sent_back = by_bucket.applyInArrow(find_repeats, f"documents long, {_PLACES}")
+    repeats = sent_back.groupBy("documents").applyInArrow(merge_windows, _INTERVALS)
     rows = look_up(wrap(documents, doc_id=doc_id, variant=variant), repeats, ["doc_id", "variant"])
     rows = rows.withColumn("removed", F.coalesce("removed", F.array()))
     rows = rows.withColumn("cut", cut_out("row.text", "removed")).select("*", "cut.*")
@@ -133,7 +130,7 @@ def _send_windows(
         address = np.where(is_settled, 2 * (bucket.sum() % buckets) + 1, 2 * bucket)
         order = np.argsort(address.astype(np.min_scalar_type(2 * buckets)), kind="stable")
         windows, runs = windows.take(order, axis=1), run_offsets(address[order])
-        address = address[order[runs[:-1]]].astype(np.int64)
+        address = address[order[runs[:-1]]].astype(np.int32)
         hashes = parcels.pack_plain(np.where(is_settled[order], 0, windows[_HASH]), runs)
         label = {"bucket": address // 2, "is_settled": address % 2 == 1, "hashes": hashes}
         yield pa.record_batch(label | _pack_places(windows[_DOC_ID:], runs))
