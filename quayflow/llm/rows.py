@@ -28,14 +28,15 @@ def attach(rows: DataFrame, details: DataFrame, **keys: Column) -> DataFrame:
     return unwrap(look_up(wrap(rows, **keys), details, list(keys)), *added)
 
 
-def wrap(rows: DataFrame, **beside: Column) -> DataFrame:
-    """Each row as one struct named ``row``, so that the columns put beside it clash with none."""
-    extra = [column.alias(name) for name, column in beside.items()]
-    return rows.select(F.struct("*").alias("row"), *extra)
+def wrap(rows: DataFrame, **beside: Column | str) -> DataFrame:
+    """Put ``row_`` before every column's name, so that the columns ``beside`` clash with none."""
+    names = [f"row_{name}" for name in rows.columns]
+    return rows.select("*", *beside.values()).toDF(*names, *beside)
 
 
 def unwrap(wrapped: DataFrame, *added: str) -> DataFrame:
     """Undo ``wrap``, keeping the ``added`` columns in place of any others of the same name."""
-    names = wrapped.schema["row"].dataType.fieldNames()
-    kept = [F.col("row")[name].alias(name) for name in names if name.lower() not in added]
-    return wrapped.select(*kept, *added)
+    names = [name.removeprefix("row_") for name in wrapped.columns if name.startswith("row_")]
+    kept = [name for name in names if name.lower() not in added]
+    quoted = [f"`row_{name.replace('`', '``')}`" for name in kept]
+    return wrapped.select(*quoted, *added).toDF(*kept, *added)

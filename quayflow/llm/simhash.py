@@ -52,22 +52,19 @@ def drop_near_duplicates(
     """
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first")
     chosen = _grouped(documents, shingle_words, max_distance).groupBy("component").agg(first)
-    rows = wrap(documents, doc_id=F.col("doc_id"), digest=F.xxhash64("text", F.isnull("text")))
-    keys = ["doc_id", "digest"]
     # One struct is the key, so that null ids match and one shuffle serves the join and the choice.
-    rows = rows.select("row", F.struct(*keys).alias("key"))
-    chosen = chosen.select("first.*").select(F.struct(*keys).alias("key"))
+    rows = wrap(documents, key=F.struct("doc_id", _digest()))
+    chosen = chosen.select(F.struct("first.doc_id", "first.digest").alias("key"))
     return unwrap(rows.join(chosen, "key", "left_semi").dropDuplicates(["key"]))
 
 
+def _digest() -> Column:
+    return F.xxhash64("text", F.isnull("text")).alias("digest")
+
+
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    prints = materialize(
-        documents.select(
-            "doc_id",
-            F.xxhash64("text", F.isnull("text")).alias("digest"),
-            fingerprint("text", shingle_words).alias("node"),
-        )
-    )
+    node = fingerprint("text", shingle_words).alias("node")
+    prints = materialize(documents.select("doc_id", _digest(), node))
     nodes = materialize(prints.groupBy("node").agg(F.min("doc_id").alias("first_id")))
     classes = name_classes(nodes, close_pairs(nodes.select("node"), max_distance))
     return look_up(prints, classes, ["node"]).withColumnRenamed("node", "fingerprint")

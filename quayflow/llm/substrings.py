@@ -87,9 +87,8 @@ def remove_repeated_passages(
     repeats = sent_back.groupBy("documents").applyInArrow(merge_windows, _INTERVALS)
     rows = look_up(wrap(documents, doc_id=doc_id, variant=variant), repeats, ["doc_id", "variant"])
     rows = rows.withColumn("removed", F.coalesce("removed", F.array()))
-    rows = rows.withColumn("cut", cut_out("row.text", "removed")).select("*", "cut.*")
-    rows = rows.withColumn("row", F.col("row").withField("text", F.col("text")))
-    return unwrap(rows, "n_words", "n_removed", "removed")
+    rows = rows.withColumn("cut", cut_out("row_text", "removed")).select("*", "cut.*")
+    return unwrap(rows.withColumn("row_text", F.col("text")), "n_words", "n_removed", "removed")
 
 
 def window_hashes(word_hashes: np.ndarray, window_words: int, base: int) -> np.ndarray:
