@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quayflow.llm import mixing, packing, simhash, substrings, toxicity
 from quayflow.llm.queries import END_OF_DOCUMENT, SOURCE_WEIGHTS, read_table, training_labels
+from quayflow.llm.rows import unwrap, wrap
 from quayflow.llm.tokens import read_vocabulary
 from quayflow.scratch import materialize
 
@@ -31,19 +32,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out repeated passages and correct ``n_chars``. A document that loses every word goes."""
-    shown = ["doc_id", "text", *(["n_chars"] if "n_chars" in docs.columns else [])]
-    cut = substrings.remove_repeated_passages(_show_only(docs, shown))
-    is_changed = F.col("n_removed") > 0
-    if "n_chars" in shown:
+    cut = substrings.remove_repeated_passages(wrap(docs, doc_id="doc_id", text="text"))
+    is_whole, changes = F.col("n_removed") == 0, {"row_text": F.col("text")}
+    if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        cut = cut.withColumn("n_chars", F.when(is_changed, length).otherwise(F.col("n_chars")))
-    return _shaped_like(docs, cut.where(~is_changed | (F.col("n_removed") < F.col("n_words"))))
+        changes["row_n_chars"] = F.when(is_whole, F.col("row_n_chars")).otherwise(length)
+    kept = cut.where(is_whole | (F.col("n_removed") < F.col("n_words")))
+    return unwrap(kept.withColumns(changes))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the mix asks, from never to three times, under its own id."""
-    mixed = mixing.mix_sources(_show_only(docs, ["doc_id", "source", "text"]), SOURCE_WEIGHTS)
-    return _shaped_like(docs, mixing.repeat_copies(mixed))
+    rows = wrap(docs, doc_id="doc_id", source="source", text="text")
+    return unwrap(mixing.repeat_copies(mixing.mix_sources(rows, SOURCE_WEIGHTS)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,19 +52,6 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return packing.pack_documents(docs, read_vocabulary(), end_id=END_OF_DOCUMENT)
 
 
-def _show_only(docs: DataFrame, shown: list[str]) -> DataFrame:
-    """Put the columns that an operator does not read into one struct, so that it replaces none."""
-    others = [docs[f"`{name.replace('`', '``')}`"] for name in docs.columns if name not in shown]
-    return docs.select(*shown, F.struct(*others).alias("others"))
-
-
-def _shaped_like(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """Undo ``_show_only``, and leave out what the operator has added."""
-    hidden = rows.schema["others"].dataType.fieldNames()
-    columns = [rows.others[name].alias(name) if name in hidden else name for name in docs.columns]
-    return rows.select(*columns)
-
-
 STAGES = [
     ("toxicity", drop_toxic),
     ("simhash_near_dedup", drop_near_duplicates),
