@@ -25,7 +25,7 @@ from quayflow.llm.words import sliced
 SEQUENCE_LENGTH = 2048
 
 # The more text is encoded together, the more of its words are repeats.
-_SLICES_AT_ONCE = 20
+_SLICES_AT_ONCE = 40
 
 
 def pack_documents(
@@ -137,13 +137,11 @@ class OpenWindows:
 def _cut_into_pieces(
     batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, end_id: int, capacity: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder = Encoder(vocabulary.value)
-    for batch in batches:
-        slices = sliced([batch])
-        while some := list(islice(slices, _SLICES_AT_ONCE)):
-            for rows, (ids, offsets) in zip(some, encoder.encode([rows["text"] for rows in some])):
-                ended = np.insert(ids, offsets[1:], end_id)
-                yield _pieces(rows["doc_id"], ended, np.diff(offsets) + 1, capacity)
+    encoder, slices = Encoder(vocabulary.value), sliced(batches)
+    while some := list(islice(slices, _SLICES_AT_ONCE)):
+        for rows, (ids, offsets) in zip(some, encoder.encode([rows["text"] for rows in some])):
+            ended = np.insert(ids, offsets[1:], end_id)
+            yield _pieces(rows["doc_id"], ended, np.diff(offsets) + 1, capacity)
 
 
 def _pieces(

@@ -73,8 +73,8 @@ def train_toxicity(
 
 def _train(batches: Iterator[pa.RecordBatch], steps: int, seed: int) -> Iterator[pa.RecordBatch]:
     if held := list(batches):
-        sample = pa.Table.from_batches(held).sort_by("draw")
-        texts, labels = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
+        held = pa.concat_batches(held).sort_by("draw")
+        texts, labels = held["text"], held["toxic"].to_numpy(zero_copy_only=False)
         yield pa.record_batch({"classifier": [fit(texts, labels, steps, seed).to_bytes()]})
 
 

@@ -11,6 +11,8 @@ that component on texts that it has never seen.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -41,6 +43,7 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int, seed: int) -> Classifie
     """Train on texts with boolean ``labels``. The same input and seed give the same classifier."""
     random = np.random.default_rng(seed)
     sample = _read_sample(texts)
+    pa.default_memory_pool().release_unused()
     unlike = _without_near_copies(sample, labels, random)
     sample, labels = sample.take(unlike), labels[unlike]
     model = _untrained(sample, random)
@@ -86,13 +89,12 @@ def _without_near_copies(
 
 def _untrained(sample: Texts, random: np.random.Generator) -> Classifier:
     """A classifier whose tables know the words and n-grams that the sample has more than once."""
-    word_counts = np.bincount(sample.numbers, minlength=len(sample.distinct))
-    grams, owners = character_grams(sample.distinct)
-    numbers, gram_hashes = pd.factorize(grams)
-    known = {
-        "word": hash_strings(sample.distinct)[word_counts > 1],
-        "gram": gram_hashes[np.bincount(numbers, word_counts[owners]) > 1],
-    }
+    is_repeated = np.bincount(sample.numbers, minlength=len(sample.distinct)) > 1
+    repeated = sample.distinct.filter(is_repeated)
+    counted = pa.concat_arrays([sample.distinct, repeated])
+    grams = np.concatenate([character_grams(words)[0] for _, words in _in_lots(counted)])
+    grams.sort()
+    known = {"word": hash_strings(repeated), "gram": pd.unique(grams[1:][grams[1:] == grams[:-1]])}
     arrays = network.initial_weights(2 * VECTOR_SIZE, HIDDEN_SIZE, random)
     for table, hashes in known.items():
         arrays[f"{table}_hashes"] = hashes
@@ -100,6 +102,11 @@ def _untrained(sample: Texts, random: np.random.Generator) -> Classifier:
     return Classifier(arrays)
 
 
+def _in_lots(words: pa.Array) -> list[tuple[int, pa.Array]]:
+    """A few thousand words at a time, each lot with its first number. N-grams take much room."""
+    return [(first, words[first : first + 8_192]) for first in range(0, len(words) + 1, 8_192)]
+
+
 def _chance_of_abuse(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """By Bayes' rule, from how many clean and toxic texts have each entry."""
     usual = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
@@ -108,6 +115,14 @@ def _chance_of_abuse(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return network.sigmoid((np.log(_ABUSIVE_PRIOR) + evidence).astype(np.float32))
 
 
+def _texts_by_word(texts: Texts, labels: np.ndarray, word_count: int) -> np.ndarray:
+    """In how many clean and how many toxic texts each word occurs."""
+    counts = np.zeros((2, word_count))
+    for label, numbers in zip(labels, np.split(texts.numbers, texts.offsets[1:-1])):
+        counts[int(label), numbers] += 1
+    return counts
+
+
 class _Trainer:
     """Gradient steps: Adam for the network, plain descent for the vectors that a step has used."""
 
@@ -115,17 +130,24 @@ class _Trainer:
         self, model: Classifier, sample: Texts, labels: np.ndarray, random: np.random.Generator
     ):
         self._model, self._random = model, random
-        self._spellings = model.spell(sample.distinct)
-        words = np.arange(len(sample.distinct) + 1)
-        self._gram_offsets = np.searchsorted(self._spellings.gram_owners, words)
-        self._counts = self._count(sample, labels, self._spellings)
+        by_word = _texts_by_word(sample, labels, len(sample.distinct))
+        self._counts: dict[str, np.ndarray] = defaultdict(float)
+        spelled = []
+        for first, words in _in_lots(sample.distinct):
+            lot = model.spell(words)
+            for table, counts in self._count(by_word[:, first : first + len(words)], lot).items():
+                self._counts[table] += counts
+            gram_counts = np.bincount(lot.gram_owners, minlength=len(words))
+            spelled.append((lot.word_rows, lot.gram_rows.astype(np.int32), gram_counts))
+        self._word_rows, self._gram_rows, gram_counts = map(np.concatenate, zip(*spelled))
+        self._gram_offsets = offsets_of(gram_counts)
         self._moments: dict[str, tuple[np.ndarray, np.ndarray]] = {}
         self._steps = 0
 
     def learn(self, texts: Texts, labels: np.ndarray, pace: float) -> None:
         numbers, used = pd.factorize(texts.numbers)
         texts, words = texts._replace(numbers=numbers), self._spell(used)
-        own = self._count(texts, labels, words)
+        own = self._count(_texts_by_word(texts, labels, len(used)), words)
         self._set_evidence({table: self._counts[table] - own[table] for table in own})
         # Some words pass as unknown, so that the network also learns to read the characters.
         words.word_rows[self._random.random(len(used)) < _WORD_DROPOUT] = -1
@@ -151,11 +173,8 @@ class _Trainer:
             chances = _chance_of_abuse(clean, toxic)
             self._model.tables[table][:-1, 0] = _EVIDENCE_SCALE * chances
 
-    def _count(self, texts: Texts, labels: np.ndarray, words: Spellings) -> dict[str, np.ndarray]:
-        """For each known word and n-gram, in how many clean and toxic texts its words occur."""
-        by_word = np.zeros((2, len(words.word_rows)))
-        for label, numbers in zip(labels, np.split(texts.numbers, texts.offsets[1:-1])):
-            by_word[int(label), numbers] += 1
+    def _count(self, by_word: np.ndarray, words: Spellings) -> dict[str, np.ndarray]:
+        """The counts of some words, summed for each row of both tables."""
 
         def by_row(table: str, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
             size = len(self._model.tables[table])
@@ -169,8 +188,8 @@ class _Trainer:
     def _spell(self, used: np.ndarray) -> Spellings:
         lengths = self._gram_offsets[used + 1] - self._gram_offsets[used]
         return Spellings(
-            self._spellings.word_rows[used],
-            self._spellings.gram_rows[joined_ranges(self._gram_offsets[used], lengths)],
+            self._word_rows[used],
+            self._gram_rows[joined_ranges(self._gram_offsets[used], lengths)],
             owners_of(offsets_of(lengths)),
         )
 

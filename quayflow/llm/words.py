@@ -18,7 +18,7 @@ from quayflow.llm.arrays import offsets_of, run_offsets
 WHITE_SPACE = b" \t\n\v\f\r"
 
 # The text that a task works on at a time. Its arrays take some fifty times as much memory.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 
 
 class Words(NamedTuple):
@@ -82,6 +82,8 @@ def hash_strings(strings: pa.LargeStringArray) -> np.ndarray:
 
 def slices_of(texts: pa.Array) -> list[slice]:
     """Cut a column into runs of whole texts of about ``SLICE_BYTES``, or one longer text."""
+    # Workers outlive their tasks, and Arrow would hold on to all that earlier batches needed.
+    pa.default_memory_pool().release_unused()
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + 1)
     return [slice(first, last) for first, last in pairwise(run_offsets(ends // SLICE_BYTES))]
 
