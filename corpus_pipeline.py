@@ -8,6 +8,9 @@ given. Odd rows are treated as each stage's operator describes, and no rows in g
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,26 @@ from quayflow.llm.rows import unwrap, wrap
 from quayflow.llm.tokens import read_vocabulary
 from quayflow.scratch import materialize
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "12m"
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Each batch of texts is copied several times outside the heap on its way to Python.
+
+    So the session gets a smaller limit than Spark's own, unless the user has chosen one.
+    """
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, _BATCH_BYTES))
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
 
+@_in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a classifier, trained on the labelled ones, does not reject."""
     labelled = read_table(spark, sf_dir, "documents")
@@ -25,11 +47,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.drop_toxic(docs, classifier)
 
 
+@_in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group with nearly equal SimHash fingerprints."""
     return simhash.drop_near_duplicates(docs)
 
 
+@_in_small_batches
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out repeated passages and correct ``n_chars``. A document that loses every word goes."""
     cut = substrings.remove_repeated_passages(wrap(docs, doc_id="doc_id", text="text"))
@@ -41,12 +65,14 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     return unwrap(kept.withColumns(changes))
 
 
+@_in_small_batches
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the mix asks, from never to three times, under its own id."""
     rows = wrap(docs, doc_id="doc_id", source="source", text="text")
     return unwrap(mixing.repeat_copies(mixing.mix_sources(rows, SOURCE_WEIGHTS)))
 
 
+@_in_small_batches
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents, each with its token ids and its place in a sequence."""
     return packing.pack_documents(docs, read_vocabulary(), end_id=END_OF_DOCUMENT)
