@@ -26,7 +26,8 @@ from quayflow.llm.words import hash_strings, slices_of
 VECTOR_SIZE = 8
 HIDDEN_SIZE = 12
 
-_TEXTS_PER_LABEL_AND_STEP = 12
+_DRAWS_PER_LABEL = 12
+_SUSPECT_WEIGHT = 50
 _NETWORK_RATE = 0.03
 _VECTOR_RATE = 0.05
 _WORD_DROPOUT = 0.05
@@ -48,9 +49,12 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int, seed: int) -> Classifie
     sample, labels = sample.take(unlike), labels[unlike]
     model = _untrained(sample, random)
     trainer = _Trainer(model, sample, labels, random)
-    classes = [np.flatnonzero(labels == label) for label in np.unique(labels)]
+    # Clean texts with a suspect word are rare, but only they show what such a word is worth.
+    interest = np.where(labels, 1, 1 + _SUSPECT_WEIGHT * trainer.suspicion_if_clean(sample))
+    classes = [interest * (labels == label) for label in np.unique(labels)]
     for step in range(steps if classes else 0):
-        drawn = np.unique([random.choice(one, _TEXTS_PER_LABEL_AND_STEP) for one in classes])
+        draws = [random.choice(len(one), _DRAWS_PER_LABEL, p=one / one.sum()) for one in classes]
+        drawn = np.unique(draws)
         trainer.learn(sample.take(drawn), labels[drawn], pace=min(1, 2 - 2 * step / steps))
     trainer.count_all_evidence()
     return model
@@ -165,6 +169,12 @@ class _Trainer:
         self._move_network(d_weights, pace * _NETWORK_RATE)
         self._move_vectors(words, pace * _VECTOR_RATE * d_vectors[:-1])
 
+    def suspicion_if_clean(self, sample: Texts) -> np.ndarray:
+        """For each text, the highest chance of abuse that the other texts give one of its words."""
+        clean, toxic = self._counts["word_vectors"]
+        chances = np.append(_chance_of_abuse(np.maximum(clean - 1, 0), toxic), 0)[self._word_rows]
+        return np.maximum.reduceat(chances[sample.numbers], sample.offsets[:-1])
+
     def count_all_evidence(self) -> None:
         self._set_evidence(self._counts)
 
