@@ -8,11 +8,13 @@ import pytest
 
 from quayflow import cli
 from quayflow.feeds import CUSTOMS, MOVEMENTS, SHIPMENTS
+from quayflow.functions.times import wall_clock
 from quayflow.jobs.audit import row_changes
 from quayflow.jobs.gold import kpi_input, refresh_gold, summarise_arrivals
-from quayflow.jobs.maintenance import compact, replay_quarantine
+from quayflow.jobs.maintenance import compact, replay_quarantine, tidy_up
 from quayflow.plans.kpis import CLEARANCE, ON_TIME, THROUGHPUT, from_day
 from quayflow.queries.silver import compact_clean_movements
+from quayflow.sources import tables
 from quayflow.streaming import hops
 from quayflow.streaming.runner import catch_up
 from quayflow.warehouse import Warehouse
@@ -70,6 +72,19 @@ def test_compaction_changes_no_row_and_lets_scans_skip_days(warehouse):
     assert "PartitionFilters: [isnotnull(event_date" in plan_text(recent)
 
 
+def test_tidying_up_merges_clean_and_error_rows(warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "PARTS_PER_MERGE", 2)
+    hops.store_split(warehouse, MOVEMENTS, warehouse.typed(MOVEMENTS).read(), wall_clock(NOW))
+    sides = warehouse.clean(MOVEMENTS), warehouse.errors(MOVEMENTS)
+    before = {table: table.read() for table in sides}
+    tidy_up(warehouse, NOW.date())
+    for table, rows in before.items():
+        assert len(table.contents().parts) == 1
+        assert_same_rows(table.read(), rows)
+    recent = kpi_input(warehouse, THROUGHPUT, MOVEMENTS, date(2024, 3, 1))
+    assert "PartitionFilters: [isnotnull(event_date" in plan_text(recent) and recent.count() == 2
+
+
 def test_after_a_replay_a_backfill_counts_the_released_rows(spark, warehouse, capsys):
     for command in (["replay", "movements"], ["compact", "movements"], ["backfill"]):
         cli.main([*command, "--root", warehouse.root], spark)
