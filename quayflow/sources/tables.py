@@ -110,14 +110,13 @@ class Table:
 
     def read_from(self, column: str, first: date) -> DataFrame:
         """The rows from the ``first`` day on. Folders of earlier days are not even listed."""
-        parts = self.contents().parts
-        frames = [self._scan([part for part in parts if part.by != column])]
-        for folder in (part.folder for part in parts if part.by == column):
-            days = f"{folder}/{column}={glob_from(str(first))}"
-            if any(self._folder.names(days)):
-                reader = self.spark.read.option("basePath", f"{self.path}/{folder}")
-                frames.append(reader.schema(self.schema).parquet(self._glob(days)))
-        return stack(frames).where(F.col(column) >= first)
+        parts, days = [], f"{column}={glob_from(str(first))}"
+        for part in self.contents().parts:
+            if part.by != column:
+                parts.append(part)
+            elif any(self._folder.names(f"{part.folder}/{days}")):
+                parts.append(part._replace(folder=f"{part.folder}/{days}"))
+        return self._scan(parts).where(F.col(column) >= first)
 
     def as_sql(self) -> str:
         """A statement that gives the rows as of now in any session, without this library."""
@@ -129,8 +128,14 @@ class Table:
         return " UNION ALL ".join(selects) or f"SELECT {', '.join(nulls)} WHERE false"
 
     def _scan(self, parts: Sequence[Part]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
-        frames = [reader.parquet(*map(self._glob, folders)) for folders in _scans(parts)]
+        frames = []
+        for by in dict.fromkeys(part.by for part in parts):
+            reader = self.spark.read.schema(self.schema)
+            if by:
+                # Spark takes subfolders under several parents only if it is told to.
+                reader = reader.options(basePath=self.path, ignoreInvalidPartitionPaths=True)
+            folders = [self._glob(part.folder) for part in parts if part.by == by]
+            frames.append(reader.parquet(*folders))
         return stack(frames or [no_rows(self.spark, self.schema)]).select(self.schema.fieldNames())
 
     def _glob(self, pattern: str) -> str:
@@ -285,7 +290,7 @@ def write_routes(rows: DataFrame, routes: Sequence[Route], token: str | None = N
 
 
 def _scans(parts: Sequence[Part]) -> list[list[str]]:
-    """The folders that can be read together. Spark finds the subfolders of only one per scan."""
+    """The folders that SQL can read together. It finds the subfolders of only one per scan."""
     plain = [part.folder for part in parts if not part.by]
     return [[part.folder] for part in parts if part.by] + ([plain] if plain else [])
 

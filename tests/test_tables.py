@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayflow.sources import tables
 from quayflow.sources.folders import Folder
 from quayflow.sources.keyed import KeyedTable
 from quayflow.sources.tables import Route, Table, write_routes
@@ -128,22 +129,23 @@ def test_pending_rows_are_exactly_what_the_next_run_takes(spark, table, rows, tm
     assert pending().isEmpty()
 
 
-def test_merging_keeps_the_rows_and_lets_reads_skip_days(spark, table):
+def test_merging_keeps_the_rows_and_lets_reads_skip_days(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "PARTS_PER_MERGE", 2)
     schema = "day date, value bigint"
     dated = table(schema=schema)
     days = [date(2024, 2, 29), date(2024, 3, 9), date(2024, 3, 10), date(2031, 1, 1), None]
-    added = [(days[number % 5], number) for number in range(9)]
+    added = [(days[number % 5], number) for number in range(11)]
     for one in added:
         dated.append(frame(spark, [one], schema))
         dated.merge_parts(by="day")
-    assert [part.tier for part in dated.contents().parts] == [1, 0]
+    assert [part.tier for part in dated.contents().parts] == [3, 1, 0]
     for rows in (dated.read(), dated.read_appends(), spark.sql(dated.as_sql())):
         assert_same_rows(rows, added)
 
     recent = dated.read_from("day", date(2024, 3, 10))
     assert_same_rows(recent.select("value"), zip([2, 3, 7, 8]))
     assert "PartitionFilters: [isnotnull(day" in plan_text(recent)
-    assert len([name for name in recent.inputFiles() if "merged" in name]) == 2
+    assert len([name for name in recent.inputFiles() if "merged" in name]) == 3
 
 
 def test_an_old_table_takes_few_file_system_calls(spark, table, rows, tmp_path):
