@@ -52,10 +52,9 @@ def drop_near_duplicates(
     """
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first")
     chosen = _grouped(documents, shingle_words, max_distance).groupBy("component").agg(first)
-    # One struct is the key, so that null ids match and one shuffle serves the join and the choice.
-    rows = wrap(documents, key=F.struct("doc_id", _digest()))
-    chosen = chosen.select(F.struct("first.doc_id", "first.digest").alias("key"))
-    return unwrap(rows.join(chosen, "key", "left_semi").dropDuplicates(["key"]))
+    rows = wrap(documents, key=F.concat_ws(":", "doc_id", _digest())).dropDuplicates(["key"])
+    chosen = chosen.select(F.concat_ws(":", "first.doc_id", "first.digest").alias("key"))
+    return unwrap(rows.join(chosen, "key", "left_semi"))
 
 
 def _digest() -> Column:
