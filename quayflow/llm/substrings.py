@@ -87,7 +87,9 @@ def remove_repeated_passages(
     repeats = sent_back.groupBy("documents").applyInArrow(merge_windows, _INTERVALS)
     rows = look_up(wrap(documents, doc_id=doc_id, variant=variant), repeats, ["doc_id", "variant"])
     rows = rows.withColumn("removed", F.coalesce("removed", F.array()))
-    rows = rows.withColumn("cut", cut_out("row_text", "removed")).select("*", "cut.*")
+    # Otherwise a filter on the result would be pushed down, and cut every text a second time.
+    cut = cut_out.asNondeterministic()("row_text", "removed")
+    rows = rows.withColumn("cut", cut).select("*", "cut.*")
     return unwrap(rows.withColumn("row_text", F.col("text")), "n_words", "n_removed", "removed")
 
 
@@ -124,7 +126,7 @@ def _send_windows(
             ]
         )
         bucket = (window_hashes(word_hashes, window_words, _BUCKET_BASE)[places] >> 16) % buckets
-        is_settled = _seen_earlier(windows)
+        is_settled = _seen_earlier(windows[_HASH], windows[_DOC_ID])
         # Settled windows only pass through, all by way of one bucket, which may be any.
         address = np.where(is_settled, 2 * (bucket.sum() % buckets) + 1, 2 * bucket)
         order = np.argsort(address.astype(np.min_scalar_type(2 * buckets)), kind="stable")
@@ -155,13 +157,14 @@ def _unpack_places(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     return np.stack([doc_ids, variants, starts])
 
 
-def _seen_earlier(windows: np.ndarray) -> np.ndarray:
+def _seen_earlier(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     """Which of these windows share their hash with one from a document with a smaller id."""
-    distinct = pa.array(windows[_HASH]).dictionary_encode()
-    numbers = distinct.indices.to_numpy()
-    first_ids = np.full(len(distinct.dictionary), np.iinfo(np.int64).max)
-    np.minimum.at(first_ids, numbers, windows[_DOC_ID])
-    return windows[_DOC_ID] > first_ids[numbers]
+    in_order = np.sort(hashes)
+    repeated = pa.array(in_order[1:][in_order[1:] == in_order[:-1]])
+    numbers = pc.index_in(pa.array(hashes), repeated).fill_null(-1).to_numpy()
+    first_ids = np.full(len(repeated) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(first_ids, numbers, doc_ids)
+    return (numbers >= 0) & (doc_ids > first_ids[numbers])
 
 
 def _repeats_in_bucket(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[np.ndarray]:
@@ -169,10 +172,12 @@ def _repeats_in_bucket(batches: Iterator[pa.RecordBatch], limit: int) -> Iterato
     held, settled, arrived = [np.empty((4, 0), np.int64)], [], 0
 
     def release_repeats() -> np.ndarray:
-        held[:] = [np.hstack(held)]
-        is_repeat = _seen_earlier(held[0])
-        repeats = np.hstack([held[0].compress(is_repeat, axis=1), *settled])
-        held[0] = held[0].compress(~is_repeat, axis=1)
+        is_repeat = _seen_earlier(*np.hstack([windows[: _DOC_ID + 1] for windows in held]))
+        for number, windows in enumerate(held):
+            own, is_repeat = np.split(is_repeat, [windows.shape[1]])
+            settled.append(windows.compress(own, axis=1))
+            held[number] = windows.compress(~own, axis=1)
+        repeats = np.hstack(settled)
         settled.clear()
         return repeats
 
