@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from quayflow.operators.skew import look_up
 from quayflow.session import shuffle_partitions

@@ -127,8 +127,9 @@ def _send_windows(
         )
         bucket = (window_hashes(word_hashes, window_words, _BUCKET_BASE)[places] >> 16) % buckets
         is_settled = _seen_earlier(windows[_HASH], windows[_DOC_ID])
-        # Settled windows only pass through, all by way of one bucket, which may be any.
-        address = np.where(is_settled, 2 * (bucket.sum() % buckets) + 1, 2 * bucket)
+        # Settled windows only pass through one bucket. An id picks it, as slices may be equal.
+        passage = _group_of(windows[_DOC_ID, :1], buckets)
+        address = np.where(is_settled, 2 * passage + 1, 2 * bucket)
         order = np.argsort(address.astype(np.min_scalar_type(2 * buckets)), kind="stable")
         windows, runs = windows.take(order, axis=1), run_offsets(address[order])
         address = address[order[runs[:-1]]].astype(np.int32)
@@ -137,6 +138,10 @@ def _send_windows(
         yield pa.record_batch(label | _pack_places(windows[_DOC_ID:], runs))
 
 
+def _group_of(ids: np.ndarray, groups: int) -> np.ndarray:
+    return (ids.view(np.uint64) * _HASH_BASE >> 32) % groups
+
+
 def _pack_places(places: np.ndarray, runs: np.ndarray) -> dict[str, pa.Array]:
     """Parcels of where windows lie. Ids rise in small steps, and so do starts within a document."""
     doc_ids, variants, starts = places
@@ -199,7 +204,7 @@ def _repeats_in_bucket(batches: Iterator[pa.RecordBatch], limit: int) -> Iterato
 def _send_back(places: np.ndarray, groups: int) -> pa.RecordBatch:
     """Where repeated windows lie, in one row for each hash group of documents."""
     doc_ids, variants, _ = places
-    address = (((doc_ids ^ variants).view(np.uint64) * _HASH_BASE >> 32) % groups).astype(np.int64)
+    address = _group_of(doc_ids ^ variants, groups).astype(np.int64)
     order = np.lexsort((doc_ids, address))
     runs = run_offsets(address[order])
     packed = _pack_places(places.take(order, axis=1), runs)

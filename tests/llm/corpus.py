@@ -19,7 +19,7 @@ ODD_TEXTS = [
     "one",
     "Two WORDS",
     "  padded\tand\r\nbroken  up ",
-    "no break space ÉÀ 東京 \U0001f6a2 nul\x00byte \x1f \x85",
+    "no\u00a0break\u2003space ÉÀ 東京 \U0001f6a2 nul\x00byte \x1f \x85",
     "x" * 30_000,
 ]
 

@@ -20,7 +20,7 @@ from quayflow.llm.tokens import Encoder, read_vocabulary
 from tests.llm.corpus import ODD_TEXTS, documents, prose, provided, with_clashing_columns
 from tests.support import assert_same_rows, data_folder
 
-AWKWARD = [*" \n\t\x85  　aé1.\U0001f6a2", "  ", "'s", "'", "ll", " the"]
+AWKWARD = [*" \n\t\x85\u00a0\u2003\u3000aé1.\U0001f6a2", "  ", "'s", "'", "ll", " the"]
 AWKWARD += ["<|endoftext|>"]
 
 

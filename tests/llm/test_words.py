@@ -13,7 +13,7 @@ from tests.llm.corpus import words_of
 
 
 @settings(deadline=None)
-@given(st.lists(st.none() | st.text(" \t\n\r\x0bab\x00 é\U0001f6a2")), st.integers(0, 2))
+@given(st.lists(st.none() | st.text(" \t\n\r\x0bab\x00\u00a0é\U0001f6a2")), st.integers(0, 2))
 def test_words_are_those_of_the_pattern(texts, skipped):
     found = words.split_words(pa.array(texts, pa.string())[skipped:])
     by_text = pa.LargeListArray.from_arrays(found.offsets, found.strings).to_pylist()
