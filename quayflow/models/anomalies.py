@@ -17,8 +17,8 @@ from quayflow.operators.frames import stack
 from quayflow.plans.customs import with_arrival
 from quayflow.scratch import materialize
 
-# The port's service runs from the first to the last day whose surroundings, of so many days either
-# way, have this share of its best ones. Days outside it are stray dates, such as a wrong year.
+# The port's service runs from the first to the last day that has this share of its best volume,
+# both alone and with so many days either way. Days outside it are stray, as in a wrong year.
 _SURROUNDING_DAYS = 14
 _SERVICE_SHARE = 0.05
 # A day's rejection rate starts from so many rows at the terminal's usual rate.
@@ -88,14 +88,15 @@ def _service_span(active: DataFrame) -> tuple[date | None, date | None]:
     """No day counts for more than a good ordinary one, so a pile on one wrong date is stray too."""
     around = Window.orderBy(F.unix_date("event_date"))
     around = around.rangeBetween(-_SURROUNDING_DAYS, _SURROUNDING_DAYS)
-    capped = F.least("rows", F.col("best") / (2 * _SURROUNDING_DAYS + 1))
+    ordinary = F.col("best") / (2 * _SURROUNDING_DAYS + 1)
     return (
         active.groupBy("event_date")
         .agg(F.sum(F.col("movements") + F.col("rejected")).alias("rows"))
         .withColumn("nearby", F.sum("rows").over(around))
         .withColumn("best", F.max("nearby").over(Window.partitionBy()))
-        .withColumn("nearby", F.sum(capped).over(around))
+        .withColumn("nearby", F.sum(F.least("rows", ordinary)).over(around))
         .where(F.col("nearby") >= F.col("best") * _SERVICE_SHARE)
+        .where(F.col("rows") >= ordinary * _SERVICE_SHARE)
         .agg(F.min("event_date"), F.max("event_date"))
         .first()
     )

@@ -15,6 +15,7 @@ from quayflow.functions.times import wall_clock
 from quayflow.models import anomalies, predictors
 from quayflow.models.forecast import forecast_arrivals
 from quayflow.plans.kpis import daily_throughput
+from quayflow.queries.replay import CLOSING_CLOCK
 from quayflow.scratch import materialize, scratch_folder
 from quayflow.sources.extracts import Extract
 
@@ -86,8 +87,10 @@ def forecast_throughput(
     return compared.select(*day, actual.alias("actual_count"), "forecast_count")
 
 
-def unusual_terminal_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every terminal's days, scored and flagged by how far they depart from its normal."""
+def unusual_terminal_days(
+    spark: SparkSession, data_dir: str, now: datetime = CLOSING_CLOCK
+) -> DataFrame:
+    """Each terminal's days up to ``now``, scored and flagged by how far they are from normal."""
     extract = Extract(spark, data_dir)
-    days = anomalies.terminal_days(extract.checked(MOVEMENTS), extract.clean(CUSTOMS))
+    days = anomalies.terminal_days(extract.checked(MOVEMENTS), extract.clean(CUSTOMS), now.date())
     return anomalies.score_days(days)

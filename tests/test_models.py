@@ -166,7 +166,7 @@ def test_planted_incidents_are_the_unusual_days(spark, tmp_path):
             customs.append(row(CUSTOMS, **container, clearance_time=str(arrival + wait)))
 
     folder = write_extract(tmp_path, movements=movements, customs=customs)
-    days = learning.unusual_terminal_days(spark, folder)
+    days = learning.unusual_terminal_days(spark, folder, now=arrival)
     expected = [(date(2024, 1, 1) + timedelta(day), cause) for day, cause in incidents.items()]
     assert_same_rows(days.where("is_unusual").select("event_date", "main_cause"), expected)
 
