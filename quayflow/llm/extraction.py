@@ -1,22 +1,23 @@
 """The main text of web pages, from the containers that the pages of each host agree on.
 
 One page alone can mislead: its comments may outweigh a short article. But the pages of a host share
-a few templates, so the path that wins on most of them is right for the others too.
+templates, so the path that wins on most pages of a template is right for the others too.
 """
 
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayflow.llm.page_outline import Outline
 from quayflow.operators.skew import look_up
 from quayflow.scratch import materialize
 
-_CONTAINERS_ON_BALLOT = 16
 _MIN_VOTES = 2
 _HOST_IN_URL = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
+_PAGE = ["host", "digest"]
 
 
 def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
@@ -25,63 +26,82 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
     The text leaves out menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
     and comments. Character references are decoded, white space in a block becomes one space, and
     blocks are joined by line feeds. ``winners`` is a result of ``vote_on_paths``, by default that
-    for these pages. A page that has none of its host's paths uses its own best container.
+    for these pages. A page is read at the most trusted of its host's winning paths that it has;
+    one that has none of them uses its own best container.
 
     So does a page whose ``url`` is null or has no host. A null ``html``, or one without main text,
     gives an empty text and a null path. Of equally good containers the first wins. Repeated rows
     stay repeated, and ``page_id`` is only passed on.
     """
-    winners = materialize(vote_on_paths(pages)) if winners is None else winners
+    ballots = materialize(_ballots(pages))
+    winners = materialize(_count_votes(ballots)) if winners is None else winners
 
     @F.arrow_udf("path string, text string")
     def extract(htmls: pa.Array, paths: pa.Array) -> pa.Array:
         found = [
-            Outline(html.as_py() or "").main_text(agreed.as_py() or [])
-            for html, agreed in zip(htmls, paths)
+            Outline(html.as_py() or "").main_text(path.as_py()) for html, path in zip(htmls, paths)
         ]
         return pa.array(found, pa.struct({"path": pa.string(), "text": pa.string()}))
 
-    hosted = pages.select("page_id", "url", "html", _host().alias("host"))
-    found = look_up(hosted, winners, ["host"]).withColumn("found", extract("html", "paths"))
+    keyed = _with_keys(pages.select("page_id", "url", "html"))
+    directed = look_up(keyed, materialize(_outvoted(ballots, winners)), _PAGE)
+    found = directed.withColumn("found", extract("html", "path"))
     return found.select("page_id", "url", "found.text", "found.path")
 
 
-def vote_on_paths(pages: DataFrame, paths_per_host: int = 16) -> DataFrame:
-    """Each ``host`` with its winning tag-and-class ``paths``, the most trusted first.
+def vote_on_paths(pages: DataFrame) -> DataFrame:
+    """Each winning tag-and-class ``path`` of each ``host``, with its ``votes`` and ``listings``.
 
-    A page lists its likeliest containers and votes for the best. A path wins if it has two votes or
-    more, and those of at least half the pages that list it; so each template of a host has its own
-    winner. Each path also stands with ``#`` for its digits, in case they are the page's own number;
-    such winners come last. Votes are summed before the shuffle, so a large host burdens no task.
+    A page lists all its containers and votes for the best. A path wins if it has two votes or more,
+    and those of at least half the pages that list it; so each template of a host has its own
+    winner, however many there are. Each path also stands with ``#`` for its digits, in case they
+    are the page's own number. Votes are summed before the shuffle, so a large host burdens no task.
     """
+    return _count_votes(_ballots(pages))
 
-    @F.arrow_udf("map<string, boolean>")
-    def ballots(htmls: pa.Array) -> pa.Array:
+
+def _with_keys(pages: DataFrame) -> DataFrame:
+    host = F.lower(F.regexp_extract("url", _HOST_IN_URL, 1))
+    return pages.withColumns({"host": host, "digest": F.xxhash64("html")})
+
+
+def _ballots(pages: DataFrame) -> DataFrame:
+    """A row for each path of each page. Paths are long, so only a ``vote`` is spelled out."""
+
+    @F.arrow_udf("map<long, string>")
+    def fill_in(htmls: pa.Array) -> pa.Array:
         cast = [_ballot(Outline(html.as_py() or "")) for html in htmls]
-        return pa.array(cast, pa.map_(pa.string(), pa.bool_()))
+        return pa.array(cast, pa.map_(pa.int64(), pa.string()))
 
-    most_voted = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
-    trust = F.col("votes") / (F.col("listings") + 1)
-    precedence = F.struct(F.col("path").contains("#"), -trust, "path")
-    return (
-        pages.select(_host().alias("host"), "html")
-        .where(F.col("host") != "")
-        .select("host", F.explode(ballots("html")).alias("path", "is_vote"))
-        .groupBy("host", "path")
-        .agg(F.count_if("is_vote").alias("votes"), F.count("*").alias("listings"))
-        .where((F.col("votes") >= _MIN_VOTES) & (2 * F.col("votes") >= F.col("listings")))
-        .withColumn("place", F.row_number().over(most_voted))
-        .where(F.col("place") <= paths_per_host)
-        .groupBy("host")
-        .agg(F.array_sort(F.collect_list(precedence))["path"].alias("paths"))
-    )
+    hosted = _with_keys(pages.select("url", "html")).where(F.col("host") != "")
+    return hosted.select(*_PAGE, F.explode(fill_in("html")).alias("path_hash", "vote"))
 
 
-def _ballot(page: Outline) -> list[tuple[str, bool]]:
-    listed = page.ranked()[:_CONTAINERS_ON_BALLOT]
-    paths = {path for container in listed for path in container.paths()}
-    return [(path, path in listed[0].paths()) for path in paths]
+def _ballot(page: Outline) -> list[tuple[int, str | None]]:
+    ranked = page.ranked()
+    votes = {path: None for container in ranked for path in container.paths()}
+    votes |= {path: path for best in ranked[:1] for path in best.paths()}
+    return [(xxhash.xxh3_64_intdigest(path.encode()) >> 1, vote) for path, vote in votes.items()]
 
 
-def _host() -> Column:
-    return F.lower(F.regexp_extract("url", _HOST_IN_URL, 1))
+def _count_votes(ballots: DataFrame) -> DataFrame:
+    counted = ballots.groupBy("host", "path_hash").agg(
+        F.max("vote").alias("path"), F.count("vote").alias("votes"), F.count("*").alias("listings")
+    )
+    return counted.where((F.col("votes") >= _MIN_VOTES) & (2 * F.col("votes") >= F.col("listings")))
+
+
+def _outvoted(ballots: DataFrame, winners: DataFrame) -> DataFrame:
+    """The winning ``path`` of each page that voted for another; the rest find theirs unaided.
+
+    Paths with their digits come before those without, and then the larger share of votes decides.
+    """
+    trust = F.col("votes") / (F.col("listings") + 1)
+    precedence = F.struct(F.col("path").contains("#"), -trust, "path", "vote")
+    return (
+        look_up(ballots, winners, ["host", "path_hash"], "inner")
+        .groupBy(*_PAGE)
+        .agg(F.min(precedence).alias("winner"))
+        .where(F.isnull("winner.vote"))
+        .select(*_PAGE, "winner.path")
+    )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Container, Iterator, Sequence
+from collections.abc import Container, Iterator
 from html.parser import HTMLParser
 
 # HTML elements by their part in a page.
@@ -106,10 +106,10 @@ class Outline(HTMLParser):
         """The containers that may hold the article, the likeliest first."""
         return sorted((one for one in self.elements if one.score), key=lambda one: -one.score)
 
-    def main_text(self, paths: Sequence[str]) -> tuple[str | None, str]:
-        """The first of ``paths`` that the page has, or else its own best, and the text there."""
+    def main_text(self, path: str | None = None) -> tuple[str | None, str]:
+        """The path and text of the best container at ``path``, or else of the best of all."""
         ranked = self.ranked()
-        agreed = (one for path in paths for one in ranked if path in one.paths())
+        agreed = (one for one in ranked if path and path in one.paths())
         if (chosen := next(agreed, ranked[0] if ranked else None)) is None:
             return None, ""
         kind = (chosen.parent, chosen.path, chosen.classes)

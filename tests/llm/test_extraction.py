@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from itertools import product
 
 import pytest
 
@@ -45,14 +46,14 @@ LAYOUTS = {
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_one_page_alone(layout):
     expected = TEXT.removeprefix("Title\n") if layout == "very deep" else TEXT
-    assert Outline(LAYOUTS[layout]).main_text([])[1] == expected
+    assert Outline(LAYOUTS[layout]).main_text()[1] == expected
 
 
 def test_blocks_references_and_white_space():
     page = """<article><h2> Fish &amp;\n chips </h2><p>un<b>broken</b> &lt;p&gt; &#233;<p>open
         <ul><li>one<li><a href=x>two</a></ul>loose<!-- note --><pre>a\n\tb</pre>"""
     expected = ["Fish & chips", "unbroken <p> é", "open", "one", "two", "loose", "a b"]
-    assert Outline(page).main_text([])[1].split("\n") == expected
+    assert Outline(page).main_text()[1].split("\n") == expected
 
 
 def test_the_host_outvotes_a_misleading_page(spark):
@@ -64,7 +65,8 @@ def test_the_host_outvotes_a_misleading_page(spark):
     rows += [(key, "http://a.example/blog", f"<article>{STORY}</article>") for key in (5, 6)]
     rows += [(7, "https://me@A.example:8080?x", misleading), (8, "http://b.example", misleading)]
     pages = frame(spark, rows, PAGES)
-    assert vote_on_paths(pages).collect() == [("a.example", ["body/article", "body/div.k-#"])]
+    winners = [("a.example", "body/article", 2, 2), ("a.example", "body/div.k-#", 5, 6)]
+    assert_same_rows(vote_on_paths(pages).drop("path_hash"), winners)
     texts = dict(extract_main_text(pages).select("page_id", "text").collect())
     assert [texts[key] for key in (0, 5, 7, 8)] == [LINE * 3, TEXT, "Short news.", LINE * 9]
 
@@ -77,6 +79,25 @@ def test_digits_that_all_pages_share_tell_containers_apart(spark):
     assert_same_rows(found, [(key, story) for key, (story, _) in stories.items()])
 
 
+def test_every_template_of_a_large_host_has_its_winner(spark):
+    stories = [(LINE * 2, "Nice."), (LINE * 3, "Good."), ("Short news.", LINE * 9)]
+    names = ["k" + "".join(letters) for letters in product("bcdfghjk", repeat=2)]
+    cases = list(enumerate(product(names, stories)))
+    layout = "<div class='{0}'>{1}</div><div class='q{0}'>{2}</div>"
+    rows = [(key, "http://a.example", layout.format(name, *parts)) for key, (name, parts) in cases]
+    found = extract_main_text(frame(spark, rows, PAGES)).select("page_id", "text")
+    assert_same_rows(found, [(key, story) for key, (_, (story, _)) in cases])
+
+
+def test_winners_of_an_earlier_crawl_find_an_article_among_many_better_containers(spark):
+    earlier = [(key, "http://a.example", f"<div class='k'>{LINE * key}</div>") for key in (1, 2)]
+    chatter = "".join(f"<div class='q{number}'>{LINE}</div>" for number in range(50))
+    later = [(None, "http://a.example", f"{chatter}<div class='k'>Short news.</div>")] * 2
+    winners = vote_on_paths(frame(spark, earlier, PAGES))
+    found = extract_main_text(frame(spark, later, PAGES), winners).select("text", "path")
+    assert_same_rows(found, [("Short news.", "body/div.k")] * 2)
+
+
 def test_odd_rows(spark):
     url, long_story = "http://a.example", f"<p>{LINE}</p>" * 9_000
     cases = [
