@@ -39,6 +39,7 @@ _FURNITURE_STEMS = re.compile(
     "advert|adsby|banner|breadcrumb|comment(?!ary)|cookie|dialog(?!ue)|footer|menu|newsletter"
     "|sidebar|sponsor|subscribe$"
 )
+_ADVERT_WORD = re.compile("ads?$|advert|adsby")
 _CONTENT_WORDS = frozenset("article articlebody body content entry main post story text".split())
 
 # Class names that describe an element's state or topic, such as has-sidebar, and so mark nothing.
@@ -63,9 +64,8 @@ class Element:
         name = (self.classes.split() or [attributes.get("id") or ""])[0].lower()
         self.path = "/".join(filter(None, [parent and parent.path, f"{tag}.{name}".rstrip(".")]))
 
-        names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
-        words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE.sub("", names))}
-        marks = words & _FURNITURE_WORDS | set(filter(_FURNITURE_STEMS.search, words))
+        words = _name_words(*(attributes.get(key) for key in ("class", "id", "role", "itemprop")))
+        marks = _furniture_marks(words)
         self.is_hidden = _is_hidden(attributes)
         self.is_furniture = tag in _FURNITURE or tag == "form" or bool(marks)
         self.is_header = (marks | {tag} & _FURNITURE) == {"header"}
@@ -81,6 +81,27 @@ class Element:
         return self.path, _DIGITS.sub("#", self.path)
 
 
+def _name_words(*names: str | None) -> set[str]:
+    telling = _DESCRIPTIVE.sub("", " ".join(filter(None, names)))
+    return {word.lower() for word in _NAME_WORD.findall(telling)}
+
+
+def _furniture_marks(words: set[str]) -> set[str]:
+    return words & _FURNITURE_WORDS | set(filter(_FURNITURE_STEMS.search, words))
+
+
+def _is_inline_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
+    """Whether it is hidden, an advert, or a custom element such as ``cookie-banner``.
+
+    Other classes say too little within a line: a ``comment`` there may be part of a code listing.
+    """
+    if "-" in tag and _furniture_marks(words := _name_words(tag)) and not words & _CONTENT_WORDS:
+        return True
+    if "class" in attributes and any(map(_ADVERT_WORD.match, _name_words(attributes["class"]))):
+        return True
+    return bool(attributes) and _is_hidden(attributes)
+
+
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
     return "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
 
@@ -132,7 +153,7 @@ class Outline(HTMLParser):
             self._open.append(element)
         elif tag in ("br", "hr"):
             self._end_block()
-        elif tag in _UNREAD or attrs and tag not in _VOID and _is_hidden(dict(attrs)):
+        elif tag in _UNREAD or tag not in _VOID and _is_inline_furniture(tag, dict(attrs)):
             self._unread.append(tag)
         elif tag == "a":
             self._in_link = "href" in dict(attrs)

@@ -39,6 +39,10 @@ LAYOUTS = {
     "<div>All rights reserved</div></div>",
     "in parts": f"<div class='text'><h1>Title</h1><p>{LINE}</p></div><div>Buy now</div>"
     f"<div class='text'><p>{LINE}</p></div>",
+    "inline adverts": f"<article><h1>Title</h1><p>{LINE}<span class='ad-label'>Buy</span></p>"
+    f"<ins class='advert'>Buy</ins><p><span class='comment address'>{LINE}</span></p></article>",
+    "custom elements": f"<cookie-banner><p>{LINE * 9}</p></cookie-banner><story-body>{STORY}"
+    "</story-body><site-footer>All rights reserved</site-footer>",
     "very deep": "<div>" * 3_000 + f"{LINE}<br>{LINE}",
 }
 
