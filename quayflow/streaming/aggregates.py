@@ -30,10 +30,10 @@ class ErrorRate(AggregateView):
 
     def _stream(self, reader: Reader) -> DataFrame:
         verdicts = stack(
-            labelled(reader.stream(self.warehouse.typed(feed)), feed=feed.name).select(
+            labelled(rows, feed=feed.name).select(
                 "feed", "landed_at", (~is_clean(feed.rules)).alias("rejected")
             )
-            for feed in self.feeds
+            for feed, rows in zip(self.feeds, self._typed_streams(reader))
         )
         return (
             verdicts.groupBy("feed", F.window("landed_at", self.window_length, self.window_slide))
@@ -143,12 +143,12 @@ class CurrentStays(AggregateView):
     )
 
     def _stream(self, reader: Reader) -> DataFrame:
+        (reports,) = self._typed_streams(reader)
         is_closed = F.isnotnull("departure_time")
         details = ["departure_time", "terminal_id", "weight_kg", "dwell_hours"]
         closed = F.when(is_closed, F.struct(*details))
         return (
-            reader.stream(self.warehouse.typed(MOVEMENTS))
-            .dropna(subset=list(self.keys))
+            reports.dropna(subset=list(self.keys))
             .where(~is_closed | is_clean(MOVEMENTS.rules))
             .groupBy(*self.keys)
             .agg(

@@ -14,7 +14,6 @@ from quayflow.scratch import cached
 from quayflow.sources.tables import Table
 from quayflow.streaming.runner import Reader
 from quayflow.streaming.views import LiveView
-from quayflow.warehouse import Warehouse
 
 
 class UniqueMovements(LiveView):
@@ -28,8 +27,7 @@ class UniqueMovements(LiveView):
     name = "unique_movements"
     feeds = (MOVEMENTS,)
 
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
+    def _declare_tables(self) -> None:
         self._table = Table(self.spark, self.path, MOVEMENTS.schema.add("event_date", DateType()))
 
     def read(self) -> DataFrame:
@@ -67,9 +65,10 @@ class LiveDimensions(LiveView):
         return stack(labelled(rows, feed=feed.name) for feed, rows in streams)
 
     def _store(self, batch: DataFrame, token: str) -> None:
+        """A batch that comes again finds its values stored, so this needs no token."""
         with cached(batch):
             for name, feed in self.sources.items():
                 table = self.warehouse.tables[name]
                 values = dimension(name, batch.where(F.col("feed") == feed.name))
                 stored = narrow_to_keys_of(values, table.read(), values.columns)
-                table.append(look_up(values, stored, values.columns, "left_anti"), token)
+                table.append(look_up(values, stored, values.columns, "left_anti"))

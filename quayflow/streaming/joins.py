@@ -13,7 +13,6 @@ from quayflow.plans.star import FACT_COLUMNS, FROM_CUSTOMS, FROM_MOVEMENT, FROM_
 from quayflow.scratch import cached
 from quayflow.sources.tables import Route, write_routes
 from quayflow.streaming.views import JoinView
-from quayflow.warehouse import Warehouse
 
 _PARTNER_KEYS = {SHIPMENTS: "shipment_id", CUSTOMS: "container_id"}
 
@@ -28,8 +27,8 @@ class StayDecisions(JoinView):
     }
     feeds = tuple(inputs)
 
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
+    def _declare_tables(self) -> None:
+        super()._declare_tables()
         columns = dict.fromkeys([*self.inputs[MOVEMENTS], *self.inputs[CUSTOMS]])
         self._pairs = self._table("pairs", typed_schema(columns))
 
@@ -65,8 +64,8 @@ class LiveFact(JoinView):
     feeds = tuple(inputs)
     fold_after = 30
 
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
+    def _declare_tables(self) -> None:
+        super()._declare_tables()
         incomplete = typed_schema(FACT_COLUMNS)
         for feed in _PARTNER_KEYS:
             incomplete.add(f"lacks_{feed.name}", "boolean")

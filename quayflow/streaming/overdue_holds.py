@@ -18,7 +18,6 @@ from quayflow.plans.customs import releases, stops, with_release
 from quayflow.sources.tables import Route, Table
 from quayflow.streaming.runner import follow
 from quayflow.streaming.views import JoinView
-from quayflow.warehouse import Warehouse
 
 _STOP = "container_id string, held_at timestamp_ntz, stop_status string, released_at timestamp_ntz"
 
@@ -37,8 +36,8 @@ class OverdueHolds(JoinView):
     feeds = tuple(inputs)
     limit_hours = 24
 
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
+    def _declare_tables(self) -> None:
+        super()._declare_tables()
         self._watched = self._table("watched", StructType.fromDDL(_STOP))
         alert = StructType.fromDDL(f"{_STOP}, hours_waited bigint")
         self._alerts = Table(self.spark, f"{self.path}_alerts", alert)

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from quayflow.feeds import Feed, typed_schema
 from quayflow.operators.frames import labelled, stack
+from quayflow.operators.skew import look_up
 from quayflow.scratch import cached, temporary_steps
 from quayflow.sources.keyed import KeyedTable
 from quayflow.sources.tables import Route, Table, write_routes
@@ -25,7 +26,11 @@ from quayflow.warehouse import Warehouse
 
 
 class LiveView(ABC):
-    """A result kept under ``live/<name>``, which always resumes from its saved progress."""
+    """A result kept under ``live/<name>``, which resumes from its saved progress.
+
+    What a view has counted cannot be taken back. So after a withdrawal of files it starts over in a
+    new folder, and reads the silver tables from their beginning without those files' rows.
+    """
 
     name: str
     feeds: tuple[Feed, ...]
@@ -33,19 +38,31 @@ class LiveView(ABC):
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.spark = warehouse.spark
-        self.path = f"{warehouse.root}/live/{self.name}"
+        self._withdrawals = warehouse.withdrawn.version()
+        self._declare_tables()
+
+    @property
+    def path(self) -> str:
+        """The folder of the stored result."""
+        return f"{self.warehouse.root}/live/{self._edition}"
+
+    @property
+    def _edition(self) -> str:
+        return f"{self.name}-{self._withdrawals}" if self._withdrawals else self.name
 
     def reader(self) -> Reader:
         """The view's way through the silver tables."""
-        return self.warehouse.reader(f"live_{self.name}")
+        return self.warehouse.reader(f"live_{self._edition}")
 
     def update(self, now: datetime) -> None:
         """Take in the rows that are new, then stop. ``now`` is for views that watch the clock."""
+        self._heed_withdrawals()
         reader = self.reader()
         reader.catch_up(self._stream(reader), self._store)
 
     def start(self, interval: str = "2 minutes") -> StreamingQuery:
-        """Keep taking in new rows. Unlike repeated updates, this loads Spark's state only once."""
+        """Keep taking in new rows, loading Spark's state only once. Stop it for a withdrawal."""
+        self._heed_withdrawals()
         reader = self.reader()
         return follow(self._stream(reader), reader.progress, self._store, processingTime=interval)
 
@@ -61,8 +78,26 @@ class LiveView(ABC):
     def _store(self, batch: DataFrame, token: str) -> None:
         """Apply one batch to the stored result."""
 
+    def _declare_tables(self) -> None:
+        """Name the view's own tables under ``path``, if it has any."""
+
+    def _heed_withdrawals(self) -> None:
+        if (withdrawals := self.warehouse.withdrawn.version()) != self._withdrawals:
+            self._withdrawals = withdrawals
+            self._declare_tables()
+
+    def _silver_stream(self, reader: Reader, table: Table) -> DataFrame:
+        rows = reader.stream(table)
+        if not self._withdrawals:
+            return rows
+        withdrawn = self.warehouse.withdrawn.read(self._withdrawals)
+        return look_up(rows, withdrawn, withdrawn.columns, "left_anti")
+
+    def _typed_streams(self, reader: Reader) -> list[DataFrame]:
+        return [self._silver_stream(reader, self.warehouse.typed(feed)) for feed in self.feeds]
+
     def _clean_streams(self, reader: Reader) -> list[DataFrame]:
-        return [reader.stream(self.warehouse.clean(feed)) for feed in self.feeds]
+        return [self._silver_stream(reader, self.warehouse.clean(feed)) for feed in self.feeds]
 
 
 class AggregateView(LiveView):
@@ -71,8 +106,7 @@ class AggregateView(LiveView):
     schema: str
     keys: tuple[str, ...]
 
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
+    def _declare_tables(self) -> None:
         self._table = KeyedTable(self.spark, self.path, StructType.fromDDL(self.schema), self.keys)
 
     def read(self) -> DataFrame:
@@ -93,8 +127,7 @@ class JoinView(LiveView):
 
     inputs: Mapping[Feed, Sequence[str]]
 
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
+    def _declare_tables(self) -> None:
         self._history = {
             feed: self._table(feed.name, typed_schema(self.inputs[feed])) for feed in self.feeds
         }

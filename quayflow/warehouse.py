@@ -35,6 +35,9 @@ _RUN_HISTORY = (
     "error_rows bigint, started_at timestamp_ntz, run_seconds double, error string"
 )
 
+# A withdrawn file is known with the bronze files that held it, as its name may be loaded again.
+_WITHDRAWN = "source_file string, bronze_file string"
+
 # A file of this name in the root says that the tables are published, and under which prefix.
 _PUBLISHED = "_published"
 
@@ -68,6 +71,7 @@ class Warehouse:
             self.tables[name] = Table(spark, f"{self.root}/gold/{name}", schema)
         self.run_history = Table(spark, f"{self.root}/runs", StructType.fromDDL(_RUN_HISTORY))
         self.arrivals = Table(spark, f"{self.root}/silver/arrivals", typed_schema(ARRIVAL_COLUMNS))
+        self.withdrawn = Table(spark, f"{self.root}/withdrawn", StructType.fromDDL(_WITHDRAWN))
         self._suspended = Table(spark, f"{self.root}/suspended", StructType().add("feed", "string"))
         for name, table in self.tables.items():
             table.after_write = partial(self._update_views, [name])

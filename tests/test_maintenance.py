@@ -108,7 +108,7 @@ def test_a_withdrawal_that_stopped_is_finished_by_a_rerun(spark, tmp_path):
     before = {name: table.read() for name, table in warehouse.tables.items()}
 
     command = ["withdraw", "movements", "bad.csv", "--root", warehouse.root]
-    for _ in range(4):
+    for _ in range(5):
         with stopping_after_each_write(), pytest.raises(Exception, match="planned stop"):
             cli.main(command, spark)
     cli.main(command, spark)
