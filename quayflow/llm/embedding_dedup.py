@@ -155,13 +155,14 @@ def _join_tile(residents: pa.Table, guests: pa.Table, min_cosine: float, width:
 
     size = len(nodes.dictionary)
     partners, roots = np.zeros(size, np.int64), np.arange(size)
-    for guest, resident in _close_pairs(guests, residents, min_cosine, width):
-        differ = guest_nodes[guest] != resident_nodes[resident]
-        guest, resident = guest[differ], resident[differ]
-        np.add.at(partners, guest_nodes[guest], resident_copies[resident])
-        np.add.at(partners, resident_nodes[resident], visiting_copies[guest])
-        ends = roots[guest_nodes[guest]], roots[resident_nodes[resident]]
-        roots = lowest_connected(size, *ends)[roots]
+    for guest, resident, is_close in _close_blocks(guests, residents, min_cosine, width):
+        rows, columns = guest_nodes[guest], resident_nodes[resident]
+        is_close &= rows[:, None] != columns
+        partners[rows] += is_close @ resident_copies[resident]
+        partners[columns] += np.einsum("g,gr->r", visiting_copies[guest], is_close)
+        # In a crowd of near copies, almost every link is between nodes that are connected already.
+        row, column = np.nonzero(is_close & (roots[rows, None] != roots[columns]))
+        roots = lowest_connected(size, roots[rows[row]], roots[columns[column]])[roots]
     linked = np.flatnonzero((partners > 0) | (roots != np.arange(size)))
     return pa.table(
         {
@@ -172,17 +173,17 @@ def _join_tile(residents: pa.Table, guests: pa.Table, min_cosine: float, width:
     )
 
 
-def _close_pairs(
+def _close_blocks(
     guests: pa.Table, residents: pa.Table, min_cosine: float, width: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row numbers of close guests and residents, for a bounded number of guests at a time."""
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Bounded blocks of guests and residents with a partner: their rows, and which are close."""
     left, right = (_unit_vectors(side["embedding"], width) for side in (guests, residents))
     step = max(2**20 // max(len(right), 1), 1)
     for first in range(0, len(left), step):
-        close = np.flatnonzero(left[first : first + step] @ right.T >= min_cosine)
-        if len(close):
-            guest, resident = np.divmod(close, len(right))
-            yield first + guest, resident
+        is_close = left[first : first + step] @ right.T >= min_cosine
+        guest, resident = (np.flatnonzero(is_close.any(axis)) for axis in (1, 0))
+        if len(guest):
+            yield first + guest, resident, is_close[guest].take(resident, axis=1)
 
 
 def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
