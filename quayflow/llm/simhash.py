@@ -75,6 +75,9 @@ def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     Each side goes to all cells within half the distance of its own, so two embeddings in range
     meet in a cell between them. A fingerprint has a bounded number of possible partners, 2,080 at
     two bits, so the pairs grow no faster than the input.
+
+    Spark judges a side's size before it is spread over the cells, 33 at two bits, and would
+    broadcast far more than it reckons with. So the join is always a shuffled one.
     """
     cells = fingerprints.toDF("bits").withColumn("home", _segment_counts(F.col("bits")))
 
@@ -91,7 +94,7 @@ def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     )
     return (
         spread("src", (max_distance + 1) // 2)
-        .join(spread("dst", max_distance // 2), "cell")
+        .join(spread("dst", max_distance // 2).hint("merge"), "cell")
         .where((src < dst) & (F.bit_count(src.bitwiseXOR(dst)) <= max_distance) & is_needed)
         .select(src, dst)
         .distinct()

@@ -11,7 +11,7 @@ import xxhash
 from quayflow.llm import queries
 from quayflow.llm.simhash import close_pairs, drop_near_duplicates, group_near_duplicates
 from tests.llm.corpus import ODD_TEXTS, documents, prose, provided, with_clashing_columns, words_of
-from tests.support import assert_same_rows, data_folder, frame, groups_of
+from tests.support import assert_same_rows, data_folder, frame, groups_of, plan_text
 
 
 def fingerprint_of(text: str | None) -> int:
@@ -57,6 +57,12 @@ def test_the_grid_join_finds_all_close_pairs(spark, distance):
     assert_same_rows(close_pairs(frame(spark, zip(signed), "bits long"), distance), close)
 
 
+def test_fingerprints_spread_over_the_grid_are_never_broadcast(spark):
+    pairs = close_pairs(spark.range(16), 2)
+    assert len(pairs.collect()) == 16 * (4 + 6) // 2
+    assert "Broadcast" not in plan_text(pairs)
+
+
 def test_odd_rows_chains_and_a_large_group_of_copies(spark, rows):
     found = group_near_duplicates(with_clashing_columns(documents(spark, rows))).collect()
     assert_same_rows([(key, bits % 2**64, name) for key, bits, name in found], brute_force(rows))
