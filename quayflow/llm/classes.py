@@ -14,9 +14,10 @@ def name_classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``nodes`` with their ``component`` and, as ``component_id``, its smallest ``first_id``.
 
     A ``node`` stands for all rows with equal content, and ``links`` (``src``, ``dst``) run between
-    nodes, so copies never turn into pairs.
+    nodes, so copies never turn into pairs. Components and names can have a row for each node, and
+    take many times their stored size in memory, so they are never broadcast.
     """
-    members = nodes.join(connected_components(links), "node", "left")
+    members = nodes.join(connected_components(links).hint("merge"), "node", "left")
     members = materialize(members.withColumn("component", F.coalesce("component", "node")))
     names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return look_up(members, names, ["component"]).drop("first_id")
+    return look_up(members, names.hint("merge"), ["component"]).drop("first_id")
