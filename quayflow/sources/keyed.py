@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from quayflow.operators.merge import greatest_per_key
+from quayflow.operators.sizing import tasks_for
+from quayflow.operators.skew import narrow_to_keys_of
 from quayflow.sources.tables import Table
 
 
@@ -43,6 +45,18 @@ class KeyedTable:
         """The current row of every key."""
         return self._latest().select(*self.columns)
 
+    def read_near(self, recent: DataFrame) -> DataFrame:
+        """The current row of every key of ``recent``, and of a few other keys."""
+        if not self.changes.version():
+            return self.changes.read().select(*self.columns)
+        wanted = narrow_to_keys_of(recent, self.changes.read(), self.keys)
+        return self._latest_of(wanted).select(*self.columns)
+
     def _latest(self) -> DataFrame:
+        changes = self.changes.read()
+        tasks = tasks_for(changes.sparkSession, changes.count())
+        return self._latest_of(changes.repartition(tasks, *self.keys))
+
+    def _latest_of(self, changes: DataFrame) -> DataFrame:
         values = [name for name in self.columns if name not in self.keys]
-        return greatest_per_key(self.changes.read(), self.keys, ["_version", *values])
+        return greatest_per_key(changes, self.keys, ["_version", *values])

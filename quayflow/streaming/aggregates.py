@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quayflow.feeds import CUSTOMS, FEEDS, HOLD, MOVEMENTS, SHIPMENTS
@@ -12,6 +12,7 @@ from quayflow.operators.validation import is_clean
 from quayflow.plans.customs import status, status_precedence
 from quayflow.plans.shipments import is_on_time
 from quayflow.streaming.runner import Reader
+from quayflow.streaming.summaries import SummaryView
 from quayflow.streaming.views import AggregateView
 
 
@@ -69,7 +70,7 @@ class TerminalFlow(AggregateView):
         )
 
 
-class CustomsState(AggregateView):
+class CustomsState(SummaryView):
     """Each container's status by its latest decision, whenever that decision landed."""
 
     name = "customs_state"
@@ -77,22 +78,34 @@ class CustomsState(AggregateView):
     keys = ("container_id",)
     schema = (
         "container_id string, current_status string, status_time timestamp_ntz, "
-        "first_time timestamp_ntz, decisions bigint, ever_held boolean"
+        "first_time timestamp_ntz, decisions bigint, ever_held boolean, precedence bigint"
     )
 
+    def read(self) -> DataFrame:
+        return super().read().drop("precedence")
+
     def _stream(self, reader: Reader) -> DataFrame:
         (customs,) = self._clean_streams(reader)
-        latest = F.max(F.struct("clearance_time", status_precedence(), status().alias("status")))
-        return customs.groupBy("container_id").agg(
-            latest["status"].alias("current_status"),
-            F.max("clearance_time").alias("status_time"),
-            F.min("clearance_time").alias("first_time"),
-            F.count("*").alias("decisions"),
-            F.bool_or(status() == HOLD).alias("ever_held"),
+        return customs.select(
+            "container_id",
+            status().alias("current_status"),
+            F.col("clearance_time").alias("status_time"),
+            F.col("clearance_time").alias("first_time"),
+            F.lit(1).alias("decisions"),
+            (status() == HOLD).alias("ever_held"),
+            status_precedence().alias("precedence"),
         )
 
+    def _merge(self, summaries: GroupedData) -> DataFrame:
+        return summaries.agg(
+            F.max(F.struct("status_time", "precedence", "current_status")).alias("latest"),
+            F.min("first_time").alias("first_time"),
+            F.sum("decisions").alias("decisions"),
+            F.bool_or("ever_held").alias("ever_held"),
+        ).select("*", "latest.*")
+
 
-class ShipmentProgress(AggregateView):
+class ShipmentProgress(SummaryView):
     """Each shipment from announcement to arrival. One aggregate over both feeds replaces a join."""
 
     name = "shipment_progress"
@@ -100,33 +113,38 @@ class ShipmentProgress(AggregateView):
     keys = ("shipment_id",)
     schema = (
         "shipment_id string, planned_eta timestamp_ntz, actual_eta timestamp_ntz, "
-        "last_departure timestamp_ntz, movements bigint, state string"
+        "last_departure timestamp_ntz, movements bigint, landed_at timestamp_ntz"
     )
 
-    def _stream(self, reader: Reader) -> DataFrame:
-        shipments, movements = self._clean_streams(reader)
-        announced = shipments.select("shipment_id", F.struct("landed_at", "eta").alias("plan"))
-        moved = movements.select("shipment_id", "arrival_time", "departure_time")
+    def read(self) -> DataFrame:
         state = (
             F.when(F.isnull("planned_eta"), "UNANNOUNCED")
             .when(F.isnull("actual_eta"), "EXPECTED")
             .when(is_on_time(), "ON_TIME")
             .otherwise("DELAYED")
         )
-        return (
-            stack([announced, moved])
-            .groupBy("shipment_id")
-            .agg(
-                F.max("plan")["eta"].alias("planned_eta"),
-                F.min("arrival_time").alias("actual_eta"),
-                F.max("departure_time").alias("last_departure"),
-                F.count("arrival_time").alias("movements"),
-            )
-            .withColumn("state", state)
+        return super().read().drop("landed_at").withColumn("state", state)
+
+    def _stream(self, reader: Reader) -> DataFrame:
+        shipments, movements = self._clean_streams(reader)
+        announced = shipments.select("shipment_id", "landed_at", F.col("eta").alias("planned_eta"))
+        moved = movements.select(
+            "shipment_id",
+            F.col("arrival_time").alias("actual_eta"),
+            F.col("departure_time").alias("last_departure"),
         )
+        return stack([labelled(announced, movements=0), labelled(moved, movements=1)])
 
+    def _merge(self, summaries: GroupedData) -> DataFrame:
+        return summaries.agg(
+            F.max(F.struct("landed_at", "planned_eta")).alias("plan"),
+            F.min("actual_eta").alias("actual_eta"),
+            F.max("last_departure").alias("last_departure"),
+            F.sum("movements").alias("movements"),
+        ).select("*", "plan.*")
 
-class CurrentStays(AggregateView):
+
+class CurrentStays(SummaryView):
     """One row for each stay of a container, from all its open, closed and corrected reports.
 
     The closed report that landed last counts, or without one the last open report. So an open
@@ -139,23 +157,36 @@ class CurrentStays(AggregateView):
     schema = (
         "container_id string, shipment_id string, arrival_time timestamp_ntz, terminal_id string, "
         "departure_time timestamp_ntz, weight_kg decimal(38,0), dwell_hours bigint, "
-        "open_reports bigint, closed_reports bigint, corrected boolean"
+        "open_reports bigint, closed_reports bigint, corrected boolean, landed_at timestamp_ntz"
     )
+    _details = ("departure_time", "terminal_id", "weight_kg", "dwell_hours")
+
+    def read(self) -> DataFrame:
+        return super().read().drop("landed_at")
 
     def _stream(self, reader: Reader) -> DataFrame:
         (reports,) = self._typed_streams(reader)
         is_closed = F.isnotnull("departure_time")
-        details = ["departure_time", "terminal_id", "weight_kg", "dwell_hours"]
-        closed = F.when(is_closed, F.struct(*details))
         return (
             reports.dropna(subset=list(self.keys))
             .where(~is_closed | is_clean(MOVEMENTS.rules))
-            .groupBy(*self.keys)
-            .agg(
-                F.max(F.struct(is_closed, "landed_at", *details)).alias("current"),
-                F.count_if(~is_closed).alias("open_reports"),
-                F.count_if(is_closed).alias("closed_reports"),
-                (~F.min(closed).eqNullSafe(F.max(closed))).alias("corrected"),
+            .select(
+                *self.keys,
+                *self._details,
+                "landed_at",
+                (~is_closed).cast("long").alias("open_reports"),
+                is_closed.cast("long").alias("closed_reports"),
+                F.lit(False).alias("corrected"),
             )
-            .select("*", "current.*")
         )
+
+    def _merge(self, summaries: GroupedData) -> DataFrame:
+        is_closed = F.isnotnull("departure_time")
+        # Until a stay is corrected, its current report stands for all its closed ones.
+        closed = F.when(is_closed, F.struct(*self._details))
+        return summaries.agg(
+            F.max(F.struct(is_closed, "landed_at", *self._details)).alias("current"),
+            F.sum("open_reports").alias("open_reports"),
+            F.sum("closed_reports").alias("closed_reports"),
+            (F.bool_or("corrected") | ~F.min(closed).eqNullSafe(F.max(closed))).alias("corrected"),
+        ).select("*", "current.*")
