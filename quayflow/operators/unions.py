@@ -7,11 +7,14 @@ So such a set is set aside and summarised once, and only the group's other sets
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayflow.operators.frames import stack
 from quayflow.operators.merge import greatest_per_key
+from quayflow.operators.sizing import tasks_for
 from quayflow.operators.skew import look_up
 from quayflow.scratch import materialize
 from quayflow.settings import GROUPS_PER_SET
@@ -36,22 +39,41 @@ def set_aside_shared(
     return shared, look_up(links, shared, links.columns, "left_anti")
 
 
+def distinct_by_member(rows: DataFrame, member: str, tasks: int) -> DataFrame:
+    """The distinct rows, with all of one ``member`` in the same one of so many tasks.
+
+    Distinct members of any groups can then be counted without shuffling them again. Repeats go
+    first, so that a frequent member brings its task one row for each group at most.
+    """
+    return rows.repartition(tasks, *rows.columns).distinct().repartition(tasks, member)
+
+
 def union_sizes(
-    links: DataFrame, members: DataFrame, key: str, member: str, name: str
+    links: DataFrame,
+    members: DataFrame,
+    key: str,
+    member: str,
+    name: str,
+    sliced: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """The exact number of distinct ``member`` values over each group's sets, as ``name``.
 
-    Any further columns of ``members`` slice the sets, and are counted separately.
+    Any further columns of ``members`` slice the sets, and are counted separately. ``sliced`` may
+    put each row into several slices, such as subtotals; it is applied after the shuffles.
     """
     group = [column for column in links.columns if column != key]
-    slices = [column for column in members.columns if column not in (key, member)]
+    slices = [column for column in sliced(members).columns if column not in (key, member)]
     size = F.count_distinct(member).alias(name)
+    tasks = tasks_for(members.sparkSession, members.count())
 
     shared, others = set_aside_shared(links, members, key)
     listed = look_up(members, others, [key], "inner").drop(key)
+    listed = sliced(distinct_by_member(listed, member, tasks))
     if shared is None:
         return listed.groupBy(*group, *slices).agg(size)
 
+    members = look_up(members, shared.select(key).distinct(), [key], "left_semi")
+    members = sliced(distinct_by_member(members, member, tasks))
     beside_shared = look_up(listed.distinct(), shared, group)
     unshared = look_up(beside_shared, members.distinct(), members.columns, "left_anti")
     parts = [

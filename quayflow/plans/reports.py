@@ -7,13 +7,15 @@ rows, not containers; ``fanout_audit`` shows how far the two are apart.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayflow.operators.frames import stack
-from quayflow.operators.skew import look_up
-from quayflow.operators.unions import union_sizes
+from quayflow.operators.sizing import tasks_for
+from quayflow.operators.skew import crowded_keys, look_up
+from quayflow.operators.unions import distinct_by_member, union_sizes
 from quayflow.plans.star import fold_in, summed, weighed
 from quayflow.scratch import materialize
 
@@ -67,22 +69,27 @@ def cube(movements: DataFrame, shipments: DataFrame, customs: DataFrame) -> Data
     """
     own = ["shipment_id", "terminal_id", "clearance_status"]
     decided = fold_in(weighed(movements), customs, "container_id", ["clearance_status"])
-    decided = materialize(summed(decided, ["container_id", *own]))
-    announced = materialize(fold_in(summed(decided, own), shipments, "shipment_id", ["carrier"]))
+    decided = materialize(decided.select("container_id", *own, "fact_rows", "dwell_total"))
+    tasks = tasks_for(decided.sparkSession, decided.count())
+    # A standing shipment is summed in several lots, or one task would get most of its rows.
+    crowded, lot = crowded_keys(decided, own), F.pmod(F.xxhash64("container_id"), F.lit(tasks))
+    lots = decided.withColumn("lot", F.lit(0) if crowded is None else F.when(crowded, lot))
+    per_shipment = summed(lots.repartition(tasks, *own, "lot"), [*own, "lot"]).drop("lot")
+    announced = materialize(fold_in(per_shipment, shipments, "shipment_id", ["carrier"]))
 
     cell = ["rolled_up", *_CUBE_COLUMNS]
     totals = summed(_rolled_up(summed(announced, _CUBE_COLUMNS), range(8)), cell)
     carried = decided.select("container_id", *own)
     # Rolling a container up where it lies saves shuffling it once for each subtotal.
-    by_container = carried.drop("shipment_id").distinct().repartition("container_id")
+    by_container = distinct_by_member(carried.drop("shipment_id"), "container_id", tasks)
     over_all_carriers = (
         _rolled_up(by_container, (2, 3, 6, 7))
         .groupBy("rolled_up", "terminal_id", "clearance_status")
         .agg(F.count_distinct("container_id").alias("containers"))
     )
     carriers = announced.select("shipment_id", "carrier").distinct()
-    sliced = _rolled_up(carried, (0, 1, 4, 5))
-    by_carrier = union_sizes(carriers, sliced, "shipment_id", "container_id", "containers")
+    sliced = partial(_rolled_up, levels=(0, 1, 4, 5))
+    by_carrier = union_sizes(carriers, carried, "shipment_id", "container_id", "containers", sliced)
     counted = look_up(totals, stack([over_all_carriers, by_carrier]), cell)
     return counted.select(*cell, "fact_rows", "containers", _mean_dwell())
 
