@@ -276,17 +276,43 @@ def write_routes(rows: DataFrame, routes: Sequence[Route], token: str | None = N
 
     The files hold the columns of all the tables, and each table reads only its own.
     """
-    tables = [route.table for route in routes]
-    if len({table.path for table in tables}) != 1:
-        raise ValueError("tables that are written together must share a path")
-    changes = [
-        _Change(route.table, "whole", _LAST_TIER) if route.whole else _Change(route.table)
-        for route in routes
-    ]
-    targets = [F.when(route.condition, change.part) for route, change in zip(routes, changes)]
-    routed = rows.withColumn("part", F.explode(F.array(*targets))).where("part IS NOT NULL")
-    writer = routed.selectExpr(*_stored_columns(tables), "part").write.partitionBy("part")
-    tables[0]._publish(writer.parquet, changes, token)
+    write_in_steps(routes[0].table, lambda draft: draft.add(rows, *routes), token)
+
+
+def write_in_steps(table: Table, fill: Callable[[Draft], None], token: str | None = None) -> None:
+    """Store what ``fill`` adds to ``table`` and to others with its path; all of it or nothing."""
+    changes: list[_Change] = []
+    table._publish(lambda folder: fill(Draft(table.path, folder, changes)), changes, token)
+
+
+class Draft(NamedTuple):
+    """A write to the tables at ``path``, while it lies in a ``folder`` that no reader sees."""
+
+    path: str
+    folder: str
+    changes: list[_Change]
+
+    def add(self, rows: DataFrame, *routes: Route) -> None:
+        """Send each row to every table whose condition holds, in one scan."""
+        tables = [route.table for route in routes]
+        if any(table.path != self.path for table in tables):
+            raise ValueError("tables that are written together must share a path")
+        changes = [
+            _Change(route.table, "whole", _LAST_TIER) if route.whole else _Change(route.table)
+            for route in routes
+        ]
+        targets = [F.when(route.condition, change.part) for route, change in zip(routes, changes)]
+        routed = rows.withColumn("part", F.explode(F.array(*targets))).where("part IS NOT NULL")
+        writer = routed.selectExpr(*_stored_columns(tables), "part").write.partitionBy("part")
+        writer.parquet(self.folder, mode="append")
+        self.changes.extend(changes)
+
+    def added(self, table: Table, spark: SparkSession) -> DataFrame:
+        """The rows that this write appends to ``table`` so far, as a frame of ``spark``."""
+        part = f"part={table.name}"
+        if not Folder(spark, self.folder).exists(part):
+            return no_rows(spark, table.schema)
+        return spark.read.schema(table.schema).parquet(escape_glob(f"{self.folder}/{part}"))
 
 
 def _scans(parts: Sequence[Part]) -> list[list[str]]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +12,8 @@ from quayflow.operators.frames import stack
 from quayflow.operators.skew import join_every, look_up, mark_keys_of, narrow_to_keys_of
 from quayflow.plans.customs import stay_decisions
 from quayflow.plans.star import FACT_COLUMNS, FROM_CUSTOMS, FROM_MOVEMENT, FROM_SHIPMENT
-from quayflow.scratch import cached
-from quayflow.sources.tables import Route, write_routes
+from quayflow.scratch import materialize
+from quayflow.sources.tables import Draft, Route, write_routes
 from quayflow.streaming.views import JoinView
 
 _PARTNER_KEYS = {SHIPMENTS: "shipment_id", CUSTOMS: "container_id"}
@@ -35,15 +37,15 @@ class StayDecisions(JoinView):
     def read(self) -> DataFrame:
         return self._pairs.read()
 
-    def _apply(self, batch: DataFrame, token: str) -> None:
-        new_stays, new_decisions = (self._new(feed, batch) for feed in self.feeds)
+    def _apply(self, new: Mapping[Feed, DataFrame], draft: Draft) -> None:
+        new_stays, new_decisions = new[MOVEMENTS], new[CUSTOMS]
         old_stays = narrow_to_keys_of(new_decisions, self._old(MOVEMENTS), ["container_id"])
         old_decisions = narrow_to_keys_of(new_stays, self._old(CUSTOMS), ["container_id"])
         pairs = [
             stay_decisions(new_stays, stack([old_decisions, new_decisions])),
             stay_decisions(old_stays, new_decisions),
         ]
-        self._commit(batch, token, stack(pairs), Route(self._pairs, F.lit(True)))
+        draft.add(stack(pairs), Route(self._pairs, F.lit(True)))
 
 
 class LiveFact(JoinView):
@@ -85,38 +87,39 @@ class LiveFact(JoinView):
             rows = look_up(rows, outdated, outdated.columns, "left_anti")
         return rows
 
-    def _apply(self, batch: DataFrame, token: str) -> None:
-        with cached(self._with_new(MOVEMENTS, self._touched_movements(batch), batch)) as movements:
-            rows = movements
-            for feed, key in _PARTNER_KEYS.items():
-                needed = narrow_to_keys_of(movements, self._old(feed), [key])
-                rows = join_every(rows, self._with_new(feed, needed, batch), key)
-                rows = rows.withColumn(f"lacks_{feed.name}", F.isnull(f"new_{feed.name}"))
-            added = rows.where("new_movements OR new_shipments OR new_customs")
-            partners = [self._new(feed, batch).select(key) for feed, key in _PARTNER_KEYS.items()]
-            lacks_a_side = F.col("lacks_shipments") | F.col("lacks_customs")
-            self._commit(
-                batch,
-                token,
-                stack([added, *partners]),
-                Route(self._complete, ~lacks_a_side),
-                Route(self._incomplete, lacks_a_side),
-                Route(self._arrived, lacks_a_side.isNull()),
-            )
+    def _store(self, batch: DataFrame, token: str) -> None:
+        super()._store(batch, token)
         if self._arrived.version() - self._arrived.contents().replaced_at >= self.fold_after:
             self._fold()
 
-    def _touched_movements(self, batch: DataFrame) -> DataFrame:
+    def _apply(self, new: Mapping[Feed, DataFrame], draft: Draft) -> None:
+        rows = movements = self._with_new(MOVEMENTS, self._touched_movements(new), new[MOVEMENTS])
+        for feed, key in _PARTNER_KEYS.items():
+            needed = narrow_to_keys_of(movements, self._old(feed), [key])
+            rows = join_every(rows, self._with_new(feed, needed, new[feed]), key)
+            rows = rows.withColumn(f"lacks_{feed.name}", F.isnull(f"new_{feed.name}"))
+        added = rows.where("new_movements OR new_shipments OR new_customs")
+        lacking = F.col("lacks_shipments") | F.col("lacks_customs")
+        draft.add(added, Route(self._complete, ~lacking), Route(self._incomplete, lacking))
+        # A partner's arrival matters only to rows that were stored without it.
+        if self._incomplete.contents().parts:
+            partners = stack(new[feed].select(key) for feed, key in _PARTNER_KEYS.items())
+            draft.add(partners, Route(self._arrived, F.lit(True)))
+
+    def _touched_movements(self, new: Mapping[Feed, DataFrame]) -> DataFrame:
         """The earlier movements for which the batch may hold a shipment row or a decision."""
         rows = self._old(MOVEMENTS)
+        if not self._history[MOVEMENTS].contents().parts:
+            return rows
         for feed, key in _PARTNER_KEYS.items():
-            rows = mark_keys_of(self._new(feed, batch), rows, [key], f"in_{feed.name}")
-        return rows.where("in_shipments OR in_customs")
-
-    def _with_new(self, feed: Feed, old: DataFrame, batch: DataFrame) -> DataFrame:
-        """``old`` rows of a feed together with the batch's own, which ``new_<feed>`` marks."""
-        parts = {False: old.select(*self.inputs[feed]), True: self._new(feed, batch)}
-        return stack(rows.withColumn(f"new_{feed.name}", F.lit(new)) for new, rows in parts.items())
+            rows = mark_keys_of(new[feed], rows, [key], f"in_{feed.name}")
+        return materialize(rows.where("in_shipments OR in_customs"))
+
+    def _with_new(self, feed: Feed, old: DataFrame, new: DataFrame) -> DataFrame:
+        """A feed's ``new`` rows, which ``new_<feed>`` marks, together with ``old`` ones."""
+        parts = {True: new, False: old.select(*self.inputs[feed])}
+        mark = f"new_{feed.name}"
+        return stack(rows.withColumn(mark, F.lit(is_new)) for is_new, rows in parts.items())
 
     def _fold(self) -> None:
         """Keep only the rows that still lack a side, and forget which partners arrived."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from quayflow.feeds import CUSTOMS
+from quayflow.feeds import CUSTOMS, Feed
 from quayflow.functions.times import hours_between, wall_clock
 from quayflow.operators.frames import stack
 from quayflow.operators.skew import mark_keys_of, narrow_to_keys_of
 from quayflow.plans.customs import releases, stops, with_release
-from quayflow.sources.tables import Route, Table
+from quayflow.sources.tables import Draft, Route, Table
 from quayflow.streaming.runner import follow
 from quayflow.streaming.views import JoinView
 
@@ -60,12 +60,13 @@ class OverdueHolds(JoinView):
         progress = f"{self.reader().progress}_ticks"
         return follow(ticks, progress, lambda *_: self.update(clock()), processingTime=interval)
 
-    def _apply(self, batch: DataFrame, token: str) -> None:
+    def _apply(self, new: Mapping[Feed, DataFrame], draft: Draft) -> None:
+        batch = new[CUSTOMS]
         earlier = narrow_to_keys_of(batch, self._old(CUSTOMS), ["container_id"])
-        decisions = stack([earlier, self._new(CUSTOMS, batch)])
+        decisions = stack([earlier, batch])
         late = hours_between("held_at", "released_at") > self.limit_hours
         renewed = with_release(stops(decisions), releases(decisions))
         before = mark_keys_of(batch, self._watched.read(), ["container_id"], "renewed")
         not_in_time = renewed.where(F.isnull("released_at") | late)
         watched = stack([not_in_time, before.where("NOT renewed")])
-        self._commit(batch, token, watched, Route(self._watched, F.lit(True), whole=True))
+        draft.add(watched, Route(self._watched, F.lit(True), whole=True))

@@ -18,9 +18,9 @@ from pyspark.sql.types import StructType
 from quayflow.feeds import Feed, typed_schema
 from quayflow.operators.frames import labelled, stack
 from quayflow.operators.skew import look_up
-from quayflow.scratch import cached, temporary_steps
+from quayflow.scratch import temporary_steps
 from quayflow.sources.keyed import KeyedTable
-from quayflow.sources.tables import Route, Table, write_routes
+from quayflow.sources.tables import Draft, Route, Table, write_in_steps
 from quayflow.streaming.runner import Reader, follow
 from quayflow.warehouse import Warehouse
 
@@ -122,22 +122,25 @@ class JoinView(LiveView):
 
     Without a watermark a streaming join would hold the whole history in its state store. Here that
     history is Parquet with just the ``inputs`` columns. A batch enters it in the same write that
-    stores the batch's results, so a repeated batch never meets itself.
+    stores the batch's results, so a repeated batch never meets itself. The joins read the batch
+    back from that write, each just the feed and the columns that it needs.
     """
 
     inputs: Mapping[Feed, Sequence[str]]
 
     def _declare_tables(self) -> None:
+        self._tables: list[Table] = []
         self._history = {
             feed: self._table(feed.name, typed_schema(self.inputs[feed])) for feed in self.feeds
         }
 
     @abstractmethod
-    def _apply(self, batch: DataFrame, token: str) -> None:
-        """Work out what the batch changes, and ``_commit`` that."""
+    def _apply(self, new: Mapping[Feed, DataFrame], draft: Draft) -> None:
+        """Work out what the feeds' ``new`` rows change, and add that to the ``draft``."""
 
     def _table(self, name: str, schema: StructType) -> Table:
-        return Table(self.spark, self.path, schema, name)
+        self._tables.append(Table(self.spark, self.path, schema, name))
+        return self._tables[-1]
 
     def _stream(self, reader: Reader) -> DataFrame:
         return stack(
@@ -146,21 +149,21 @@ class JoinView(LiveView):
         )
 
     def _store(self, batch: DataFrame, token: str) -> None:
-        with cached(batch), temporary_steps(self.spark):
-            self._apply(batch, token)
+        # With a file open for each table, rows need no sorting by table. The session is the
+        # stream's own, so this reaches no other job.
+        session = batch.sparkSession
+        session.conf.set("spark.sql.maxConcurrentOutputFileWriters", len(self._tables))
+
+        def fill(draft: Draft) -> None:
+            history = self._history.items()
+            draft.add(batch, *[Route(table, F.col("feed") == feed.name) for feed, table in history])
+            self._apply({feed: draft.added(table, session) for feed, table in history}, draft)
+
+        with temporary_steps(self.spark):
+            write_in_steps(self._tables[0], fill, token)
+        for table in self._tables:
+            table.merge_parts()
+            table.discard_own_old_versions()
 
     def _old(self, feed: Feed) -> DataFrame:
         return self._history[feed].read()
-
-    def _new(self, feed: Feed, batch: DataFrame) -> DataFrame:
-        return batch.where(F.col("feed") == feed.name).select(*self.inputs[feed])
-
-    def _commit(self, batch: DataFrame, token: str, results: DataFrame, *routes: Route) -> None:
-        """Send ``results`` along their routes and add the batch to the history, in one write."""
-        origin = F.col("feed")
-        to_history = [Route(table, origin == table.name) for table in self._history.values()]
-        onward = [route._replace(condition=origin.isNull() & route.condition) for route in routes]
-        write_routes(stack([batch, results]), to_history + onward, token)
-        for route in to_history + onward:
-            route.table.merge_parts()
-            route.table.discard_own_old_versions()

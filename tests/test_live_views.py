@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 from datetime import datetime
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from quayflow.streaming.overdue_holds import OverdueHolds
 from quayflow.warehouse import Warehouse
 from tests.drops import NOW
 from tests.made_up import raw_frame, row
-from tests.support import assert_same_rows, stopping_after_each_write
+from tests.support import assert_same_rows, plan_text, stopping_after_each_write
 
 HELD = {"clearance_status": "hold", "clearance_time": "2024-03-01 10:59:00"}
 
@@ -59,6 +60,28 @@ def test_the_live_fact_equals_a_rebuild_after_every_batch(warehouse):
         assert_same_rows(view.read(), rebuilt)
 
 
+def test_partners_that_no_stored_row_waits_for_cost_readers_no_join(warehouse):
+    land(warehouse, MOVEMENTS, {}, {"container_id": "C2"})
+    land(warehouse, SHIPMENTS, {})
+    land(warehouse, CUSTOMS, {})
+    view = LiveFact(warehouse)
+    view.update(NOW)
+    fact = view.read().select("container_id", "clearance_status")
+    assert_same_rows(fact, [("C1", "CLEARED"), ("C2", None)])
+    assert "Join" not in plan_text(fact)
+
+
+def test_a_failure_between_the_steps_of_a_batch_stores_nothing(warehouse):
+    land(warehouse, MOVEMENTS, {})
+    failing = mock.patch.object(LiveFact, "_apply", side_effect=RuntimeError("planned stop"))
+    with failing, pytest.raises(Exception, match="planned stop"):
+        LiveFact(warehouse).update(NOW)
+    land(warehouse, CUSTOMS, {})
+    view = LiveFact(warehouse)
+    view.update(NOW)
+    assert_same_rows(view.read().select("container_id", "clearance_status"), [("C1", "CLEARED")])
+
+
 def test_a_pair_is_appended_once_whichever_side_is_late(warehouse):
     land(warehouse, MOVEMENTS, {}, {"container_id": "C2"})
     land(warehouse, CUSTOMS, {}, {"container_id": "C3"})
