@@ -103,26 +103,42 @@ def _count_changes(versions: DataFrame, tasks: int) -> tuple[int, int, int, int]
 
 
 def column_profile(spark: SparkSession, published: Sequence[str]) -> DataFrame:
-    """The rows, nulls and distinct values of each column of tables that are known by name alone."""
-    cells, columns = [], []
+    """The rows, nulls and distinct values of each column of tables that are known by name alone.
+
+    Every cell is hashed and many are shuffled, so a cell is kept small: the number of its column,
+    and its value in its own type. Columns of one type are counted together.
+    """
+    cells, labels = {}, []
     for view in published:
         database, name = view.split(".")
-        rows = without_bookkeeping(name, spark.table(view))
-        own = [f"{database.rpartition('_')[2]}.{name}.{column}" for column in rows.columns]
-        pairs = ", ".join(f"'{label}', string({value})" for label, value in zip(own, rows.columns))
-        cells.append(rows.selectExpr(f"stack({len(own)}, {pairs}) AS (label, value)", "1 AS n"))
-        columns += own
+        rows, by_type = without_bookkeeping(name, spark.table(view)), {}
+        first = len(labels)
+        labels += [f"{database.rpartition('_')[2]}.{name}.{column}" for column in rows.columns]
+        numbered = rows.toDF(*map(str, range(first, len(labels))))
+        for number, kind in numbered.dtypes:
+            by_type.setdefault(kind, []).append(number)
+        for kind, numbers in by_type.items():
+            cells.setdefault(kind, []).append(numbered.unpivot([], numbers, "number", "value"))
+
+    figures = {
+        "row_count": F.sum("count"),
+        "null_rows": F.sum(F.when(F.isnull("value"), F.col("count"))),
+        "distinct_values": F.count("value"),
+    }
+    counted = [
+        stack(alike)
+        .groupBy("number", "value")
+        .count()
+        .groupBy("number")
+        .agg(*[figure.alias(name) for name, figure in figures.items()])
+        for alike in cells.values()
+    ]
+    label = F.split(F.lit(labels)[F.col("number").cast("int")], r"\.")
     parts = ("layer", "table_name", "column_name")
     return (
-        stack([*cells, listed(spark, "label", columns)])
-        .groupBy("label", "value")
-        .agg(F.count("n").alias("n"))
-        .groupBy(*[F.split("label", r"\.")[place].alias(part) for place, part in enumerate(parts)])
-        .agg(
-            F.sum("n").alias("row_count"),
-            F.zeroifnull(F.sum(F.when(F.isnull("value"), F.col("n")))).alias("null_rows"),
-            F.count("value").alias("distinct_values"),
-        )
+        stack([*counted, listed(spark, "number", map(str, range(len(labels))))])
+        .groupBy(*[label[place].alias(part) for place, part in enumerate(parts)])
+        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in figures])
     )
 
 
